@@ -1,0 +1,275 @@
+"""Data quality: what cleaning turns into null, what loading drops, and what does not resolve."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from brewlake.categories import Category, Kind
+from brewlake.functions import cells, filenames
+from brewlake.operators import facts
+from brewlake.operators.facts import LOAD_ORDER, Fact
+from brewlake.operators.frames import computed_once, require_columns, union_all
+from brewlake.operators.silver import FILE, LINEAGE, silver_name
+from brewlake.operators.skew import lookup
+from brewlake.sources import logfiles
+from brewlake.sources.scratch import materialize
+
+EXAMPLES = 5
+
+_COLUMN = ["category", "column_name"]
+_NUMERIC = (Kind.ID, Kind.INTEGER, Kind.NUMBER)
+
+
+def header_layouts(files: DataFrame) -> DataFrame:
+    """The distinct headers of categorized files, and how each differs from its schema."""
+    # A site writes the same header line again and again, so lines are counted before they are split.
+    written = (
+        files.groupBy("category", "feed_id", logfiles.header_line("content").alias("line"))
+        .count()
+        .withColumn("names", logfiles.header_names(F.col("line")))
+    )
+    layouts = (
+        computed_once(written, ["names"])
+        .where("names IS NOT NULL")
+        .groupBy("category", F.array_join("names", ";").alias("header"))
+        .agg(
+            F.sum("count").alias("files"),
+            F.count_distinct("feed_id").alias("feeds"),
+            F.min("names").alias("names"),
+        )
+    )
+    schema = logfiles.schema_names(lambda category: category.columns)
+    required = logfiles.schema_names(lambda category: category.required)
+    missing_required = F.array_except(required, "names")
+    differences = {
+        "missing_required": missing_required,
+        "missing_optional": F.array_except(schema, F.concat(required, "names")),
+        "extra": F.filter("names", lambda name: ~F.array_contains(schema, name)),
+    }
+    return layouts.select(
+        "category",
+        "header",
+        "files",
+        "feeds",
+        *(F.array_join(names, ",").alias(kind) for kind, names in differences.items()),
+        (F.size(missing_required) == 0).alias("usable"),
+    )
+
+
+def time_cell_report(lines: Mapping[Category, DataFrame]) -> DataFrame:
+    """How the cells of each time column are written, with the first unreadable ones."""
+
+    def read(category: Category, name: str) -> DataFrame:
+        parsed = lines[category].withColumn("time", cells.time(name, category.stray_quotes))
+        text = cells.text(name, category.stray_quotes)
+        layout = cells.time_layout(name, category.stray_quotes)
+        return computed_once(parsed, ["time"]).select(
+            _named(category),
+            F.lit(name).alias("column_name"),
+            F.when(F.col("time").isNotNull(), layout)
+            .when(text.isNull(), "missing")
+            .otherwise("unreadable")
+            .alias("form"),
+            "time",
+            F.struct("source_file", "feed_id", "line_no", text.alias("text")).alias("example"),
+        )
+
+    all_cells = union_all(read(c, name) for c in lines for name in c.columns_of(Kind.TIME))
+    day, month = F.dayofmonth("time"), F.month("time")
+    reads_both_ways = (F.col("form") == "day_first") & (day <= 12) & (day != month)
+    forms = ("missing", *cells.TIME_LAYOUTS, "unreadable")
+    counts = (
+        union_all([all_cells, _every_column(lines, Kind.TIME)])
+        .groupBy(*_COLUMN)
+        .agg(
+            F.count("form").alias("cells"),
+            *(F.count_if(F.col("form") == form).alias(form) for form in forms),
+            F.count_if(reads_both_ways).alias("ambiguous"),
+        )
+    )
+    # Spark applies the rank limit in every task before the shuffle.
+    examples = (
+        all_cells.where("time IS NULL AND form = 'unreadable'")
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*_COLUMN).orderBy("example")))
+        .where(F.col("rank") <= EXAMPLES)
+        .groupBy(*_COLUMN)
+        .agg(F.sort_array(F.collect_list("example"))["text"].alias("examples"))
+    )
+    return counts.join(examples, _COLUMN, "left").withColumn(
+        "examples", F.coalesce("examples", F.array())
+    )
+
+
+def number_cell_report(lines: Mapping[Category, DataFrame]) -> DataFrame:
+    """For each numeric column, how many cells are lost and why, and the range of the others."""
+
+    def spellings(category: Category) -> DataFrame:
+        # Sensors repeat few values, so cells are counted first and each spelling is read once.
+        stacked = lines[category].unpivot([], category.columns_of(*_NUMERIC), "column_name", "cell")
+        return stacked.groupBy(_named(category), "column_name", "cell").count().select(
+            *_COLUMN,
+            "count",
+            F.col("cell").isNull().alias("is_absent"),
+            cells.text("cell", category.stray_quotes).alias("text"),
+            cells.number("cell", category.stray_quotes).alias("value"),
+        )
+
+    form = (
+        F.when(F.col("is_absent"), "absent")
+        .when(F.col("text").isNull(), "null_token")
+        .when(F.col("value").isNull(), "unreadable")
+        .otherwise("valid")
+    )
+    unused = _every_column(lines, *_NUMERIC).withColumn("count", F.lit(0))
+    return (
+        union_all([*map(spellings, lines), unused])
+        .groupBy(*_COLUMN)
+        .agg(
+            F.sum("count").alias("cells"),
+            *(
+                F.sum(F.when(form == name, F.col("count")).otherwise(0)).alias(name)
+                for name in ("absent", "null_token", "unreadable", "valid")
+            ),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+    )
+
+
+def files_with_nulls(silver: Mapping[Category, DataFrame]) -> DataFrame:
+    """The cleaned files with nulls in a required column. A table that lacks one is an error."""
+
+    def check(category: Category) -> DataFrame:
+        required = [silver_name(name) for name in category.required]
+        require_columns(silver[category], [*required, *LINEAGE, "file_timestamp"], category.name)
+        machine, time, *code = (F.col(name).isNull() for name in required)
+        code = code[0] if code else F.lit(False)
+        return (
+            silver[category]
+            .groupBy(_named(category), *FILE)
+            .agg(
+                F.count("*").alias("silver_rows"),
+                F.count_if(machine).alias("null_machine"),
+                F.count_if(time).alias("null_time"),
+                F.count_if(code).alias("null_code"),
+                F.count_if(machine | time | code).alias("failing_rows"),
+            )
+        )
+
+    return union_all(map(check, silver)).where("failing_rows > 0")
+
+
+def dropped_rows(silver: Mapping[Fact, DataFrame]) -> DataFrame:
+    """Every silver row that gives no fact of its own, with the reason and the row that was kept."""
+    rows = _hashed_lineage(silver)
+    event = ["category", "source_row_hash"]
+    repeated = _events(rows).where("copies > 1").select(*event, "kept")
+    duplicates = lookup(facts.accepted(rows), repeated, event, LINEAGE, "inner").where(
+        F.struct(*LOAD_ORDER) != F.col("kept")
+    )
+    same_file = F.expr("kept.feed_id = feed_id AND kept.source_file = source_file")
+    duplicate = F.when(same_file, "duplicate_in_file").otherwise("duplicate_across_files")
+    return union_all([rows.where("rejection IS NOT NULL"), duplicates]).select(
+        "category",
+        *LINEAGE,
+        "machine_id",
+        F.coalesce("rejection", duplicate).alias("reason"),
+        F.col("kept.feed_id").alias("kept_feed_id"),
+        F.col("kept.source_file").alias("kept_source_file"),
+        F.col("kept.source_row_number").alias("kept_row_number"),
+    )
+
+
+def layer_balance(lines: Mapping[Category, DataFrame], silver: Mapping[Fact, DataFrame]) -> DataFrame:
+    """Where the raw lines of each category and feed end up on their way to the fact tables."""
+    feed = ["category", "feed_id"]
+    files = union_all(
+        its_lines.groupBy(_named(category), *FILE).count() for category, its_lines in lines.items()
+    )
+    badly_named = F.when(filenames.file_time("source_file").isNull(), F.col("count"))
+    rows = _hashed_lineage(silver)
+    counted = union_all(
+        [
+            files.select(*feed, F.col("count").alias("raw"), badly_named.alias("bad_name")),
+            rows.selectExpr(*feed, "1 AS silver", "int(rejection IS NOT NULL) AS rejected"),
+            _events(rows).selectExpr("category", "kept.feed_id", "1 AS facts"),
+        ]
+    )
+    counters = ("raw", "bad_name", "silver", "rejected", "facts")
+    return (
+        counted.groupBy(*feed)
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters))
+        .selectExpr(
+            *feed,
+            "raw AS raw_lines",
+            "bad_name AS bad_name_lines",
+            "raw - bad_name - silver AS repeated_lines",
+            "silver AS silver_rows",
+            "rejected AS rejected_rows",
+            "silver - rejected - facts AS duplicate_rows",
+            "facts",
+        )
+    )
+
+
+def orphans(rows: Mapping[Fact, DataFrame], machines: DataFrame, codes: DataFrame) -> DataFrame:
+    """The machines and codes in facts that the dimensions cannot resolve."""
+
+    def references(fact: Fact) -> DataFrame:
+        # A machine is looked up like a code whose dimension is null.
+        columns = [F.lit("machine_id"), F.lit(None).cast("string"), F.expr("string(machine_id)")]
+        for column in fact.codes:
+            columns += [F.lit(column.name), F.lit(column.dimension), column.code()]
+        stacked = F.stack(F.lit(1 + len(fact.codes)), *columns)
+        return rows[fact].select(
+            _named(fact.category), "date_key", stacked.alias("column_name", "needs", "missing_value")
+        )
+
+    used = (
+        union_all(map(references, rows))
+        .where("missing_value IS NOT NULL")
+        .groupBy(*_COLUMN, "needs", "missing_value")
+        .agg(
+            F.count("*").alias("facts"),
+            F.min("date_key").alias("first_date_key"),
+            F.max("date_key").alias("last_date_key"),
+        )
+    )
+    current = machines.where("is_current").selectExpr("string(machine_id) AS code").distinct()
+    known = union_all([codes.select("dimension", "code"), current])
+    resolves = F.expr("needs <=> dimension AND missing_value = code")
+    return used.join(known, resolves, "left_anti").drop("needs")
+
+
+def _named(category: Category) -> Column:
+    return F.lit(category.name).alias("category")
+
+
+def _every_column(lines: Mapping[Category, DataFrame], *kinds: Kind) -> DataFrame:
+    """One row per column of the given kinds, so that empty tables are reported too."""
+    spark = next(iter(lines.values())).sparkSession
+    rows = (f"('{c.name}', '{name}')" for c in lines for name in c.columns_of(*kinds))
+    return spark.sql(f"VALUES {', '.join(rows)} AS columns(category, column_name)")
+
+
+def _hashed_lineage(silver: Mapping[Fact, DataFrame]) -> DataFrame:
+    """The lineage, machine, rejection and event hash of every silver row."""
+    columns = (*LINEAGE, "machine_id", "rejection", "source_row_hash")
+    return materialize(
+        union_all(
+            facts.with_hash(facts.candidates(rows, fact), fact).select(_named(fact.category), *columns)
+            for fact, rows in silver.items()
+        )
+    )
+
+
+def _events(hashed: DataFrame) -> DataFrame:
+    """Each event's number of ``copies``, and the lineage that the warehouse has ``kept``."""
+    return (
+        facts.accepted(hashed)
+        .groupBy("source_row_hash", "category")
+        .agg(F.count("*").alias("copies"), F.min(F.struct(*LOAD_ORDER)).alias("kept"))
+    )
