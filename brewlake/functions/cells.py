@@ -67,11 +67,11 @@ def warehouse_text(column: str) -> Column:
 
 
 def number(cell: str, stray_quotes: bool = False) -> Column:
-    """A finite ASCII decimal as a double. Adding zero turns -0 into 0."""
+    """A finite ASCII decimal as a double."""
+    # x - x + x turns -0 into 0 and an overflow into NaN. Spark computes the repeated x once, in a
+    # method of its own, which keeps the code for a wide table small enough for the JIT compiler.
     value = _decimal_sql(cell, stray_quotes)
-    return F.expr(
-        f"IF({value} > double('-inf') AND {value} < double('inf'), {value} + 0D, NULL)"
-    )
+    return F.expr(f"nanvl({value} - {value} + {value}, NULL)")
 
 
 def integer(cell: str, stray_quotes: bool = False) -> Column:
@@ -127,9 +127,11 @@ def _padded(pattern: str, stray_quotes: bool) -> str:
 
 
 def _decimal_sql(cell: str, stray_quotes: bool) -> str:
-    # A bare cast would also accept "1d", "0x1p3" and "inf". Nearly all cells take the first branch.
-    return (
-        rf"double(CASE WHEN `{cell}` RLIKE r'\A{_PLAIN_DECIMAL}\z' THEN `{cell}` "
+    # A bare cast would also accept "1d", "0x1p3" and "inf". The cheapest tests come first: about
+    # half of all cells are zeros, and nearly all others are plain decimals.
+    digits = (
+        rf"CASE WHEN `{cell}` RLIKE r'\A{_PLAIN_DECIMAL}\z' THEN `{cell}` "
         f"WHEN `{cell}` RLIKE {_padded(_DECIMAL, stray_quotes)} "
-        f"THEN regexp_extract(`{cell}`, r'{_DECIMAL}', 0) END)"
+        f"THEN regexp_extract(`{cell}`, r'{_DECIMAL}', 0) END"
     )
+    return f"coalesce(IF(`{cell}` = '0', 0D, NULL), double({digits}))"

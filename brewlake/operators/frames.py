@@ -7,11 +7,8 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-
-class MissingColumnsError(ValueError):
-    """A table lacks columns that a job cannot do without."""
+from brewlake.errors import MissingColumnsError
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None:
@@ -41,11 +38,10 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], columns: Mapping[str
 
 
 def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The same rows, with later filters on ``columns`` applied to their computed values.
+    """The same rows with ``columns`` last, where later filters see only their computed values.
 
     Spark pushes a filter below a projection by copying the projected expression into it, so a
     parsed column would be parsed again for every test on it. Filters stop at a generator.
     """
     others = [name for name in rows.columns if name not in columns]
-    emitted = rows.select(*others, F.inline(F.array(F.struct(*columns))))
-    return emitted.select(*rows.columns)
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")

@@ -17,8 +17,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewlake.operators import forecasts
-from brewlake.operators.features import TIERS
+from brewlake.operators import features, forecasts
 from brewlake.operators.forecasts import Forecast
 
 SEED = 42
@@ -38,13 +37,14 @@ _MOST_ROWS_PER_TASK = 500_000
 
 @dataclass(frozen=True, eq=False)
 class Learner:
-    """How one forecast is learned from its feature rows.
+    """How one forecast is learned from the ``features`` of its key history.
 
     There is one model for each of ``tiers``, which also lists the product types that it covers.
     ``moment`` tells apart the rows of one machine or series, and ``missing`` replaces null inputs.
     """
 
     forecast: Forecast
+    features: Callable[[DataFrame], DataFrame]
     tiers: Mapping[str, tuple[int, ...]]
     moment: tuple[str, str]
     target: tuple[str, str]
@@ -176,7 +176,8 @@ def _out_of_patience(errors: Sequence[float], patience: int) -> int | None:
 
 DEMAND = Learner(
     forecast=forecasts.DEMAND,
-    tiers=TIERS,
+    features=lambda drink_keys: features.demand_features(features.daily_counts(drink_keys)),
+    tiers=features.TIERS,
     moment=("event_date", "date"),
     target=("target_7d", "bigint"),
     inputs=(
@@ -207,6 +208,7 @@ DEMAND = Learner(
 
 NEXT_CLEANING = Learner(
     forecast=forecasts.NEXT_CLEANING,
+    features=features.cleaning_features,
     tiers={WHOLE_FLEET: ()},
     moment=("timestamp_start", "timestamp_ntz"),
     target=("hours_until_next", "double"),

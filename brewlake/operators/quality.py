@@ -14,6 +14,7 @@ from brewlake.operators.facts import LOAD_ORDER, Fact
 from brewlake.operators.frames import computed_once, require_columns, union_all
 from brewlake.operators.silver import FILE, LINEAGE, silver_name
 from brewlake.operators.skew import lookup
+from brewlake.operators.views import Dimensions
 from brewlake.sources import logfiles
 from brewlake.sources.scratch import materialize
 
@@ -244,6 +245,52 @@ def orphans(rows: Mapping[Fact, DataFrame], machines: DataFrame, codes: DataFram
     return used.join(known, resolves, "left_anti").drop("needs")
 
 
+def constraint_violations(stored: Mapping[Fact, DataFrame], dimensions: Dimensions) -> DataFrame:
+    """For each key of each stored fact table, the rows that break its constraint.
+
+    Parquet enforces nothing, so this checks that every dimension key resolves, and that no row
+    hash is stored twice. A key may be null only where its fact has no such code.
+    """
+    targets = {"machine_key": dimensions.machines, "date_key": dimensions.dates, "time_key": dimensions.times}
+    known = union_all(
+        [
+            *(rows.selectExpr(f"'{key}' AS target", f"bigint({key}) AS key") for key, rows in targets.items()),
+            dimensions.codes.selectExpr("dimension AS target", "code_key AS key"),
+        ]
+    ).withColumn("resolves", F.lit(True))
+
+    def key_uses(fact: Fact) -> DataFrame:
+        keys = [(key, key, F.lit(True)) for key in targets]
+        keys += [(column.key, column.dimension, column.code().isNotNull()) for column in fact.codes]
+        values = (
+            value
+            for key, target, needed in keys
+            for value in (F.lit(key), F.lit(target), F.col(key).cast("bigint"), needed)
+        )
+        stacked = F.stack(F.lit(len(keys)), *values).alias("column_name", "target", "key", "needed")
+        return stored[fact].select(_named(fact.category), stacked)
+
+    def hash_uses(fact: Fact) -> DataFrame:
+        copies = stored[fact].groupBy(_named(fact.category), "source_row_hash").count()
+        return copies.selectExpr(
+            "category", "'source_row_hash' AS column_name", "count", "count - 1 AS violations"
+        )
+
+    foreign_keys = (
+        union_all(map(key_uses, stored))
+        .where("needed")
+        .groupBy(*_COLUMN, "target", "key")
+        .count()
+        .join(known, ["target", "key"], "left")
+        .selectExpr(*_COLUMN, "count", "IF(resolves, 0, count) AS violations")
+    )
+    return (
+        union_all([foreign_keys, *map(hash_uses, stored)])
+        .groupBy(*_COLUMN)
+        .agg(F.sum("count").alias("checked"), F.sum("violations").alias("violations"))
+    )
+
+
 def _named(category: Category) -> Column:
     return F.lit(category.name).alias("category")
 

@@ -97,16 +97,14 @@ def ingredient_consumption(drinks: DataFrame, machines: DataFrame, codes: DataFr
             for name in ingredients
         },
     }
-    depth = sum(indicator(F.col(name).isNotNull()) for name in levels)
+    depth = sum(1 - F.grouping(name) for name in levels)
+    # A rollup of no rows has no grand total, so one row that counts nothing is added.
     return (
-        described.withColumns(levels)
+        union_all([described.withColumns(levels), drinks.sparkSession.sql("SELECT 0L AS made")])
         .rollup(*levels)
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .select(
-            depth.alias("depth"),
-            *(F.coalesce(name, F.lit("ALL")).alias(name) for name in levels),
-            *totals,
-        )
+        .agg(depth.alias("depth"), *(total.alias(name) for name, total in totals.items()))
+        .where("products > 0 OR depth = 0")
+        .select("depth", *(F.coalesce(name, F.lit("ALL")).alias(name) for name in levels), *totals)
     )
 
 
@@ -114,24 +112,26 @@ def peak_demand(drinks: DataFrame) -> DataFrame:
     """Each machine's drinks by half hour on working days and on weekends, with its peak."""
     kind = ["machine_id", "is_weekend"]
     of_kind = Window.partitionBy(*kind)
+    timed = drinks.withColumns(
+        {
+            "is_weekend": clock.is_weekend("source_timestamp"),
+            "half_hour": clock.floor_time_key("time_key", 30),
+        }
+    )
+    # One pass gives a machine a row per half hour and a row per active day.
+    sets = [[*kind, "half_hour"], [*kind, "date_key"]]
     half_hours = (
-        drinks.groupBy(
-            "machine_id",
-            clock.is_weekend("source_timestamp").alias("is_weekend"),
-            "date_key",
-            clock.floor_time_key("time_key", 30).alias("half_hour"),
-        )
-        .count()
-        .withColumn("active_day", F.dense_rank().over(of_kind.orderBy("date_key")))
-        .groupBy(*kind, "half_hour")
-        .agg(F.sum("count").alias("products"), F.max("active_day").alias("active_day"))
+        timed.groupingSets(sets, *kind, "half_hour", "date_key")
+        .agg(F.count("*").alias("products"))
+        .withColumn("active_days", F.count("date_key").over(of_kind))
+        .where("half_hour IS NOT NULL")
     )
     busiest_first = of_kind.orderBy(F.desc("products"), "half_hour")
     return half_hours.select(
         *kind,
         clock.clock_text("half_hour").alias("thirty_min_group"),
         "products",
-        (F.col("products") / F.max("active_day").over(of_kind)).alias("per_active_day"),
+        (F.col("products") / F.col("active_days")).alias("per_active_day"),
         (F.row_number().over(busiest_first) == 1).alias("is_peak"),
     )
 

@@ -15,6 +15,7 @@ from brewlake.functions import cells, filenames
 from brewlake.functions.values import indicator
 from brewlake.operators.frames import computed_once, require_columns
 from brewlake.operators.skew import running_total
+from brewlake.sources.sizes import leaves_cores_idle, over_all_cores
 
 FILE = ("feed_id", "source_file")
 LINEAGE = (*FILE, "source_row_number")
@@ -40,11 +41,7 @@ def silver_name(column: str) -> str:
 
 def value_columns(category: Category) -> dict[str, str]:
     """The SQL type of every schema column that silver keeps, by its silver name."""
-    return {
-        silver_name(name): kind.value
-        for name, kind in category.columns.items()
-        if kind is not Kind.COMPOSITE
-    }
+    return {silver_name(name): category.columns[name].value for name in _kept_cells(category)}
 
 
 def typed_lines(
@@ -55,24 +52,10 @@ def typed_lines(
     ``columns`` limits the work to some schema columns. An optional column that the table lacks
     is null; a missing required one is an error.
     """
-    require_columns(lines, (*FILE, "line_no", *category.required), category.history_table)
-    if columns is None:
-        columns = [name for name, kind in category.columns.items() if kind is not Kind.COMPOSITE]
-    absent = {name: F.lit(None).cast("string") for name in columns if name not in lines.columns}
-    typed = (lines.withColumns(absent) if absent else lines).select(
-        *FILE,
-        "line_no",
-        *(
-            cells.read(name, category.columns[name], category.stray_quotes).alias(silver_name(name))
-            for name in columns
-        ),
-        filenames.file_time("source_file").alias("file_timestamp"),
-    )
-    filtered_on = {*category.required, *category.columns_of(Kind.TIME)}
-    keys = [silver_name(name) for name in columns if name in filtered_on]
-    typed = computed_once(typed, [*keys, "file_timestamp"]).where("file_timestamp IS NOT NULL")
-    unmeasured = {name: F.nullif(name, F.lit(NOT_MEASURED)) for name in FLOW_RATES if name in columns}
-    return typed.withColumns(unmeasured) if unmeasured else typed
+    _require_cells(lines, category)
+    if leaves_cores_idle(lines):
+        lines = over_all_cores(lines, *FILE, "line_no")
+    return _typed(lines, category, columns or _kept_cells(category))
 
 
 def readings(lines: DataFrame, category: Category) -> DataFrame:
@@ -91,11 +74,12 @@ def clean(lines: DataFrame, category: Category, lines_per_task: int = LINES_PER_
     is checked first, which Parquet statistics answer without reading rows. If one is not, lines
     are spread by their values and numbered in blocks.
     """
+    _require_cells(lines, category)
     values = list(value_columns(category))
 
     def distinct_lines(raw: DataFrame) -> DataFrame:
-        grouped = typed_lines(raw, category).groupBy(*FILE, "file_timestamp", *values)
-        return grouped.agg(F.min("line_no").alias("line_no"))
+        firsts = (F.min(name).alias(name) for name in ("line_no", "file_timestamp"))
+        return _typed(raw, category, _kept_cells(category)).groupBy(*FILE, *values).agg(*firsts)
 
     if lines.where(F.col("line_no") > lines_per_task).isEmpty():
         in_file = Window.partitionBy(*FILE).orderBy("line_no")
@@ -113,6 +97,32 @@ def clean(lines: DataFrame, category: Category, lines_per_task: int = LINES_PER_
     )
 
 
+def _require_cells(lines: DataFrame, category: Category) -> None:
+    require_columns(lines, (*FILE, "line_no", *category.required), category.history_table)
+
+
+def _kept_cells(category: Category) -> list[str]:
+    return [name for name, kind in category.columns.items() if kind is not Kind.COMPOSITE]
+
+
+def _typed(lines: DataFrame, category: Category, columns: Sequence[str]) -> DataFrame:
+    absent = {name: F.lit(None).cast("string") for name in columns if name not in lines.columns}
+    typed = (lines.withColumns(absent) if absent else lines).select(
+        *FILE,
+        "line_no",
+        *(
+            cells.read(name, category.columns[name], category.stray_quotes).alias(silver_name(name))
+            for name in columns
+        ),
+        filenames.file_time("source_file").alias("file_timestamp"),
+    )
+    filtered_on = {*category.required, *category.columns_of(Kind.TIME)}
+    keys = [silver_name(name) for name in columns if name in filtered_on]
+    typed = computed_once(typed, [*keys, "file_timestamp"]).where("file_timestamp IS NOT NULL")
+    measured = {name: F.nullif(name, F.lit(NOT_MEASURED)) for name in FLOW_RATES if name in columns}
+    return typed.withColumns(measured) if measured else typed
+
+
 def _drink_flags() -> dict[str, Column]:
     pressed = (F.col("press_before") > 0) | (F.col("press_after") > 0)
     return {

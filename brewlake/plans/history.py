@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.categories import CLEANING, PRODUCT, Category
+from brewlake.operators import learning
 from brewlake.operators.silver import silver_name, typed_lines, value_columns
 from brewlake.plans import silver
 from brewlake.sources.lake import Batch, Lake, Table
@@ -50,6 +51,9 @@ def _history(name: str, category: Category, machine: str, time: str, *others: st
 DRINKS = _history("drinks", PRODUCT, "machine_id", "timestamp", "prod_type")
 CLEANINGS = _history("cleanings", CLEANING, "machine_id", "timestamp_start")
 
+# The history that each forecast learns from.
+LEARNED_FROM = {learning.DEMAND: DRINKS, learning.NEXT_CLEANING: CLEANINGS}
+
 
 class MergeReport(NamedTuple):
     """The number of a merge, and how many distinct keys it read, already knew and appended."""

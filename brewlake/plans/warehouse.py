@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from brewlake.operators import dimensions, views
+from brewlake.operators import dimensions, quality, views
 from brewlake.operators.facts import FACTS, Fact
 from brewlake.operators.frames import union_all
 from brewlake.session import for_each, run_together
@@ -135,13 +135,19 @@ def view_name(fact: Fact) -> str:
 
 def define_views(lake: Lake, kinds: Iterable[Fact] = FACTS) -> dict[Fact, DataFrame]:
     """Offer the reporting views to the session, over the tables as they are now."""
-    stored = views.Dimensions(*(lake.read(table) for table in (MACHINES, DATES, TIMES, CODES)))
+    stored = _dimensions(lake)
     defined = {fact: views.VIEWS[fact](lake.read(FACT_TABLES[fact]), stored) for fact in kinds}
     for fact, view in defined.items():
         view.createOrReplaceTempView(view_name(fact))
     return defined
 
 
+def check_constraints(lake: Lake) -> DataFrame:
+    """For each key of each fact table, how many rows were ``checked`` and are ``violations``."""
+    stored = {fact: lake.read(table) for fact, table in FACT_TABLES.items()}
+    return quality.constraint_violations(stored, _dimensions(lake))
+
+
 def add_machines(batch: Batch, rows: Mapping[Fact, DataFrame], now: datetime) -> None:
     """Give every machine of the rows a current version. No stored version is changed or closed."""
     reporting = union_all(its_rows.select("machine_id") for its_rows in rows.values())
@@ -170,3 +176,7 @@ def add_dimensions(
         lambda: add_codes(batch, dimensions.used_codes(rows)),
     )
     return batch.lake.read(MACHINES).unionByName(batch.written(MACHINES)), batch.written(CODES)
+
+
+def _dimensions(lake: Lake) -> views.Dimensions:
+    return views.Dimensions(*(lake.read(table) for table in (MACHINES, DATES, TIMES, CODES)))

@@ -3,3 +3,38 @@
 Each takes a session and that folder, ``sf_dir``, and returns a DataFrame. Those that store
 something also take a ``lake_dir``; without it they work in a new scratch lake.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from brewlake.queries import (
+    audits,
+    cleaning,
+    fleet,
+    forecasting,
+    ingestion,
+    loading,
+    streams,
+    training,
+)
+
+_MODULES = (ingestion, cleaning, loading, audits, fleet, training, forecasting, streams)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every query: the public functions of the query modules."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def stores_results(query: Callable[..., DataFrame]) -> bool:
+    """Whether a query writes to a lake."""
+    return "lake_dir" in inspect.signature(query).parameters

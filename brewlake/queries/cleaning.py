@@ -40,11 +40,7 @@ def silver_message_clean(
 
 def silver_full_scan(spark: SparkSession, sf_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Clean a whole folder of raw files, each by its own header, and give each file's outcome."""
-    inputs = Inputs(spark, sf_dir)
-    files = logfiles.categorized(inputs["share_files"])
-    cleaned_before = manifests.files_of_done(inputs["ingest_manifests"])
-    report = silver.clean_all(open_lake(spark, lake_dir), files, utc_now(), cleaned_before)
-    return report.files.selectExpr(
+    return _full_scan(spark, sf_dir, lake_dir).files.selectExpr(
         "feed_id",
         "source_file AS file_name",
         "category",
@@ -56,6 +52,11 @@ def silver_full_scan(spark: SparkSession, sf_dir: str, lake_dir: str | None = No
     )
 
 
+def silver_scan_summary(spark: SparkSession, sf_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Clean a whole folder of raw files, and count the cleaned, skipped and failed per category."""
+    return _full_scan(spark, sf_dir, lake_dir).summary
+
+
 def silver_incremental(spark: SparkSession, sf_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Clean the files of the pending manifests, and mark done those in which none failed."""
     inputs, lake = Inputs(spark, sf_dir), open_lake(spark, lake_dir)
@@ -69,6 +70,13 @@ def silver_dry_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return manifests.cleaning_plan(listed, manifests.files_of_done(listed))
 
 
+def _full_scan(spark: SparkSession, sf_dir: str, lake_dir: str | None) -> silver.CleaningReport:
+    inputs = Inputs(spark, sf_dir)
+    files = logfiles.categorized(inputs["share_files"])
+    cleaned_before = manifests.files_of_done(inputs["ingest_manifests"])
+    return silver.clean_all(open_lake(spark, lake_dir), files, utc_now(), cleaned_before)
+
+
 def _cleaned(
     spark: SparkSession, sf_dir: str, lake_dir: str | None, category: Category
 ) -> DataFrame:

@@ -76,3 +76,9 @@ def share_files_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     return logfiles.aligned_lines(files).selectExpr(
         "feed_id", "source_file AS file_name", "line_no", "category", "cells"
     )
+
+
+def unreadable_share_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share files that give no lines, because they lack a header or a line overruns it."""
+    files = logfiles.inspect(logfiles.categorized(Inputs(spark, sf_dir)["share_files"]))
+    return logfiles.unreadable_files(files)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from brewlake.categories import CATEGORIES, Category
 from brewlake.operators import dimensions, facts, silver
 from brewlake.operators.facts import FACTS, Fact
+from brewlake.operators.learning import Learner
 from brewlake.plans import warehouse
 from brewlake.plans.bronze import Bookkeeping
-from brewlake.plans.history import History
+from brewlake.plans.history import LEARNED_FROM, History
 from brewlake.session import for_each
 from brewlake.sources.lake import Lake
 from brewlake.sources.scratch import ScratchFolder
@@ -85,6 +86,10 @@ class Inputs:
         """The keys of a history, with their repeats."""
         return history.keys(history.key_columns(self[history.category.history_table]))
 
+    def features(self, learner: Learner) -> DataFrame:
+        """The rows that a forecast is learned from."""
+        return learner.features(self.keys(LEARNED_FROM[learner]))
+
     def codes(self) -> DataFrame:
         """The stored code dimensions with the catalog merged in."""
         return dimensions.merge_codes(self["dim_codes"], self["code_catalog"]).drop("outcome")
@@ -95,5 +100,9 @@ class Inputs:
         warehouse.set_up(lake, self["code_catalog"], self["dim_machine"], self["dim_codes"])
         return lake
 
-    def _each(self, kinds: Iterable[Fact], derive) -> dict[Fact, DataFrame]:
-        return for_each(self.spark, kinds, lambda fact: derive(self[fact.category.history_table], fact))
+    def _each(
+        self, kinds: Iterable[Fact], derive: Callable[[DataFrame, Fact], DataFrame]
+    ) -> dict[Fact, DataFrame]:
+        return for_each(
+            self.spark, kinds, lambda fact: derive(self[fact.category.history_table], fact)
+        )

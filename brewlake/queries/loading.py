@@ -12,7 +12,7 @@ from brewlake.operators.frames import union_all
 from brewlake.operators.skew import lookup
 from brewlake.plans import gold, runs, warehouse
 from brewlake.queries.inputs import SNAPSHOT_TIME, Inputs, open_lake
-from brewlake.session import for_each
+from brewlake.session import for_each, run_together
 from brewlake.sources.lake import Lake
 from brewlake.sources.scratch import materialize
 
@@ -79,7 +79,14 @@ def gold_incremental_append(
 
     if not lake.exists(gold.LOADED_FILES):
         gold.load(lake, for_each(spark, FACTS, loaded_so_far), utc_now())
-    return gold.load(lake, inputs.silver(), utc_now()).drop("gold_loaded_utc")
+    return gold.load(lake, inputs.silver(), utc_now()).summary.drop("gold_loaded_utc")
+
+
+def gold_constraint_check(
+    spark: SparkSession, sf_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Load all four fact tables, then check that every stored key resolves and no fact repeats."""
+    return warehouse.check_constraints(_loaded(spark, sf_dir, lake_dir, *FACTS))
 
 
 def view_production_enriched(
@@ -160,10 +167,10 @@ def dim_alert_upsert(spark: SparkSession, sf_dir: str, lake_dir: str | None = No
     return dimensions.codes_of(codes, "alert", *shown)
 
 
-def _loaded(spark: SparkSession, sf_dir: str, lake_dir: str | None, fact: Fact) -> Lake:
+def _loaded(spark: SparkSession, sf_dir: str, lake_dir: str | None, *kinds: Fact) -> Lake:
     inputs = Inputs(spark, sf_dir)
-    lake = inputs.warehouse(lake_dir)
-    gold.load(lake, inputs.silver([fact]), utc_now())
+    lake, rows = run_together(spark, lambda: inputs.warehouse(lake_dir), lambda: inputs.silver(kinds))
+    gold.load(lake, rows, utc_now())
     return lake
 
 

@@ -1,6 +1,6 @@
 SELECT prediction_run_date, machine_id, machine_key, last_cleaning_date,
     if(isnan(predicted_hours), NULL, predicted_hours) AS predicted_hours,
-    round_even(try_cast(span / 24 AS DECIMAL(38, 12)), 2)::DOUBLE AS predicted_days,
+    round_even(try_cast((span / 24)::VARCHAR AS DECIMAL(38, 20)), 2)::DOUBLE AS predicted_days,
     last_cleaning_date + to_seconds(round(span * 3600)) AS next_cleaning_approx,
     CASE WHEN span <= 24 THEN 'URGENT' WHEN span <= 72 THEN 'SOON' WHEN span <= 168 THEN 'OK'
         WHEN span > 168 THEN 'FINE' END AS urgency,

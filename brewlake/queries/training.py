@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brewlake.functions import clock
 from brewlake.operators import features, learning
+from brewlake.operators.frames import small_table
 from brewlake.operators.learning import Learner
 from brewlake.plans import history, models
 from brewlake.plans.history import CLEANINGS, DRINKS, History
@@ -33,6 +34,18 @@ def cleaning_history_merge(
     return _merged(spark, sf_dir, lake_dir, CLEANINGS)
 
 
+def history_merge_report(
+    spark: SparkSession, sf_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Merge both histories, and tell how many keys each run read, already knew and appended."""
+    lake = open_lake(spark, lake_dir)
+    histories = {"product": DRINKS, "cleaning": CLEANINGS}
+    reports = for_each(spark, histories, lambda name: _merge(lake, sf_dir, histories[name]))
+    counts = dict.fromkeys(("source_keys", "known_keys", "new_keys"), "bigint")
+    rows = [(name, *report) for name, runs in reports.items() for report in runs]
+    return small_table(spark, rows, {"history": "string", "merge_run": "int", **counts})
+
+
 def product_daily_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The drinks per machine, product and day, on which the demand forecast rests."""
     return features.daily_counts(Inputs(spark, sf_dir).keys(DRINKS))
@@ -40,7 +53,7 @@ def product_daily_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def product_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lag, rolling and calendar features, the target and the split for the demand models."""
-    return features.demand_features(product_daily_counts(spark, sf_dir))
+    return Inputs(spark, sf_dir).features(learning.DEMAND)
 
 
 def product_scoring_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,7 +73,7 @@ def product_scoring_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cleaning_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gaps between cleanings, their rolling means, calendar features and the split."""
-    return features.cleaning_features(Inputs(spark, sf_dir).keys(CLEANINGS))
+    return Inputs(spark, sf_dir).features(learning.NEXT_CLEANING)
 
 
 def cleaning_scoring_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,7 +94,7 @@ def history_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def product_model_train(spark: SparkSession, sf_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Train and save the two demand models, and give their predictions for the test year."""
-    lake = trained(spark, sf_dir, lake_dir, learning.DEMAND)
+    lake = _newly_trained(spark, sf_dir, lake_dir, learning.DEMAND)
     return lake.read(models.TABLES[learning.DEMAND].test_predictions)
 
 
@@ -89,7 +102,7 @@ def cleaning_model_train(
     spark: SparkSession, sf_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Train and save the cleaning model, and give its predictions for the test year."""
-    lake = trained(spark, sf_dir, lake_dir, learning.NEXT_CLEANING)
+    lake = _newly_trained(spark, sf_dir, lake_dir, learning.NEXT_CLEANING)
     return lake.read(models.TABLES[learning.NEXT_CLEANING].test_predictions).drop("tier")
 
 
@@ -97,7 +110,7 @@ def product_model_metrics(
     spark: SparkSession, sf_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """The test errors of both demand models beside those of a constant forecast."""
-    lake = trained(spark, sf_dir, lake_dir, learning.DEMAND, keep_saved=True)
+    lake = _with_models(spark, sf_dir, lake_dir, learning.DEMAND)
     return lake.read(models.TABLES[learning.DEMAND].metrics)
 
 
@@ -105,7 +118,7 @@ def cleaning_model_metrics(
     spark: SparkSession, sf_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """The test errors of the cleaning model beside those of a constant forecast."""
-    lake = trained(spark, sf_dir, lake_dir, learning.NEXT_CLEANING, keep_saved=True)
+    lake = _with_models(spark, sf_dir, lake_dir, learning.NEXT_CLEANING)
     return lake.read(models.TABLES[learning.NEXT_CLEANING].metrics).drop("tier")
 
 
@@ -114,7 +127,7 @@ def model_feature_importance(
 ) -> DataFrame:
     """The eight most important inputs of each demand model, and all of the cleaning model."""
     learners = (learning.DEMAND, learning.NEXT_CLEANING)
-    lake = trained(spark, sf_dir, lake_dir, *learners, keep_saved=True)
+    lake = _with_models(spark, sf_dir, lake_dir, *learners)
     demand, cleaning = (models.ranked_inputs(lake, learner) for learner in learners)
     return demand.where(F.col("rank") <= TOP_DEMAND_INPUTS).unionByName(cleaning)
 
@@ -124,27 +137,34 @@ def product_early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
     return models.early_stopping_trace(product_features(spark, sf_dir))
 
 
-def trained(
-    spark: SparkSession,
-    sf_dir: str,
-    lake_dir: str | None,
-    *learners: Learner,
-    keep_saved: bool = False,
+def _newly_trained(
+    spark: SparkSession, sf_dir: str, lake_dir: str | None, learner: Learner
 ) -> Lake:
-    """A lake with models trained on the input tables, or with ``keep_saved`` those that it has."""
     lake = open_lake(spark, lake_dir)
-    feature_rows = {learning.DEMAND: product_features, learning.NEXT_CLEANING: cleaning_features}
-    due = [learner for learner in learners if not (keep_saved and models.is_trained(lake, learner))]
-    for_each(spark, due, lambda learner: models.train(lake, learner, feature_rows[learner](spark, sf_dir)))
+    models.train(lake, learner, Inputs(spark, sf_dir).features(learner))
+    return lake
+
+
+def _with_models(
+    spark: SparkSession, sf_dir: str, lake_dir: str | None, *learners: Learner
+) -> Lake:
+    """A lake with saved models, which are trained only if it has none."""
+    inputs, lake = Inputs(spark, sf_dir), open_lake(spark, lake_dir)
+    missing = [learner for learner in learners if not models.is_trained(lake, learner)]
+    for_each(spark, missing, lambda learner: models.train(lake, learner, inputs.features(learner)))
     return lake
 
 
 def _merged(spark: SparkSession, sf_dir: str, lake_dir: str | None, kept: History) -> DataFrame:
     lake = open_lake(spark, lake_dir)
-    lines = read_table(spark, sf_dir, kept.category.history_table, skip_unreadable=True)
-    rows = kept.key_columns(lines)
-    if not lake.exists(kept.table):
-        backlog = rows.where(F.col("file_timestamp") < clock.literal(BOOKKEEPING_START))
-        history.merge(lake, kept, backlog)
-    history.merge(lake, kept, rows)
+    _merge(lake, sf_dir, kept)
     return lake.read(kept.table).drop("month_key")
+
+
+def _merge(lake: Lake, sf_dir: str, kept: History) -> list[history.MergeReport]:
+    """Merge all files into a history. A new history first gets the backlog in a run of its own."""
+    lines = read_table(lake.spark, sf_dir, kept.category.history_table, skip_unreadable=True)
+    rows = kept.key_columns(lines)
+    backlog = rows.where(F.col("file_timestamp") < clock.literal(BOOKKEEPING_START))
+    runs = [rows] if lake.exists(kept.table) else [backlog, rows]
+    return [history.merge(lake, kept, source) for source in runs]

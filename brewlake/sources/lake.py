@@ -15,6 +15,7 @@ from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brewlake.errors import ConcurrentWriteError
 from brewlake.sources.folders import Folder
 from brewlake.sources.scratch import ScratchFolder
 from brewlake.sources.sizes import has_small_input, over_all_cores
@@ -42,10 +43,6 @@ class Table:
     sort_by: tuple[str, ...] = ()
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed a table while this batch was being written. Run the job again."""
-
-
 class Lake:
     """The tables under ``root``, which every executor must be able to reach."""
 

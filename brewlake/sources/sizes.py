@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # Up to this much input, one task could handle all of it, so no key can be too hot.
-SMALL_INPUT_BYTES = 128 * 1024**2
+SMALL_INPUT_BYTES = 32 * 1024**2
+
+# Up to this much, one task is done before a shuffle could start.
+_TINY_INPUT_BYTES = 512 * 1024
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -16,8 +19,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def has_small_input(rows: DataFrame) -> bool:
     """Whether all that ``rows`` reads is within ``SMALL_INPUT_BYTES``."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(inputs.apply(i)) for i in range(inputs.size())) <= SMALL_INPUT_BYTES
+    return _input_bytes(rows) <= SMALL_INPUT_BYTES
+
+
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether the input is worth sharing out, but may be a single row group that one task reads."""
+    return _TINY_INPUT_BYTES < _input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
@@ -25,5 +32,10 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes(inputs.apply(place)) for place in range(inputs.size()))
+
+
 def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from brewlake.sources.lake import ConcurrentWriteError, Lake
+from brewlake.errors import ConcurrentWriteError
+from brewlake.sources.lake import Lake
 
 # Streams that share a dimension can collide on it. The loser repeats its micro-batch.
 _ATTEMPTS = 3

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlake.categories import Category
 from brewlake.operators.frames import small_table
+from brewlake.sources.lake import Batch, Table
 
 NOW = datetime(2023, 3, 12, 12)
 
@@ -75,6 +79,25 @@ def share(spark: SparkSession, files: dict[str, str], feed_id: int = 1) -> DataF
     return table(spark, schema, rows)
 
 
+class Stop(Exception):
+    """Stands for a crash of the application."""
+
+
+@contextmanager
+def stopped_after_writing(last: Table) -> Iterator[None]:
+    """Expect the block to stop right after it has written a table, before it can commit."""
+    write = Batch.write
+
+    def write_and_stop(batch: Batch, target: Table, rows: DataFrame) -> None:
+        write(batch, target, rows)
+        if target is last:
+            raise Stop("stopped on purpose")
+
+    with mock.patch.object(Batch, "write", write_and_stop):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def _signature(rows: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
