@@ -125,7 +125,9 @@ def _check(lake: Lake, options: argparse.Namespace) -> None:
 
 def _train(lake: Lake, options: argparse.Namespace) -> None:
     """Train a forecast's models anew on the lake's history."""
-    _show(runs.retrain(lake, _LEARNERS[options.kind]))
+    learner = _LEARNERS[options.kind]
+    patient = options.patient and learner is learning.DEMAND
+    _show(runs.retrain(lake, learner, learning.fit_patiently if patient else None))
 
 
 def _forecast(lake: Lake, options: argparse.Namespace) -> None:
@@ -229,7 +231,12 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load).add_argument("--facts", nargs="+", choices=_FACTS, default=list(_FACTS))
     add("run", _run).add_argument("share", help=share)
     add("check", _check)
-    add("train", _train).add_argument("kind", choices=_LEARNERS)
+
+    command = add("train", _train)
+    command.add_argument("kind", choices=_LEARNERS)
+    command.add_argument(
+        "--patient", action="store_true", help="boost until 50 more trees bring no gain, not 1"
+    )
 
     command = add("forecast", _forecast)
     command.add_argument("kind", choices=_LEARNERS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from brewlake.functions import clock
 from brewlake.functions.values import translate
 from brewlake.operators.facts import ALERTS, LOAD_ORDER, Fact
-from brewlake.operators.frames import union_all
+from brewlake.operators.frames import first_of_each, not_among, union_all
 from brewlake.operators.skew import lookup, running_total
 
 CODE = ("dimension", "code")
@@ -67,9 +67,7 @@ _KEY_SEQUENCES = 1_024
 
 def current_machines(machines: DataFrame) -> DataFrame:
     """The current version of each machine; of several, the one with the highest key."""
-    latest_first = Window.partitionBy("machine_id").orderBy(F.desc("machine_key"))
-    ranked = machines.where("is_current").withColumn("rank", F.row_number().over(latest_first))
-    return ranked.where("rank = 1").drop("rank")
+    return first_of_each(machines.where("is_current"), ["machine_id"], F.desc("machine_key"))
 
 
 def machine_keys(machines: DataFrame) -> DataFrame:
@@ -80,12 +78,8 @@ def machine_keys(machines: DataFrame) -> DataFrame:
 
 def missing_machines(machines: DataFrame, reporting: DataFrame, now: datetime) -> DataFrame:
     """A placeholder row for each ``machine_id`` in ``reporting`` that has no current version."""
-    unknown = (
-        reporting.select("machine_id")
-        .distinct()
-        .join(machine_keys(machines), "machine_id", "left_anti")
-    )
-    return unknown.select(
+    ids = reporting.select("machine_id").distinct()
+    return not_among(ids, machine_keys(machines), "machine_id").select(
         _unused_key(machines, "machine_key", ["machine_id"]).alias("machine_key"),
         "machine_id",
         F.concat(F.lit("Machine "), F.col("machine_id").cast("string")).alias("machine_name"),
@@ -139,9 +133,7 @@ def missing_dates(dates: DataFrame, used: DataFrame) -> DataFrame:
     day = F.col("full_date")
     day_of_week = F.weekday(day) + 1
     return (
-        used.select("date_key")
-        .distinct()
-        .join(dates, "date_key", "left_anti")
+        not_among(used.select("date_key").distinct(), dates, "date_key")
         .withColumn("full_date", clock.date_of_key("date_key"))
         .select(
             "date_key",
@@ -178,6 +170,11 @@ def minutes_of_day(spark: SparkSession) -> DataFrame:
     )
 
 
+def unique_codes(codes: DataFrame) -> DataFrame:
+    """Codes from elsewhere with one row each; of several, the one with the highest key."""
+    return first_of_each(codes, CODE, F.desc("code_key"))
+
+
 def merge_codes(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The stored codes with their nulls filled from ``offered``, and its other codes added.
 

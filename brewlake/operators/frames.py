@@ -6,7 +6,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from brewlake.errors import MissingColumnsError
 
@@ -23,6 +24,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def first_of_each(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """The first row of each key by ``order``. Every task drops its others before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("place", place).where("place = 1").drop("place")
+
+
+def not_among(grouped: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows, already grouped by ``key``, whose key is not among the ``known``.
+
+    Spark may move an anti join below the grouping, where all rows of a hot key would be shuffled
+    to one task. An outer join stays where it is.
+    """
+    marked = grouped.join(known.selectExpr(key, "true AS is_known"), key, "left")
+    return marked.where("is_known IS NULL").drop("is_known")
+
+
 def distinct_values(rows: DataFrame, calendar_column: str) -> list:
     """The dates or months in a column, as a list to prune another table with.
 

@@ -34,6 +34,8 @@ WHOLE_FLEET = "ALL"
 _FEWEST_ROW_TREES_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 500_000
 
+Fit = Callable[["TrainingSet"], Model]
+
 
 @dataclass(frozen=True, eq=False)
 class Learner:
@@ -50,7 +52,7 @@ class Learner:
     target: tuple[str, str]
     inputs: tuple[str, ...]
     missing: int
-    fit: Callable[[TrainingSet], Model]
+    fit: Fit
     load: Callable[[str], Model]
 
     def with_tier(self, rows: DataFrame) -> DataFrame:
@@ -137,6 +139,14 @@ def fit_boosted_trees(training: TrainingSet) -> GBTRegressionModel:
     return booster.fit(training.examples())
 
 
+def fit_patiently(training: TrainingSet, patience: int = PATIENCE) -> GBTRegressionModel:
+    """Boost up to the best tree of the ``boosting_trace``. This takes several times as long."""
+    if not training.test_rows:
+        return fit_boosted_trees(training)
+    errors = boosting_trace(training, patience)
+    return _booster(errors.index(min(errors)) + 1).fit(training.examples().where("NOT is_test"))
+
+
 def fit_forest(training: TrainingSet) -> RandomForestRegressionModel:
     """A random forest on the train rows alone."""
     forest = RandomForestRegressor(
@@ -152,7 +162,7 @@ def boosting_trace(training: TrainingSet, patience: int = PATIENCE) -> list[floa
     grown, which starts with the same trees because it has the same seed and rows.
     """
     examples = training.examples()
-    trees = min(2 * patience, MOST_BOOSTED_TREES)
+    trees = min(3 * patience, MOST_BOOSTED_TREES)
     while True:
         model = _booster(trees).fit(examples.where("NOT is_test"))
         squared = model.evaluateEachIteration(examples.where("is_test"), "squared")
@@ -160,7 +170,7 @@ def boosting_trace(training: TrainingSet, patience: int = PATIENCE) -> list[floa
         end = _out_of_patience(errors, patience)
         if end is not None or trees == MOST_BOOSTED_TREES:
             return errors[:end]
-        trees = min(errors.index(min(errors)) + 1 + 2 * patience, MOST_BOOSTED_TREES)
+        trees = min(2 * trees, MOST_BOOSTED_TREES)
 
 
 def _out_of_patience(errors: Sequence[float], patience: int) -> int | None:

@@ -21,7 +21,7 @@ FILE = ("feed_id", "source_file")
 LINEAGE = (*FILE, "source_row_number")
 
 # The most lines of one file that a single task deduplicates and numbers.
-LINES_PER_TASK = 250_000
+LINES_PER_TASK = 50_000
 
 FLOW_RATES = (
     "flow_rate_left",

@@ -97,12 +97,19 @@ def set_up(
     ``machines`` and ``codes`` are those of an existing warehouse, for a lake that has none yet.
     With a catalog, returns the merged codes with the ``outcome`` of each.
     """
-    starting_rows = {MACHINES: machines, CODES: codes, TIMES: dimensions.minutes_of_day(lake.spark)}
-    missing = [t for t in (*starting_rows, DATES, *FACT_TABLES.values()) if not lake.exists(t)]
-    writes = {table: starting_rows.get(table) for table in missing}
+    starting_rows = {
+        TIMES: lambda: dimensions.minutes_of_day(lake.spark),
+        MACHINES: lambda: machines,
+        CODES: lambda: None if codes is None else dimensions.unique_codes(codes),
+    }
+    writes = {
+        table: starting_rows[table]() if table in starting_rows else None
+        for table in (*starting_rows, DATES, *FACT_TABLES.values())
+        if not lake.exists(table)
+    }
     merged = None
     if catalog is not None:
-        stored = lake.read(CODES) if writes.get(CODES) is None else codes
+        stored = lake.read(CODES) if writes.get(CODES) is None else writes[CODES]
         merged = writes[CODES] = dimensions.merge_codes(stored, catalog)
     with lake.batch("setup") as batch:
 

@@ -92,7 +92,8 @@ class Inputs:
 
     def codes(self) -> DataFrame:
         """The stored code dimensions with the catalog merged in."""
-        return dimensions.merge_codes(self["dim_codes"], self["code_catalog"]).drop("outcome")
+        stored = dimensions.unique_codes(self["dim_codes"])
+        return dimensions.merge_codes(stored, self["code_catalog"]).drop("outcome")
 
     def warehouse(self, lake_dir: str | None) -> Lake:
         """A lake with the star schema, set up from the stored dimensions and the catalog."""

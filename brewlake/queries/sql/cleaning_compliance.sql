@@ -1,7 +1,7 @@
 WITH fine AS (
     SELECT dimension || ' ' || code FROM gold_bootstrap WHERE flag
 ),
-judged AS (
+rated AS (
     SELECT *,
         'tabs ' || tabs_status_left IN (FROM fine)
             AND (machine_type = 'Simple' OR 'tabs ' || tabs_status_right IN (FROM fine)) AS tabs,
@@ -15,5 +15,5 @@ SELECT machine_id, make_date(date_key // 10000, date_key // 100 % 100, 1) AS mon
     count(*) FILTER (detergent) AS detergent_ok, count(*) FILTER (tabs AND detergent) AS compliant,
     count(*) FILTER (milk_pump_error_left > 0 OR milk_pump_error_right > 0) AS pump_errors,
     avg(duration_sec) AS mean_duration_sec
-FROM judged
+FROM rated
 GROUP BY ALL

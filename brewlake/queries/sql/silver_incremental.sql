@@ -4,7 +4,7 @@ WITH written AS (
     WHERE origin = 'history'
     GROUP BY ALL
 ),
-judged AS (
+rated AS (
     SELECT feed_id, manifest_name, kept,
         CASE
             WHEN action != 'clean' THEN action
@@ -25,6 +25,6 @@ SELECT feed_id, manifest_name, count(fate) AS total,
     coalesce(sum(kept) FILTER (fate = 'clean'), 0)::BIGINT AS rows_written,
     errors = 0 AS marked_done
 FROM ingest_manifests
-LEFT JOIN judged USING (feed_id, manifest_name)
+LEFT JOIN rated USING (feed_id, manifest_name)
 WHERE NOT is_done
 GROUP BY feed_id, manifest_name

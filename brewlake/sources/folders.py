@@ -10,14 +10,21 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._hadoop_path = self._class("org.apache.hadoop.fs.Path")(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """The names of its files and subfolders, sorted; none if it does not exist."""
         if not self._files.exists(self._hadoop_path):
             return []
-        return sorted(item.getPath().getName() for item in self._files.listStatus(self._hadoop_path))
+        # The listing leaves the JVM as one string, instead of costing several calls per name.
+        listing = self._files.listStatus(self._hadoop_path)
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        if len(paths) == 0:
+            return []
+        joined = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(f",{joined}".split(f",{paths[0].getParent().toString()}/")[1:])
 
     def create(self) -> None:
         """Make the folder, with its parents."""
@@ -26,3 +33,6 @@ class Folder:
     def mark(self, name: str) -> None:
         """Put a new, empty file into it."""
         self._files.create(self._hadoop_path.suffix(f"/{name}"), False).close()
+
+    def _class(self, name: str):
+        return getattr(self._jvm, name)

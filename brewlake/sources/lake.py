@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brewlake.errors import ConcurrentWriteError
 from brewlake.sources.folders import Folder
 from brewlake.sources.scratch import ScratchFolder
-from brewlake.sources.sizes import has_small_input, over_all_cores
+from brewlake.sources.sizes import has_small_input, input_bytes, over_all_cores
 
 _COMPACTION = "compaction"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -34,7 +34,10 @@ class Mode(Enum):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's folder within the lake, its columns with their SQL types, and its layout."""
+    """A table's folder within the lake, its columns with their SQL types, and its layout.
+
+    The columns in ``partition_by`` come last. Within a partition, files are sorted by ``sort_by``.
+    """
 
     path: str
     columns: Mapping[str, str]
@@ -117,16 +120,19 @@ class Lake:
         return [f"{path}/{name}" for name, path in latest.items() if "=" in name]
 
     def _load(self, table: Table, folders: list[str], skip_unreadable: bool = False) -> DataFrame:
-        if not folders:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) {name}" for name, kind in table.columns.items())
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
-        schema = ", ".join(f"{name} {kind}" for name, kind in table.columns.items())
-        reader = self.spark.read.schema(schema).options(
-            basePath=f"{self.root}/{table.path}",
-            ignoreCorruptFiles=skip_unreadable,
-            ignoreMissingFiles=skip_unreadable,
-        )
-        return reader.parquet(*folders).selectExpr(*table.columns)
+        columns = table.columns.items()
+        if folders:
+            reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns))
+            stored = reader.options(
+                basePath=f"{self.root}/{table.path}",
+                ignoreCorruptFiles=skip_unreadable,
+                ignoreMissingFiles=skip_unreadable,
+            ).parquet(*folders)
+            if input_bytes(stored) > 0:
+                return stored.drop("batch")
+        # The optimizer knows that this is empty, and removes the joins with it.
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
+        return self.spark.sql(f"SELECT {nulls} WHERE false")
 
 
 class Batch:
@@ -151,7 +157,8 @@ class Batch:
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Write the table's columns of ``rows``. A batch writes each table at most once."""
-        rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in table.columns.items()))
+        columns = table.columns.items()
+        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
         if table.partition_by:
             # Rebalancing gathers each partition into few files and splits the oversized ones.
             if has_small_input(rows):

@@ -17,7 +17,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"set {_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="brewlake-")
     if context.getCheckpointDir() is None:

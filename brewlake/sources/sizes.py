@@ -11,20 +11,31 @@ SMALL_INPUT_BYTES = 32 * 1024**2
 _TINY_INPUT_BYTES = 512 * 1024
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` reads, before any filter."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes(inputs.apply(place)) for place in range(inputs.size()))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``. It is 0 only if they are certainly none."""
+    return _bytes(rows._jdf.queryExecution().optimizedPlan())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def has_small_input(rows: DataFrame) -> bool:
     """Whether all that ``rows`` reads is within ``SMALL_INPUT_BYTES``."""
-    return _input_bytes(rows) <= SMALL_INPUT_BYTES
+    return input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether the input is worth sharing out, but may be a single row group that one task reads."""
-    return _TINY_INPUT_BYTES < _input_bytes(rows) <= SMALL_INPUT_BYTES
+    return _TINY_INPUT_BYTES < input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
@@ -32,10 +43,5 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(inputs.apply(place)) for place in range(inputs.size()))
-
-
 def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from brewlake.categories import MESSAGE
-from brewlake.operators.facts import ALERTS, PRODUCTION
+from brewlake.operators.facts import PRODUCTION
 from brewlake.plans import silver, warehouse
 from brewlake.queries import sql, streams
 from brewlake.sources import logfiles
