@@ -20,7 +20,7 @@ from brewlake.operators import learning
 from brewlake.operators.facts import FACTS
 from brewlake.plans import bronze, forecasting, gold, history, runs, silver, warehouse
 from brewlake.session import start_session
-from brewlake.sources import forecast_files, logfiles
+from brewlake.sources import forecast_files, logfiles, manifest_files
 from brewlake.sources.lake import Lake
 from brewlake.streaming import live_tables
 
@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 _CATEGORIES = {category.name: category for category in CATEGORIES}
 _FACTS = {fact.name: fact for fact in FACTS}
-_LEARNERS = {learner.forecast.name: learner for learner in (learning.DEMAND, learning.NEXT_CLEANING)}
+_LEARNERS = {learner.forecast.name: learner for learner in learning.LEARNERS}
 
 # The tables that gain a batch with every run.
 _GROWING_TABLES = (
@@ -54,6 +54,7 @@ _GROWING_TABLES = (
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
+    options.now = options.given_time or utc_now()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("brewlake").setLevel(logging.INFO)
     try:
@@ -73,8 +74,8 @@ def _bootstrap(lake: Lake, options: argparse.Namespace) -> None:
 
 def _ingest(lake: Lake, options: argparse.Namespace) -> None:
     """Copy new files from the shares into bronze."""
-    share = _share(lake, options.share)
-    _show(bronze.ingest(lake, share, options.now, catch_up=options.catch_up))
+    share, earlier = _share(lake, options.share), _earlier(lake, options)
+    _show(bronze.ingest(lake, share, options.now, earlier, options.catch_up))
 
 
 def _clean(lake: Lake, options: argparse.Namespace) -> None:
@@ -111,7 +112,8 @@ def _load(lake: Lake, options: argparse.Namespace) -> None:
 
 def _run(lake: Lake, options: argparse.Namespace) -> None:
     """The five-minute run: ingest, clean and load."""
-    reports = runs.share_to_gold(lake, _share(lake, options.share), options.now)
+    share, earlier = _share(lake, options.share), _earlier(lake, options)
+    reports = runs.share_to_gold(lake, share, options.now, earlier)
     _report(reports.loaded)
     reports.cleaned.raise_on_errors()
 
@@ -156,8 +158,9 @@ def _sql(lake: Lake, options: argparse.Namespace) -> None:
 def _query(lake: Lake, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     query = queries.by_name()[options.name]
-    storage = [lake.root] if queries.stores_results(query) else []
-    _deliver(query(lake.spark, options.tables, *storage), options.output)
+    offered = {"lake_dir": lake.root, "now": options.given_time}
+    taken = {name: value for name, value in offered.items() if value and queries.takes(query, name)}
+    _deliver(query(lake.spark, options.tables, **taken), options.output)
 
 
 def _compact(lake: Lake, options: argparse.Namespace) -> None:
@@ -168,9 +171,23 @@ def _compact(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _share(lake: Lake, path: str) -> DataFrame:
+    return _read(lake, path, logfiles.read_folder)
+
+
+def _earlier(lake: Lake, options: argparse.Namespace) -> bronze.Bookkeeping:
+    listed, state = bronze.manifests(lake).limit(0), lake.read(bronze.STATE)
+    if options.earlier_manifests:
+        listed = _read(lake, options.earlier_manifests, manifest_files.read_manifests)
+    if options.earlier_state:
+        state = lake.spark.read.parquet(options.earlier_state)
+    return bronze.Bookkeeping(listed, state)
+
+
+def _read(lake: Lake, path: str, read_files: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """A Parquet table if the path is named like one, or else a folder of single files."""
     if path.rstrip("/").endswith(".parquet"):
         return lake.spark.read.parquet(path)
-    return logfiles.read_folder(lake.spark, path)
+    return read_files(lake.spark, path)
 
 
 def _show(rows: DataFrame) -> None:
@@ -195,7 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--now",
         type=datetime.fromisoformat,
-        default=utc_now(),
+        dest="given_time",
+        metavar="TIME",
         help="the time of the run (default: now in UTC); a retry should pass the same time",
     )
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -214,9 +232,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--machines", help="an existing machine dimension to start from")
     command.add_argument("--codes", help="existing code dimensions to start from")
 
-    command = add("ingest", _ingest)
-    command.add_argument("share", help=share)
-    command.add_argument("--catch-up", action="store_true", help="go on until no watermark moves")
+    ingest = add("ingest", _ingest)
+    ingest.add_argument("--catch-up", action="store_true", help="go on until no watermark moves")
+    for command in (ingest, add("run", _run)):
+        command.add_argument("share", help=share)
+        command.add_argument("--earlier-manifests", help="from before this lake: JSON or .parquet")
+        command.add_argument("--earlier-state", help="watermarks from before this lake, as Parquet")
 
     add("clean", _clean).add_argument("--dry-run", **dry_run)
 
@@ -229,7 +250,6 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("file")
 
     add("load", _load).add_argument("--facts", nargs="+", choices=_FACTS, default=list(_FACTS))
-    add("run", _run).add_argument("share", help=share)
     add("check", _check)
 
     command = add("train", _train)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from brewlake.functions import clock
 from brewlake.functions.values import translate
 from brewlake.operators.facts import ALERTS, LOAD_ORDER, Fact
-from brewlake.operators.frames import first_of_each, not_among, union_all
+from brewlake.operators.frames import first_of_each, union_all, without_known
 from brewlake.operators.skew import lookup, running_total
 
 CODE = ("dimension", "code")
@@ -79,7 +79,7 @@ def machine_keys(machines: DataFrame) -> DataFrame:
 def missing_machines(machines: DataFrame, reporting: DataFrame, now: datetime) -> DataFrame:
     """A placeholder row for each ``machine_id`` in ``reporting`` that has no current version."""
     ids = reporting.select("machine_id").distinct()
-    return not_among(ids, machine_keys(machines), "machine_id").select(
+    return without_known(ids, machine_keys(machines), "machine_id").select(
         _unused_key(machines, "machine_key", ["machine_id"]).alias("machine_key"),
         "machine_id",
         F.concat(F.lit("Machine "), F.col("machine_id").cast("string")).alias("machine_name"),
@@ -133,7 +133,7 @@ def missing_dates(dates: DataFrame, used: DataFrame) -> DataFrame:
     day = F.col("full_date")
     day_of_week = F.weekday(day) + 1
     return (
-        not_among(used.select("date_key").distinct(), dates, "date_key")
+        without_known(used.select("date_key").distinct(), dates, "date_key")
         .withColumn("full_date", clock.date_of_key("date_key"))
         .select(
             "date_key",

@@ -250,7 +250,7 @@ FACTS = (PRODUCTION, CLEANING, RINSE, ALERTS)
 
 
 def candidates(silver: DataFrame, fact: Fact) -> DataFrame:
-    """Every row in the fact's shape, with its ``rejection``: null, ``no_machine`` or ``no_time``."""
+    """Every row in the fact's shape. Its ``rejection`` is ``no_machine``, ``no_time`` or null."""
     shaped = fact.shape(silver.withColumnRenamed("line_no", "source_row_number"))
     moment = F.coalesce(*fact.times)
     rejection = F.when(F.col("machine_id").isNull(), "no_machine").when(moment.isNull(), "no_time")
@@ -274,6 +274,11 @@ def with_hash(rows: DataFrame, fact: Fact) -> DataFrame:
     return rows.withColumn("source_row_hash", row_hash(_identity(fact)))
 
 
+def hashed_candidates(silver: DataFrame, fact: Fact) -> DataFrame:
+    """``candidates`` with their hash."""
+    return with_hash(candidates(silver, fact), fact)
+
+
 def first_per_hash(rows: DataFrame) -> DataFrame:
     """The first row of each event among hashed rows. Copies are combined before the shuffle."""
     values = [name for name in rows.columns if name not in (*LOAD_ORDER, "source_row_hash")]

@@ -247,7 +247,7 @@ def demand_accuracy(published: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def cleaning_accuracy(published: DataFrame, starts: DataFrame) -> DataFrame:
-    """The errors, in hours, of each machine's published forecasts against its real next cleaning."""
+    """The errors in hours of each machine's published forecasts against its real next cleaning."""
     made = published.where("next_cleaning_approx IS NOT NULL").selectExpr(
         "machine_id", "last_cleaning_date AS at", "next_cleaning_approx"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 import pyarrow as pa
@@ -30,7 +31,7 @@ def first_of_each(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
     return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
-def not_among(grouped: DataFrame, known: DataFrame, key: str) -> DataFrame:
+def without_known(grouped: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows, already grouped by ``key``, whose key is not among the ``known``.
 
     Spark may move an anti join below the grouping, where all rows of a hot key would be shuffled
@@ -48,10 +49,19 @@ def distinct_values(rows: DataFrame, calendar_column: str) -> list:
     return [value for (value,) in rows.select(calendar_column).dropna().distinct().collect()]
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], columns: Mapping[str, str]) -> DataFrame:
+def among(calendar_column: str, values: Iterable[int | date]) -> Column:
+    """``isin`` for dates or their keys, without a call into the JVM for each one."""
+    literals = [f"DATE '{value}'" if isinstance(value, date) else f"{value:d}" for value in values]
+    return F.expr(f"{calendar_column} IN ({', '.join(literals)})" if literals else "false")
+
+
+def small_table(
+    spark: SparkSession, rows: Sequence[tuple], columns: Mapping[str, str]
+) -> DataFrame:
     """A few figures as a DataFrame. Going through Arrow spares starting Python workers."""
     arrow = pa.table({name: [row[place] for row in rows] for place, name in enumerate(columns)})
-    return spark.createDataFrame(arrow, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return spark.createDataFrame(arrow, schema)
 
 
 def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Model
 from pyspark.ml.feature import VectorAssembler
@@ -37,6 +38,13 @@ _MOST_ROWS_PER_TASK = 500_000
 Fit = Callable[["TrainingSet"], Model]
 
 
+class Field(NamedTuple):
+    """A column with its SQL type."""
+
+    name: str
+    kind: str
+
+
 @dataclass(frozen=True, eq=False)
 class Learner:
     """How one forecast is learned from the ``features`` of its key history.
@@ -48,8 +56,8 @@ class Learner:
     forecast: Forecast
     features: Callable[[DataFrame], DataFrame]
     tiers: Mapping[str, tuple[int, ...]]
-    moment: tuple[str, str]
-    target: tuple[str, str]
+    moment: Field
+    target: Field
     inputs: tuple[str, ...]
     missing: int
     fit: Fit
@@ -95,10 +103,10 @@ class TrainingSet:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         worth_a_task = math.ceil(self.train_rows * trees_at_once / _FEWEST_ROW_TREES_PER_TASK)
         tasks = max(min(worth_a_task, cores), math.ceil(self.train_rows / _MOST_ROWS_PER_TASK))
-        key = [*self.learner.forecast.keys, self.learner.moment[0]]
+        key = [*self.learner.forecast.keys, self.learner.moment.name]
         laid_out = self.rows.repartition(tasks, *key).sortWithinPartitions(*key)
         return self.learner.vectorized(laid_out).selectExpr(
-            "features", f"double({self.learner.target[0]}) AS label", "split = 'test' AS is_test"
+            "features", f"double({self.learner.target.name}) AS label", "split = 'test' AS is_test"
         )
 
 
@@ -108,7 +116,7 @@ def training_sets(learner: Learner, rows: DataFrame) -> dict[str, TrainingSet]:
     sizes = rows.groupBy("tier").agg(
         F.count_if(is_train).alias("train_rows"),
         F.count_if(F.col("split") == "test").alias("test_rows"),
-        F.avg(F.when(is_train, F.col(learner.target[0]))).alias("baseline"),
+        F.avg(F.when(is_train, F.col(learner.target.name))).alias("baseline"),
     )
     return {
         tier: TrainingSet(learner, rows.where(F.col("tier") == tier), *figures)
@@ -162,7 +170,8 @@ def boosting_trace(training: TrainingSet, patience: int = PATIENCE) -> list[floa
     grown, which starts with the same trees because it has the same seed and rows.
     """
     examples = training.examples()
-    trees = min(3 * patience, MOST_BOOSTED_TREES)
+    # More rows keep improving for more trees. A poor guess costs time, but changes no result.
+    trees = min(patience + 1 + math.isqrt(training.train_rows // 6), MOST_BOOSTED_TREES)
     while True:
         model = _booster(trees).fit(examples.where("NOT is_test"))
         squared = model.evaluateEachIteration(examples.where("is_test"), "squared")
@@ -188,8 +197,8 @@ DEMAND = Learner(
     forecast=forecasts.DEMAND,
     features=lambda drink_keys: features.demand_features(features.daily_counts(drink_keys)),
     tiers=features.TIERS,
-    moment=("event_date", "date"),
-    target=("target_7d", "bigint"),
+    moment=Field("event_date", "date"),
+    target=Field("target_7d", "bigint"),
     inputs=(
         "machine_id",
         "prod_type",
@@ -220,8 +229,8 @@ NEXT_CLEANING = Learner(
     forecast=forecasts.NEXT_CLEANING,
     features=features.cleaning_features,
     tiers={WHOLE_FLEET: ()},
-    moment=("timestamp_start", "timestamp_ntz"),
-    target=("hours_until_next", "double"),
+    moment=Field("timestamp_start", "timestamp_ntz"),
+    target=Field("hours_until_next", "double"),
     inputs=(
         "machine_id",
         "hour_of_day",
@@ -236,3 +245,5 @@ NEXT_CLEANING = Learner(
     fit=fit_forest,
     load=RandomForestRegressionModel.load,
 )
+
+LEARNERS = (DEMAND, NEXT_CLEANING)

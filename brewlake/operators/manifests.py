@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from brewlake.categories import CATEGORY_NAMES, Category
 from brewlake.functions import clock, filenames
 from brewlake.operators.frames import union_all
+from brewlake.operators.silver import FILE
 from brewlake.operators.skew import lookup
 
 MANIFEST = ("feed_id", "manifest_name")
-LANDED_FILE = ("category", "feed_id", "source_file")
+LANDED_FILE = ("category", *FILE)
 _ENTRY_ORDER = ("manifest_name", "entry_no")
 
 
@@ -105,7 +106,7 @@ def audit(
         F.col("category").isin(*CATEGORY_NAMES) & F.col("source_file").isNotNull()
     )
     landed = (
-        rows.selectExpr(f"'{category.name}' AS category", "feed_id", "source_file", "true AS is_line")
+        rows.selectExpr(f"'{category.name}' AS category", *FILE, "true AS is_line")
         for category, rows in lines.items()
     )
     files = (

@@ -26,7 +26,7 @@ _NUMERIC = (Kind.ID, Kind.INTEGER, Kind.NUMBER)
 
 def header_layouts(files: DataFrame) -> DataFrame:
     """The distinct headers of categorized files, and how each differs from its schema."""
-    # A site writes the same header line again and again, so lines are counted before they are split.
+    # A site writes the same header again and again, so headers are counted before they are split.
     written = (
         files.groupBy("category", "feed_id", logfiles.header_line("content").alias("line"))
         .count()
@@ -184,7 +184,9 @@ def dropped_rows(silver: Mapping[Fact, DataFrame]) -> DataFrame:
     )
 
 
-def layer_balance(lines: Mapping[Category, DataFrame], silver: Mapping[Fact, DataFrame]) -> DataFrame:
+def layer_balance(
+    lines: Mapping[Category, DataFrame], silver: Mapping[Fact, DataFrame]
+) -> DataFrame:
     """Where the raw lines of each category and feed end up on their way to the fact tables."""
     feed = ["category", "feed_id"]
     files = union_all(
@@ -226,7 +228,9 @@ def orphans(rows: Mapping[Fact, DataFrame], machines: DataFrame, codes: DataFram
             columns += [F.lit(column.name), F.lit(column.dimension), column.code()]
         stacked = F.stack(F.lit(1 + len(fact.codes)), *columns)
         return rows[fact].select(
-            _named(fact.category), "date_key", stacked.alias("column_name", "needs", "missing_value")
+            _named(fact.category),
+            "date_key",
+            stacked.alias("column_name", "needs", "missing_value"),
         )
 
     used = (
@@ -251,10 +255,17 @@ def constraint_violations(stored: Mapping[Fact, DataFrame], dimensions: Dimensio
     Parquet enforces nothing, so this checks that every dimension key resolves, and that no row
     hash is stored twice. A key may be null only where its fact has no such code.
     """
-    targets = {"machine_key": dimensions.machines, "date_key": dimensions.dates, "time_key": dimensions.times}
+    targets = {
+        "machine_key": dimensions.machines,
+        "date_key": dimensions.dates,
+        "time_key": dimensions.times,
+    }
     known = union_all(
         [
-            *(rows.selectExpr(f"'{key}' AS target", f"bigint({key}) AS key") for key, rows in targets.items()),
+            *(
+                rows.selectExpr(f"'{key}' AS target", f"bigint({key}) AS key")
+                for key, rows in targets.items()
+            ),
             dimensions.codes.selectExpr("dimension AS target", "code_key AS key"),
         ]
     ).withColumn("resolves", F.lit(True))
@@ -307,7 +318,7 @@ def _hashed_lineage(silver: Mapping[Fact, DataFrame]) -> DataFrame:
     columns = (*LINEAGE, "machine_id", "rejection", "source_row_hash")
     return materialize(
         union_all(
-            facts.with_hash(facts.candidates(rows, fact), fact).select(_named(fact.category), *columns)
+            facts.hashed_candidates(rows, fact).select(_named(fact.category), *columns)
             for fact, rows in silver.items()
         )
     )

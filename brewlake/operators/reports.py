@@ -158,7 +158,7 @@ def abort_rates(drinks: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def cleaning_compliance(cleanings: DataFrame, codes: DataFrame) -> DataFrame:
-    """Per machine and month, the cleanings that had proper tablets and detergent, and their length."""
+    """Per machine and month, the cleanings with proper tablets and detergent, and their length."""
     statuses = [column for column in CLEANING.codes if column.dimension != "powder"]
     pump_failed = F.greatest("milk_pump_error_left", "milk_pump_error_right") > 0
     alike = cleanings.groupBy(
@@ -366,7 +366,8 @@ def _counted_if(condition: Column) -> Column:
 
 def _with_flag(rows: DataFrame, column: str, codes: DataFrame, dimension: str) -> DataFrame:
     flag = [f"flag AS {column}_flag"]
-    return dimensions.with_code_attributes(rows, F.col(column), codes, dimension, flag, _MACHINE_MONTH)
+    code = F.col(column)
+    return dimensions.with_code_attributes(rows, code, codes, dimension, flag, _MACHINE_MONTH)
 
 
 def _cleaning_starts(cleanings: DataFrame) -> DataFrame:

@@ -71,5 +71,6 @@ def running_total(
 def number_in_order(rows: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
     """Number all rows from 1 by ``order``, sorting ranges of them in parallel."""
     # Range bounds come from a sample, so the ranges are fixed before they are counted and numbered.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    ranged = materialize(ranged)
     return running_total(ranged, name, F.lit(1), [], order, F.col("range")).drop("range")

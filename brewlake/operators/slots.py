@@ -234,8 +234,10 @@ def gap_runs(share: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(share: DataFrame, manifests: DataFrame, starts: DataFrame, now: datetime) -> DataFrame:
-    """Each regular share file against what has landed. No run will ever fetch the ``missed`` ones."""
+def reconcile(
+    share: DataFrame, manifests: DataFrame, starts: DataFrame, now: datetime
+) -> DataFrame:
+    """Each regular share file against what has landed. No run will fetch the ``missed`` ones."""
     behind = F.col("file_time") <= F.col("start_time")
     timing = (
         F.when(behind, "behind")
@@ -262,7 +264,7 @@ def _cutoff(now: datetime) -> Column:
 
 
 def _with_status(files: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Add ``status``: ``new``, ``unchanged`` if it landed with this size and time, or ``changed``."""
+    """Add ``status``: ``new``, ``unchanged`` if landed with this size and time, or ``changed``."""
     name = [*CHANNEL, "file_name"]
     version = [*name, "size_bytes", "modified_at"]
     landed = entries(manifests).withColumnsRenamed(

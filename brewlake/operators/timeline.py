@@ -13,7 +13,7 @@ _DAY = ["machine_id", "day"]
 
 
 def between_cleanings(events: DataFrame, cleanings: DataFrame, *totals: Column) -> DataFrame:
-    """One row per machine and instant ``at`` with events or a cleaning, and the cleanings around it.
+    """Each instant at which a machine has events or a cleaning, with the cleanings around it.
 
     Both inputs have ``machine_id`` and ``at``, and may hold repeats. The result has ``events``
     (their number), the ``totals`` over them, ``is_cleaning``, ``last_cleaning`` (at or before the

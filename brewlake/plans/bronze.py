@@ -17,6 +17,7 @@ from brewlake.operators import slots
 from brewlake.operators.manifests import MANIFEST
 from brewlake.session import run_together
 from brewlake.sources.lake import Lake, Mode, Table
+from brewlake.sources.manifest_files import ENTRIES
 
 FILES = Table(
     "bronze/files",
@@ -43,10 +44,7 @@ MANIFESTS = Table(
         "manifest_name": "string",
         "created_utc": "timestamp_ntz",
         "file_count": "int",
-        "files": (
-            "array<struct<category string, source_name string, source_lastwrite_utc timestamp_ntz, "
-            "size_bytes bigint, bronze_name string, copied_utc timestamp_ntz>>"
-        ),
+        "files": ENTRIES,
     },
 )
 
@@ -107,16 +105,15 @@ def ingest(
     to files that the first attempt would not have reached. With ``catch_up``, the run gets as far
     as repeating it until no watermark moves would.
     """
-    if lake.exists(RUNS) and not _summary(lake, now).isEmpty():
-        return _summary(lake, now)
-
     limits = slots.REPEATED_RUNS if catch_up else slots.ONE_RUN
-    listed, state = manifests(lake), lake.read(STATE)
-    if earlier is not None:
-        listed = listed.unionByName(earlier.manifests)
-        state = state if lake.exists(STATE) else earlier.state
-
     with lake.batch("ingest") as batch:
+        if lake.exists(RUNS) and not _summary(lake, now).isEmpty():
+            return _summary(lake, now)
+
+        listed, state = manifests(lake), lake.read(STATE)
+        if earlier is not None:
+            listed = listed.unionByName(earlier.manifests)
+            state = state if lake.exists(STATE) else earlier.state
         starts = batch.stage(slots.start_points(share, listed, state))
         due = batch.stage(slots.due_files(share, listed, starts, now, limits))
 

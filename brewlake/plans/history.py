@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from brewlake.categories import CLEANING, PRODUCT, Category
 from brewlake.operators import learning
+from brewlake.operators.frames import among
 from brewlake.operators.silver import silver_name, typed_lines, value_columns
 from brewlake.plans import silver
 from brewlake.sources.lake import Batch, Lake, Table
@@ -80,7 +81,7 @@ def append_keys(batch: Batch, history: History, keys: DataFrame) -> MergeReport:
     month = F.year(history.time) * 100 + F.month(history.time)
     source = batch.stage(keys.distinct()).withColumn("month_key", month)
     per_month = dict(source.groupBy("month_key").count().collect())
-    stored = batch.lake.read(history.table).where(F.col("month_key").isin(list(per_month)))
+    stored = batch.lake.read(history.table).where(among("month_key", per_month))
     unseen = source.join(stored, keys.columns, "left_anti")
     batch.write(history.table, unseen.withColumn("merge_run", F.lit(merge_run)))
     source_keys, new_keys = sum(per_month.values()), batch.written(history.table).count()

@@ -67,7 +67,7 @@ CODES = Table(
     Mode.REPLACE_TABLE,
 )
 
-# Facts keep the natural machine id and codes beside the surrogate keys, so most reports need no join.
+# Facts keep the machine id and codes beside their surrogate keys, so most reports need no join.
 FACT_TABLES = {
     fact: Table(
         f"gold/fact_{fact.name}",
@@ -168,7 +168,7 @@ def add_dates(batch: Batch, rows: Mapping[Fact, DataFrame]) -> None:
 
 
 def add_codes(batch: Batch, used: DataFrame) -> None:
-    """Add the unknown ones among the ``used_codes``, and give all of them the defaults they lack."""
+    """Add the unknown ones among the ``used`` codes, and give all the defaults that they lack."""
     batch.write(CODES, dimensions.merge_codes(batch.lake.read(CODES), used))
 
 

@@ -1,7 +1,8 @@
 """Ready-made queries over a folder of input tables.
 
 Each takes a session and that folder, ``sf_dir``, and returns a DataFrame. Those that store
-something also take a ``lake_dir``; without it they work in a new scratch lake.
+something also take a ``lake_dir``; without it they work in a new scratch lake. Those that
+depend on the time of their run take it as ``now``.
 """
 
 from __future__ import annotations
@@ -35,6 +36,6 @@ def by_name() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def stores_results(query: Callable[..., DataFrame]) -> bool:
-    """Whether a query writes to a lake."""
-    return "lake_dir" in inspect.signature(query).parameters
+def takes(query: Callable[..., DataFrame], parameter: str) -> bool:
+    """Whether a query has an optional parameter, such as ``lake_dir``."""
+    return parameter in inspect.signature(query).parameters

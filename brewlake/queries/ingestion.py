@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,13 @@ from brewlake.queries.inputs import BOOKKEEPING_START, SNAPSHOT_TIME, Inputs, op
 from brewlake.sources import logfiles
 
 
-def bronze_ingest(spark: SparkSession, sf_dir: str, lake_dir: str | None = None) -> DataFrame:
+def bronze_ingest(
+    spark: SparkSession, sf_dir: str, lake_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Copy each feed's new log files into the bronze store, and list the copies."""
     inputs, lake = Inputs(spark, sf_dir), open_lake(spark, lake_dir)
-    bronze.ingest(lake, inputs["share_files"], SNAPSHOT_TIME, inputs.bookkeeping())
-    copies = lake.read(bronze.FILES).where(F.col("copied_utc") == clock.literal(SNAPSHOT_TIME))
+    bronze.ingest(lake, inputs["share_files"], now, inputs.bookkeeping())
+    copies = lake.read(bronze.FILES).where(F.col("copied_utc") == clock.literal(now))
     return copies.selectExpr(
         "feed_id",
         "category",
@@ -28,11 +32,13 @@ def bronze_ingest(spark: SparkSession, sf_dir: str, lake_dir: str | None = None)
     )
 
 
-def bronze_catch_up(spark: SparkSession, sf_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Clear every backlog that repeated runs can clear, and show the files stuck behind long gaps."""
+def bronze_catch_up(
+    spark: SparkSession, sf_dir: str, lake_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Clear every backlog that repeated runs can clear, and count the files stuck behind gaps."""
     inputs, lake = Inputs(spark, sf_dir), open_lake(spark, lake_dir)
     share, earlier = inputs["share_files"], inputs.bookkeeping()
-    summary = bronze.ingest(lake, share, SNAPSHOT_TIME, earlier, catch_up=True)
+    summary = bronze.ingest(lake, share, now, earlier, catch_up=True)
     return summary.select(*slots.CHANNEL, "runs", "hits", "watermark_time", "stranded")
 
 
@@ -42,13 +48,15 @@ def ingest_start_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     return slots.start_points(inputs["share_files"], *inputs.bookkeeping()).drop("copied_before")
 
 
-def ingest_run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ingest_run_summary(
+    spark: SparkSession, sf_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The counters, stop reason and new watermark of the next ingestion run, without copying."""
     inputs = Inputs(spark, sf_dir)
     share, (listed, state) = inputs["share_files"], inputs.bookkeeping()
     starts = slots.start_points(share, listed, state)
-    due = slots.due_files(share, listed, starts, SNAPSHOT_TIME, slots.ONE_RUN)
-    summary = slots.run_summary(due, starts, SNAPSHOT_TIME, slots.ONE_RUN)
+    due = slots.due_files(share, listed, starts, now, slots.ONE_RUN)
+    summary = slots.run_summary(due, starts, now, slots.ONE_RUN)
     return summary.drop("runs", "hits", "stranded")
 
 
@@ -57,11 +65,11 @@ def slot_gap_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return slots.gap_runs(Inputs(spark, sf_dir)["share_files"])
 
 
-def share_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def share_reconcile(spark: SparkSession, sf_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The share files against what has landed: new, changed, and passed over by the watermark."""
     inputs = Inputs(spark, sf_dir)
     share, (listed, state) = inputs["share_files"], inputs.bookkeeping()
-    return slots.reconcile(share, listed, slots.start_points(share, listed, state), SNAPSHOT_TIME)
+    return slots.reconcile(share, listed, slots.start_points(share, listed, state), now)
 
 
 def manifest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from brewlake.sources.lake import Lake
 from brewlake.sources.scratch import ScratchFolder
 from brewlake.sources.tables import read_table, stream_table
 
-# When the input tables were taken, and when the two forecasts were due on that day.
+# The default run times: when the input tables were taken, and when the forecasts were due that day.
 SNAPSHOT_TIME = datetime(2023, 3, 12, 12)
 WEEKLY_RUN = datetime(2023, 3, 12, 4)
 DAILY_RUN = datetime(2023, 3, 12, 2)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,13 @@ from brewlake.sources.lake import Lake
 from brewlake.sources.scratch import materialize
 
 
-def share_to_gold_run(spark: SparkSession, sf_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The five-minute run: ingest, clean and load new files, and count the facts per machine and day."""
+def share_to_gold_run(
+    spark: SparkSession, sf_dir: str, lake_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The five-minute run: ingest, clean and load new files. Counts facts by machine and day."""
     inputs = Inputs(spark, sf_dir)
     lake = inputs.warehouse(lake_dir)
-    runs.share_to_gold(lake, inputs["share_files"], SNAPSHOT_TIME, inputs.bookkeeping())
+    runs.share_to_gold(lake, inputs["share_files"], now, inputs.bookkeeping())
     day = ["category", "machine_key", "date_key"]
     stored = union_all(
         lake.read(table).withColumn("category", F.lit(fact.category.name)).select(*day)
@@ -47,7 +51,7 @@ def gold_production_load(
 
 
 def gold_cleaning_load(spark: SparkSession, sf_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Load the cleaning cycles, with exchanged days and months repaired and machine types derived."""
+    """Load the cleanings, repairing exchanged days and months and deriving machine types."""
     return _stored_facts(spark, sf_dir, lake_dir, CLEANING)
 
 
@@ -75,7 +79,8 @@ def gold_incremental_append(
         saved = inputs["ingest_state"].where(F.col("category") == fact.category.name)
         files = saved.select("feed_id", F.explode("loaded_files").alias("source_file")).distinct()
         lines = inputs[fact.category.history_table]
-        return silver.clean(lookup(lines, files, silver.FILE, ["line_no"], "left_semi"), fact.category)
+        loaded = lookup(lines, files, silver.FILE, ["line_no"], "left_semi")
+        return silver.clean(loaded, fact.category)
 
     if not lake.exists(gold.LOADED_FILES):
         gold.load(lake, for_each(spark, FACTS, loaded_so_far), utc_now())
@@ -169,7 +174,9 @@ def dim_alert_upsert(spark: SparkSession, sf_dir: str, lake_dir: str | None = No
 
 def _loaded(spark: SparkSession, sf_dir: str, lake_dir: str | None, *kinds: Fact) -> Lake:
     inputs = Inputs(spark, sf_dir)
-    lake, rows = run_together(spark, lambda: inputs.warehouse(lake_dir), lambda: inputs.silver(kinds))
+    lake, rows = run_together(
+        spark, lambda: inputs.warehouse(lake_dir), lambda: inputs.silver(kinds)
+    )
     gold.load(lake, rows, utc_now())
     return lake
 

@@ -31,11 +31,6 @@ def unstated_columns(name: str) -> list[str]:
     return [column for line in _UNSTATED.findall(_texts()[name]) for column in line.split(", ")]
 
 
-def states_all_columns(name: str) -> bool:
-    """Whether there is SQL for the whole result of a query."""
-    return has_statement(name) and not unstated_columns(name)
-
-
 def statement(name: str) -> str:
     """The SQL of a query as one statement, with the files that it selects from as a WITH clause."""
     parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in _with_sources(name))

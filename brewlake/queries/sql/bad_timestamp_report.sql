@@ -6,7 +6,8 @@ SELECT category, column_name, count(line_no) AS cells,
     count(text) FILTER (moment IS NULL) AS unreadable,
     count(line_no) FILTER (c.day_first != c.month_first) AS ambiguous,
     coalesce(
-        list(text ORDER BY source_file, feed_id, line_no) FILTER (text IS NOT NULL AND moment IS NULL),
+        list(text ORDER BY source_file, feed_id, line_no)
+            FILTER (text IS NOT NULL AND moment IS NULL),
         []
     )[:5] AS examples
 FROM (SELECT category, unnest(names) AS column_name, 'history' AS origin FROM log_schemas)

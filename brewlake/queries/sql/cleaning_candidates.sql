@@ -1,7 +1,8 @@
 -- Cleaning rows in the shape of their facts. Rows of one machine with an equal event are one fact.
 WITH repaired AS (
     SELECT *,
-        if(seconds < 0 AND repair = 'start', other_start, timestamp_start) AS source_timestamp_start,
+        if(seconds < 0 AND repair = 'start', other_start, timestamp_start)
+            AS source_timestamp_start,
         if(seconds < 0 AND repair = 'end', other_end, timestamp_end) AS source_timestamp_end,
         epoch(source_timestamp_end) - epoch(source_timestamp_start) AS duration,
         [*COLUMNS('^milk_.*_[12]$')] AS milk

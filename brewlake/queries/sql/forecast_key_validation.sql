@@ -1,5 +1,6 @@
 WITH named AS (
-    SELECT 'product' AS forecast, delivered_at, 'machine_id' AS key_name, machine_id AS missing_value
+    SELECT 'product' AS forecast, delivered_at, 'machine_id' AS key_name,
+        machine_id AS missing_value
     FROM product_forecasts
     UNION ALL SELECT 'product', delivered_at, 'prod_type', prod_type FROM product_forecasts
     UNION ALL SELECT 'cleaning', delivered_at, 'machine_id', machine_id FROM cleaning_forecasts

@@ -1,7 +1,7 @@
 SELECT category, array_to_string(o.header, ';') AS header, count(*) AS files,
     count(DISTINCT feed_id) AS feeds,
-    coalesce(array_to_string([n FOR n IN required IF n NOT IN o.header], ','), '') AS missing_required,
-    coalesce(array_to_string([n FOR n IN names IF n NOT IN o.header AND n NOT IN required], ','), '')
+    array_to_string([n FOR n IN required IF n NOT IN o.header], ',') AS missing_required,
+    array_to_string([n FOR n IN names IF n NOT IN o.header AND n NOT IN required], ',')
         AS missing_optional,
     coalesce(array_to_string([n FOR n IN o.header IF n NOT IN names], ','), '') AS extra,
     list_has_all(o.header, required) AS usable

@@ -5,6 +5,7 @@ WITH stored AS (
 SELECT history, merge_run, count(*) FILTER (added_by <= merge_run) AS source_keys,
     count(*) FILTER (added_by < merge_run) AS known_keys,
     count(*) FILTER (added_by = merge_run) AS new_keys
-FROM (VALUES ('product', 1), ('product', 2), ('cleaning', 1), ('cleaning', 2)) runs(history, merge_run)
+FROM (VALUES ('product', 1), ('product', 2), ('cleaning', 1), ('cleaning', 2))
+    AS runs(history, merge_run)
 LEFT JOIN stored USING (history)
 GROUP BY ALL

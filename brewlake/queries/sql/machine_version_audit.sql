@@ -11,7 +11,8 @@ overlapping AS (
     GROUP BY ALL
 )
 SELECT machine_id, count(*) AS versions, count(*) FILTER (is_current) AS current_rows,
-    coalesce(max(pairs), 0) AS overlapping_pairs, max(machine_key) FILTER (is_current) AS current_key
+    coalesce(max(pairs), 0) AS overlapping_pairs,
+    max(machine_key) FILTER (is_current) AS current_key
 FROM dim_machine
 LEFT JOIN overlapping USING (machine_id)
 GROUP BY ALL

@@ -6,7 +6,7 @@ WITH drinks AS (
 )
 SELECT machine_id, is_weekend, thirty_min_group, count(*) AS products,
     count(*) / active_days AS per_active_day,
-    1 = row_number() OVER (PARTITION BY machine_id, is_weekend ORDER BY count(*) DESC, thirty_min_group)
+    1 = rank() OVER (PARTITION BY machine_id, is_weekend ORDER BY count(*) DESC, thirty_min_group)
         AS is_peak
 FROM drinks
 GROUP BY machine_id, is_weekend, thirty_min_group, active_days

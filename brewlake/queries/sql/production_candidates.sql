@@ -12,7 +12,8 @@ SELECT origin, category, feed_id, source_file, source_row_number, file_timestamp
     (event_time, prod_type, bean_hopper, stopped, outlet_side, double_prod, [
         round(measure, 8) + 0 FOR measure IN [
             press_before, press_after, press_final, grind_time, ext_time, milk_time, water_qnty,
-            water_temp, milk_temp, boiler_temp, steam_pressure, grind_adjust_right, grind_adjust_left
+            water_temp, milk_temp, boiler_temp, steam_pressure, grind_adjust_right,
+            grind_adjust_left
         ]
     ])::VARCHAR AS event
 FROM product_rows

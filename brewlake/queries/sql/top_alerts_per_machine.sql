@@ -1,5 +1,5 @@
 SELECT machine_id,
-    row_number() OVER (PARTITION BY machine_id ORDER BY count(*) DESC, alert_code)::INTEGER AS place,
+    rank() OVER (PARTITION BY machine_id ORDER BY count(*) DESC, alert_code)::INTEGER AS place,
     alert_code, severity, count(*) AS alerts, count(DISTINCT date_key) AS alert_days,
     100 * count(*) / sum(count(*)) OVER (PARTITION BY machine_id) AS share_pct,
     max(source_timestamp) AS last_seen

@@ -2,7 +2,8 @@ SELECT feed_id, source_file, source_row_number, machine_id, machine_name, locati
     source_timestamp::DATE AS full_date, strftime(source_timestamp, '%H:%M:00') AS full_time,
     source_timestamp, prod_type, p.label AS product_name, p.detail AS product_category,
     p.coffee_amount, p.water_amount, p.milk_amount,
-    nullif(bean_hopper, 255) AS hopper_code, coalesce(h.label, 'Hopper ' || hopper_code) AS hopper_name,
+    nullif(bean_hopper, 255) AS hopper_code,
+    coalesce(h.label, 'Hopper ' || hopper_code) AS hopper_name,
     stopped AS stop_code, coalesce(s.label, 'Code ' || stopped) AS stop_reason,
     CASE outlet_side WHEN 0 THEN 'Left' WHEN 1 THEN 'Right' ELSE 'Unknown' END AS outlet_side_name,
     CASE is_double WHEN 1 THEN 'Yes' WHEN 0 THEN 'No' ELSE 'Unknown' END AS is_double_name,

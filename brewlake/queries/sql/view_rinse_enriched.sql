@@ -1,6 +1,7 @@
 SELECT feed_id, source_file, source_row_number, machine_id, machine_name,
     source_timestamp::DATE AS full_date, strftime(source_timestamp, '%H:%M:00') AS full_time,
-    source_timestamp, rinse_type AS rinse_code, r.label AS rinse_name, r.detail AS rinse_description,
+    source_timestamp,
+    rinse_type AS rinse_code, r.label AS rinse_name, r.detail AS rinse_description,
     status_left AS flow_status_left_code, fl.label AS flow_status_left_name,
     status_right AS flow_status_right_code, fr.label AS flow_status_right_name,
     nozzle_status_left AS nozzle_status_left_code, nl.label AS nozzle_status_left_name,

@@ -26,7 +26,9 @@ SETTINGS = {
 }
 
 
-def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def start_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session with ``SETTINGS``. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("brewlake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -20,7 +20,7 @@ def read_delivery(
     Columns are matched by name. A malformed value, or none in a required column, fails the read:
     a forecast must not be published with silent holes.
     """
-    raw = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST").csv(path)
+    raw = spark.read.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
     raw = raw.toDF(*(name.strip() for name in raw.columns))
     require_columns(raw, forecast.required, path)
 

@@ -70,7 +70,12 @@ class Lake:
 
     @contextmanager
     def batch(self, job: str) -> Iterator[Batch]:
-        """A batch that is committed if the block ends without an error."""
+        """A batch that is committed if the block ends without an error.
+
+        It fails instead if another batch has changed one of its tables since the block began. So
+        read what the writes depend on inside the block. The check is no lock: two commits in the
+        very same instant can miss each other, and a scheduler should not start a job twice.
+        """
         earlier = self._commits().names()
         number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
         batch = Batch(self, f"{number:010d}-{job}-{uuid.uuid4().hex[:8]}")

@@ -36,7 +36,8 @@ def read_folder(
     The columns are those of a share: ``source_path``, ``feed_id``, ``file_name``,
     ``modified_at`` (UTC), ``size_bytes`` and ``content``.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = spark.read.format("binaryFile")
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     return _as_share(reader.load(path), feed_folder)
 
 
@@ -45,7 +46,8 @@ def stream_folder(
 ) -> DataFrame:
     """``read_folder`` as a stream. Each path is read once, so files must appear complete."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern, maxFileAge=ANY_FILE_AGE)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = reader.option("maxFileAge", ANY_FILE_AGE)
     return _as_share(reader.load(path), feed_folder)
 
 
@@ -57,10 +59,15 @@ def categorized(share: DataFrame) -> DataFrame:
     return named.where("category IS NOT NULL")
 
 
+def text_of(content: str) -> Column:
+    """A file's content without its byte order mark."""
+    return F.regexp_replace(content, _BYTE_ORDER_MARK, "")
+
+
 def header_line(content: str) -> Column:
     """A file's first line that is not empty, or null."""
-    start = F.regexp_replace(content, rf"(?:{_BYTE_ORDER_MARK}|\A)(?:{_LINE_END})*+", "")
-    return F.nullif(F.split(start, _LINE_END, 2)[0], F.lit(""))
+    first_line = rf"{_BYTE_ORDER_MARK}?+(?:{_LINE_END})*+([^\n]*?)(?:{_LINE_END}|\z)"
+    return F.nullif(F.regexp_extract(content, first_line, 1), F.lit(""))
 
 
 def header_names(line: Column) -> Column:
@@ -75,8 +82,10 @@ def split_cells(line: Column) -> Column:
         inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
         return F.when(cell.rlike(rf"\A{_QUOTED_CELL}\z"), inner).otherwise(cell)
 
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_QUOTED_CELL}|[^;]*+);"))
-    return F.when(line.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(line, ";"))
+    cell_and_separator = F.lit(f"({_QUOTED_CELL}|[^;]*+);")
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(";")), cell_and_separator)
+    plain = F.split(line, ";")
+    return F.when(line.contains('"'), F.transform(with_quotes, unquoted)).otherwise(plain)
 
 
 def schema_names(pick: Callable[[Category], Iterable[str]]) -> Column:
@@ -94,8 +103,8 @@ def inspect(files: DataFrame) -> DataFrame:
     ``is_readable`` is false without a header, or if a line has more cells than the header.
     ``missing`` lists the required columns that the header lacks.
     """
-    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    opened = files.withColumn("lines", F.array_remove(F.split(text, _LINE_END), "")).drop("content")
+    all_lines = F.array_remove(F.split(text_of("content"), _LINE_END), "")
+    opened = files.withColumn("lines", all_lines).drop("content")
     opened = opened.withColumns(
         {
             "header": header_names(F.get("lines", 0)),
@@ -178,7 +187,7 @@ def category_lines(inspected: DataFrame, category: Category) -> DataFrame:
 
 def _as_share(files: DataFrame, feed_folder: str) -> DataFrame:
     feeds = F.regexp_extract_all("path", F.lit(feed_folder))
-    written = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+    written = F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz))")
     return files.select(
         F.col("path").alias("source_path"),
         F.coalesce(F.try_element_at(feeds, F.lit(-1)).cast("bigint"), F.lit(0)).alias("feed_id"),

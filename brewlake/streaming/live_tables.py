@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brewlake.operators import features, manifests
-from brewlake.operators.frames import distinct_values
+from brewlake.operators.frames import among, distinct_values
 from brewlake.plans import history
 from brewlake.sources.lake import Batch, Lake, Mode, Table
 from brewlake.streaming import runner
@@ -75,7 +75,7 @@ def daily_counts(lake: Lake, lines: DataFrame, every: str | None = None) -> Stre
             new = batch.written(COUNTED_DRINKS.table)
             day = [*features.SERIES, "event_date", "month_key"]
             added = new.selectExpr("*", "date(event_time) AS event_date", "1L AS products")
-            touched = F.col("month_key").isin(distinct_values(new, "month_key"))
+            touched = among("month_key", distinct_values(new, "month_key"))
             stored = lake.read(DAILY_COUNTS).where(touched)
             both = stored.unionByName(added.select(*stored.columns))
             batch.write(DAILY_COUNTS, both.groupBy(*day).agg(F.sum("products").alias("products")))

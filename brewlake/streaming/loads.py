@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from brewlake.functions.clock import utc_now
-from brewlake.operators.facts import Fact
+from brewlake.operators.facts import Fact, hashed_candidates
 from brewlake.operators.silver import readings
 from brewlake.plans import gold, silver
 from brewlake.sources import logfiles
@@ -37,7 +37,7 @@ def lines_to_facts(
 
     def load(lake: Lake, arrived: DataFrame) -> None:
         with lake.batch("stream") as batch:
-            staged = gold.stage_candidates(batch, fact, readings(arrived, fact.category))
+            staged = batch.stage(hashed_candidates(readings(arrived, fact.category), fact))
             gold.append_facts(batch, {fact: staged}, utc_now())
 
     return runner.start(lake, f"{fact.name}_facts", lines, load, every)

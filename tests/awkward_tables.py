@@ -33,10 +33,13 @@ MACHINES = (1, 2, 3, 10_000, 5_000_000_001)
 NO_BREAK_SPACE, WIDE_SPACE, BYTE_ORDER_MARK = "\xa0", chr(0x3000), chr(0xFEFF)
 
 ODD_NUMBERS = (
-    *(None, "", " ", "nan", "NaN", "None", "null", "<NA>", "inf", "1d", "0x1p3", "3,5", "1e999", "--"),
+    *(None, "", " ", "nan", "NaN", "None", "null", "<NA>"),
+    *("inf", "1d", "0x1p3", "3,5", "1e999", "--"),
     *("-0", "-0.0", ".5", "5.", "+3", "3e0", "2.9", "-2.9", "1e-10", "-1e-10", "2.000000000001"),
-    *("2147483647.9", "2147483648", "-2147483648.9", "1e18", "1e19", "65535", "65535.0", "255", "4"),
-    *(" 2 ", f"\t2{NO_BREAK_SPACE}", f"{WIDE_SPACE}1", '"4"', '" 4 "', '""1', "\x012", "٣", "9" * 400),
+    *("2147483647.9", "2147483648", "-2147483648.9", "1e18", "1e19"),
+    *("65535", "65535.0", "255", "4"),
+    *(" 2 ", f"\t2{NO_BREAK_SPACE}", f"{WIDE_SPACE}1", '"4"', '" 4 "', '""1'),
+    *("\x012", "٣", "9" * 400),
 )
 ODD_TIMES = (
     *(None, "", "NULL", "2022-03-13", "2022-03-13T02:30:00", "13.03.2022 02:30:00", "x" * 3_000),
@@ -44,10 +47,12 @@ ODD_TIMES = (
     *("2022-01-01 24:00:00", "2022-01-01 10:00:60", "2022-01-01  10:00:00", "0/5/2022 1:1:1"),
     *("0001-01-01 00:00:00", "1582-10-10 12:00:00", "1969-12-31 23:59:59", "2000-1-1 0:0:5"),
     *("2022-03-13 02:30:00", "2022-11-06 01:30:00", "29/02/2020 1:2:3", "02/29/2020 1:2:3"),
-    *(" 2021-01-01 00:00:00\t", '"2021-01-03 23:59:59"', "05/05/2022 10:00:00", "3/4/2022 10:00:00"),
+    *(" 2021-01-01 00:00:00\t", '"2021-01-03 23:59:59"'),
+    *("05/05/2022 10:00:00", "3/4/2022 10:00:00"),
 )
 ALERT_CODES = (
-    *("S-017", "S-017", "S-017", "W-059", "E-001", "e-001", "W59", "E--4", "404", "12-7", "-5", "É-9"),
+    *("S-017", "S-017", "S-017", "W-059", "E-001"),
+    *("e-001", "W59", "E--4", "404", "12-7", "-5", "É-9"),
     *("nan7", "NONE", "Null-3", "<na>", "X-99999999999", "7 DBG-9b", "𝒳-1", "Ａ-1", "TRACE " * 300),
 )
 
@@ -153,7 +158,8 @@ def _content(dice: random.Random, category: Category, earlier: list[dict]) -> st
         in_quotes = ";" in cell or cell.startswith('"') or dice.random() < 0.1
         return '"' + cell.replace('"', '""') + '"' if in_quotes else cell
 
-    lines = [";".join(written(dice.choice(("", "", " ", NO_BREAK_SPACE)) + name) for name in header)]
+    padded = (dice.choice(("", "", " ", NO_BREAK_SPACE)) + name for name in header)
+    lines = [";".join(map(written, padded))]
     for line in _lines(dice, category, dice.randint(0, 6), earlier):
         cells = [written(line.get(name, 'x;"y"')) for name in header] + ["surplus"]
         lines.append(";".join(cells[: len(header) + dice.choice((0,) * 25 + (-2, -1, 1))]))
@@ -171,7 +177,8 @@ def _share(dice: random.Random) -> list[dict]:
             for gap in dice.choices((-2, 0, 0, 0, 1, 23, 24, 95, 96), k=8):
                 slot += SLOT * (gap + 1)
                 name = _name(slot, category)
-                other = (name.replace("_", " ", 1), name[:-4] + "__0123abcd.dat", f"x{name}", name + "~")
+                resent = name.replace(".dat", "__0123abcd.dat")
+                other = (name.replace("_", " ", 1), resent, f"x{name}", f"{name}~")
                 for version in (name, dice.choice(other))[: dice.choice((1, 1, 2))]:
                     files[feed, version] = _content(dice, category, earlier)
     # Backlogs longer than one run can cover, with and without a file in its last slot.

@@ -56,7 +56,7 @@ def file_name(category: Category, stamp: str = "2022-05-01_10_00_00") -> str:
 
 
 def raw_lines(spark: SparkSession, category: Category, lines: Iterable[dict]) -> DataFrame:
-    """Raw lines from the cells that matter. They lie in one file of feed 1 unless they say otherwise."""
+    """Raw lines from the cells that matter, by default all in one file of feed 1."""
     columns = {"feed_id": "bigint", "source_file": "string", "line_no": "bigint"}
     columns |= dict.fromkeys(category.columns, "string")
     complete = (

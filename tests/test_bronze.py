@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import accumulate
 
 import pytest
@@ -14,6 +15,7 @@ from brewlake.categories import RINSE
 from brewlake.operators import slots
 from brewlake.operators.frames import union_all
 from brewlake.plans import bronze
+from brewlake.sources.manifest_files import read_manifests
 from tests.support import NOW, file_name, rows_of, share, stopped_after_writing, table
 
 SLOT = timedelta(minutes=5)
@@ -81,7 +83,8 @@ def test_copies_manifests_and_state_survive_a_stop_and_a_retry(spark, lake):
         stored = lake.read(bronze.FILES)
         assert rows_of(stored, "bronze_name", "content") == list(files_at(1, 2).items())
     assert all(f"/category={RINSE.name}/" in path for path in stored.inputFiles())
-    assert rows_of(bronze.manifests(lake), "feed_id", "is_done", "file_count", "files.bronze_name") == [
+    shown = ("feed_id", "is_done", "file_count", "files.bronze_name")
+    assert rows_of(bronze.manifests(lake), *shown) == [
         (1, False, 2, list(files_at(1, 2))),
         (2, False, 0, []),
     ]
@@ -115,7 +118,8 @@ def test_catching_up_copies_the_backlog_and_keeps_the_state_of_silent_feeds(spar
     bronze.ingest(lake, share(spark, files_at(1, 60, 150, 300)), NOW, earlier, catch_up=True)
     assert rows_of(lake.read(bronze.FILES), "bronze_name") == [(n,) for n in files_at(1, 60, 150)]
     saved = lake.read(bronze.STATE).where(F.col("category") == RINSE.name)
-    assert rows_of(saved, "feed_id", "watermark_files") == [(1, [slot_name(150)]), (9, ["as it was"])]
+    watermarks = dict(rows_of(saved, "feed_id", "watermark_files"))
+    assert watermarks == {1: [slot_name(150)], 9: ["as it was"]}
 
 
 def test_a_name_in_two_folders_of_a_share_is_copied_once(spark, lake):
@@ -125,3 +129,25 @@ def test_a_name_in_two_folders_of_a_share_is_copied_once(spark, lake):
     )
     bronze.ingest(lake, older.union(files), NOW)
     assert rows_of(lake.read(bronze.FILES), "modified_at") == [(NOW,)]
+
+
+def test_ingestion_goes_on_from_manifests_in_json_files(spark, lake, tmp_path):
+    entry = {"category": RINSE.name, "bronze_name": slot_name(500), "size_bytes": 3}
+    manifest = {
+        "created_utc": "2022-03-13T02:30:00.1234567Z",
+        "file_count": 1,
+        "files": [{**entry, "copied_utc": "2022-03-13T02:29:59.0000000Z", "unused": "field"}],
+    }
+    (tmp_path / "feed-1").mkdir()
+    (tmp_path / "feed-1/batch_1.json.done").write_text(json.dumps(manifest, indent=2), "utf-8-sig")
+    (tmp_path / "feed-1/batch_2.json").write_text('{"file_count": 0, "files": []}')
+
+    listed = read_manifests(spark, str(tmp_path))
+    created, copied = datetime(2022, 3, 13, 2, 30, 0, 123456), datetime(2022, 3, 13, 2, 29, 59)
+    assert rows_of(listed, "manifest_name", "is_done", "created_utc", "files.copied_utc") == [
+        ("batch_1.json", True, created, [copied]),
+        ("batch_2.json", False, None, []),
+    ]
+    earlier = bronze.Bookkeeping(listed, lake.read(bronze.STATE))
+    bronze.ingest(lake, share(spark, files_at(500, 501)), NOW, earlier)
+    assert rows_of(lake.read(bronze.FILES), "bronze_name") == [(slot_name(501),)]

@@ -65,7 +65,8 @@ def test_numbers_and_text(spark, stray_quotes, random_cells):
 def test_times_in_every_combination_of_day_and_month(spark, stray_quotes):
     dates = [
         layout.format(year=year, a=a, b=b)
-        for layout in ("{year}-{a}-{b}", "{year}-{a:02}-{b:02}", "{a}/{b}/{year}", "{a:02}/{b:02}/{year}")
+        for a_and_b in (("{a}", "{b}"), ("{a:02}", "{b:02}"))
+        for layout in ("-".join(("{year}", *a_and_b)), "/".join((*a_and_b, "{year}")))
         for year in ("0000", "2020", "2021")
         for a in range(33)
         for b in range(33)
@@ -83,7 +84,8 @@ def test_minus_zero_is_zero(spark):
 def test_integers_are_cut_toward_zero_and_must_fit(spark):
     raw = ["6.0", "-2.9", "2147483647.9", "2147483648", "-2147483648.9", "9223372036854775808"]
     assert evaluate(spark, raw, cells.integer("cell")) == [6, -2, 2**31 - 1, None, -(2**31), None]
-    assert evaluate(spark, raw, cells.identifier("cell")) == [6, -2, 2**31 - 1, 2**31, -(2**31), None]
+    wide = evaluate(spark, raw, cells.identifier("cell"))
+    assert wide == [6, -2, 2**31 - 1, 2**31, -(2**31), None]
 
 
 def test_cells_read_alike_without_ansi_mode(spark):

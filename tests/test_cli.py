@@ -66,7 +66,8 @@ def test_layer_by_layer_with_a_failing_file(lake, tmp_path, run):
 
 def test_named_query(spark, lake, tables, tmp_path, run):
     assert run("query", "bronze_ingest", tables, "--output", tmp_path / "copies") == 0
-    assert spark.read.parquet(str(tmp_path / "copies")).count() == lake.read(bronze.FILES).count() > 0
+    listed = spark.read.parquet(str(tmp_path / "copies"))
+    assert listed.count() == lake.read(bronze.FILES).count() > 0
 
 
 def test_five_minute_run_resumes_after_a_stop_in_each_layer(spark, lake, tables):

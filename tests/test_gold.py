@@ -25,13 +25,18 @@ COUNTS = ("silver_rows", "rejected", "known", "repeated", "inserted")
 
 def alert(code: str, day: int = 1, machine: str = "7") -> dict:
     name = file_name(MESSAGE, f"2022-05-{day:02}_10_00_00")
-    return {"machine_id": machine, "timestamp": "2022-05-01 09:00:00", "number": code, "source_file": name}
+    cells = {"machine_id": machine, "timestamp": "2022-05-01 09:00:00", "number": code}
+    return {**cells, "source_file": name}
 
 
 def alerts(spark, *lines: dict) -> dict:
     return {ALERTS: clean(raw_lines(spark, MESSAGE, lines), MESSAGE)}
 
 
+def candidates(spark, fact, lines):
+    return facts.candidates(clean(raw_lines(spark, fact.category, lines), fact.category), fact)
+
+
 def assert_sound(lake):
     assert rows_of(warehouse.check_constraints(lake).where("violations > 0")) == []
 
@@ -79,7 +84,7 @@ def test_the_hash_tells_shifted_values_apart_but_not_noise(spark):
         {**drink, "press_after": "1.5"},
         {**drink, "press_before": "1.50000001"},
     ]
-    rows = facts.candidates(clean(raw_lines(spark, PRODUCTION.category, lines), PRODUCTION.category), PRODUCTION)
+    rows = candidates(spark, PRODUCTION, lines)
     hashed = rows_of(facts.with_hash(rows, PRODUCTION), "source_row_number", "source_row_hash")
     first, noisy, shifted, different = (digest for _, digest in hashed)
     assert first == noisy
@@ -94,8 +99,8 @@ def test_only_cycles_that_end_before_they_start_are_repaired(spark):
         ("2022-01-20 20:00:00", None),
     ]
     lines = [{"machine_id": "7", "timestamp_start": a, "timestamp_end": b} for a, b in cycles]
-    rows = facts.candidates(clean(raw_lines(spark, CLEANING.category, lines), CLEANING.category), CLEANING)
-    assert rows_of(rows, "source_row_number", "source_timestamp_start", "duration_sec", "date_key") == [
+    shown = ("source_row_number", "source_timestamp_start", "duration_sec", "date_key")
+    assert rows_of(candidates(spark, CLEANING, lines), *shown) == [
         (1, datetime(2022, 8, 1, 20), 600, 20220801),
         (2, datetime(2022, 1, 12, 23, 55), 600, 20220113),
         (3, datetime(2022, 1, 8, 20), None, 20220801),
@@ -114,7 +119,8 @@ def test_a_file_with_missing_rows_stays_pending(spark, lake):
 
 
 def test_a_damaged_silver_file_holds_up_no_other(spark, lake):
-    silver.clean_all(lake, {MESSAGE: raw_lines(spark, MESSAGE, [alert("W-1"), alert("W-2", 2)])}, NOW)
+    lines = raw_lines(spark, MESSAGE, [alert("W-1"), alert("W-2", 2)])
+    silver.clean_all(lake, {MESSAGE: lines}, NOW)
     (part,) = Path(lake.root).glob("silver/**/file_date=2022-05-01/*.parquet")
     sound = part.read_bytes()
     part.write_bytes(b"damage that is made up for the test")
@@ -153,7 +159,9 @@ def test_broken_constraints_are_found(spark, lake):
         (loading.gold_bootstrap, CODES, "dim_codes", "code_key", "dimension || code"),
     ],
 )
-def test_keys_are_unique_and_never_change(spark, lake, tables, query, dimension, source, key, natural_key):
+def test_keys_are_unique_and_never_change(
+    spark, lake, tables, query, dimension, source, key, natural_key
+):
     shown = rows_of(query(spark, tables, lake.root), key)
     first = lake.read(dimension)
     keys = rows_of(first, key)
@@ -186,7 +194,7 @@ def test_bootstrap_leaves_existing_tables_alone_and_names_the_views(spark, lake,
     assert lake.read(CODES).count() == 1 + catalog.count()
     assert lake.changes(warehouse.TIMES) == 1
 
-    (digest, *lineage), = rows_of(lake.read(FACT_TABLES[ALERTS]), "source_row_hash", *LINEAGE)
+    [(digest, *lineage)] = rows_of(lake.read(FACT_TABLES[ALERTS]), "source_row_hash", *LINEAGE)
     view = spark.sql("SELECT * FROM vw_fact_alerts_enriched")
     assert rows_of(view, "fact_key", *LINEAGE, "gold_loaded_utc") == [(digest, *lineage, NOW)]
     for name in ("production", "cleaning", "rinse"):

@@ -22,7 +22,8 @@ def test_only_unseen_keys_are_appended(spark, lake):
         merge(late)
     assert merge({**DRINK, "prod_type": "2.0"}, late) == (2, 2, 1, 1)
     assert merge(DRINK, late) == (3, 2, 2, 0)
-    assert rows_of(lake.read(DRINKS.table), "year(event_time)", "merge_run") == [(2020, 2), (2022, 1)]
+    stored = lake.read(DRINKS.table)
+    assert rows_of(stored, "year(event_time)", "merge_run") == [(2020, 2), (2022, 1)]
 
 
 def test_unreadable_silver_files_are_skipped(spark, lake):

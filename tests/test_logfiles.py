@@ -75,4 +75,5 @@ def test_folder_is_read_like_a_share(spark, tmp_path):
         (tmp_path / path).write_bytes(content.encode())
         os.utime(tmp_path / path, (0, written.replace(tzinfo=UTC).timestamp()))
     files = logfiles.read_folder(spark, str(tmp_path)).drop("source_path")
-    assert rows_of(files) == [(feed, NAME, written, len(content.encode()), content) for feed in (0, 12)]
+    size = len(content.encode())
+    assert rows_of(files) == [(feed, NAME, written, size, content) for feed in (0, 12)]

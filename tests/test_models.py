@@ -45,7 +45,8 @@ def test_models_beat_a_constant_forecast_on_held_out_rows(trained, learner):
     metrics = {row.tier: row for row in trained.read(TABLES[learner].metrics).collect()}
     assert set(metrics) == set(learner.tiers)
     for tier, saved in metrics.items():
-        rows = rows_of(tested.where(F.col("tier") == tier), learner.target[0], "predicted", "baseline")
+        of_tier = tested.where(F.col("tier") == tier)
+        rows = rows_of(of_tier, learner.target.name, "predicted", "baseline")
         errors = [abs(actual - predicted) for actual, predicted, _ in rows]
         constant = [abs(actual - baseline) for actual, _, baseline in rows]
         assert mean(errors) <= 0.9 * mean(constant)
@@ -64,7 +65,7 @@ def test_models_beat_a_constant_forecast_on_held_out_rows(trained, learner):
 @pytest.mark.parametrize("learner", [DEMAND, NEXT_CLEANING], ids=repr)
 def test_reloaded_models_predict_the_same(spark, fleet, trained, learner):
     test_rows = Inputs(spark, fleet).features(learner).where("split = 'test'")
-    shown = (*learner.forecast.keys, learner.moment[0], "predicted")
+    shown = (*learner.forecast.keys, learner.moment.name, "predicted")
     saved = trained.read(TABLES[learner].test_predictions)
     assert rows_of(models.predict(trained, learner, test_rows), *shown) == rows_of(saved, *shown)
     for card in trained.read(TABLES[learner].cards).collect():
@@ -80,13 +81,14 @@ def test_reports_use_the_saved_models(spark, fleet, trained):
         ranks, shares = zip(*rows_of(ranked.where(F.col("tier") == tier), "rank", "importance"))
         assert ranks == tuple(range(1, 9))
         assert list(shares) == sorted(shares, reverse=True) and 0.5 < sum(shares) < 1.000001
-    assert trained.changes(TABLES[DEMAND].models) == trained.changes(TABLES[NEXT_CLEANING].models) == 1
+    assert [trained.changes(its_tables.models) for its_tables in TABLES.values()] == [1, 1]
 
 
 def test_no_test_row_influences_the_forest(spark, tables):
     features = NEXT_CLEANING.with_tier(Inputs(spark, tables).features(NEXT_CLEANING))
     rows = materialize(features.where("split IS NOT NULL"))
-    falsified = rows.withColumn("hours_until_next", F.expr("IF(split = 'test', 9999, hours_until_next)"))
+    wrong_target = F.expr("IF(split = 'test', 9999, hours_until_next)")
+    falsified = rows.withColumn("hours_until_next", wrong_target)
 
     def predictions(learned_from):
         model = learning.fit_forest(learning.training_sets(NEXT_CLEANING, learned_from)["ALL"])
@@ -106,6 +108,15 @@ def test_the_trace_ends_when_patience_runs_out(spark, tables):
         assert waited[-1] == 3 and max(waited[:-1]) < 3
 
 
+def test_patient_training_keeps_the_best_trees_of_the_trace(spark, tables):
+    rows = materialize(Inputs(spark, tables).features(DEMAND).where("split IS NOT NULL"))
+    high = learning.training_sets(DEMAND, rows)["HIGH"]
+    errors = learning.boosting_trace(high, patience=3)
+    tested = DEMAND.predict(learning.fit_patiently(high, 3), high.rows.where("split = 'test'"))
+    (rmse,) = tested.selectExpr("sqrt(avg(pow(predicted - target_7d, 2)))").first()
+    assert rmse == pytest.approx(min(errors))
+
+
 def test_weekly_run_publishes_a_plausible_forecast_beside_the_earlier_ones(spark, fleet, trained):
     result = forecast_queries.weekly_product_run(spark, fleet, trained.root)
     shared = [name for name in result.columns if name != "is_new"]
@@ -119,9 +130,11 @@ def test_weekly_run_publishes_a_plausible_forecast_beside_the_earlier_ones(spark
     weeks = scored.join(usual, ["machine_id", "prod_type"]).groupBy("tier")
     for _, days in weeks.agg(F.sum("predicted_count") / F.sum("rolling_30d")).collect():
         assert 3.5 <= days <= 14
-    assert scored.where("combo_mae > combo_rmse OR (combo_mae IS NULL) != (combo_test_weeks = 0)").isEmpty()
+    assert scored.where("combo_mae > combo_rmse").isEmpty()
+    assert scored.where("(combo_mae IS NULL) != (combo_test_weeks = 0)").isEmpty()
 
-    assert rows_of(forecast_queries.weekly_product_run(spark, fleet, trained.root)) == rows_of(result)
+    again = forecast_queries.weekly_product_run(spark, fleet, trained.root)
+    assert rows_of(again) == rows_of(result)
     assert trained.changes(TABLES[DEMAND].models) == 1
 
 

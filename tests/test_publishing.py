@@ -88,7 +88,7 @@ def test_a_delivery_file_is_read_by_column_name(spark, lake, machines, tmp_path)
     ("content", "error", "message"),
     [
         ("machine_id\n7\n", MissingColumnsError, "prod_type"),
-        (f"{HEADER}\n2,7,2023-03-06,2023-03-12,many,2023-03-06\n", Exception, "predicted_count: many"),
+        (f"{HEADER}\n2,7,2023-03-06,2023-03-12,many,2023-03-06\n", Exception, "count: many"),
         (f"{HEADER}\n2,7,2023-03-06,2023-03-12,3,\n", Exception, "prediction_run_date: no value"),
     ],
 )

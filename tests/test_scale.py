@@ -25,7 +25,7 @@ JIT_LIMIT_BYTES = 8_000
 READ_ONLY = [
     name
     for name, query in queries.by_name().items()
-    if not queries.stores_results(query) and query is not training.product_early_stopping
+    if not queries.takes(query, "lake_dir") and query is not training.product_early_stopping
 ]
 
 
@@ -60,7 +60,8 @@ def hot_rows(spark, count: int) -> DataFrame:
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_result(large, how):
-    rows, names = hot_rows(large, 9_000), large.range(0, 1_000, 7).selectExpr("id AS key", "-id AS name")
+    rows = hot_rows(large, 9_000)
+    names = large.range(0, 1_000, 7).selectExpr("id AS key", "-id AS name")
     salted = skew.lookup(rows, names, ["key"], ["id"], how)
     assert "Broadcast" not in plan_of(salted)
     assert rows_of(salted) == rows_of(rows.join(names, "key", how))
@@ -88,10 +89,11 @@ def test_adaptive_execution_can_split_a_lookup_in_a_large_grouped_table(spark):
 
 def test_running_total_across_blocks(spark):
     dice = random.Random(3)
-    values = {group: [dice.randint(-5, 5) for _ in range(size)] for group, size in enumerate((1, 200))}
-    rows = [(group, 3 * step, value) for group in values for step, value in enumerate(values[group])]
+    values = {0: [4], 1: [dice.randint(-5, 5) for _ in range(200)]}
+    rows = [(group, 3 * n, value) for group in values for n, value in enumerate(values[group])]
     frame = table(spark, "group int; step int; value int", dice.sample(rows, len(rows)))
-    summed = skew.running_total(frame, "sum", F.col("value"), ["group"], ["step"], F.expr("step DIV 20"))
+    block = F.expr("step DIV 20")
+    summed = skew.running_total(frame, "sum", F.col("value"), ["group"], ["step"], block)
     expected = [total for group in values for total in accumulate(values[group])]
     assert [total for *_, total in rows_of(summed, "group", "step", "sum")] == expected
 
@@ -100,7 +102,7 @@ def test_numbering_with_many_ties_uses_several_ranges(large):
     rows = hot_rows(large, 3_000)
     order = [F.asc_nulls_last("key"), F.asc("id")]
     numbered = rows_of(skew.number_in_order(rows, "number", order), "number", "id")
-    assert numbered == [(number, row.id) for number, row in enumerate(rows.sort(*order).collect(), 1)]
+    assert numbered == list(enumerate((row.id for row in rows.sort(*order).collect()), start=1))
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
@@ -122,7 +124,8 @@ def test_all_demand_features_share_one_window(large, tables):
 
 
 def test_scans_read_only_the_columns_they_need(large, tables):
-    (schema,) = re.findall("ReadSchema: (.*)", plan_of(training.product_daily_counts(large, tables)))
+    plan = plan_of(training.product_daily_counts(large, tables))
+    (schema,) = re.findall("ReadSchema: (.*)", plan)
     assert re.findall(r"(\w+):", schema) == ["source_file", "machine_id", "timestamp", "prod_type"]
     assert "content" not in plan_of(ingestion.ingest_run_summary(large, tables))
 
@@ -130,11 +133,12 @@ def test_scans_read_only_the_columns_they_need(large, tables):
 @pytest.mark.parametrize("fact", FACTS, ids=repr)
 def test_generated_code_can_be_compiled_by_the_jit(large, tables, fact):
     lines = Inputs(large, tables)[fact.category.history_table]
-    debugging = getattr(getattr(large._jvm, "org.apache.spark.sql.execution.debug.package$"), "MODULE$")
+    package = getattr(large._jvm, "org.apache.spark.sql.execution.debug.package$")
+    debugging = getattr(package, "MODULE$")
     readings = silver.readings(lines, fact.category)
     for rows in (
-        facts.with_hash(facts.candidates(silver.clean(lines, fact.category), fact), fact),
-        facts.with_hash(facts.candidates(readings, fact), fact),
+        facts.hashed_candidates(silver.clean(lines, fact.category), fact),
+        facts.hashed_candidates(readings, fact),
         facts.distinct_facts(readings, fact),
     ):
         stages = debugging.codegenStringSeq(rows._jdf.queryExecution().executedPlan())

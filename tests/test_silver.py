@@ -46,7 +46,11 @@ def test_spelling_does_not_tell_lines_apart_but_files_do(spark):
     cleaned = clean(raw_lines(spark, PRODUCT, lines), PRODUCT)
     shown = ("feed_id", "source_row_number", "event_time", "is_coffee_extraction", "is_milk_event")
     moment = datetime(2022, 4, 3, 10)
-    assert rows_of(cleaned, *shown) == [(1, 1, moment, 0, 0), (1, 2, moment, 1, 1), (2, 1, moment, 0, 0)]
+    assert rows_of(cleaned, *shown) == [
+        (1, 1, moment, 0, 0),
+        (1, 2, moment, 1, 1),
+        (2, 1, moment, 0, 0),
+    ]
 
 
 def test_unmeasured_flows_become_null_before_lines_are_compared(spark):
@@ -56,7 +60,8 @@ def test_unmeasured_flows_become_null_before_lines_are_compared(spark):
         {"flow_rate_left": "0"},
     ]
     cleaned = clean(raw_lines(spark, RINSE, lines), RINSE)
-    assert rows_of(cleaned, "source_row_number", "flow_rate_left", "pump_pressure", "side_active") == [
+    shown = ("source_row_number", "flow_rate_left", "pump_pressure", "side_active")
+    assert rows_of(cleaned, *shown) == [
         (1, None, 65535.0, "right"),
         (2, 0.0, None, "none"),
     ]
@@ -151,4 +156,5 @@ def test_one_file_is_cleaned_as_the_given_category(lake, tmp_path):
     path = tmp_path / "2023-02-20 00_05_00-export.csv"
     path.write_text(FILES[GOOD])
     silver.clean_one_file(lake, str(path), MESSAGE, NOW).raise_on_errors()
-    assert rows_of(lake.read(silver.ROWS[MESSAGE]), "source_file", "number") == [(path.name, "W-059")]
+    stored = lake.read(silver.ROWS[MESSAGE])
+    assert rows_of(stored, "source_file", "number") == [(path.name, "W-059")]

@@ -81,7 +81,8 @@ def test_a_running_stream_takes_old_and_bad_files_from_a_folder(spark, lake, tmp
         incomplete.write_text(content)
         incomplete.rename(feed / file_name(MESSAGE, stamp))
 
-    stream = loads.files_to_silver(lake, logfiles.stream_folder(spark, str(feed.parent)), "1 second")
+    files = logfiles.stream_folder(spark, str(feed.parent))
+    stream = loads.files_to_silver(lake, files, every="1 second")
     try:
         land("2023-03-01_10_00_00", "number\nW-1\n")
         stream.processAllAvailable()
