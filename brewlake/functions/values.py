@@ -13,20 +13,24 @@ MEASURE_DECIMALS = 8
 
 def without_noise(measure: str) -> Column:
     """A measure rounded to ``MEASURE_DECIMALS``."""
-    return F.expr(_without_noise_sql(measure))
-
-
-def _without_noise_sql(measure: str) -> str:
     # round() goes through BigDecimal, so the many values that it would not change bypass it.
     scale = f"1e{MEASURE_DECIMALS}D"
     unchanged = f"rint({measure} * {scale}) / {scale} = {measure}"
-    return f"IF({unchanged}, {measure}, round({measure}, {MEASURE_DECIMALS}))"
+    return F.expr(f"IF({unchanged}, {measure}, round({measure}, {MEASURE_DECIMALS}))")
 
 
 def row_hash(fields: Sequence[Column]) -> Column:
-    """SHA-256 of named fields as 64 hex digits. JSON keeps nulls and separators unambiguous."""
+    """SHA-256 of named fields. JSON keeps nulls and separators unambiguous.
+
+    The digest is kept as 32 bytes. It does not compress, and as text it would outweigh its row.
+    """
     options = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-    return F.sha2(F.to_json(F.struct(*fields), options), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields), options), 256))
+
+
+def hex_digits(digest: str) -> Column:
+    """A digest as lower-case hex digits."""
+    return F.lower(F.hex(digest))
 
 
 def nan_to_null(column: str) -> Column:
@@ -44,9 +48,12 @@ def indicator(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def counted_if(condition: Column) -> Column:
+    """``count_if`` over rows that each stand for ``count`` others."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
 def translate(value: Column, labels: Mapping, default: object = None) -> Column:
     """The label of a value, or ``default`` for null and unlisted values."""
-    choice = F
-    for key, label in labels.items():
-        choice = choice.when(value == key, label)
-    return choice.otherwise(default)
+    choices = (F.when(value == key, label) for key, label in labels.items())
+    return F.coalesce(*choices, F.lit(default))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brewlake.categories import Category, Kind
 from brewlake.functions import cells, filenames
+from brewlake.functions.values import counted_if
 from brewlake.operators import facts
 from brewlake.operators.facts import LOAD_ORDER, Fact
 from brewlake.operators.frames import computed_once, require_columns, union_all
@@ -66,34 +67,38 @@ def time_cell_report(lines: Mapping[Category, DataFrame]) -> DataFrame:
     def read(category: Category, name: str) -> DataFrame:
         parsed = lines[category].withColumn("time", cells.time(name, category.stray_quotes))
         text = cells.text(name, category.stray_quotes)
-        layout = cells.time_layout(name, category.stray_quotes)
+        failed = F.col("time").isNull()
+        form = (
+            F.when(~failed, cells.time_layout(name, category.stray_quotes))
+            .when(text.isNull(), "missing")
+            .otherwise("unreadable")
+        )
+        day, month = F.dayofmonth("time"), F.month("time")
+        example = F.struct("source_file", "feed_id", "line_no", text.alias("text"))
         return computed_once(parsed, ["time"]).select(
             _named(category),
             F.lit(name).alias("column_name"),
-            F.when(F.col("time").isNotNull(), layout)
-            .when(text.isNull(), "missing")
-            .otherwise("unreadable")
-            .alias("form"),
-            "time",
-            F.struct("source_file", "feed_id", "line_no", text.alias("text")).alias("example"),
+            form.alias("form"),
+            ((day <= 12) & (day != month)).alias("is_reversible"),
+            F.when(failed & text.isNotNull(), example).alias("example"),
         )
 
+    # One pass leaves a few counts per column, and the unreadable cells one by one.
     all_cells = union_all(read(c, name) for c in lines for name in c.columns_of(Kind.TIME))
-    day, month = F.dayofmonth("time"), F.month("time")
-    reads_both_ways = (F.col("form") == "day_first") & (day <= 12) & (day != month)
+    tallies = materialize(all_cells.groupBy(*all_cells.columns).count())
     forms = ("missing", *cells.TIME_LAYOUTS, "unreadable")
     counts = (
-        union_all([all_cells, _every_column(lines, Kind.TIME)])
+        union_all([tallies, _every_column(lines, Kind.TIME)])
         .groupBy(*_COLUMN)
         .agg(
-            F.count("form").alias("cells"),
-            *(F.count_if(F.col("form") == form).alias(form) for form in forms),
-            F.count_if(reads_both_ways).alias("ambiguous"),
+            F.sum("count").alias("cells"),
+            *(counted_if(F.col("form") == form).alias(form) for form in forms),
+            counted_if(F.expr("form = 'day_first' AND is_reversible")).alias("ambiguous"),
         )
     )
     # Spark applies the rank limit in every task before the shuffle.
     examples = (
-        all_cells.where("time IS NULL AND form = 'unreadable'")
+        tallies.where("form = 'unreadable'")
         .withColumn("rank", F.row_number().over(Window.partitionBy(*_COLUMN).orderBy("example")))
         .where(F.col("rank") <= EXAMPLES)
         .groupBy(*_COLUMN)
@@ -124,14 +129,13 @@ def number_cell_report(lines: Mapping[Category, DataFrame]) -> DataFrame:
         .when(F.col("value").isNull(), "unreadable")
         .otherwise("valid")
     )
-    unused = _every_column(lines, *_NUMERIC).withColumn("count", F.lit(0))
     return (
-        union_all([*map(spellings, lines), unused])
+        union_all([*map(spellings, lines), _every_column(lines, *_NUMERIC)])
         .groupBy(*_COLUMN)
         .agg(
             F.sum("count").alias("cells"),
             *(
-                F.sum(F.when(form == name, F.col("count")).otherwise(0)).alias(name)
+                counted_if(form == name).alias(name)
                 for name in ("absent", "null_token", "unreadable", "valid")
             ),
             F.min("value").alias("min_value"),
@@ -307,10 +311,10 @@ def _named(category: Category) -> Column:
 
 
 def _every_column(lines: Mapping[Category, DataFrame], *kinds: Kind) -> DataFrame:
-    """One row per column of the given kinds, so that empty tables are reported too."""
+    """A count of 0 for each column of the given kinds, so that empty tables are reported too."""
     spark = next(iter(lines.values())).sparkSession
-    rows = (f"('{c.name}', '{name}')" for c in lines for name in c.columns_of(*kinds))
-    return spark.sql(f"VALUES {', '.join(rows)} AS columns(category, column_name)")
+    rows = (f"('{c.name}', '{name}', 0L)" for c in lines for name in c.columns_of(*kinds))
+    return spark.sql(f"VALUES {', '.join(rows)} AS columns(category, column_name, count)")
 
 
 def _hashed_lineage(silver: Mapping[Fact, DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlake.functions import clock
-from brewlake.functions.values import indicator
+from brewlake.functions.values import counted_if, indicator
 from brewlake.operators import dimensions
 from brewlake.operators.facts import ALERTS, CLEANING, PRODUCTION, RINSE, Fact
 from brewlake.operators.frames import union_all
@@ -144,8 +144,8 @@ def abort_rates(drinks: DataFrame, codes: DataFrame) -> DataFrame:
         .groupBy(*_MACHINE_MONTH)
         .agg(
             F.sum("count").alias("products"),
-            _counted_if(F.col("stopped") != 0).alias("unfinished"),
-            _counted_if(F.col("stopped_flag")).alias("error_stops"),
+            counted_if(F.col("stopped") != 0).alias("unfinished"),
+            counted_if(F.col("stopped_flag")).alias("error_stops"),
         )
     )
     fleet = monthly.groupBy("month_start").agg(
@@ -178,9 +178,9 @@ def cleaning_compliance(cleanings: DataFrame, codes: DataFrame) -> DataFrame:
 
     return alike.groupBy(*_MACHINE_MONTH).agg(
         F.sum("count").alias("cleanings"),
-        _counted_if(proper("tabs")).alias("tabs_ok"),
-        _counted_if(proper("detergent")).alias("detergent_ok"),
-        _counted_if(proper("tabs") & proper("detergent")).alias("compliant"),
+        counted_if(proper("tabs")).alias("tabs_ok"),
+        counted_if(proper("detergent")).alias("detergent_ok"),
+        counted_if(proper("tabs") & proper("detergent")).alias("compliant"),
         F.sum("pump_errors").alias("pump_errors"),
         F.try_divide(F.sum("seconds"), F.sum("timed")).alias("mean_duration_sec"),
     )
@@ -204,7 +204,7 @@ def rinse_flow_health(rinses: DataFrame, codes: DataFrame) -> DataFrame:
         .groupBy(*side_month)
         .agg(
             F.sum("count").alias("readings"),
-            (F.sum("count") - _counted_if(F.col("status_flag"))).alias("not_ok"),
+            (F.sum("count") - counted_if(F.col("status_flag"))).alias("not_ok"),
             (F.sum("sum") / F.sum("count")).alias("mean_flow"),
             F.min("least").alias("min_flow"),
         )
@@ -359,11 +359,6 @@ def _total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def _counted_if(condition: Column) -> Column:
-    """The number of facts behind the pre-counted rows that meet the condition."""
-    return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-
 def _with_flag(rows: DataFrame, column: str, codes: DataFrame, dimension: str) -> DataFrame:
     flag = [f"flag AS {column}_flag"]
     code = F.col(column)

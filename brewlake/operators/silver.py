@@ -77,17 +77,17 @@ def clean(lines: DataFrame, category: Category, lines_per_task: int = LINES_PER_
     _require_cells(lines, category)
     values = list(value_columns(category))
 
-    def distinct_lines(raw: DataFrame) -> DataFrame:
+    def distinct(typed: DataFrame) -> DataFrame:
         firsts = (F.min(name).alias(name) for name in ("line_no", "file_timestamp"))
-        return _typed(raw, category, _kept_cells(category)).groupBy(*FILE, *values).agg(*firsts)
+        return typed.groupBy(*FILE, *values).agg(*firsts)
 
     if lines.where(F.col("line_no") > lines_per_task).isEmpty():
-        in_file = Window.partitionBy(*FILE).orderBy("line_no")
-        kept = distinct_lines(lines.repartition(*FILE))
-        kept = kept.withColumn("position", F.row_number().over(in_file))
+        position = F.row_number().over(Window.partitionBy(*FILE).orderBy("line_no"))
+        kept = distinct(_typed_by_file(lines, category)).withColumn("position", position)
     else:
         block = F.floor(F.col("line_no") / lines_per_task)
-        kept = running_total(distinct_lines(lines), "position", F.lit(1), FILE, ["line_no"], block)
+        kept = distinct(typed_lines(lines, category))
+        kept = running_total(kept, "position", F.lit(1), FILE, ["line_no"], block)
     return _derive(kept, category).selectExpr(
         *FILE,
         "int(position) AS source_row_number",
@@ -105,6 +105,13 @@ def _kept_cells(category: Category) -> list[str]:
     return [name for name, kind in category.columns.items() if kind is not Kind.COMPOSITE]
 
 
+def _typed_by_file(lines: DataFrame, category: Category) -> DataFrame:
+    """Typed lines, partitioned by file. Typing halves the shuffle, but needs enough read tasks."""
+    if leaves_cores_idle(lines):
+        return _typed(over_all_cores(lines, *FILE), category, _kept_cells(category))
+    return _typed(lines, category, _kept_cells(category)).repartition(*FILE)
+
+
 def _typed(lines: DataFrame, category: Category, columns: Sequence[str]) -> DataFrame:
     absent = {name: F.lit(None).cast("string") for name in columns if name not in lines.columns}
     typed = (lines.withColumns(absent) if absent else lines).select(

@@ -10,15 +10,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from brewlake.functions.values import hex_digits
 from brewlake.operators.dimensions import ALERT_ATTRIBUTES, codes_of
-from brewlake.operators.facts import ALERTS, CLEANING, PRODUCTION, RINSE, Fact
+from brewlake.operators.facts import ALERTS, CLEANING, PRODUCTION, RINSE, CodeColumn, Fact
 from brewlake.operators.silver import LINEAGE
 from brewlake.operators.skew import lookup
 
 BOOKKEEPING = ("fact_key", "gold_loaded_utc")
 
 _FIRST = (*LINEAGE, "machine_id", "machine_name")
-_LAST = ("source_row_hash AS fact_key", "gold_loaded_utc")
 
 
 class Dimensions(NamedTuple):
@@ -56,7 +56,7 @@ def production(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
         "decode(is_double, 1, 'Yes', 0, 'No', 'Unknown') AS is_double_name",
         *PRODUCTION.measures,
         *PRODUCTION.derived,
-        *_LAST,
+        *BOOKKEEPING,
     )
 
 
@@ -73,7 +73,7 @@ def cleaning(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
         *CLEANING.derived,
         *_codes_and_names(roles),
         *CLEANING.measures,
-        *_LAST,
+        *BOOKKEEPING,
     )
 
 
@@ -94,7 +94,7 @@ def rinse(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
         *_codes_and_names(roles),
         *RINSE.measures,
         *RINSE.derived,
-        *_LAST,
+        *BOOKKEEPING,
     )
 
 
@@ -108,7 +108,7 @@ def alerts(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
         "source_timestamp",
         "alert_code",
         *(attribute.split()[-1] for attribute in ALERT_ATTRIBUTES),
-        *_LAST,
+        *BOOKKEEPING,
     )
 
 
@@ -134,10 +134,10 @@ def _joined(
         tables.append(codes_of(dimensions.codes, column.dimension, key, *described[column.key]))
     for table in tables:
         facts = lookup(facts, table, on=table.columns[:1], spread_by=LINEAGE)
-    return facts
+    return facts.withColumn("fact_key", hex_digits("source_row_hash"))
 
 
-def _codes_and_names(roles: dict) -> list[str]:
+def _codes_and_names(roles: dict[CodeColumn, str]) -> list[str]:
     return [
         shown
         for column, role in roles.items()

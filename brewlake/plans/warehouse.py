@@ -73,7 +73,7 @@ FACT_TABLES = {
         f"gold/fact_{fact.name}",
         {
             **fact.all_columns,
-            "source_row_hash": "string",
+            "source_row_hash": "binary",
             "machine_key": "bigint",
             **{column.key: "bigint" for column in fact.codes},
             "gold_loaded_utc": "timestamp_ntz",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.functions.clock import utc_now
+from brewlake.functions.values import hex_digits
 from brewlake.operators import dimensions, reports, silver, views
 from brewlake.operators.facts import ALERTS, CLEANING, FACTS, PRODUCTION, RINSE, Fact
 from brewlake.operators.frames import union_all
@@ -183,7 +184,7 @@ def _loaded(spark: SparkSession, sf_dir: str, lake_dir: str | None, *kinds: Fact
 
 def _stored_facts(spark: SparkSession, sf_dir: str, lake_dir: str | None, fact: Fact) -> DataFrame:
     stored = _loaded(spark, sf_dir, lake_dir, fact).read(warehouse.FACT_TABLES[fact])
-    return stored.select(*fact.all_columns, "source_row_hash")
+    return stored.select(*fact.all_columns, hex_digits("source_row_hash").alias("source_row_hash"))
 
 
 def _view(spark: SparkSession, sf_dir: str, lake_dir: str | None, fact: Fact) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from brewlake.categories import CATEGORIES, Category
 from brewlake.functions import cells, filenames
 from brewlake.operators.frames import computed_once
+from brewlake.sources.sizes import leaves_cores_idle, over_all_cores
 from brewlake.sources.tables import ANY_FILE_AGE
 
 # The part of a path that tells the feed. Files outside such a folder belong to feed 0.
@@ -53,6 +54,8 @@ def stream_folder(
 
 def categorized(share: DataFrame) -> DataFrame:
     """The files whose name tells a category, with ``category`` and the name as ``source_file``."""
+    if leaves_cores_idle(share):
+        share = over_all_cores(share, "feed_id", "file_name")
     named = share.withColumns(
         {"category": filenames.category("file_name"), "source_file": F.col("file_name")}
     )

@@ -22,9 +22,9 @@ def files_to_silver(lake: Lake, files: DataFrame, every: str | None = None) -> S
     """Clean a stream of whole files into the four silver tables. Failed files are logged."""
 
     def clean(lake: Lake, arrived: DataFrame) -> None:
-        silver.clean_all(lake, arrived, utc_now())
+        silver.clean_all(lake, logfiles.categorized(arrived), utc_now())
 
-    return runner.start(lake, "files_to_silver", logfiles.categorized(files), clean, every)
+    return runner.start(lake, "files_to_silver", files, clean, every)
 
 
 def lines_to_facts(

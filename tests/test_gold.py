@@ -71,7 +71,9 @@ def test_several_loads_give_the_facts_of_one(spark, lake, tables, without_broadc
     at_once = facts.with_hash(inputs.facts_of(PRODUCTION), PRODUCTION)
     hashes = rows_of(lake.read(FACT_TABLES[PRODUCTION]), "source_row_hash")
     assert hashes == rows_of(at_once, "source_row_hash")
-    assert all(re.fullmatch("[0-9a-f]{64}", digest) for (digest,) in hashes)
+    shown = rows_of(loading.gold_production_load(spark, tables, lake.root), "source_row_hash")
+    assert shown == [(digest.hex(),) for (digest,) in hashes]
+    assert all(re.fullmatch("[0-9a-f]{64}", digits) for (digits,) in shown)
     assert_sound(lake)
     assert warehouse.define_views(lake, [PRODUCTION])[PRODUCTION].count() == len(hashes)
 
@@ -196,6 +198,6 @@ def test_bootstrap_leaves_existing_tables_alone_and_names_the_views(spark, lake,
 
     [(digest, *lineage)] = rows_of(lake.read(FACT_TABLES[ALERTS]), "source_row_hash", *LINEAGE)
     view = spark.sql("SELECT * FROM vw_fact_alerts_enriched")
-    assert rows_of(view, "fact_key", *LINEAGE, "gold_loaded_utc") == [(digest, *lineage, NOW)]
+    assert rows_of(view, "fact_key", *LINEAGE, "gold_loaded_utc") == [(digest.hex(), *lineage, NOW)]
     for name in ("production", "cleaning", "rinse"):
         assert spark.table(f"vw_fact_{name}_enriched").isEmpty()
