@@ -145,7 +145,7 @@ def final_rows(prepared: DataFrame, forecast: Forecast) -> DataFrame:
     That is what applying the deliveries one by one would leave, in one pass.
     """
     resolves = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in forecast.keys.values()))
-    latest = (
+    latest = materialize(
         prepared.groupBy("delivered_at", _RUN)
         .agg(F.min(resolves).alias("resolves"))
         .withColumn("accepted", F.min("resolves").over(Window.partitionBy("delivered_at")))

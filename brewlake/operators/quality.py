@@ -13,7 +13,7 @@ from brewlake.functions.values import counted_if
 from brewlake.operators import facts
 from brewlake.operators.facts import LOAD_ORDER, Fact
 from brewlake.operators.frames import computed_once, require_columns, union_all
-from brewlake.operators.silver import FILE, LINEAGE, silver_name
+from brewlake.operators.silver import FILE, LINEAGE, filter_by_file, silver_name, typed_lines
 from brewlake.operators.skew import lookup
 from brewlake.operators.views import Dimensions
 from brewlake.sources import logfiles
@@ -144,6 +144,16 @@ def number_cell_report(lines: Mapping[Category, DataFrame]) -> DataFrame:
     )
 
 
+def lines_of_suspect_files(lines: DataFrame, category: Category) -> DataFrame:
+    """The raw lines of the files that ``files_with_nulls`` would list after cleaning.
+
+    Only the required cells are read to find them, which spares cleaning all the sound files.
+    """
+    has_null = " OR ".join(f"{silver_name(name)} IS NULL" for name in category.required)
+    suspects = typed_lines(lines, category, category.required).where(has_null).select(*FILE)
+    return filter_by_file(lines, materialize(suspects.distinct()), "left_semi")
+
+
 def files_with_nulls(silver: Mapping[Category, DataFrame]) -> DataFrame:
     """The cleaned files with nulls in a required column. A table that lacks one is an error."""
 

@@ -14,7 +14,8 @@ from brewlake.categories import CLEANING, MESSAGE, NOT_MEASURED, PRODUCT, RINSE,
 from brewlake.functions import cells, filenames
 from brewlake.functions.values import indicator
 from brewlake.operators.frames import computed_once, require_columns
-from brewlake.operators.skew import running_total
+from brewlake.operators.skew import lookup, running_total
+from brewlake.sources.scratch import materialize
 from brewlake.sources.sizes import leaves_cores_idle, over_all_cores
 
 FILE = ("feed_id", "source_file")
@@ -86,7 +87,7 @@ def clean(lines: DataFrame, category: Category, lines_per_task: int = LINES_PER_
         kept = distinct(_typed_by_file(lines, category)).withColumn("position", position)
     else:
         block = F.floor(F.col("line_no") / lines_per_task)
-        kept = distinct(typed_lines(lines, category))
+        kept = materialize(distinct(typed_lines(lines, category)))
         kept = running_total(kept, "position", F.lit(1), FILE, ["line_no"], block)
     return _derive(kept, category).selectExpr(
         *FILE,
@@ -97,6 +98,12 @@ def clean(lines: DataFrame, category: Category, lines_per_task: int = LINES_PER_
     )
 
 
+def filter_by_file(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """The raw lines or silver rows in (``left_semi``) or outside (``left_anti``) distinct files."""
+    position = "line_no" if "line_no" in rows.columns else "source_row_number"
+    return lookup(rows, files.select(*FILE), FILE, [position], how)
+
+
 def _require_cells(lines: DataFrame, category: Category) -> None:
     require_columns(lines, (*FILE, "line_no", *category.required), category.history_table)
 

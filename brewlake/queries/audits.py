@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewlake.operators import cycles, dimensions, quality
+from brewlake.categories import Category
+from brewlake.operators import cycles, dimensions, quality, silver
 from brewlake.operators.facts import CLEANING
 from brewlake.queries.inputs import Inputs
+from brewlake.session import for_each
 from brewlake.sources import logfiles
 
 
@@ -27,8 +29,12 @@ def bad_number_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def silver_format_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cleaned files that have nulls in a required column."""
-    silver = Inputs(spark, sf_dir).silver()
-    return quality.files_with_nulls({fact.category: rows for fact, rows in silver.items()})
+    lines = Inputs(spark, sf_dir).lines()
+
+    def cleaned_suspects(category: Category) -> DataFrame:
+        return silver.clean(quality.lines_of_suspect_files(lines[category], category), category)
+
+    return quality.files_with_nulls(for_each(spark, lines, cleaned_suspects))
 
 
 def layer_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,15 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlake.categories import Category
 from brewlake.functions.clock import utc_now
 from brewlake.functions.values import hex_digits
 from brewlake.operators import dimensions, reports, silver, views
 from brewlake.operators.facts import ALERTS, CLEANING, FACTS, PRODUCTION, RINSE, Fact
 from brewlake.operators.frames import union_all
-from brewlake.operators.skew import lookup
 from brewlake.plans import gold, runs, warehouse
 from brewlake.queries.inputs import SNAPSHOT_TIME, Inputs, open_lake
-from brewlake.session import for_each, run_together
+from brewlake.session import run_together
 from brewlake.sources.lake import Lake
 from brewlake.sources.scratch import materialize
 
@@ -74,18 +74,16 @@ def gold_incremental_append(
     A new lake is first brought to the state that the saved lists of loaded files describe.
     """
     inputs = Inputs(spark, sf_dir)
-    lake = inputs.warehouse(lake_dir)
+    lake, lines = inputs.warehouse(lake_dir), inputs.lines()
 
-    def loaded_so_far(fact: Fact) -> DataFrame:
-        saved = inputs["ingest_state"].where(F.col("category") == fact.category.name)
+    def loaded_so_far(category: Category) -> DataFrame:
+        saved = inputs["ingest_state"].where(F.col("category") == category.name)
         files = saved.select("feed_id", F.explode("loaded_files").alias("source_file")).distinct()
-        lines = inputs[fact.category.history_table]
-        loaded = lookup(lines, files, silver.FILE, ["line_no"], "left_semi")
-        return silver.clean(loaded, fact.category)
+        return silver.filter_by_file(lines[category], files, "left_semi")
 
     if not lake.exists(gold.LOADED_FILES):
-        gold.load(lake, for_each(spark, FACTS, loaded_so_far), utc_now())
-    return gold.load(lake, inputs.silver(), utc_now()).summary.drop("gold_loaded_utc")
+        gold.load_lines(lake, {category: loaded_so_far(category) for category in lines}, utc_now())
+    return gold.load_lines(lake, lines, utc_now()).summary.drop("gold_loaded_utc")
 
 
 def gold_constraint_check(

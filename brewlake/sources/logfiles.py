@@ -23,6 +23,9 @@ from brewlake.sources.tables import ANY_FILE_AGE
 # The part of a path that tells the feed. Files outside such a folder belong to feed 0.
 FEED_FOLDER = r"/feed(?:_id)?[-_=]([0-9]+)/"
 
+# The largest file that a single task splits into cells.
+BYTES_PER_TASK = 4 * 1024**2
+
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _LINE_END = r"\r?\n"
 _QUOTED_CELL = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -138,11 +141,14 @@ def unreadable_files(inspected: DataFrame) -> DataFrame:
     )
 
 
-def aligned_lines(inspected: DataFrame) -> DataFrame:
+def aligned_lines(inspected: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
     """The data lines of the readable files, with ``cells`` in the order of their schema.
 
     A column that the header lacks or a short line does not reach is null. ``extra_cells`` keeps
     the columns outside the schema by name. Of equal names, the first counts.
+
+    Lines normally stay in the task that read their file. If any file exceeds ``bytes_per_task``,
+    they are shared out before they are split.
     """
     schema = schema_names(lambda category: category.columns)
 
@@ -168,7 +174,10 @@ def aligned_lines(inspected: DataFrame) -> DataFrame:
         "extra_names",
         "extra_places",
         F.posexplode("lines").alias("index", "line"),
-    ).withColumn("raw_cells", split_cells(F.col("line")))
+    )
+    if not inspected.where(F.col("size_bytes") > bytes_per_task).isEmpty():
+        lines = lines.repartition("feed_id", "source_file", "index")
+    lines = lines.withColumn("raw_cells", split_cells(F.col("line")))
     return computed_once(lines, ["raw_cells"]).select(
         "category",
         "feed_id",

@@ -16,6 +16,7 @@ from brewlake.operators import slots
 from brewlake.operators.frames import union_all
 from brewlake.plans import bronze
 from brewlake.sources.manifest_files import read_manifests
+from brewlake.sources.scratch import materialize
 from tests.support import NOW, file_name, rows_of, share, stopped_after_writing, table
 
 SLOT = timedelta(minutes=5)
@@ -48,7 +49,8 @@ def test_runs_end_where_probing_slot_by_slot_would(spark, lake, available):
     dice = random.Random(available)
     steps = [(1, 24, 25, 96, 97), (1, 24, 25, 96), (23, 24), (20,), (97,), (96,)] * 2
     feeds = [set(accumulate(dice.choices(step, k=dice.choice((4, 550))))) for step in steps]
-    files = union_all(share(spark, files_at(*filled), feed) for feed, filled in enumerate(feeds))
+    shares = (share(spark, files_at(*filled), feed) for feed, filled in enumerate(feeds))
+    files = materialize(union_all(shares).coalesce(1))
     now = slots.DEFAULT_START + available * SLOT + timedelta(minutes=2)
     listed = bronze.manifests(lake)
     starts = slots.start_points(files, listed, lake.read(bronze.STATE))

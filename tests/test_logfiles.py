@@ -56,6 +56,13 @@ def test_very_long_quoted_cells(spark):
     assert rows_of(read, "number", "machine_id") == [(cell, "7")]
 
 
+def test_lines_of_a_large_file_are_shared_out(spark):
+    files = opened(spark, {NAME: "number\n" + "".join(f"W-{n}\n" for n in range(500))})
+    shared_out = logfiles.aligned_lines(files, bytes_per_task=1_000)
+    assert "RepartitionByExpression" in shared_out._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(shared_out, "line_no", "cells[2]") == [(n + 1, f"W-{n}") for n in range(500)]
+
+
 def test_unreadable_files_are_listed_and_give_no_lines(spark):
     contents = {f"a-{NAME}": "", f"b-{NAME}": "\r\n", f"c-{NAME}": "number\nW-1\nW-2;surplus\n"}
     files = opened(spark, {**contents, f"d-{NAME}": 'number\n"W;3"\n'})

@@ -15,6 +15,7 @@ from brewlake.operators import facts, silver, skew
 from brewlake.operators.facts import FACTS, PRODUCTION
 from brewlake.queries import ingestion, training
 from brewlake.queries.inputs import Inputs
+from brewlake.session import for_each
 from brewlake.sources import sizes
 from brewlake.sources.scratch import ScratchFolder
 from tests.support import rows_of, table
@@ -105,11 +106,11 @@ def test_numbering_with_many_ties_uses_several_ranges(large):
     assert numbered == list(enumerate((row.id for row in rows.sort(*order).collect()), start=1))
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_plan_pairs_all_rows_or_leaves_the_jvm(large, tables, monkeypatch, name):
+def test_no_plan_pairs_all_rows_or_leaves_the_jvm(large, tables, monkeypatch):
     monkeypatch.setattr(ScratchFolder, "keep", lambda _, rows: rows)
-    plan = plan_of(queries.by_name()[name](large, tables))
-    assert not re.search("CartesianProduct|NestedLoop|Python|Pandas|Arrow", plan)
+    plans = for_each(large, READ_ONLY, lambda name: plan_of(queries.by_name()[name](large, tables)))
+    unwanted = re.compile("CartesianProduct|NestedLoop|Python|Pandas|Arrow")
+    assert [name for name, plan in plans.items() if unwanted.search(plan)] == []
 
 
 def test_cleaning_and_deriving_facts_take_one_shuffle_each(large, tables):
