@@ -164,9 +164,9 @@ def _query(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _compact(lake: Lake, options: argparse.Namespace) -> None:
-    """Rewrite the tables under a path of the lake, such as gold, as one batch each."""
+    """Merge the recent batches of each table under a path of the lake, such as gold."""
     for table in _GROWING_TABLES:
-        if table.path.startswith(options.path) and lake.exists(table):
+        if table.path.startswith(options.path):
             lake.compact(table)
 
 

@@ -66,7 +66,8 @@ class Lake:
 
     def read(self, table: Table, skip_unreadable: bool = False) -> DataFrame:
         """The table as it is now; empty if it does not exist. Later batches do not show."""
-        return self._load(table, self._current_folders(table), skip_unreadable)
+        compacted, recent = self._current_batches(table)
+        return self._load(table, [*compacted, *recent], skip_unreadable)
 
     @contextmanager
     def batch(self, job: str) -> Iterator[Batch]:
@@ -86,9 +87,11 @@ class Lake:
             batch.scratch.discard()
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one batch. Readers then no longer open its earlier batches."""
+        """Rewrite the batches since the last compaction as one, which readers then take instead."""
         with self.batch(_COMPACTION) as batch:
-            batch.write(table, self.read(table))
+            _, recent = self._current_batches(table)
+            if len(recent) > 1:
+                batch.write(table, self._load(table, recent))
 
     def folder(self, table: Table) -> str:
         """Where the latest batch of a table lies."""
@@ -113,20 +116,25 @@ class Lake:
         committed = self._commits().names() if written else []
         return sorted({name.removeprefix("batch=") for name in written}.intersection(committed))
 
-    def _current_folders(self, table: Table) -> list[str]:
-        folders = []
-        for batch in reversed(self._batches(table)):
-            folders.insert(0, self._folder(table, batch))
-            if table.mode is Mode.REPLACE_TABLE or _COMPACTION in batch:
-                break
+    def _current_batches(self, table: Table) -> tuple[list[str], list[str]]:
+        """The batches that still count: the compactions, and the others since the last of them."""
+        batches = self._batches(table)
+        if table.mode is Mode.REPLACE_TABLE:
+            return [], batches[-1:]
+        compacted = [batch for batch in batches if _COMPACTION in batch]
+        last_compaction = max(compacted, default="")
+        return compacted, [batch for batch in batches if batch > last_compaction]
+
+    def _folders(self, table: Table, batches: list[str]) -> list[str]:
+        folders = [self._folder(table, batch) for batch in batches]
         if table.mode is not Mode.REPLACE_PARTITIONS:
             return folders
         latest = {name: path for path in folders for name in Folder(self.spark, path).names()}
         return [f"{path}/{name}" for name, path in latest.items() if "=" in name]
 
-    def _load(self, table: Table, folders: list[str], skip_unreadable: bool = False) -> DataFrame:
+    def _load(self, table: Table, batches: list[str], skip_unreadable: bool = False) -> DataFrame:
         columns = table.columns.items()
-        if folders:
+        if folders := self._folders(table, batches):
             reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns))
             stored = reader.options(
                 basePath=f"{self.root}/{table.path}",
@@ -176,5 +184,4 @@ class Batch:
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this batch wrote to the table."""
-        folders = [self.lake._folder(table, self.id)] if table in self.tables else []
-        return self.lake._load(table, folders)
+        return self.lake._load(table, [self.id] if table in self.tables else [])

@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from brewlake.errors import ConcurrentWriteError
 from brewlake.sources import scratch, sizes
@@ -54,6 +55,15 @@ def test_modes_and_compaction(lake, mode, expected):
     assert rows_of(earlier_reader) == [(1, 1), (2, 2)]
 
 
+def test_compaction_leaves_what_was_compacted_before(lake):
+    for value in (1, 2, 3, 4):
+        commit(lake, LOG, (value, 1))
+        lake.compact(LOG)
+    commit(lake, LOG, (5, 1))
+    per_file = lake.read(LOG).groupBy(F.input_file_name()).agg(F.collect_set("value").alias("all"))
+    assert rows_of(per_file, "sort_array(all)") == [([1, 2],), ([3, 4],), ([5],)]
+
+
 def test_stopped_batch_shows_in_no_table(lake):
     commit(lake, LOG, (1, 1))
     with stopped_after_writing(OTHER), lake.batch("test") as batch:
