@@ -10,13 +10,16 @@ Semicolons separate cells. A cell in quotes may hold semicolons, and two quotes
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.categories import CATEGORIES, Category
 from brewlake.functions import cells, filenames
-from brewlake.operators.frames import computed_once
+from brewlake.operators.frames import computed_once, small_table
+from brewlake.sources.folders import listed_files
+from brewlake.sources.scratch import materialize
 from brewlake.sources.sizes import leaves_cores_idle, over_all_cores
 from brewlake.sources.tables import ANY_FILE_AGE
 
@@ -35,20 +38,23 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def read_folder(
     spark: SparkSession, path: str, pattern: str = "*.dat", feed_folder: str = FEED_FOLDER
 ) -> DataFrame:
-    """One row per matching file at or below ``path``. Spark does not list files of zero bytes.
+    """One row per matching file at or below ``path``.
 
     The columns are those of a share: ``source_path``, ``feed_id``, ``file_name``,
     ``modified_at`` (UTC), ``size_bytes`` and ``content``.
     """
     reader = spark.read.format("binaryFile")
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return _as_share(reader.load(path), feed_folder)
+    files = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(path)
+    return _as_share(files.unionByName(_empty_files(files)), feed_folder)
 
 
 def stream_folder(
     spark: SparkSession, path: str, pattern: str = "*.dat", feed_folder: str = FEED_FOLDER
 ) -> DataFrame:
-    """``read_folder`` as a stream. Each path is read once, so files must appear complete."""
+    """``read_folder`` as a stream, but without empty files.
+
+    Each path is read once, so a file must be complete when it appears.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     reader = reader.option("maxFileAge", ANY_FILE_AGE)
@@ -197,6 +203,23 @@ def category_lines(inspected: DataFrame, category: Category) -> DataFrame:
     )
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files that Spark has listed but would not read, with 1970 as their write time.
+
+    An empty file still fills its slot. Without it, ingestion would see a gap and stop early.
+    """
+
+    def spelled_alike(path: str) -> Column:
+        return F.regexp_replace(path, r"\A(\w+):///", "$1:/").alias("path")
+
+    paths = [(unquote(uri),) for uri in listed_files(files)]
+    listed = small_table(files.sparkSession, paths, {"path": "string"})
+    empty = listed.select(spelled_alike("path")).subtract(files.select(spelled_alike("path")))
+    return materialize(empty).selectExpr(
+        "path", "timestamp_seconds(0) AS modificationTime", "0L AS length", "X'' AS content"
+    )
+
+
 def _as_share(files: DataFrame, feed_folder: str) -> DataFrame:
     feeds = F.regexp_extract_all("path", F.lit(feed_folder))
     written = F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz))")

@@ -50,7 +50,8 @@ def test_modes_and_compaction(lake, mode, expected):
 
     lake.compact(target)
     assert rows_of(lake.read(target)) == expected
-    assert all("compaction-" in path for path in lake.read(target).inputFiles())
+    batch_folders = {Path(path).parents[1] for path in lake.read(target).inputFiles()}
+    assert len(batch_folders) == 1
     assert lake.changes(target) == 2
     assert rows_of(earlier_reader) == [(1, 1), (2, 2)]
 

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from brewlake.categories import MESSAGE
 from brewlake.sources import logfiles
+from brewlake.sources.tables import read_table
 from tests.awkward_tables import BYTE_ORDER_MARK
 from tests.support import file_name, rows_of, share
 
@@ -84,3 +85,24 @@ def test_folder_is_read_like_a_share(spark, tmp_path):
     files = logfiles.read_folder(spark, str(tmp_path)).drop("source_path")
     size = len(content.encode())
     assert rows_of(files) == [(feed, NAME, written, size, content) for feed in (0, 12)]
+
+
+def test_empty_files_in_a_folder_are_listed(spark, tmp_path):
+    folder = tmp_path / "café, 100% + more" / "feed-3"
+    folder.mkdir(parents=True)
+    (folder / f"a {NAME}").touch()
+    (folder / f"b {NAME}").write_text("x")
+    files = logfiles.read_folder(spark, str(tmp_path))
+    assert rows_of(files, "source_path", "feed_id", "size_bytes", "content") == [
+        (f"file:{folder}/a {NAME}", 3, 0, ""),
+        (f"file:{folder}/b {NAME}", 3, 1, "x"),
+    ]
+
+
+def test_share_table_survives_a_round_trip_through_a_folder(spark, tables, tmp_path):
+    columns = ("feed_id", "file_name", "size_bytes", "content")
+    files = rows_of(read_table(spark, tables, "share_files"), *columns)
+    for feed, name, _, content in files:
+        (tmp_path / f"feed-{feed}").mkdir(exist_ok=True)
+        (tmp_path / f"feed-{feed}" / name).write_bytes(content.encode())
+    assert rows_of(logfiles.read_folder(spark, str(tmp_path)), *columns) == files
