@@ -22,7 +22,7 @@ from brewlake.plans import bronze, forecasting, gold, history, runs, silver, war
 from brewlake.session import start_session
 from brewlake.sources import forecast_files, logfiles, manifest_files
 from brewlake.sources.lake import Lake
-from brewlake.streaming import live_tables
+from brewlake.streaming import live_tables, loads
 
 log = logging.getLogger(__name__)
 
@@ -104,6 +104,12 @@ def _clean_file(lake: Lake, options: argparse.Namespace) -> None:
     _report(silver.clean_one_file(lake, options.file, category, options.now))
 
 
+def _stream(lake: Lake, options: argparse.Namespace) -> None:
+    """Clean the files of a folder into silver as they arrive, late ones too."""
+    files = logfiles.stream_folder(lake.spark, options.folder)
+    loads.files_to_silver(lake, files, options.every).awaitTermination()
+
+
 def _load(lake: Lake, options: argparse.Namespace) -> None:
     """Load the pending silver files into the fact tables."""
     warehouse.set_up(lake)
@@ -249,6 +255,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("category", choices=_CATEGORIES)
     command.add_argument("file")
 
+    command = add("stream", _stream)
+    command.add_argument("folder")
+    command.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
+
     add("load", _load).add_argument("--facts", nargs="+", choices=_FACTS, default=list(_FACTS))
     add("check", _check)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from brewlake.categories import CATEGORY_NAMES
 from brewlake.functions import clock, filenames
 from brewlake.operators.manifests import entries
+from brewlake.operators.skew import lookup
 
 CHANNEL = ("feed_id", "category")
 SLOT_SECONDS = 300
@@ -82,13 +83,10 @@ def start_points(share: DataFrame, manifests: DataFrame, state: DataFrame) -> Da
     )
 
 
-def due_files(
-    share: DataFrame, manifests: DataFrame, starts: DataFrame, now: datetime, limits: Limits
-) -> DataFrame:
+def due_files(share: DataFrame, starts: DataFrame, now: datetime, limits: Limits) -> DataFrame:
     """The files in the slots after each channel's start that are old enough to be taken.
 
-    ``is_hit`` tells whether the run gets that far. ``status`` compares a file with what has
-    landed, and ``bronze_name`` is the name that it is stored under.
+    ``is_hit`` tells whether the run gets that far.
     """
     offset = clock.seconds_between("start_time", "file_time")
     due = (
@@ -104,14 +102,35 @@ def due_files(
     if limits.slots is not None:
         out_of_reach |= F.col("slot") > limits.slots
     # Should one name turn up in two folders of a share, only its latest file is kept.
-    probed = (
+    return (
         due.withColumn("previous_slot", F.lag("slot", 1, 0).over(in_order))
         .where(F.col("slot") > previous)
         .withColumn("is_hit", ~F.max(out_of_reach).over(in_order))
     )
+
+
+def compared_with_landed(files: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Add each file's ``status``, and the ``bronze_name`` to store it under.
+
+    A file is ``new`` if its name has never landed, ``unchanged`` if it has with this size and write
+    time, and ``changed`` otherwise. The few files of a regular run are broadcast, so the entries of
+    all earlier runs are read but not shuffled.
+    """
+    name = [*CHANNEL, "file_name"]
+    landed = entries(manifests).withColumnsRenamed(
+        {"bronze_name": "file_name", "size_bytes": "landed_bytes"}
+    )
+    same_version = F.expr("landed_bytes = size_bytes AND source_lastwrite_utc = modified_at")
+    versions = files.select(*name, "source_path", "size_bytes", "modified_at")
+    statuses = (
+        lookup(landed, versions, name, ["manifest_name", "entry_no"], "inner")
+        .groupBy("source_path")
+        .agg(F.when(F.bool_or(same_version), "unchanged").otherwise("changed").alias("status"))
+    )
     kept_apart = filenames.second_version_name("file_name", "source_path")
     bronze_name = F.when(F.col("status") == "changed", kept_apart).otherwise(F.col("file_name"))
-    return _with_status(probed, manifests).withColumn("bronze_name", bronze_name)
+    compared = files.join(statuses, "source_path", "left").fillna("new", ["status"])
+    return compared.withColumn("bronze_name", bronze_name)
 
 
 def files_to_copy(due: DataFrame) -> DataFrame:
@@ -123,7 +142,8 @@ def run_summary(due: DataFrame, starts: DataFrame, now: datetime, limits: Limits
     """The counters of every channel, why its run ended and where its watermark then stands.
 
     ``runs`` is the number of single runs that find the hits, and ``stranded`` counts the files
-    that are left behind.
+    that are left behind. Counting runs takes a channel's slot numbers in order; at 288 a day, even
+    years of backlog are a small list.
     """
     hit = F.col("is_hit")
     counters = {
@@ -245,7 +265,7 @@ def reconcile(
         .otherwise("ahead")
     )
     return (
-        _with_status(slot_files(share), manifests)
+        compared_with_landed(slot_files(share), manifests)
         .join(starts, list(CHANNEL))
         .select(
             "feed_id",
@@ -263,23 +283,6 @@ def _cutoff(now: datetime) -> Column:
     return clock.literal(now - SETTLING_TIME)
 
 
-def _with_status(files: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Add ``status``: ``new``, ``unchanged`` if landed with this size and time, or ``changed``."""
-    name = [*CHANNEL, "file_name"]
-    version = [*name, "size_bytes", "modified_at"]
-    landed = entries(manifests).withColumnsRenamed(
-        {"bronze_name": "file_name", "source_lastwrite_utc": "modified_at"}
-    )
-    names = landed.select(*name, F.lit("changed").alias("by_name")).distinct()
-    versions = landed.select(*version, F.lit("unchanged").alias("by_version")).distinct()
-    return (
-        files.join(names, name, "left")
-        .join(versions, version, "left")
-        .withColumn("status", F.coalesce("by_version", "by_name", F.lit("new")))
-        .drop("by_name", "by_version")
-    )
-
-
 def _single_runs(hit_slots: Column) -> Column:
     """How many runs it takes to reach the sorted slots, each run starting at the last hit."""
 

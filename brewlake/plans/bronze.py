@@ -115,7 +115,8 @@ def ingest(
             listed = listed.unionByName(earlier.manifests)
             state = state if lake.exists(STATE) else earlier.state
         starts = batch.stage(slots.start_points(share, listed, state))
-        due = batch.stage(slots.due_files(share, listed, starts, now, limits))
+        due = batch.stage(slots.due_files(share, starts, now, limits))
+        due = batch.stage(slots.compared_with_landed(due, listed))
 
         def save_progress() -> None:
             summary = slots.run_summary(due, starts, now, limits)

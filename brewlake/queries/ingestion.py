@@ -12,6 +12,7 @@ from brewlake.operators import manifests, slots
 from brewlake.plans import bronze
 from brewlake.queries.inputs import BOOKKEEPING_START, SNAPSHOT_TIME, Inputs, open_lake
 from brewlake.sources import logfiles
+from brewlake.sources.scratch import materialize
 
 
 def bronze_ingest(
@@ -54,9 +55,9 @@ def ingest_run_summary(
     """The counters, stop reason and new watermark of the next ingestion run, without copying."""
     inputs = Inputs(spark, sf_dir)
     share, (listed, state) = inputs["share_files"], inputs.bookkeeping()
-    starts = slots.start_points(share, listed, state)
-    due = slots.due_files(share, listed, starts, now, slots.ONE_RUN)
-    summary = slots.run_summary(due, starts, now, slots.ONE_RUN)
+    starts = materialize(slots.start_points(share, listed, state))
+    due = materialize(slots.due_files(share, starts, now, slots.ONE_RUN))
+    summary = slots.run_summary(slots.compared_with_landed(due, listed), starts, now, slots.ONE_RUN)
     return summary.drop("runs", "hits", "stranded")
 
 

@@ -7,6 +7,7 @@ appear together, and a job that stops midway needs no repair. Nothing is overwri
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from brewlake.sources.folders import Folder
 from brewlake.sources.scratch import ScratchFolder
 from brewlake.sources.sizes import has_small_input, input_bytes, over_all_cores
 
+log = logging.getLogger(__name__)
+
 _COMPACTION = "compaction"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -104,6 +107,7 @@ class Lake:
                 raise ConcurrentWriteError(f"{table.path} was changed by another job")
         if batch.tables:
             self._commits().mark(batch.id)
+            log.info("committed %s to %s", batch.id, sorted(table.path for table in batch.tables))
 
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.root}/_commits")

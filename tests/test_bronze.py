@@ -56,7 +56,7 @@ def test_runs_end_where_probing_slot_by_slot_would(spark, lake, available):
     starts = slots.start_points(files, listed, lake.read(bronze.STATE))
 
     def summary(limits, *columns):
-        due = slots.due_files(files, listed, starts, now, limits)
+        due = slots.compared_with_landed(slots.due_files(files, starts, now, limits), listed)
         channels = slots.run_summary(due, starts, now, limits)
         return rows_of(channels.where(F.col("category") == RINSE.name), "feed_id", *columns)
 

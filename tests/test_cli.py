@@ -60,6 +60,7 @@ def test_layer_by_layer_with_a_failing_file(lake, tmp_path, run):
     assert not lake.exists(silver.FILE_LOG)
     assert run("clean-file", MESSAGE.name, good) == 0
     assert run("clean") == run("scan") == 1
+    assert run("stream", share) == 0
     assert run("load", "--facts", "alerts") == 0
     assert rows_of(lake.read(gold.LOADED_FILES), "source_file", "inserted") == [(good.name, 1)]
 
