@@ -69,7 +69,7 @@ def merge(lake: Lake, history: History, silver_rows: DataFrame | None = None) ->
     """Append the unseen keys of ``silver_rows``, by default of all readable files of the lake."""
     if silver_rows is None:
         silver_rows = lake.read(silver.ROWS[history.category], skip_unreadable=True)
-    with lake.batch("merge") as batch:
+    with lake.batch(f"merge_{history.category.history_table}") as batch:
         report = append_keys(batch, history, history.keys(silver_rows))
     log.info("%s: %s", history.table.path, report)
     return report
@@ -77,12 +77,11 @@ def merge(lake: Lake, history: History, silver_rows: DataFrame | None = None) ->
 
 def append_keys(batch: Batch, history: History, keys: DataFrame) -> MergeReport:
     """Write the keys that the history lacks. Only the months that they fall in are compared."""
-    merge_run = batch.lake.changes(history.table) + 1
     month = F.year(history.time) * 100 + F.month(history.time)
     source = batch.stage(keys.distinct()).withColumn("month_key", month)
     per_month = dict(source.groupBy("month_key").count().collect())
     stored = batch.lake.read(history.table).where(among("month_key", per_month))
     unseen = source.join(stored, keys.columns, "left_anti")
-    batch.write(history.table, unseen.withColumn("merge_run", F.lit(merge_run)))
+    batch.write(history.table, unseen.withColumn("merge_run", F.lit(batch.run)))
     source_keys, new_keys = sum(per_month.values()), batch.written(history.table).count()
-    return MergeReport(merge_run, source_keys, source_keys - new_keys, new_keys)
+    return MergeReport(batch.run, source_keys, source_keys - new_keys, new_keys)

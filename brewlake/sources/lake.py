@@ -63,10 +63,6 @@ class Lake:
         """Whether any batch has created or changed the table."""
         return bool(self._batches(table))
 
-    def changes(self, table: Table) -> int:
-        """How many batches have changed the table."""
-        return sum(_COMPACTION not in batch for batch in self._batches(table))
-
     def read(self, table: Table, skip_unreadable: bool = False) -> DataFrame:
         """The table as it is now; empty if it does not exist. Later batches do not show."""
         compacted, recent = self._current_batches(table)
@@ -82,7 +78,8 @@ class Lake:
         """
         earlier = self._commits().names()
         number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
-        batch = Batch(self, f"{number:010d}-{job}-{uuid.uuid4().hex[:8]}")
+        run = 1 + sum(f"-{job}-" in marker for marker in earlier)
+        batch = Batch(self, f"{number:010d}-{job}-{uuid.uuid4().hex[:8]}", run)
         try:
             yield batch
             self._commit(batch, set(earlier))
@@ -96,6 +93,14 @@ class Lake:
             if len(recent) > 1:
                 batch.write(table, self._load(table, recent))
 
+    def replaced_folders(self, table: Table) -> list[str]:
+        """The batch folders that no new reader opens, and that a retention job may remove."""
+        compacted, recent = self._current_batches(table)
+        current = {*compacted, *recent}
+        newest = max(current, default="")
+        older = (batch for batch in self._batches(table) if batch < newest)
+        return [self._folder(table, batch) for batch in older if batch not in current]
+
     def folder(self, table: Table) -> str:
         """Where the latest batch of a table lies."""
         return self._folder(table, self._batches(table)[-1])
@@ -153,11 +158,15 @@ class Lake:
 
 
 class Batch:
-    """The writes of one run of a job. Different tables may be written from different threads."""
+    """The writes of one run of a job. Different tables may be written from different threads.
+
+    ``run`` counts the job's committed runs from 1, with this one as the last.
+    """
 
-    def __init__(self, lake: Lake, batch_id: str):
+    def __init__(self, lake: Lake, batch_id: str, run: int):
         self.lake = lake
         self.id = batch_id
+        self.run = run
         self.tables: set[Table] = set()
         self.scratch = ScratchFolder(lake.spark)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brewlake.categories import Category
 from brewlake.operators.frames import small_table
-from brewlake.sources.lake import Batch, Table
+from brewlake.sources.lake import Batch, Lake, Table
 
 NOW = datetime(2023, 3, 12, 12)
 
@@ -79,6 +79,13 @@ def share(spark: SparkSession, files: dict[str, str], feed_id: int = 1) -> DataF
     return table(spark, schema, rows)
 
 
+def changes(lake: Lake, target: Table) -> int:
+    """How many committed batches have written a table."""
+    root = Path(lake.root)
+    markers = (root / "_commits").iterdir()
+    return sum((root / target.path / f"batch={marker.name}").exists() for marker in markers)
+
+
 class Stop(Exception):
     """Stands for a crash of the application."""
 

@@ -18,7 +18,7 @@ from brewlake.plans import gold, silver, warehouse
 from brewlake.plans.warehouse import CODES, FACT_TABLES, MACHINES
 from brewlake.queries import loading
 from brewlake.queries.inputs import Inputs
-from tests.support import NOW, file_name, raw_lines, rows_of, stopped_after_writing
+from tests.support import NOW, changes, file_name, raw_lines, rows_of, stopped_after_writing
 
 COUNTS = ("silver_rows", "rejected", "known", "repeated", "inserted")
 
@@ -194,7 +194,7 @@ def test_bootstrap_leaves_existing_tables_alone_and_names_the_views(spark, lake,
     assert lake.read(CODES).count() == 1
     warehouse.bootstrap(lake, catalog)
     assert lake.read(CODES).count() == 1 + catalog.count()
-    assert lake.changes(warehouse.TIMES) == 1
+    assert changes(lake, warehouse.TIMES) == 1
 
     [(digest, *lineage)] = rows_of(lake.read(FACT_TABLES[ALERTS]), "source_row_hash", *LINEAGE)
     view = spark.sql("SELECT * FROM vw_fact_alerts_enriched")

@@ -52,8 +52,10 @@ def test_modes_and_compaction(lake, mode, expected):
     assert rows_of(lake.read(target)) == expected
     batch_folders = {Path(path).parents[1] for path in lake.read(target).inputFiles()}
     assert len(batch_folders) == 1
-    assert lake.changes(target) == 2
     assert rows_of(earlier_reader) == [(1, 1), (2, 2)]
+    replaced = {Path(path).name for path in lake.replaced_folders(target)}
+    written = {path.name for path in Path(lake.root, target.path).iterdir()}
+    assert written - replaced == {path.name for path in batch_folders}
 
 
 def test_compaction_leaves_what_was_compacted_before(lake):

@@ -105,4 +105,4 @@ def test_share_table_survives_a_round_trip_through_a_folder(spark, tables, tmp_p
     for feed, name, _, content in files:
         (tmp_path / f"feed-{feed}").mkdir(exist_ok=True)
         (tmp_path / f"feed-{feed}" / name).write_bytes(content.encode())
-    assert rows_of(logfiles.read_folder(spark, str(tmp_path)), *columns) == files
+    assert rows_of(logfiles.read_folder(spark, str(tmp_path), pattern="*"), *columns) == files

@@ -19,7 +19,7 @@ from brewlake.queries.inputs import DAILY_RUN, WEEKLY_RUN, Inputs
 from brewlake.session import run_together
 from brewlake.sources.lake import Lake
 from brewlake.sources.scratch import materialize
-from tests.support import raw_lines, rows_of
+from tests.support import changes, raw_lines, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +81,7 @@ def test_reports_use_the_saved_models(spark, fleet, trained):
         ranks, shares = zip(*rows_of(ranked.where(F.col("tier") == tier), "rank", "importance"))
         assert ranks == tuple(range(1, 9))
         assert list(shares) == sorted(shares, reverse=True) and 0.5 < sum(shares) < 1.000001
-    assert [trained.changes(its_tables.models) for its_tables in TABLES.values()] == [1, 1]
+    assert [changes(trained, its_tables.models) for its_tables in TABLES.values()] == [1, 1]
 
 
 def test_no_test_row_influences_the_forest(spark, tables):
@@ -135,7 +135,7 @@ def test_weekly_run_publishes_a_plausible_forecast_beside_the_earlier_ones(spark
 
     again = forecast_queries.weekly_product_run(spark, fleet, trained.root)
     assert rows_of(again) == rows_of(result)
-    assert trained.changes(TABLES[DEMAND].models) == 1
+    assert changes(trained, TABLES[DEMAND].models) == 1
 
 
 def test_daily_run_publishes_a_plausible_forecast_or_nothing(spark, fleet, trained):

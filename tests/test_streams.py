@@ -14,7 +14,14 @@ from brewlake.plans import silver, warehouse
 from brewlake.queries import sql, streams
 from brewlake.sources import logfiles
 from brewlake.streaming import live_tables, loads
-from tests.support import assert_same_rows, file_name, rows_of, run_sql, stopped_after_writing
+from tests.support import (
+    assert_same_rows,
+    changes,
+    file_name,
+    rows_of,
+    run_sql,
+    stopped_after_writing,
+)
 
 # Each stream with its input table and a table that it writes in every micro-batch.
 STREAMS = [
@@ -64,9 +71,9 @@ def test_stop_restart_and_replay(spark, tables, lake, tmp_path, query, source, w
     keys = rows_of(lake.read(warehouse.CODES), "code_key", "dimension", "code")
 
     forget_last_micro_batch(lake.root)
-    changes = lake.changes(written)
+    changes = changes(lake, written)
     result = query(spark, arrivals.folder, lake.root).drop(*sql.unstated_columns(query.__name__))
-    assert lake.changes(written) == changes + 1
+    assert changes(lake, written) == changes + 1
     assert_same_rows(result.toArrow(), run_sql(tables, sql.statement(query.__name__)))
     assert rows_of(lake.read(warehouse.CODES), "code_key", "dimension", "code") == keys
     assert set(early_keys) <= set(keys) and len({key for key, *_ in keys}) == len(keys)
