@@ -125,7 +125,8 @@ def test_a_damaged_silver_file_holds_up_no_other(spark, lake):
     silver.clean_all(lake, {MESSAGE: lines}, NOW)
     (part,) = Path(lake.root).glob("silver/**/file_date=2022-05-01/*.parquet")
     sound = part.read_bytes()
-    part.write_bytes(b"damage that is made up for the test")
+    # The damage is made up for the test.
+    part.write_bytes(b"not a Parquet file")
 
     with pytest.raises(FilesFailedError, match="1 file"):
         gold.load_pending(lake, NOW, [ALERTS]).raise_on_errors()

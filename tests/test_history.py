@@ -30,6 +30,7 @@ def test_unreadable_silver_files_are_skipped(spark, lake):
     other = {**DRINK, "machine_id": "8", "source_file": file_name(PRODUCT, "2022-05-02_10_00_00")}
     silver.clean_all(lake, {PRODUCT: raw_lines(spark, PRODUCT, [DRINK, other])}, NOW)
     (part,) = Path(lake.root).glob("silver/**/file_date=2022-05-01/*.parquet")
-    part.write_bytes(b"damage that is made up for the test")
+    # The damage is made up for the test.
+    part.write_bytes(b"not a Parquet file")
     history.merge(lake, DRINKS)
     assert rows_of(lake.read(DRINKS.table), "machine_id") == [(8,)]

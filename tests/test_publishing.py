@@ -84,6 +84,7 @@ def test_a_delivery_file_is_read_by_column_name(spark, lake, machines, tmp_path)
     assert rows_of(again, *DEMAND.columns) == rows_of(stored, *DEMAND.columns)
 
 
+# The faults in these files are made up for the test.
 @pytest.mark.parametrize(
     ("content", "error", "message"),
     [
