@@ -63,7 +63,8 @@ def text(cell: str, stray_quotes: bool = False) -> Column:
 
 def warehouse_text(column: str) -> Column:
     """Silver text without the spellings of "missing" that only the warehouse rejects."""
-    return F.when(~F.lower(column).isin(*WAREHOUSE_NULL_TOKENS), F.col(column))
+    value = F.col(column)
+    return F.when(~value.rlike(rf"(?i)\A(?:{'|'.join(WAREHOUSE_NULL_TOKENS)})\z"), value)
 
 
 def number(cell: str, stray_quotes: bool = False) -> Column:

@@ -97,30 +97,24 @@ def set_up(
     ``machines`` and ``codes`` are those of an existing warehouse, for a lake that has none yet.
     With a catalog, returns the merged codes with the ``outcome`` of each.
     """
-    starting_rows = {
-        TIMES: lambda: dimensions.minutes_of_day(lake.spark),
-        MACHINES: lambda: machines,
-        CODES: lambda: None if codes is None else dimensions.unique_codes(codes),
-    }
-    writes = {
-        table: starting_rows[table]() if table in starting_rows else None
-        for table in (*starting_rows, DATES, *FACT_TABLES.values())
-        if not lake.exists(table)
-    }
-    merged = None
-    if catalog is not None:
-        stored = lake.read(CODES) if writes.get(CODES) is None else writes[CODES]
-        merged = writes[CODES] = dimensions.merge_codes(stored, catalog)
     with lake.batch("setup") as batch:
-
-        def store(table: Table) -> None:
-            if writes[table] is None:
-                batch.create(table)
-            else:
-                batch.write(table, writes[table])
-
-        for_each(lake.spark, writes, store)
-    return merged
+        tables = (MACHINES, DATES, TIMES, CODES, *FACT_TABLES.values())
+        missing = {table for table in tables if not lake.exists(table)}
+        rows = {}
+        if TIMES in missing:
+            rows[TIMES] = dimensions.minutes_of_day(lake.spark)
+        if MACHINES in missing and machines is not None:
+            rows[MACHINES] = machines
+        if CODES in missing and codes is not None:
+            rows[CODES] = dimensions.unique_codes(codes)
+        if catalog is not None:
+            stored = rows[CODES] if CODES in rows else lake.read(CODES)
+            rows[CODES] = dimensions.merge_codes(stored, catalog)
+
+        for table in missing.difference(rows):
+            batch.create(table)
+        for_each(lake.spark, rows, lambda table: batch.write(table, rows[table]))
+    return None if catalog is None else rows[CODES]
 
 
 def bootstrap(
@@ -142,8 +136,10 @@ def view_name(fact: Fact) -> str:
 
 def define_views(lake: Lake, kinds: Iterable[Fact] = FACTS) -> dict[Fact, DataFrame]:
     """Offer the reporting views to the session, over the tables as they are now."""
-    stored = _dimensions(lake)
-    defined = {fact: views.VIEWS[fact](lake.read(FACT_TABLES[fact]), stored) for fact in kinds}
+    # Facts are read first. Dimensions only grow, so the keys resolve even if a load commits now.
+    stored = {fact: lake.read(FACT_TABLES[fact]) for fact in kinds}
+    described = _dimensions(lake)
+    defined = for_each(lake.spark, stored, lambda fact: views.VIEWS[fact](stored[fact], described))
     for fact, view in defined.items():
         view.createOrReplaceTempView(view_name(fact))
     return defined
