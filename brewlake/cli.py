@@ -112,7 +112,6 @@ def _stream(lake: Lake, options: argparse.Namespace) -> None:
 
 def _load(lake: Lake, options: argparse.Namespace) -> None:
     """Load the pending silver files into the fact tables."""
-    warehouse.set_up(lake)
     _report(gold.load_pending(lake, options.now, [_FACTS[name] for name in options.facts]))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -85,6 +87,15 @@ FACT_TABLES = {
     for fact in FACTS
 }
 
+_TURNS: dict[str, Lock] = {}
+
+
+class KeyTables(NamedTuple):
+    """The dimensions in which facts look up their surrogate keys."""
+
+    machines: DataFrame
+    codes: DataFrame
+
 
 def set_up(
     lake: Lake,
@@ -168,17 +179,27 @@ def add_codes(batch: Batch, used: DataFrame) -> None:
     batch.write(CODES, dimensions.merge_codes(batch.lake.read(CODES), used))
 
 
-def add_dimensions(
-    batch: Batch, rows: Mapping[Fact, DataFrame], now: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """Make every machine, date and code of the rows resolve. Returns all machines and all codes."""
+def add_dimensions(batch: Batch, rows: Mapping[Fact, DataFrame], now: datetime) -> KeyTables:
+    """Make every machine, date, minute and code of the rows resolve."""
+    if not batch.lake.exists(TIMES):
+        batch.write(TIMES, dimensions.minutes_of_day(batch.lake.spark))
     run_together(
         batch.lake.spark,
         lambda: add_machines(batch, rows, now),
         lambda: add_dates(batch, rows),
         lambda: add_codes(batch, dimensions.used_codes(rows)),
     )
-    return batch.lake.read(MACHINES).unionByName(batch.written(MACHINES)), batch.written(CODES)
+    machines = batch.lake.read(MACHINES).unionByName(batch.written(MACHINES))
+    return KeyTables(machines, batch.written(CODES))
+
+
+def commit_dimensions(lake: Lake, rows: Mapping[Fact, DataFrame], now: datetime) -> KeyTables:
+    """``add_dimensions`` as a short batch of its own, for jobs that run side by side.
+
+    Those of one application take turns, so they do not collide on the shared tables.
+    """
+    with _TURNS.setdefault(lake.root, Lock()), lake.batch("dimensions") as batch:
+        return add_dimensions(batch, rows, now)
 
 
 def _dimensions(lake: Lake) -> views.Dimensions:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from brewlake.functions.clock import utc_now
-from brewlake.operators.facts import Fact, hashed_candidates
+from brewlake.operators.facts import Fact, accepted, hashed_candidates
 from brewlake.operators.silver import readings
-from brewlake.plans import gold, silver
+from brewlake.plans import gold, silver, warehouse
 from brewlake.sources import logfiles
 from brewlake.sources.lake import Lake
 from brewlake.streaming import runner
@@ -30,14 +30,16 @@ def files_to_silver(lake: Lake, files: DataFrame, every: str | None = None) -> S
 def lines_to_facts(
     lake: Lake, fact: Fact, lines: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Load a stream of raw lines into a fact table, each fact once, extending the dimensions.
+    """Load a stream of raw lines into a fact table, each fact once, after its dimension rows.
 
     A file may be cut across micro-batches, so a fact's lineage names its line in the raw file.
     """
 
     def load(lake: Lake, arrived: DataFrame) -> None:
+        now = utc_now()
         with lake.batch("stream") as batch:
-            staged = batch.stage(hashed_candidates(readings(arrived, fact.category), fact))
-            gold.append_facts(batch, {fact: staged}, utc_now())
+            rows = accepted(batch.stage(hashed_candidates(readings(arrived, fact.category), fact)))
+            keys = warehouse.commit_dimensions(lake, {fact: rows}, now)
+            gold.append_facts(batch, fact, rows, keys, now)
 
     return runner.start(lake, f"{fact.name}_facts", lines, load, every)

@@ -1,7 +1,7 @@
 """Starting a stream that writes to a lake.
 
-Spark may hand over a micro-batch again after a stop. Every stream here commits once per
-micro-batch and ignores what the lake already holds, so a replay changes nothing.
+Spark may hand over a micro-batch again after a stop. Every stream here stores a micro-batch's rows
+in one commit and ignores what the lake already holds, so a replay changes nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brewlake.errors import ConcurrentWriteError
 from brewlake.sources.lake import Lake
 
-# Streams that share a dimension can collide on it. The loser repeats its micro-batch.
+# A stream can collide with another application, such as a compaction. It then tries again.
 _ATTEMPTS = 3
 
 

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from brewlake.categories import MESSAGE
-from brewlake.operators.facts import PRODUCTION
+from brewlake.operators.facts import FACTS, PRODUCTION
 from brewlake.plans import silver, warehouse
 from brewlake.queries import sql, streams
+from brewlake.queries.inputs import Inputs
 from brewlake.sources import logfiles
 from brewlake.streaming import live_tables, loads
 from tests.support import (
@@ -71,14 +72,26 @@ def test_stop_restart_and_replay(spark, tables, lake, tmp_path, query, source, w
     keys = rows_of(lake.read(warehouse.CODES), "code_key", "dimension", "code")
 
     forget_last_micro_batch(lake.root)
-    changes = changes(lake, written)
+    before = changes(lake, written)
     result = query(spark, arrivals.folder, lake.root).drop(*sql.unstated_columns(query.__name__))
-    assert changes(lake, written) == changes + 1
+    assert changes(lake, written) == before + 1
     assert_same_rows(result.toArrow(), run_sql(tables, sql.statement(query.__name__)))
     assert rows_of(lake.read(warehouse.CODES), "code_key", "dimension", "code") == keys
     assert set(early_keys) <= set(keys) and len({key for key, *_ in keys}) == len(keys)
 
 
+def test_all_fact_streams_share_one_warehouse(spark, tables, lake):
+    inputs = Inputs(spark, tables)
+    arriving = {fact: inputs.stream(fact.category.history_table) for fact in FACTS}
+    running = [loads.lines_to_facts(lake, fact, lines) for fact, lines in arriving.items()]
+    for stream in running:
+        stream.awaitTermination()
+    expected = run_sql(tables, sql.statement("gold_constraint_check"))
+    assert_same_rows(warehouse.check_constraints(lake).toArrow(), expected)
+    machines = rows_of(lake.read(warehouse.MACHINES), "machine_id")
+    assert len(set(machines)) == len(machines)
+
+
 def test_a_running_stream_takes_old_and_bad_files_from_a_folder(spark, lake, tmp_path):
     feed = tmp_path / "share" / "feed-3"
     feed.mkdir(parents=True)
