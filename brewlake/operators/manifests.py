@@ -19,24 +19,30 @@ LANDED_FILE = ("category", *FILE)
 _ENTRY_ORDER = ("manifest_name", "entry_no")
 
 
-def entries(manifests: DataFrame) -> DataFrame:
-    """One row per entry, numbered from 1 within its list. ``source_file`` is its bronze name."""
-    listed = manifests.select(*MANIFEST, "is_done", F.posexplode("files").alias("index", "entry"))
-    return listed.selectExpr(
-        *MANIFEST, "is_done", "index + 1 AS entry_no", "entry.*", "entry.bronze_name AS source_file"
-    )
+def entries(manifests: DataFrame, *fields: str) -> DataFrame:
+    """One row per entry, numbered from 1 within its list, with its category and ``fields``."""
+    # Spark reads all fields of a list that is exploded whole, so the wanted ones are zipped first.
+    wanted = F.arrays_zip(*(F.col(f"files.{name}").alias(name) for name in ("category", *fields)))
+    listed = manifests.select(*MANIFEST, "is_done", F.posexplode(wanted).alias("index", "entry"))
+    return listed.selectExpr(*MANIFEST, "is_done", "index + 1 AS entry_no", "entry.*")
+
+
+def listed_files(manifests: DataFrame) -> DataFrame:
+    """The ``entries`` with their bronze name as ``source_file``, as the later layers call it."""
+    return entries(manifests, "bronze_name").withColumnRenamed("bronze_name", "source_file")
 
 
 def files_of_done(manifests: DataFrame) -> DataFrame:
     """The files that count as cleaned because a done manifest lists them, with repeats."""
-    listed = entries(manifests.where("is_done"))
+    listed = listed_files(manifests.where("is_done"))
     return listed.where(filenames.file_time("source_file").isNotNull()).select(*LANDED_FILE)
 
 
 def cleaning_plan(manifests: DataFrame, cleaned: DataFrame) -> DataFrame:
     """The ``action`` for each entry of the pending manifests, decided without opening a file."""
     known = cleaned.select(*LANDED_FILE).distinct().withColumn("is_cleaned", F.lit(True))
-    pending = lookup(entries(manifests.where("NOT is_done")), known, LANDED_FILE, _ENTRY_ORDER)
+    pending = listed_files(manifests.where("NOT is_done"))
+    pending = lookup(pending, known, LANDED_FILE, _ENTRY_ORDER)
     has_category = F.coalesce(F.col("category").isin(*CATEGORY_NAMES), F.lit(False))
     file_date = filenames.file_date("source_file")
     action = (
@@ -49,7 +55,7 @@ def cleaning_plan(manifests: DataFrame, cleaned: DataFrame) -> DataFrame:
         *MANIFEST,
         "entry_no",
         "category",
-        "bronze_name",
+        F.col("source_file").alias("bronze_name"),
         action.alias("action"),
         F.when(has_category, file_date).alias("file_date"),
     )
@@ -102,7 +108,7 @@ def audit(
 
     Files from before ``kept_since`` need no entry, as no manifests are left from that time.
     """
-    listed = entries(manifests).where(
+    listed = listed_files(manifests).where(
         F.col("category").isin(*CATEGORY_NAMES) & F.col("source_file").isNotNull()
     )
     landed = (
@@ -138,7 +144,7 @@ def audit(
 def progress(manifests: DataFrame) -> DataFrame:
     """Progress and backlog per feed and category. The manifests may be a table or a stream."""
     return (
-        entries(manifests)
+        entries(manifests, "source_name", "size_bytes", "copied_utc")
         .where("category IS NOT NULL")
         .groupBy("feed_id", "category")
         .agg(

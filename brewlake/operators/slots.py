@@ -62,7 +62,8 @@ def start_points(share: DataFrame, manifests: DataFrame, state: DataFrame) -> Da
     feeds = share.select("feed_id").distinct()
     channels = feeds.withColumn("category", F.explode(F.lit(list(CATEGORY_NAMES))))
     saved = state.select(*CHANNEL, "copied_count", F.get("watermark_files", 0).alias("watermark"))
-    newest = entries(manifests).groupBy(*CHANNEL).agg(F.max("bronze_name").alias("newest_file"))
+    landed = entries(manifests, "bronze_name")
+    newest = landed.groupBy(*CHANNEL).agg(F.max("bronze_name").alias("newest_file"))
     from_state = filenames.file_time("watermark", strict=True)
     from_folder = filenames.file_time("newest_file", strict=True)
     source = (
@@ -117,9 +118,8 @@ def compared_with_landed(files: DataFrame, manifests: DataFrame) -> DataFrame:
     all earlier runs are read but not shuffled.
     """
     name = [*CHANNEL, "file_name"]
-    landed = entries(manifests).withColumnsRenamed(
-        {"bronze_name": "file_name", "size_bytes": "landed_bytes"}
-    )
+    landed = entries(manifests, "bronze_name", "size_bytes", "source_lastwrite_utc")
+    landed = landed.withColumnsRenamed({"bronze_name": "file_name", "size_bytes": "landed_bytes"})
     same_version = F.expr("landed_bytes = size_bytes AND source_lastwrite_utc = modified_at")
     versions = files.select(*name, "source_path", "size_bytes", "modified_at")
     statuses = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def listed_files(scan: DataFrame) -> list[str]:
+def input_files(scan: DataFrame) -> list[str]:
     """``DataFrame.inputFiles``, without a call into the JVM for each file."""
     strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
     return strings.join("\n", scan._jdf.inputFiles()).splitlines()

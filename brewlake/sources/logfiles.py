@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from brewlake.categories import CATEGORIES, Category
 from brewlake.functions import cells, filenames
 from brewlake.operators.frames import computed_once, small_table
-from brewlake.sources.folders import listed_files
+from brewlake.sources.folders import input_files
 from brewlake.sources.scratch import materialize
 from brewlake.sources.sizes import leaves_cores_idle, over_all_cores
 from brewlake.sources.tables import ANY_FILE_AGE
@@ -212,7 +212,7 @@ def _empty_files(files: DataFrame) -> DataFrame:
     def spelled_alike(path: str) -> Column:
         return F.regexp_replace(path, r"\A(\w+):///", "$1:/").alias("path")
 
-    paths = [(unquote(uri),) for uri in listed_files(files)]
+    paths = [(unquote(uri),) for uri in input_files(files)]
     listed = small_table(files.sparkSession, paths, {"path": "string"})
     empty = listed.select(spelled_alike("path")).subtract(files.select(spelled_alike("path")))
     return materialize(empty).selectExpr(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from brewlake import queries
 from brewlake.operators import facts, silver, skew
 from brewlake.operators.facts import FACTS, PRODUCTION
-from brewlake.queries import ingestion, training
+from brewlake.queries import cleaning, ingestion, training
 from brewlake.queries.inputs import Inputs
 from brewlake.session import for_each
 from brewlake.sources import sizes
@@ -128,7 +128,9 @@ def test_scans_read_only_the_columns_they_need(large, tables):
     plan = plan_of(training.product_daily_counts(large, tables))
     (schema,) = re.findall("ReadSchema: (.*)", plan)
     assert re.findall(r"(\w+):", schema) == ["source_file", "machine_id", "timestamp", "prod_type"]
-    assert "content" not in plan_of(ingestion.ingest_run_summary(large, tables))
+    assert "content" not in plan_of(ingestion.share_reconcile(large, tables))
+    entries = re.findall("files:array<(.*?>)", plan_of(cleaning.silver_dry_run(large, tables)))
+    assert set(entries) == {"struct<category:string,bronze_name:string>"}
 
 
 @pytest.mark.parametrize("fact", FACTS, ids=repr)
