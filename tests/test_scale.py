@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake import queries
-from brewlake.operators import facts, silver, skew
+from brewlake.operators import dimensions, facts, silver, skew
 from brewlake.operators.facts import FACTS, PRODUCTION
 from brewlake.queries import cleaning, ingestion, training
 from brewlake.queries.inputs import Inputs
 from brewlake.session import for_each
 from brewlake.sources import sizes
 from brewlake.sources.scratch import ScratchFolder
-from tests.support import rows_of, table
+from tests.support import NOW, rows_of, table
 
 # HotSpot interprets methods above this size for good, which makes a stage about five times slower.
 JIT_LIMIT_BYTES = 8_000
@@ -106,6 +106,18 @@ def test_numbering_with_many_ties_uses_several_ranges(large):
     assert numbered == list(enumerate((row.id for row in rows.sort(*order).collect()), start=1))
 
 
+def test_many_new_keys_are_unique_and_the_same_after_losing_all_shuffle_output(large, tables):
+    stored = Inputs(large, tables)["dim_machine"]
+    reporting = large.range(-20_000, 0).toDF("machine_id")
+    new = dimensions.missing_machines(stored, reporting, NOW).select("machine_key", "machine_id")
+    first = dict(new.collect())
+    assert len(first) == 20_000 and min(first) > max(rows_of(stored, "machine_key"))[0]
+
+    environment = large._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert dict(new.collect()) == first
+
+
 def test_no_plan_pairs_all_rows_or_leaves_the_jvm(large, tables, monkeypatch):
     monkeypatch.setattr(ScratchFolder, "keep", lambda _, rows: rows)
     plans = for_each(large, READ_ONLY, lambda name: plan_of(queries.by_name()[name](large, tables)))
