@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from brewlake.categories import Category
+
 # Measures that agree to this many decimals differ only by floating point noise.
 MEASURE_DECIMALS = 8
 
@@ -33,6 +35,11 @@ def hex_digits(digest: str) -> Column:
     return F.lower(F.hex(digest))
 
 
+def category_column(category: Category) -> Column:
+    """The column ``category`` for rows that are all of one category."""
+    return F.lit(category.name).alias("category")
+
+
 def nan_to_null(column: str) -> Column:
     """The value, or null for NaN."""
     return F.when(~F.isnan(column), F.col(column))

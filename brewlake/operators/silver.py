@@ -5,15 +5,15 @@ Raw lines have ``feed_id``, ``source_file``, ``line_no`` and one string column p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlake.categories import CLEANING, MESSAGE, NOT_MEASURED, PRODUCT, RINSE, Category, Kind
 from brewlake.functions import cells, filenames
-from brewlake.functions.values import indicator
-from brewlake.operators.frames import computed_once, require_columns
+from brewlake.functions.values import category_column, indicator
+from brewlake.operators.frames import computed_once, require_columns, union_all
 from brewlake.operators.skew import lookup, running_total
 from brewlake.sources.scratch import materialize
 from brewlake.sources.sizes import leaves_cores_idle, over_all_cores
@@ -104,6 +104,14 @@ def filter_by_file(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
     return lookup(rows, files.select(*FILE), FILE, [position], how)
 
 
+def count_per_file(rows: Mapping[Category, DataFrame]) -> DataFrame:
+    """The ``count`` of raw lines or silver rows in each file of each ``category``."""
+    return union_all(
+        its_rows.groupBy(category_column(category), *FILE).count()
+        for category, its_rows in rows.items()
+    )
+
+
 def _require_cells(lines: DataFrame, category: Category) -> None:
     require_columns(lines, (*FILE, "line_no", *category.required), category.history_table)
 

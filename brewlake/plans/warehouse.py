@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from brewlake.operators import dimensions, quality, views
+from brewlake.operators import constraints, dimensions, views
 from brewlake.operators.facts import FACTS, Fact
 from brewlake.operators.frames import union_all
 from brewlake.session import for_each, run_together
@@ -159,7 +159,7 @@ def define_views(lake: Lake, kinds: Iterable[Fact] = FACTS) -> dict[Fact, DataFr
 def check_constraints(lake: Lake) -> DataFrame:
     """For each key of each fact table, how many rows were ``checked`` and are ``violations``."""
     stored = {fact: lake.read(table) for fact, table in FACT_TABLES.items()}
-    return quality.constraint_violations(stored, _dimensions(lake))
+    return constraints.violations(stored, _dimensions(lake))
 
 
 def add_machines(batch: Batch, rows: Mapping[Fact, DataFrame], now: datetime) -> None:

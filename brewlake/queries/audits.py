@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlake.categories import Category
-from brewlake.operators import cycles, dimensions, quality, silver
+from brewlake.operators import constraints, cycles, dimensions, profiling, reconciliation, silver
 from brewlake.operators.facts import CLEANING
 from brewlake.queries.inputs import Inputs
 from brewlake.session import for_each
@@ -14,17 +14,17 @@ from brewlake.sources import logfiles
 
 def header_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The header layouts that the raw files use, and the columns that each lacks or adds."""
-    return quality.header_layouts(logfiles.categorized(Inputs(spark, sf_dir)["share_files"]))
+    return profiling.header_layouts(logfiles.categorized(Inputs(spark, sf_dir)["share_files"]))
 
 
 def bad_timestamp_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the raw time cells are written, with the ambiguous and the unreadable ones."""
-    return quality.time_cell_report(Inputs(spark, sf_dir).lines())
+    return profiling.time_cell_report(Inputs(spark, sf_dir).lines())
 
 
 def bad_number_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many raw cells of each numeric column cleaning turns into null, and why."""
-    return quality.number_cell_report(Inputs(spark, sf_dir).lines())
+    return profiling.number_cell_report(Inputs(spark, sf_dir).lines())
 
 
 def silver_format_check(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -32,26 +32,27 @@ def silver_format_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines = Inputs(spark, sf_dir).lines()
 
     def cleaned_suspects(category: Category) -> DataFrame:
-        return silver.clean(quality.lines_of_suspect_files(lines[category], category), category)
+        suspects = reconciliation.lines_of_suspect_files(lines[category], category)
+        return silver.clean(suspects, category)
 
-    return quality.files_with_nulls(for_each(spark, lines, cleaned_suspects))
+    return reconciliation.files_with_nulls(for_each(spark, lines, cleaned_suspects))
 
 
 def layer_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw line accounted for from bronze to gold, per category and feed."""
     inputs = Inputs(spark, sf_dir)
-    return quality.layer_balance(inputs.lines(), inputs.silver())
+    return reconciliation.layer_balance(inputs.lines(), inputs.silver())
 
 
 def gold_dropped_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver rows that give no fact of their own, with the reason and the row that was kept."""
-    return quality.dropped_rows(Inputs(spark, sf_dir).silver())
+    return reconciliation.dropped_rows(Inputs(spark, sf_dir).silver())
 
 
 def foreign_key_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The machines and codes in facts that the stored dimensions cannot resolve."""
     inputs = Inputs(spark, sf_dir)
-    return quality.orphans(inputs.facts(), inputs["dim_machine"], inputs["dim_codes"])
+    return constraints.orphans(inputs.facts(), inputs["dim_machine"], inputs["dim_codes"])
 
 
 def machine_version_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brewlake.categories import CATEGORIES, MESSAGE, PRODUCT, RINSE
 from brewlake.errors import FilesFailedError, MissingColumnsError
-from brewlake.operators import quality
+from brewlake.operators import reconciliation
 from brewlake.operators.silver import clean
 from brewlake.plans import bronze, silver
 from brewlake.sources import logfiles
@@ -88,7 +88,7 @@ def test_a_table_may_lack_optional_but_not_required_columns(spark):
     with pytest.raises(MissingColumnsError, match="timestamp, number"):
         clean(lines.drop("number", "timestamp"), MESSAGE)
     with pytest.raises(MissingColumnsError, match="source_file"):
-        quality.files_with_nulls({MESSAGE: cleaned.drop("source_file")})
+        reconciliation.files_with_nulls({MESSAGE: cleaned.drop("source_file")})
 
 
 def test_full_scan_isolates_bad_files_and_cleans_each_file_once(spark, lake):
