@@ -68,12 +68,17 @@ def readings(lines: DataFrame, category: Category) -> DataFrame:
     return _derive(typed_lines(lines, category), category)
 
 
-def clean(lines: DataFrame, category: Category, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
+def clean(
+    lines: DataFrame,
+    category: Category,
+    longest_file: int | None = None,
+    lines_per_task: int = LINES_PER_TASK,
+) -> DataFrame:
     """The silver rows: the distinct typed lines of each file, numbered by first appearance.
 
-    Log files are small, so one shuffle by file normally serves both steps. Whether they all are
-    is checked first, which Parquet statistics answer without reading rows. If one is not, lines
-    are spread by their values and numbered in blocks.
+    Log files are small, so one shuffle by file normally serves both steps. Unless the caller knows
+    the ``longest_file``, that is checked first, which Parquet statistics answer without reading
+    rows. If a file is too long, lines are spread by their values and numbered in blocks.
     """
     _require_cells(lines, category)
     values = list(value_columns(category))
@@ -82,7 +87,12 @@ def clean(lines: DataFrame, category: Category, lines_per_task: int = LINES_PER_
         firsts = (F.min(name).alias(name) for name in ("line_no", "file_timestamp"))
         return typed.groupBy(*FILE, *values).agg(*firsts)
 
-    if lines.where(F.col("line_no") > lines_per_task).isEmpty():
+    if longest_file is None:
+        all_small = lines.where(F.col("line_no") > lines_per_task).isEmpty()
+    else:
+        all_small = longest_file <= lines_per_task
+
+    if all_small:
         position = F.row_number().over(Window.partitionBy(*FILE).orderBy("line_no"))
         kept = distinct(_typed_by_file(lines, category)).withColumn("position", position)
     else:
