@@ -40,5 +40,13 @@ class Folder:
         """Put a new, empty file into it."""
         self._files.create(self._hadoop_path.suffix(f"/{name}"), False).close()
 
+    def put(self, name: str, content: bytes) -> None:
+        """Write a new, small file into it."""
+        stream = self._files.create(self._hadoop_path.suffix(f"/{name}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def _class(self, name: str):
         return getattr(self._jvm, name)
