@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from brewlake.llm import arrays, setsketch
 from brewlake.llm.components import connected_components
 from brewlake.llm.documents import texts_by_id
-from brewlake.llm.joins import broadcast_if_few, join_groups
+from brewlake.llm.joins import BROADCAST_ROWS, broadcast_if_few, join_groups
 from brewlake.llm.tasks import Columns, map_groups, map_texts, text_bytes
 from brewlake.sources.scratch import materialize
 
@@ -125,7 +125,7 @@ def _links(sketches: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     known = components.withColumnRenamed("component_id", "other_id")
     if unsettled.isEmpty():
         return known
-    members = _neighbourhoods(materialize(_rarest_shingles(unsettled, texts, search)))
+    members = _neighbourhoods(_rarest_shingles(unsettled, texts, search))
     return known.union(_compare(materialize(_cross_tiles(members, search)), texts, search))
 
 
@@ -198,20 +198,29 @@ def _rarest_shingles(members: DataFrame, texts: DataFrame, search: Search) -> Da
 
     A set of n has at least threshold * n elements in common with any similar set. Under one order
     for all, the first common element is therefore among the first n - threshold * n + 1 of both.
+    Any order is right, so tasks need to know only a bounded number of the commonest shingles.
     """
 
+    def counted(chunk: pa.RecordBatch) -> Columns:
+        sets = shingle_sets(text_bytes(chunk), search.shingle_words)
+        return np.unique(np.concatenate(sets).view(np.int64), return_counts=True)
+
+    def rarest(own: np.ndarray) -> np.ndarray:
+        (keys, counts), (part, whole) = commonest.value, search.ratio
+        first, end = (np.searchsorted(keys, own, side) for side in ("left", "right"))
+        order = np.argsort(counts[first] * (end - first), kind="stable")
+        return own[order[: len(own) * (whole - part) // whole + 1]]
+
     def listed(chunk: pa.RecordBatch) -> Columns:
         sets = shingle_sets(text_bytes(chunk), search.shingle_words)
-        return *chunk.drop_columns("text").columns, [own.view(np.int64) for own in sets]
-
-    rows = texts.join(broadcast_if_few(members), "doc_id").select(*members.columns, "text")
-    rows = map_texts(rows, listed, f"{members.schema.toNullable().toDDL()}, key array<long>")
-    rows = materialize(rows).withColumn("key", F.explode("key"))
-    shared = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("size"), "key"))
-    part, whole = search.ratio
-    ranked = join_groups(rows, materialize(shared), "key").withColumn("from_commonest", rank)
-    return ranked.where(f"from_commonest * {whole}L >= n_shingles * {part}").select(*rows.columns)
+        return *chunk.drop_columns("text").columns, [rarest(own.view(np.int64)) for own in sets]
+
+    rows = materialize(texts.join(broadcast_if_few(members), "doc_id"))
+    top = map_texts(rows, counted, "key long, count long").groupBy("key").agg(F.expr("sum(count) n"))
+    top = top.where("n > 1").orderBy(F.desc("n"), "key").limit(BROADCAST_ROWS).toArrow().sort_by("key")
+    commonest = texts.sparkSession.sparkContext.broadcast((top["key"].to_numpy(), np.r_[top["n"], 0]))
+    keyed = map_texts(rows, listed, "doc_id long, n_shingles long, label long, key array<long>")
+    return materialize(keyed).withColumn("key", F.explode("key"))
 
 
 def _compare(tiles: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
