@@ -3,14 +3,16 @@
 Over all words, the nearest texts would be those on the same topic, not in the same tone. So the
 vectors use the terms that the labels tie to toxicity: words, and their first letters as stems. The
 nearest examples in that space are found exactly, and vote with a weight that falls with their
-distance. A logistic curve, fitted on cross-validated votes, turns a vote into a probability.
+distance. A logistic curve, fitted on cross-validated votes, turns a vote into a probability. As a
+cosine cannot tell one stray term from a text full of them, the curve also sees how much of the text
+they make up, and the labels decide how far that matters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +24,35 @@ from brewlake.llm.block_max import BlockMaxIndex
 from brewlake.llm.documents import texts_by_id
 from brewlake.llm.near_duplicates import shingle_sets
 from brewlake.llm.tasks import Columns, map_texts, text_bytes, text_strings
-from brewlake.operators.frames import first_of_each
+from brewlake.operators.frames import computed_once, first_of_each
 from brewlake.sources.scratch import materialize
 
 _FOLDS = 5
-_STEM_LETTERS = 4
+_STEM_LETTERS = (3, 5)
 
 # One more vote of this weight is always cast for "not toxic", so that distant examples prove little.
 _ABSTENTION = 1.0
 
+# A text's other words weigh so much, times the fourth root of its length, against its vector.
+# Lengths count from a paragraph to a page, so that no amount of padding can hide a toxic passage.
+_BACKGROUND = 5.0
+_LENGTHS = (50, 500)
+
+_EXAMPLE = "doc_id long, label int, lot long"
+
+
+class Counts(NamedTuple):
+    """Entries of row, term and count, ordered by row, and the words that each row has in all."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on a model: it indexes ``max_examples`` labelled documents under ``max_terms`` terms.
+    """A model indexes at most ``max_examples`` labelled documents under ``max_terms`` terms.
 
     A term is used if its G statistic for being commoner in toxic texts reaches ``min_evidence``,
     and if toxic texts hold it at least ``min_lift`` times as often as others.
@@ -53,16 +71,17 @@ class Vocabulary:
 
     keys: np.ndarray
 
-    def count(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Entries of row, term and count, ordered by row."""
-        rows, keys = _terms(chunk)
+    def count(self, chunk: pa.RecordBatch) -> Counts:
+        """How often each text holds each term. A table of last bits rules out most words early."""
+        rows, keys, lengths = _terms(chunk)
         is_ending = np.zeros(2**16, bool)
         is_ending[self.keys.astype(np.uint16)] = True
         suspects = np.flatnonzero(is_ending[keys.astype(np.uint16)])
         terms = np.searchsorted(self.keys, keys[suspects])
         is_known = self.keys.take(terms, mode="clip") == keys[suspects]
-        cells, counts = np.unique(rows[suspects[is_known]] << 32 | terms[is_known], return_counts=True)
-        return *np.divmod(cells, 2**32), counts
+        cells = rows[suspects[is_known]] << 32 | terms[is_known]
+        cells, counts = np.unique(cells, return_counts=True)
+        return Counts(*np.divmod(cells, 2**32), counts, lengths)
 
 
 class Examples:
@@ -70,33 +89,40 @@ class Examples:
 
     def __init__(self, table: pa.Table, idf: np.ndarray, neighbours: int):
         self._idf, self._neighbours = idf, neighbours
-        rows, terms, weights = self._vectors(*_entries(table))
+        rows, terms, weights, _ = self._vectors(_counts(table))
         # Examples with the same heaviest term share blocks, which keeps the blocks' bounds tight.
         heaviest = np.full(len(table), len(idf))
         by_weight = np.argsort(weights, kind="stable")
         heaviest[rows[by_weight]] = terms[by_weight]
         order = np.lexsort((table["lot"].to_numpy(), heaviest))
-        self.ids, self.labels = table["doc_id"].to_numpy()[order], table["label"].to_numpy()[order]
+        self._ids = table["doc_id"].to_numpy()[order]
+        self._labels = table["label"].to_numpy()[order]
         self._index = BlockMaxIndex(np.argsort(order)[rows], terms, weights)
 
-    def poll(self, *entries: np.ndarray) -> Iterator[tuple[int, float, np.ndarray, np.ndarray]]:
-        """For each row that has a term: its vote, its nearest examples and their cosines."""
-        rows, terms, weights = self._vectors(*entries)
+    def poll(self, texts: Counts) -> tuple[np.ndarray, list[list[tuple]]]:
+        """For each text: the inputs of the calibration, and id, label and cosine of its voters."""
+        rows, terms, weights, norms = self._vectors(texts)
+        votes, evidence = np.zeros(len(norms)), [[]] * len(norms)
         for row, start, count in zip(*np.unique(rows, return_index=True, return_counts=True)):
             own = slice(start, start + count)
             nearest, cosines = self._index.nearest(terms[own], weights[own], self._neighbours)
-            votes = cosines**2
-            yield row, votes @ self.labels[nearest] / (votes.sum() + _ABSTENTION), nearest, cosines
+            ids, labels = self._ids[nearest], self._labels[nearest]
+            votes[row] = cosines**2 @ labels / (cosines @ cosines + _ABSTENTION)
+            evidence[row] = list(zip(ids.tolist(), labels.tolist(), cosines.tolist()))
+        prominence = norms / np.hypot(norms, _BACKGROUND * texts.lengths.clip(*_LENGTHS) ** 0.25)
+        return np.column_stack([np.ones(len(votes)), votes, np.sqrt(votes) * prominence]), evidence
 
-    def _vectors(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        weights = (1 + np.log(counts)) * self._idf[terms]
-        rows, terms, weights = (values[weights > 0] for values in (rows, terms, weights))
-        return [rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]]
+    def _vectors(self, texts: Counts) -> list[np.ndarray]:
+        """Entries of row, term and weight of the unit vectors, and the norm that each row had."""
+        weights = (1 + np.log(texts.counts)) * self._idf[texts.terms]
+        rows, terms, weights = (each[weights > 0] for each in (texts.rows, texts.terms, weights))
+        norms = np.sqrt(np.bincount(rows, weights**2, len(texts.lengths)))
+        return [rows, terms, weights / norms[rows], norms]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms, the indexed examples, and the slope and intercept that calibrate a vote."""
+    """The terms, the indexed examples, and the coefficients that calibrate their vote."""
 
     vocabulary: Vocabulary
     examples: Examples
@@ -115,26 +141,24 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     chosen = _telling_terms(sample, training).toArrow().sort_by("key")
     vocabulary = Vocabulary(chosen["key"].to_numpy())
 
-    counted = map_texts(texts, partial(_holders, vocabulary=vocabulary), "term long, holders long")
-    counted = counted.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow().sort_by("term")
-    idf = 1 + np.log((1 + texts.count()) / (1 + counted["holders"].to_numpy()))
+    holders = map_texts(texts, partial(_holders, vocabulary=vocabulary), "term long, n long")
+    holders = holders.groupBy("term").agg(F.sum("n").alias("n")).toArrow().sort_by("term")
+    idf = 1 + np.log((1 + texts.count()) / (1 + holders["n"].to_numpy()))
 
-    schema = "doc_id long, label int, lot long, terms array<int>, counts array<int>"
+    schema = f"{_EXAMPLE}, terms array<int>, counts array<int>, length long"
     table = map_texts(sample, partial(_example_rows, vocabulary=vocabulary), schema).toArrow()
     table = table.sort_by("doc_id")
     is_used = np.array(chosen["is_used"].to_pylist(), bool).reshape(-1, _FOLDS + 1)
-    votes, folds = np.zeros(len(table)), table["lot"].to_numpy() % _FOLDS
+    inputs, folds = np.zeros((len(table), 3)), table["lot"].to_numpy() % _FOLDS
     for fold in range(_FOLDS):
         others = Examples(table.filter(folds != fold), idf * is_used[:, fold], training.neighbours)
-        places = np.flatnonzero(folds == fold)
-        for row, vote, *_ in others.poll(*_entries(table.take(places))):
-            votes[places[row]] = vote
+        inputs[folds == fold], _ = others.poll(_counts(table.filter(folds == fold)))
     examples = Examples(table, idf * is_used[:, _FOLDS], training.neighbours)
-    return ToxicityModel(vocabulary, examples, _calibrate(votes, table["label"].to_numpy()))
+    return ToxicityModel(vocabulary, examples, _calibrate(inputs, table["label"].to_numpy()))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id``, the ``score`` of its whole text, and the nearest examples as ``evidence``.
+    """Per row: ``doc_id``, the ``score`` of its whole text, and its voters as ``evidence``.
 
     The score estimates the chance of the label 1. A text that is null, empty or without any of the
     model's terms has no evidence and the lowest score. Among equally near examples, a fixed order
@@ -144,7 +168,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")),
         lambda chunk: _scores(chunk, shared.value),
-        "doc_id long, score double, evidence array<struct<doc_id: long, toxic: int, cosine: double>>",
+        "doc_id long, score double, evidence array<struct<doc_id long, toxic int, cosine double>>",
     )
 
 
@@ -157,102 +181,102 @@ def _sample(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     labels = labels.groupBy("doc_id").agg(F.expr("int(max(toxic) > 0) AS label"))
     labels = labels.join(texts, "doc_id", "left_semi").withColumn("lot", F.xxhash64("doc_id"))
     drawn = texts.join(F.broadcast(labels.orderBy("lot").limit(size)), "doc_id")
-    drawn = map_texts(drawn, with_least_shingle, "doc_id long, text string, label int, lot long, kin binary")
+    drawn = drawn.select("doc_id", "label", "lot", "text")
+    drawn = map_texts(drawn, with_least_shingle, f"{_EXAMPLE}, text string, kin binary")
     return first_of_each(drawn, ["kin", "label"], "lot").drop("kin")
 
 
 def _telling_terms(sample: DataFrame, training: Training) -> DataFrame:
-    """The ``key`` of the best terms, and whether each ``is_used`` without each fold and with all."""
-    cells = [f"n{cell}" for cell in range(2 * _FOLDS)]
-    totals = dict(sample.groupBy(F.expr(f"label * {_FOLDS} + pmod(lot, {_FOLDS})")).count().collect())
-    totals = [F.lit(totals.get(cell, 0)) for cell in range(2 * _FOLDS)]
-    counts = map_texts(sample, _holders_by_cell, ", ".join(["key long", *(f"{c} int" for c in cells)]))
-    counts = counts.groupBy("key").agg(*(F.sum(cell).alias(cell) for cell in cells))
-
-    def by_label(values: list[Column], without: int) -> list[Column]:
-        kept = [fold for fold in range(_FOLDS) if fold != without]
-        return [sum(values[label * _FOLDS + fold] for fold in kept).cast("double") for label in (0, 1)]
-
-    strengths = [
-        _strength(*by_label(list(map(F.col, cells)), fold), *by_label(totals, fold), training.min_lift)
-        for fold in range(_FOLDS + 1)
-    ]
+    """The ``key`` of the best terms, and whether each ``is_used`` without each fold, then at all."""
+    cells = [f"n{label}_{fold}" for label in (0, 1) for fold in range(_FOLDS)]
+    cell = F.expr(f"concat('n', label, '_', pmod(lot, {_FOLDS}))")
+    totals = dict(sample.groupBy(cell).count().collect())
+    counts = map_texts(sample, _holders_by_cell, "key long, " + " int, ".join(cells) + " int")
+    counts = counts.groupBy("key").agg(*(F.sum(name).alias(name) for name in cells))
+
+    def strength(without: int) -> Column:
+        kept = [[f"n{label}_{n}" for n in range(_FOLDS) if n != without] for label in (0, 1)]
+        holders = (F.expr(f"double({' + '.join(names)})") for names in kept)
+        examples = (F.lit(float(sum(totals.get(name, 0) for name in names))) for names in kept)
+        return _strength(*holders, *examples, training.min_lift)
+
+    counts = counts.where(f"{' + '.join(cells[_FOLDS:])} > 1")
+    counts = counts.select("key", F.array(*map(strength, range(_FOLDS + 1))).alias("g"))
     return (
-        counts.where(sum(map(F.col, cells[_FOLDS:])) > 1)
-        .select("key", F.explode(F.array(F.array(*strengths))).alias("strengths"))
-        .where(F.array_max("strengths") >= training.min_evidence)
-        .orderBy(F.array_max("strengths").desc(), "key")
+        computed_once(counts, ["g"])
+        .where(F.array_max("g") >= training.min_evidence)
+        .orderBy(F.array_max("g").desc(), "key")
         .limit(training.max_terms)
-        .select("key", F.transform("strengths", lambda g: g >= training.min_evidence).alias("is_used"))
+        .select("key", F.transform("g", lambda g: g >= training.min_evidence).alias("is_used"))
     )
 
 
-def _strength(clean: Column, toxic: Column, cleans: Column, toxics: Column, min_lift: float) -> Column:
-    """The G statistic of a term that so many of all clean and toxic texts hold; 0 without the lift."""
+def _strength(clean: Column, toxic: Column, cleans: Column, toxics: Column, lift: float) -> Column:
+    """The G statistic of a term that so many of all clean and toxic texts hold; 0 without lift."""
 
     def entropy(*counts: Column) -> Column:
         return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
 
     cells = entropy(clean, toxic, cleans - clean, toxics - toxic, cleans + toxics)
     margins = entropy(cleans, toxics, clean + toxic, cleans + toxics - clean - toxic)
-    return F.when(toxic * cleans >= min_lift * clean * toxics, 2 * (cells - margins)).otherwise(0.0)
+    return F.when(toxic * cleans >= lift * clean * toxics, 2 * (cells - margins)).otherwise(0.0)
 
 
-def _calibrate(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _calibrate(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Platt's scaling by Newton's method. Softened targets keep a perfect split from diverging."""
-    positives = labels.sum()
+    positives, ridge = labels.sum(), 1e-3 * np.eye(inputs.shape[1])
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
-    inputs, fitted = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
-    ridge = 1e-3
+    fitted = np.zeros(inputs.shape[1])
     for _ in range(200):
         chances = _logistic(inputs @ fitted)
-        curvature = (inputs.T * (chances * (1 - chances))) @ inputs + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - chances) - ridge * fitted)
+        curvature = (inputs.T * (chances * (1 - chances))) @ inputs + ridge
+        step = np.linalg.solve(curvature, inputs.T @ (targets - chances) - ridge @ fitted)
         fitted += step / max(np.abs(step).max(), 1)
-    return fitted if fitted[0] >= 0 else _calibrate(np.zeros(len(votes)), labels)
+    return fitted
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _terms(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every word and stem."""
+def _terms(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the hash of every word and stem, and the number of words in each row."""
     words = arrays.terms(text_strings(chunk))
-    long = np.flatnonzero(words.ends - words.starts > _STEM_LETTERS)
-    stems = ~words.hashes_of(words.starts[long], np.full(len(long), _STEM_LETTERS))
-    keys = np.concatenate([words.hashes, stems]).view(np.int64)
-    return np.concatenate([words.rows, words.rows[long]]), keys
+    rows, keys = [words.rows], [words.hashes]
+    for letters in _STEM_LETTERS:
+        longer = np.flatnonzero(words.ends - words.starts > letters)
+        rows.append(words.rows[longer])
+        keys.append(~words.hashes_of(words.starts[longer], np.full(len(longer), letters)))
+    return np.concatenate(rows), np.concatenate(keys).view(np.int64), np.diff(words.bounds)
 
 
 def _holders_by_cell(chunk: pa.RecordBatch) -> Columns:
     """For every term, how many examples of each label and fold hold it."""
-    keys, rows, terms = arrays.once_per_row(*_terms(chunk))
+    keys, rows, terms = arrays.once_per_row(*_terms(chunk)[:2])
     cells = chunk["label"].to_numpy() * _FOLDS + chunk["lot"].to_numpy() % _FOLDS
     counts = np.bincount(cells[rows] * len(keys) + terms, minlength=2 * _FOLDS * len(keys))
     return keys, *counts.reshape(2 * _FOLDS, len(keys))
 
 
 def _holders(chunk: pa.RecordBatch, vocabulary: Vocabulary) -> Columns:
-    return np.unique(vocabulary.count(chunk)[1], return_counts=True)
+    return np.unique(vocabulary.count(chunk).terms, return_counts=True)
 
 
 def _example_rows(chunk: pa.RecordBatch, vocabulary: Vocabulary) -> Columns:
-    rows, *entries = vocabulary.count(chunk)
+    rows, terms, counts, lengths = vocabulary.count(chunk)
     offsets = np.searchsorted(rows, np.arange(len(chunk) + 1))
-    lists = (pa.ListArray.from_arrays(offsets, values) for values in entries)
-    return chunk["doc_id"], chunk["label"], chunk["lot"], *lists
+    lists = (pa.ListArray.from_arrays(offsets, values) for values in (terms, counts))
+    return chunk["doc_id"], chunk["label"], chunk["lot"], *lists, lengths
 
 
-def _entries(table: pa.Table) -> list[np.ndarray]:
-    terms, counts = table["terms"].combine_chunks(), table["counts"].combine_chunks()
-    rows = np.repeat(np.arange(len(table)), terms.value_lengths())
-    return [rows, terms.flatten().to_numpy().astype(np.int64), counts.flatten().to_numpy()]
+def _counts(examples: pa.Table) -> Counts:
+    terms, counts = (examples[name].combine_chunks() for name in ("terms", "counts"))
+    rows = np.repeat(np.arange(len(examples)), terms.value_lengths())
+    columns = terms.flatten(), counts.flatten(), examples["length"]
+    return Counts(rows, *(column.to_numpy() for column in columns))
 
 
 def _scores(chunk: pa.RecordBatch, model: ToxicityModel) -> Columns:
-    votes, evidence = np.zeros(len(chunk)), [[]] * len(chunk)
-    for row, vote, nearest, cosines in model.examples.poll(*model.vocabulary.count(chunk)):
-        fields = model.examples.ids[nearest], model.examples.labels[nearest], cosines
-        votes[row], evidence[row] = vote, list(zip(*(values.tolist() for values in fields)))
-    return chunk["doc_id"], _logistic(model.calibration[0] * votes + model.calibration[1]), evidence
+    inputs, evidence = model.examples.poll(model.vocabulary.count(chunk))
+    odds = np.maximum(inputs @ model.calibration, model.calibration[0])
+    return chunk["doc_id"], _logistic(odds), evidence
