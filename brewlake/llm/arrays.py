@@ -58,6 +58,11 @@ class Tokens:
             hashes[token] = xxhash.xxh3_64_intdigest(data[starts[token] :][: lengths[token]])
         return hashes
 
+    def spans(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where some of the tokens start and end within their own texts."""
+        offsets = self.offsets[self.rows[places]]
+        return self.starts[places] - offsets, self.ends[places] - offsets
+
     def run_starts(self, width: int) -> np.ndarray:
         """The tokens that begin a run of ``width`` tokens within one text."""
         return ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - width + 1, 0))

@@ -18,7 +18,9 @@ class BlockMaxIndex:
     blocks that can still beat the best rows found.
     """
 
-    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_rows: int = 64):
+    def __init__(
+        self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_rows: int = 64
+    ):
         order = np.lexsort((rows, terms))
         self._rows, self._weights, terms = rows[order], weights[order], terms[order]
         blocks = self._rows // block_rows
@@ -29,7 +31,9 @@ class BlockMaxIndex:
         self._run_terms, self._run_blocks = terms[opens], blocks[opens]
         self._run_maxima = np.maximum.reduceat(self._weights, self._run_starts)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The at most ``k`` rows with the greatest positive product, and those products.
 
         Of equal rows the first are taken.

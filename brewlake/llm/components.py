@@ -22,7 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = folder.keep(edges.where("high > low").distinct())
     while True:
         ends = edges.selectExpr("explode(array(high, low)) AS node", "low")
-        nodes = folder.keep(ends.groupBy("node").agg(F.expr("min(low) parent"), F.expr("count(*) size")))
+        nodes = folder.keep(
+            ends.groupBy("node").agg(F.expr("min(low) parent"), F.expr("count(*) size"))
+        )
         if nodes.where("parent < node AND size > 1").isEmpty():
             return edges.selectExpr("high AS doc_id", "low AS component_id")
         handed = join_groups(edges.withColumnRenamed("high", "node"), nodes, "node")

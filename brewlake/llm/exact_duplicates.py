@@ -33,7 +33,9 @@ def find_copies(
     """
     content = F.coalesce(normalise(F.col("text")), F.lit("")).cast("binary")
     contents = texts_by_id(docs).select("doc_id", content.alias("content"))
-    digests = materialize(contents.select("doc_id", F.unhex(F.sha2("content", 256)).alias("sha256")))
+    digests = materialize(
+        contents.select("doc_id", F.unhex(F.sha2("content", 256)).alias("sha256"))
+    )
     digests = digests.withColumn("hash", F.substring("sha256", 1, hash_bytes))
 
     shared = digests.groupBy("hash").agg(F.count("*").alias("size")).where("size > 1")

@@ -40,7 +40,7 @@ _HEAD_START = 0.5
 
 @dataclass(frozen=True)
 class Language:
-    """A language's automaton, as rows of state, symbol and next state, and its share of the labels."""
+    """A language's automaton, as rows of state, symbol and next state, and its share of labels."""
 
     name: str
     share: float

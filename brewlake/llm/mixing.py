@@ -56,7 +56,7 @@ class Mix:
     spans: DataFrame
 
     def shares(self) -> DataFrame:
-        """Per document: ``size``, its source's ``source_size`` and ``target``, and words ``taken``."""
+        """Per document: ``size``, its source's ``source_size`` and ``target``, and ``taken``."""
         sized = self.sizes.withColumnRenamed("size", "words")
         taken = self.spans.groupBy("doc_id").agg(F.expr("sum(end - start) AS taken"))
         return (
@@ -76,7 +76,9 @@ class Mix:
         def cut(tokens: Column) -> Column:
             return F.transform(
                 "spans",
-                lambda s: s.withField("words", F.slice(tokens, s["start"] + 1, s["end"] - s["start"])),
+                lambda s: s.withField(
+                    "words", F.slice(tokens, s["start"] + 1, s["end"] - s["start"])
+                ),
             )
 
         parts = texts_by_id(docs).join(wanted, "doc_id").select(F.inline(let(words("text"), cut)))
@@ -198,7 +200,9 @@ def _draw_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     total = sources.agg(F.sum("draws")).first()[0] or 1
     step = recipe.shard_blocks
     bundles = sources.where("draws > 0").selectExpr(
-        "source", "draws_end", f"explode(sequence(draws_end - draws, draws_end - 1, {step})) AS first"
+        "source",
+        "draws_end",
+        f"explode(sequence(draws_end - draws, draws_end - 1, {step})) AS first",
     )
     tasks = min(total // step + 1, 4 * sources.sparkSession.sparkContext.defaultParallelism)
     tickets = bundles.repartition(tasks, "first").selectExpr(
@@ -212,7 +216,7 @@ def _draw_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _fill_slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """For each slot, the ``index`` of its source's block, and for how many words there is ``room``."""
+    """For each slot, the ``index`` of its source's block, and the words it has ``room`` for."""
     length = recipe.block_words
     slots = (
         counts.join(broadcast_if_few(sources.select("source", "size", "quota", "blocks")), "source")

@@ -24,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.llm import arrays, setsketch
@@ -85,7 +85,10 @@ def find_groups(docs: DataFrame, search: Search = Search()) -> DataFrame:
     links = _links(distinct, texts, search)
     components = connected_components(links.union(sketches.select("doc_id", "first_id")))
     return sketches.join(broadcast_if_few(components), "doc_id", "left").selectExpr(
-        "doc_id", "n_shingles", "nvl(component_id, doc_id) component_id", "isnull(component_id) kept"
+        "doc_id",
+        "n_shingles",
+        "nvl(component_id, doc_id) AS component_id",
+        "component_id IS NULL AS kept",
     )
 
 
@@ -108,9 +111,8 @@ def _links(sketches: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
         F.xxhash64(F.lit(start), F.substring("registers", start + 1, width))
         for start in range(0, setsketch.REGISTERS - width + 1, width)
     ]
-    keyed = sketches.select(
-        "doc_id", "n_shingles", F.col("doc_id").alias("label"), F.explode(F.array(*bands)).alias("key")
-    )
+    keyed = sketches.withColumns({"label": F.col("doc_id"), "key": F.explode(F.array(*bands))})
+    keyed = keyed.select("doc_id", "n_shingles", "label", "key")
     members = materialize(_own_tiles(_neighbourhoods(keyed), search))
     links = _compare(members, texts, search)
     crowded = members.where("blocks > 1")
@@ -132,7 +134,9 @@ def _links(sketches: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
 def _mixed(rows: DataFrame, key: str) -> DataFrame:
     """The keys whose documents do not all have the same ``label``, with the first document."""
     groups = rows.groupBy(key).agg(
-        F.expr("min(doc_id) first_id"), F.expr("count(*) size"), F.expr("min(label) < max(label) mixed")
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("size"),
+        (F.min("label") < F.max("label")).alias("mixed"),
     )
     return groups.where("mixed").drop("mixed")
 
@@ -147,13 +151,17 @@ def _neighbourhoods(keyed: DataFrame) -> DataFrame:
     led = F.expr("sum(if(doc_id = first_id, size, 0)) size")
     hubs = members.groupBy("doc_id").agg(F.min("first_id").alias("hub"), led).where("size > 0")
     members = members.drop("size")
-    members = join_groups(members, materialize(hubs.withColumnRenamed("doc_id", "first_id")), "first_id")
+    members = join_groups(
+        members, materialize(hubs.withColumnRenamed("doc_id", "first_id")), "first_id"
+    )
     return materialize(members.select("hub", "doc_id", "n_shingles", "label").distinct())
 
 
 def _own_tiles(members: DataFrame, search: Search) -> DataFrame:
     """Deal each neighbourhood into blocks. Its first document goes into all, to connect them."""
-    hubs = members.groupBy("hub").agg(F.min("doc_id").alias("first_id"), F.sum(_weight()).alias("size"))
+    hubs = members.groupBy("hub").agg(
+        F.min("doc_id").alias("first_id"), F.sum(_weight()).alias("size")
+    )
     large = materialize(hubs.where(F.col("size") > search.tile_shingles))
     own = F.array(F.pmod(F.xxhash64("hub", "doc_id"), "blocks"))
     every = F.when(F.col("doc_id") == F.col("first_id"), F.expr("sequence(0, blocks - 1)"))
@@ -181,10 +189,12 @@ def _cross_tiles(members: DataFrame, search: Search) -> DataFrame:
     block = """CASE WHEN size IS NULL THEN 0
         WHEN label = main THEN blocks + pmod(xxhash64(doc_id), main_blocks)
         ELSE pmod(xxhash64(doc_id), blocks) END"""
-    met = "CASE WHEN size IS NULL THEN 1 WHEN label = main THEN blocks ELSE blocks + main_blocks END"
+    met = "nvl(blocks + if(label = main, 0, main_blocks), 1)"
     return (
         join_groups(members, large, "hub", "left")
-        .selectExpr("hub", "doc_id", "label", f"{block} block", f"explode(sequence(0, {met} - 1)) met")
+        .selectExpr(
+            "hub", "doc_id", "label", f"{block} block", f"explode(sequence(0, {met} - 1)) met"
+        )
         .selectExpr("* EXCEPT (met)", "least(block, met) low", "greatest(block, met) high")
     )
 
@@ -216,9 +226,10 @@ def _rarest_shingles(members: DataFrame, texts: DataFrame, search: Search) -> Da
         return *chunk.drop_columns("text").columns, [rarest(own.view(np.int64)) for own in sets]
 
     rows = materialize(texts.join(broadcast_if_few(members), "doc_id"))
-    top = map_texts(rows, counted, "key long, count long").groupBy("key").agg(F.expr("sum(count) n"))
-    top = top.where("n > 1").orderBy(F.desc("n"), "key").limit(BROADCAST_ROWS).toArrow().sort_by("key")
-    commonest = texts.sparkSession.sparkContext.broadcast((top["key"].to_numpy(), np.r_[top["n"], 0]))
+    counts = map_texts(rows, counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    top = counts.where("n > 1").orderBy(F.desc("n"), "key").limit(BROADCAST_ROWS)
+    top, context = top.toArrow().sort_by("key"), texts.sparkSession.sparkContext
+    commonest = context.broadcast((top["key"].to_numpy(), np.r_[top["n"], 0]))
     keyed = map_texts(rows, listed, "doc_id long, n_shingles long, label long, key array<long>")
     return materialize(keyed).withColumn("key", F.explode("key"))
 

@@ -71,7 +71,7 @@ def sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )
@@ -127,7 +127,7 @@ class _Stock:
         return _highest_bit(self._present, at_most)
 
     def best_pair(self, at_least: int, at_most: int) -> tuple[int, int] | None:
-        """The pair with the greatest sum within the bounds; the most even, to spare short pieces."""
+        """The most even pair of the greatest sum within the bounds, which spares short pieces."""
         shortest = self._capacity + 1 - self._mirrored.bit_length()
         for total in range(at_most, max(at_least, 2 * shortest) - 1, -1):
             paired = self._present & self._mirrored >> (self._capacity - total)

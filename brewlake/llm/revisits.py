@@ -63,7 +63,7 @@ def resolve(records: DataFrame, permitted: Collection[str] = PERMITTED_HEADERS)
     )
     revisits, carried = _latest_earlier(materialize(events))
 
-    # An original goes to the revisits of its own range once, and once to each range it carries into.
+    # An original is sent once for its own range, and once for each range that it carries into.
     into = carried.groupBy("carried.record_id").agg(F.collect_list("range").alias("ranges"))
     stored = ["record_id", "kind", "status", "is_truncated", "headers", "payload"]
     originals = (
@@ -115,7 +115,8 @@ def _latest_earlier(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges = edges.select("range", "url", F.max("last").over(earlier).alias("carried"))
     carried = materialize(edges.where("carried.url = url"))
 
-    so_far = Window.partitionBy("range", "url").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("range", "url").orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     revisits = (
         ranged.withColumn("near", F.last("own", ignorenulls=True).over(so_far))
         .where("NOT is_original")

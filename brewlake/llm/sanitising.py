@@ -12,7 +12,7 @@ protected in all documents, also in those that only hint at them.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -32,6 +32,10 @@ from brewlake.sources.scratch import materialize
 PROTECTED, TERM = "protected", "term"
 SPAN_KINDS = (*KINDS, PROTECTED, TERM)
 
+_MENTION = (
+    "doc_id long, text_key long, entity long, kind string, start int, end int, near array<long>"
+)
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -67,7 +71,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Per document: ``doc_id`` and its ``text`` with all spans of ``find_spans`` replaced."""
 
     def rewritten(chunk: pa.RecordBatch) -> Columns:
-        return chunk["doc_id"], list(map(_replace, text_strings(chunk), chunk["spans"].to_pylist()))
+        return chunk["doc_id"], list(map(_rewrite, text_strings(chunk), chunk["spans"].to_pylist()))
 
     texts = texts_by_id(docs)
     spans = broadcast_if_few(materialize(_spans_by_document(texts, policy)), F.size("spans"))
@@ -78,7 +82,7 @@ def _spans_by_document(texts: DataFrame, policy: Policy) -> DataFrame:
     mentions = map_texts(
         texts,
         partial(_mentions, protected=_term_keys(list(policy.protected_words)), reach=policy.reach),
-        "doc_id long, text_key long, entity long, kind string, start int, end int, near array<long>",
+        _MENTION,
     )
     mentions = materialize(mentions)
     masks = mentions.selectExpr(
@@ -176,15 +180,14 @@ def _scan(chunk: pa.RecordBatch) -> tuple[list[str], list[list[Identifier]], arr
         for _, start, end, _ in identifiers:
             is_masked[offset + start : offset + end] = True
     free = ~(is_masked[terms.starts] | is_masked[terms.ends - 1])
-    return texts, found, arrays.Tokens(terms.units, terms.offsets, terms.starts[free], terms.ends[free])
+    return texts, found, replace(terms, starts=terms.starts[free], ends=terms.ends[free])
 
 
 def _mentions(chunk: pa.RecordBatch, protected: np.ndarray, reach: int) -> Columns:
     texts, found, terms = _scan(chunk)
     for place in np.flatnonzero(np.isin(terms.hashes, protected)):
-        row = terms.rows[place]
-        start, end = terms.starts[place] - terms.offsets[row], terms.ends[place] - terms.offsets[row]
-        found[row].append(Identifier(PROTECTED, start, end, str(terms.hashes[place])))
+        word = Identifier(PROTECTED, *terms.spans(place), str(terms.hashes[place]))
+        found[terms.rows[place]].append(word)
 
     mentions, hashes = [], terms.hashes.view(np.int64)
     for row, (doc_id, identifiers) in enumerate(zip(chunk["doc_id"].to_pylist(), found)):
@@ -194,7 +197,9 @@ def _mentions(chunk: pa.RecordBatch, protected: np.ndarray, reach: int) -> Colum
         starts = terms.starts[own] - terms.offsets[row]
         for kind, start, end, value in identifiers:
             before, after = np.searchsorted(starts, [start, end])
-            near = np.union1d(hashes[own][max(before - reach, 0) : before], hashes[own][after:][:reach])
+            near = np.union1d(
+                hashes[own][max(before - reach, 0) : before], hashes[own][after:][:reach]
+            )
             mentions.append((doc_id, text_key, _key(f"{kind}:{value}"), kind, start, end, near))
     return list(zip(*mentions)) or [[]] * 7
 
@@ -211,7 +216,7 @@ def _term_uses(chunk: pa.RecordBatch, wanted: KeyFilter) -> Columns:
     texts, _, terms = _scan(chunk)
     places = wanted.passing(terms.hashes)
     rows = terms.rows[places]
-    starts, ends = terms.starts[places] - terms.offsets[rows], terms.ends[places] - terms.offsets[rows]
+    starts, ends = terms.spans(places)
     forms = [_form(texts[row][start]) for row, start in zip(rows, starts)]
     return chunk["doc_id"].take(rows), terms.hashes[places].view(np.int64), starts, ends, forms
 
@@ -224,7 +229,7 @@ def _key(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
 
 
-def _replace(text: str, spans: list[dict] | None) -> str:
+def _rewrite(text: str, spans: list[dict] | None) -> str:
     """Overlapping spans go together, under the replacement of the first."""
     parts, done = [], 0
     for span in sorted(spans or (), key=lambda span: (span["start"], -span["end"])):

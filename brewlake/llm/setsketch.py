@@ -31,7 +31,9 @@ def sketch(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     firsts = (np.cumsum(sizes) - sizes)[is_filled]
     values = elements.astype(np.uint32)
     hashed = np.empty_like(values)
-    minima = [np.minimum.reduceat(np.multiply(values, by, out=hashed), firsts) for by in _MULTIPLIERS]
+    minima = [
+        np.minimum.reduceat(np.multiply(values, by, out=hashed), firsts) for by in _MULTIPLIERS
+    ]
     exponential = -np.log1p(-(np.column_stack(minima) + 0.5) / 2**32) / _RATE
     registers = np.zeros((len(sizes), REGISTERS), np.uint8)
     registers[is_filled] = np.clip(np.floor(1 - np.log(exponential) / math.log(_BASE)), 0, 255)
@@ -64,13 +66,13 @@ def similarity(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray
 
 
 def band_width(threshold: float, miss: float) -> int:
-    """The most registers per band at which sets at the threshold share none with chance ``miss``."""
+    """The widest band of which sets at the threshold share none with at most chance ``miss``."""
     widths = range(1, REGISTERS + 1)
     return max((w for w in widths if (1 - threshold**w) ** (REGISTERS // w) <= miss), default=1)
 
 
 def least_estimate(threshold: float, miss: float) -> float:
-    """The estimate that sets at the threshold fall below with chance ``miss``, by Chernoff's bound."""
+    """The estimate that sets at the threshold fall below with chance ``miss`` (Chernoff)."""
     estimates = _GRID * threshold
     unlike = max(1 - threshold, 1e-9)
     divergence = estimates * np.log(_GRID) + (1 - estimates) * np.log((1 - estimates) / unlike)

@@ -47,7 +47,7 @@ def remove_repeats(
     shard_bytes: int = 512 * 1024,
     broadcast_bytes: int = 4 * 1024**2,
 ) -> DataFrame:
-    """Per document: ``doc_id``, the ``removed`` spans of words, ``n_removed`` and the ``text`` left.
+    """Per document: ``doc_id``, the ``removed`` spans, ``n_removed`` and the ``text`` left.
 
     A word goes if it lies in a run of ``min_words`` words that a document with a smaller id holds
     in the input. So the first copy stays, as do repeats within one document. Spans are disjoint,
@@ -73,10 +73,15 @@ def remove_repeats(
     removed = removed.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     removed = broadcast_if_few(materialize(removed), F.size("removed"))
     text, spans = F.col("text"), F.coalesce("removed", F.array())
-    count = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    count = F.aggregate(
+        spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]
+    )
     left = F.when(F.size(spans) > 0, take_words(text, _gaps(spans, F.octet_length(text))))
     return texts.join(removed, "doc_id", "left").select(
-        "doc_id", spans.alias("removed"), count.alias("n_removed"), left.otherwise(text).alias("text")
+        "doc_id",
+        spans.alias("removed"),
+        count.alias("n_removed"),
+        left.otherwise(text).alias("text"),
     )
 
 
@@ -122,7 +127,9 @@ def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFr
     cuts = materialize(cuts.agg(F.collect_list(cut).alias("cuts")))
     wanted = texts.withColumnRenamed("start", "origin")
     wanted = wanted.join(broadcast_if_few(cuts, F.size("cuts")), keys)
-    passages = map_texts(wanted, _cut, "owner long, owner_id long, doc_id long, start int, text binary")
+    passages = map_texts(
+        wanted, _cut, "owner long, owner_id long, doc_id long, start int, text binary"
+    )
     return materialize(passages.withColumn("bytes", F.octet_length("text")))
 
 
@@ -131,7 +138,9 @@ def _match_with_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
         return shard["shard"][:1], [pickle.dumps(_automaton(shard))]
 
     references = passages.where("is_reference")
-    automata = dict(map_groups(references, ["shard"], built, "shard long, automaton binary").collect())
+    automata = dict(
+        map_groups(references, ["shard"], built, "shard long, automaton binary").collect()
+    )
     automata = passages.sparkSession.sparkContext.broadcast(automata)
     streamed = passages.where("is_streamed").sortWithinPartitions("shard")
     return map_texts(streamed, partial(_stream, automata=automata, min_words=min_words), _MATCHES)
@@ -151,7 +160,9 @@ def _match_shard_by_shard(passages: DataFrame, min_words: int, slice_bytes: int)
         join_groups(passages, large, "shard", "left")
         .withColumn("slices", F.expr(f"nvl(size, 0) div {slice_bytes} + 1"))
         .withColumn("own", F.pmod(F.xxhash64("doc_id", "start"), "slices"))
-        .withColumn("slice", F.expr("explode(if(is_reference, sequence(0, slices - 1), array(own)))"))
+        .withColumn(
+            "slice", F.expr("explode(if(is_reference, sequence(0, slices - 1), array(own)))")
+        )
         .withColumn("is_streamed", F.expr("is_streamed AND slice = own"))
         .select("shard", "slice", "doc_id", "start", "text", "is_reference", "is_streamed")
     )

@@ -30,7 +30,7 @@ from brewlake.sources.scratch import materialize
 _FOLDS = 5
 _STEM_LETTERS = (3, 5)
 
-# One more vote of this weight is always cast for "not toxic", so that distant examples prove little.
+# A vote of this weight is always cast for "not toxic", so that distant examples prove little.
 _ABSTENTION = 1.0
 
 # A text's other words weigh so much, times the fourth root of its length, against its vector.
@@ -187,7 +187,7 @@ def _sample(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def _telling_terms(sample: DataFrame, training: Training) -> DataFrame:
-    """The ``key`` of the best terms, and whether each ``is_used`` without each fold, then at all."""
+    """The ``key`` of the best terms, and if each ``is_used``: without each fold, then with all."""
     cells = [f"n{label}_{fold}" for label in (0, 1) for fold in range(_FOLDS)]
     cell = F.expr(f"concat('n', label, '_', pmod(lot, {_FOLDS}))")
     totals = dict(sample.groupBy(cell).count().collect())

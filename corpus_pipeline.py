@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its target: a document comes up to twice, whole or in part, or not at all."""
+    """Give each source its target: a document comes at most twice, whole or in part."""
     weights = mixing.repeating_weights(docs, queries.SOURCE_WEIGHTS)
     mixed = mixing.mix(docs, weights, queries.RECIPE).documents(docs)
     if "n_chars" not in docs.columns:

@@ -57,15 +57,22 @@ def test_personal_data_adds_spans_only_to_documents_with_identifiers(spark, with
 
 
 def test_the_rules_keep_good_documents_and_reject_junk(spark, tables):
-    judged = queries.quality_rules(spark, tables).join(read_table(spark, tables, "labels"), "doc_id")
-    assert set(rows_of(judged.where("NOT base_failed"), "quality", "kept")) == {(0, False), (1, True)}
+    judged = queries.quality_rules(spark, tables).join(
+        read_table(spark, tables, "labels"), "doc_id"
+    )
+    assert set(
+        rows_of(judged.where("NOT base_failed"), "quality", "kept")
+    ) == {(0, False), (1, True)}
 
 
 def test_every_source_of_the_mix_meets_its_target(spark, with_odd_rows):
     docs = read_table(spark, with_odd_rows, "documents")
     sources = queries.source_mix(spark, with_odd_rows).join(docs, "doc_id").groupBy("source")
-    sizes, targets, taken = zip(*sources.agg(F.sum("size"), F.max("target"), F.sum("taken")).drop("source").collect())
-    assert sum(targets) == pytest.approx(1.5 * sum(sizes)) and taken == pytest.approx(targets, abs=0.5)
+    sizes, targets, taken = zip(
+        *sources.agg(F.sum("size"), F.max("target"), F.sum("taken")).drop("source").collect()
+    )
+    assert sum(targets) == pytest.approx(1.5 * sum(sizes))
+    assert taken == pytest.approx(targets, abs=0.5)
 
 
 def test_languages_of_held_out_documents(spark, data_dir):
@@ -106,7 +113,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark):
 
 
 def test_the_pipeline_runs_on_the_sample_and_on_an_empty_table(spark, tables, tmp_path):
-    fills = rows_of(corpus_pipeline.run(spark, tables).groupBy("sequence_id").sum("length").drop("sequence_id"))
+    fills = rows_of(
+        corpus_pipeline.run(spark, tables).groupBy("sequence_id").sum("length").drop("sequence_id")
+    )
     assert max(fills) == (4_096,) and sum(fill for (fill,) in fills) > 0.97 * 4_096 * len(fills)
     pq.write_table(pq.read_table(f"{tables}/documents.parquet")[:0], tmp_path / "documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []

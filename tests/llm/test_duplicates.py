@@ -29,11 +29,15 @@ def plain_groups(texts: list[str | None], percent: int) -> list[tuple]:
     return [(n, len(sets[n]), label, n == label) for n, label in enumerate(labels)]
 
 
-@pytest.mark.parametrize(("keep", "choose", "hash_bytes"), [("smallest", min, 16), ("largest", max, 0)])
+@pytest.mark.parametrize(
+    ("keep", "choose", "hash_bytes"), [("smallest", min, 16), ("largest", max, 0)]
+)
 def test_copies_are_found_even_if_all_hashes_collide(spark, either_plan, keep, choose, hash_bytes):
     texts = [*ODD_TEXTS, *ODD_TEXTS[3:], "One", "one ", "é", "é", *["hot"] * 60]
     random.Random(1).shuffle(texts)
-    groups = [[n for n, other in enumerate(texts) if (other or "") == (text or "")] for text in texts]
+    groups = [
+        [n for n, other in enumerate(texts) if (other or "") == (text or "")] for text in texts
+    ]
     found = find_copies(corpus(spark, texts), keep, hash_bytes=hash_bytes)
     expected = [(n, choose(own), len(own), n == choose(own)) for n, own in enumerate(groups)]
     assert rows_of(found.drop("sha256")) == expected
@@ -61,11 +65,16 @@ def test_sketches_merge_like_their_sets():
     assert merged.tolist() == sketch_of(0, 1_000).tolist()
 
 
-@pytest.mark.parametrize(("size", "start", "end"), [(900, 100, 1_000), (50, 25, 100), (300, 0, 1_000)])
+@pytest.mark.parametrize(
+    ("size", "start", "end"), [(900, 100, 1_000), (50, 25, 100), (300, 0, 1_000)]
+)
 def test_estimates_are_unbiased_and_no_worse_than_minhash(size, start, end):
     estimates = [
         setsketch.similarity(
-            sketch_of(at, at + size), size, sketch_of(at + start, at + end)[None], np.r_[end - start]
+            sketch_of(at, at + size),
+            size,
+            sketch_of(at + start, at + end)[None],
+            np.r_[end - start],
         )
         for at in range(0, 200_000, 1_000)
     ]
@@ -85,12 +94,14 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
 @pytest.mark.parametrize("tile_shingles", [Search.tile_shingles, 4_096])
 def test_components_equal_those_by_brute_force(spark, either_plan, tile_shingles):
     dice = random.Random(4)
-    footer, hot, tepid, chain = prose(dice, 150), prose(dice, 120), prose(dice, 120), prose(dice, 400)
+    footer, hot, tepid, chain = (prose(dice, count) for count in (150, 120, 120, 400))
     texts = [edited(dice, hot, 1) for _ in range(40)] + [hot] * 10
     texts += [edited(dice, tepid, dice.choice((1, 2, 3))) for _ in range(40)]
     texts += [prose(dice, dice.randrange(12, 50)) + footer for _ in range(40)]
     texts += [chain[start : start + 100] for start in range(0, 300, 10)]
-    texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS, "ONE", "É a", "é a", "a a a a a a", "a " * 5]
+    texts = [
+        *map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS, "ONE", "É a", "é a", "a a a a a a", "a " * 5
+    ]
     dice.shuffle(texts)
     found = find_groups(corpus(spark, texts), Search(tile_shingles=tile_shingles))
     assert rows_of(found) == plain_groups(texts, percent=80)
@@ -99,10 +110,14 @@ def test_components_equal_those_by_brute_force(spark, either_plan, tile_shingles
 def test_a_large_group_and_a_common_footer_cost_no_more_than_their_rows(spark, monkeypatch):
     dice, compare, tiles = random.Random(5), near_duplicates._compare, []
     hot, footer = prose(dice, 300), prose(dice, 100)
-    texts = [edited(dice, hot, 1) for _ in range(600)] + [prose(dice, 30) + footer for _ in range(600)]
+    texts = [edited(dice, hot, 1) for _ in range(600)] + [
+        prose(dice, 30) + footer for _ in range(600)
+    ]
 
     def counting(members, *others):
-        tiles.extend(count for (count,) in rows_of(members.groupBy("hub", "low", "high").count(), "count"))
+        tiles.extend(
+            count for (count,) in rows_of(members.groupBy("hub", "low", "high").count(), "count")
+        )
         return compare(members, *others)
 
     monkeypatch.setattr(near_duplicates, "_compare", counting)

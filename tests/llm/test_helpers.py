@@ -26,7 +26,9 @@ thorough = settings(deadline=None, database=None, derandomize=True, max_examples
 def test_words_are_split_and_hashed_like_their_bytes(texts):
     tokens = arrays.words(texts)
     found = [tokens.units[start:end].tobytes() for start, end in zip(tokens.starts, tokens.ends)]
-    assert [found[first:end] for first, end in pairwise(tokens.bounds)] == [t.split() for t in texts]
+    assert [
+        found[first:end] for first, end in pairwise(tokens.bounds)
+    ] == [t.split() for t in texts]
     assert len(set(zip(found, tokens.hashes))) == len(set(found)) == len(set(tokens.hashes))
 
 
@@ -65,7 +67,9 @@ def test_matching_statistics_count_only_earlier_sequences(references, text, befo
 
 
 def test_repeated_ids_are_one_document_and_missing_ones_none(spark):
-    docs = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (2, None), (3, None), (None, "d")])
+    docs = documents(
+        spark, [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (2, None), (3, None), (None, "d")]
+    )
     assert rows_of(one_row_per_id(docs), "doc_id", "text") == [(1, "a"), (2, "c"), (3, None)]
     assert one_row_per_id(docs).columns == docs.columns
 
@@ -73,7 +77,9 @@ def test_repeated_ids_are_one_document_and_missing_ones_none(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_the_rows_of_hot_groups_are_never_shuffled(spark, without_broadcasts, monkeypatch, how):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
-    rows = spark.range(0, 9_000, numPartitions=9).selectExpr("id", "if(id % 3 = 0, 0, id % 500) key")
+    rows = spark.range(0, 9_000, numPartitions=9).selectExpr(
+        "id", "if(id % 3 = 0, 0, id % 500) key"
+    )
     groups = rows.where("key < 400").groupBy("key").agg(F.count("*").alias("size"))
     joined = joins.join_groups(rows, groups, "key", how)
     assert rows_of(joined) == rows_of(rows.join(groups, "key", how))

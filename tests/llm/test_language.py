@@ -56,7 +56,9 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
 
 def test_a_tie_goes_to_the_commoner_language_and_then_to_the_first(spark):
     model = fitted(spark, [(name, "same text") for name in ("a", "b", "b", "c", "c")])
-    ((name, score),) = rows_of(language.identify(corpus(spark, ["same"]), model), "language", "score")
+    ((name, score),) = rows_of(
+        language.identify(corpus(spark, ["same"]), model), "language", "score"
+    )
     assert name == "b" and score == pytest.approx(1 / 3, abs=0.02)
 
 

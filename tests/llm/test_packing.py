@@ -63,7 +63,9 @@ def test_ids_are_the_tokenizers_own_however_small_the_cache(monkeypatch, name):
     encoder = tokenising.encoder_for.__wrapped__(tokenizer_file(name).read_text(encoding="utf-8"))
     tokenizer, dice = Tokenizer.from_file(str(tokenizer_file(name))), random.Random(1)
     for _ in range(300):
-        texts = ["".join(dice.choices([*AWKWARD, *" " * 9], k=dice.randrange(25))) for _ in range(5)]
+        texts = [
+            "".join(dice.choices([*AWKWARD, *" " * 9], k=dice.randrange(25))) for _ in range(5)
+        ]
         ids, counts = encoder.encode([text.encode() for text in texts])
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
@@ -88,10 +90,14 @@ def test_documents_come_back_whole_from_full_sequences(spark):
     placed = rows_of(packed, "sequence_id", "offset", "length", "ids")
     for sequence_id, own in groupby(placed, lambda row: row[0]):
         _, offsets, lengths, parts = zip(*own)
-        assert [*offsets, sum(lengths)] == list(accumulate(lengths, initial=0)) and sum(lengths) <= 64
+        assert [*offsets, sum(lengths)] == list(
+            accumulate(lengths, initial=0)
+        ) and sum(lengths) <= 64
         assert sequences[sequence_id] == b"".join(parts)
     assert len(sequences) <= 1.02 * sum(map(len, sequences.values())) / 4 / 64 + 4
 
 
 def test_an_empty_table_gives_no_sequences(spark):
-    assert rows_of(packing.sequences(packing.pack(packing.cut_into_pieces(corpus(spark, []))))) == []
+    assert rows_of(
+        packing.sequences(packing.pack(packing.cut_into_pieces(corpus(spark, []))))
+    ) == []

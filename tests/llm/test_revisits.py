@@ -29,7 +29,9 @@ def response(name, second, *headers, status=200, url=URL, more=()) -> bytes:
 
 
 def revisit(name, second, *headers, url=URL) -> bytes:
-    return record(name, "revisit", second, headers and ["HTTP/1.1 304", *headers], b"", url, PROFILE)
+    return record(
+        name, "revisit", second, headers and ["HTTP/1.1 304", *headers], b"", url, PROFILE
+    )
 
 
 def resolved(spark, records):
@@ -96,13 +98,19 @@ def test_validators_decide_whether_the_original_counts(spark):
 
 
 def test_only_full_responses_count_and_only_permitted_headers_are_merged(spark):
-    full = response("full", 1, "Vary: a", "Content-Length: 9", "Vary: b", "Server: old,", "\tfolded")
+    full = response(
+        "full", 1, "Vary: a", "Content-Length: 9", "Vary: b", "Server: old,", "\tfolded"
+    )
     again = revisit("again", 9, "VARY: c", "Content-Length: 0", "Set-Cookie: x", "Date: 09:00:09")
     failures = [response("error", 2, status=503), response("part", 3, status=206)]
     failures += [response("marked", 4, more=["WARC-Truncated: time"]), response("cut", 5)[:-2]]
     found = resolved(spark, [full, full, *failures, again, again])
-    names, values = ["content-length", "server", "vary", "date"], ["9", "old, folded", "c", "09:00:09"]
-    assert rows_of(found, "original_id", "headers.name", "headers.value") == [("full", names, values)] * 2
+    names, values = [
+        "content-length", "server", "vary", "date"
+    ], ["9", "old, folded", "c", "09:00:09"]
+    assert rows_of(
+        found, "original_id", "headers.name", "headers.value"
+    ) == [("full", names, values)] * 2
 
 
 def test_a_hot_url_resolves_across_many_ranges_as_by_brute_force(spark):

@@ -1,4 +1,4 @@
-"""Finding and replacing personal data. All names, addresses and numbers are made up for the tests."""
+"""Sanitising personal data. All names, addresses and numbers are made up for the tests."""
 
 from __future__ import annotations
 
@@ -31,7 +31,9 @@ def plainly_found(text: str) -> list[tuple[str, int, int]]:
     return [(kind, *match.span()) for kind, match, passes in matches if passes(match[0])]
 
 
-PARTS = [*"a_@.+- (é٣", "a@b.c", "0", "10.", "255", "256", "1.2.3", "4111", "0000000000000", "+49 30"]
+PARTS = [
+    *"a_@.+- (é٣", "a@b.c", "0", "10.", "255", "256", "1.2.3", "4111", "0000000000000", "+49 30"
+]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=1_000)
@@ -72,7 +74,9 @@ def test_revealing_terms_are_removed_or_generalised_and_clean_texts_stay(spark,
 
 def test_hints_at_a_protected_word_are_generalised_until_they_are_safe(spark):
     texts = [f"case {n} has Blight and takes zolpra , an antifungal" for n in range(4)]
-    texts += ["someone takes zolpra", *(f"case {n % 4} has an apple and takes it" for n in range(95))]
+    texts += [
+        "someone takes zolpra", *(f"case {n % 4} has an apple and takes it" for n in range(95))
+    ]
     broader = {"zolpra": "antifungal", "antifungal": "medicine"}
     clean = sanitise(corpus(spark, texts), Policy(protected_words=["blight"], broader=broader))
     assert rows_of(clean.where("doc_id IN (0, 4, 5)")) == [
@@ -84,7 +88,9 @@ def test_hints_at_a_protected_word_are_generalised_until_they_are_safe(spark):
 
 def test_copies_are_not_evidence_from_different_texts(spark):
     docs = corpus(spark, ["Quill q@example.org"] * 3 + ["other"] * 5)
-    assert set(rows_of(sanitise(docs, Policy(min_texts=2)), "text")) == {("Quill [EMAIL]",), ("other",)}
+    assert set(
+        rows_of(sanitise(docs, Policy(min_texts=2)), "text")
+    ) == {("Quill [EMAIL]",), ("other",)}
 
 
 def test_overlaps_odd_rows_and_empty_tables(spark):

@@ -23,18 +23,28 @@ def plainly_kept(texts: list[str | None], width: int) -> list[list[str]]:
 
 
 def assert_like_brute_force(spark, texts, width, **sizes):
-    found = rows_of(remove_repeats(corpus(spark, texts), width, **sizes), "doc_id", "text", "n_removed")
+    found = rows_of(
+        remove_repeats(corpus(spark, texts), width, **sizes), "doc_id", "text", "n_removed"
+    )
     assert [words_of(text) for _, text, _ in found] == plainly_kept(texts, width)
-    assert [len(words_of(text)) + gone for _, text, gone in found] == [len(words_of(t)) for t in texts]
+    assert [
+        len(words_of(text)) + gone for _, text, gone in found
+    ] == [len(words_of(t)) for t in texts]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 600, "broadcast_bytes": 0}], ids=["one", "many"])
+@pytest.mark.parametrize(
+    "sizes", [{}, {"shard_bytes": 600, "broadcast_bytes": 0}], ids=["one", "many"]
+)
 def test_copies_edits_and_a_hot_passage(spark, either_plan, sizes):
     dice = random.Random(1)
     licence, article = prose(dice, 30), prose(dice, 300)
-    texts = [prose(dice, dice.randrange(9)) + licence + prose(dice, dice.randrange(9)) for _ in range(80)]
+    texts = [
+        prose(dice, dice.randrange(9)) + licence + prose(dice, dice.randrange(9)) for _ in range(80)
+    ]
     texts += [edited(dice, article, edits) for edits in (0, 0, 3, 10, 20, 40)]
-    texts += [article[100:111], article[200:212], ["again"] * 40, ["again"] * 12, prose(dice, 20) * 2]
+    texts += [
+        article[100:111], article[200:212], ["again"] * 40, ["again"] * 12, prose(dice, 20) * 2
+    ]
     texts = [*(dice.choice(" \n\t").join(words) for words in texts), *ODD_TEXTS]
     dice.shuffle(texts)
     assert_like_brute_force(spark, texts, 12, **sizes)

@@ -40,7 +40,9 @@ def test_the_index_finds_exactly_the_nearest_rows(levels):
 def test_blocks_that_cannot_win_are_not_read(monkeypatch):
     index, read = index_of(np.linspace(0.1, 1, 8_000)[:, None]), []
     score = index._score
-    monkeypatch.setattr(index, "_score", lambda blocks, *rest: read.extend(blocks) or score(blocks, *rest))
+    monkeypatch.setattr(
+        index, "_score", lambda blocks, *rest: read.extend(blocks) or score(blocks, *rest)
+    )
     assert index.nearest(np.array([0]), np.array([1.0]), k=2)[0].tolist() == [7_999, 7_998]
     assert len(read) <= 4
 
@@ -88,4 +90,6 @@ def test_odd_rows_get_the_lowest_score(spark, model):
 def test_without_toxic_examples_every_text_gets_the_smoothed_base_rate(spark, labels, expected):
     docs = corpus(spark, [f"text {n}" for n in range(20)])
     model = toxicity.fit(docs, labelled(spark, labels), toxicity.Training(max_examples=8))
-    assert rows_of(toxicity.score(docs, model), "score") == [(pytest.approx(expected, abs=0.01),)] * 20
+    assert rows_of(
+        toxicity.score(docs, model), "score"
+    ) == [(pytest.approx(expected, abs=0.01),)] * 20
