@@ -75,29 +75,38 @@ def _bootstrap(lake: Lake, options: argparse.Namespace) -> None:
 def _ingest(lake: Lake, options: argparse.Namespace) -> None:
     """Copy new files from the shares into bronze."""
     share, earlier = _share(lake, options.share), _earlier(lake, options)
-    _show(bronze.ingest(lake, share, options.now, earlier, options.catch_up))
+    if options.only_failed:
+        summary = bronze.retry_failed(lake, share, options.now, earlier)
+    else:
+        summary = bronze.ingest(lake, share, options.now, earlier, options.catch_up)
+    _show(summary)
+    bronze.raise_on_errors(summary)
 
 
 def _clean(lake: Lake, options: argparse.Namespace) -> None:
     """Clean the files of the pending manifests into silver."""
     if options.dry_run:
-        _show(silver.plan_pending(lake))
+        _deliver(silver.plan_pending(lake), options.output)
     else:
         _report(silver.clean_pending(lake, bronze.landed_files(lake), options.now))
 
 
 def _scan(lake: Lake, options: argparse.Namespace) -> None:
     """Clean all files of bronze, or of a folder, that are not in silver yet."""
-    if options.folder:
-        landed = logfiles.categorized(_share(lake, options.folder))
-    else:
-        landed = bronze.landed_files(lake)
+    landed = _landed(lake, options.folder)
     if options.dry_run:
-        _show(silver.plan_all(lake, landed))
+        _deliver(silver.plan_all(lake, landed), options.output)
     else:
         _report(silver.clean_all(lake, landed, options.now))
 
 
+def _repair(lake: Lake, options: argparse.Namespace) -> None:
+    """Find the damaged files in silver, and clean them again from bronze or from a folder."""
+    silver.repair(lake, _landed(lake, options.folder), silver.damaged_files(lake), options.now)
+    if left := silver.damaged_files(lake).count():
+        raise JobError(f"{left} damaged file(s) could not be cleaned again")
+
+
 def _clean_file(lake: Lake, options: argparse.Namespace) -> None:
     """Clean one named file as the given category."""
     category = _CATEGORIES[options.category]
@@ -119,8 +128,8 @@ def _run(lake: Lake, options: argparse.Namespace) -> None:
     """The five-minute run: ingest, clean and load."""
     share, earlier = _share(lake, options.share), _earlier(lake, options)
     reports = runs.share_to_gold(lake, share, options.now, earlier)
-    _report(reports.loaded)
-    reports.cleaned.raise_on_errors()
+    _show(reports.loaded.summary)
+    reports.raise_on_errors()
 
 
 def _check(lake: Lake, options: argparse.Namespace) -> None:
@@ -132,9 +141,7 @@ def _check(lake: Lake, options: argparse.Namespace) -> None:
 
 def _train(lake: Lake, options: argparse.Namespace) -> None:
     """Train a forecast's models anew on the lake's history."""
-    learner = _LEARNERS[options.kind]
-    patient = options.patient and learner is learning.DEMAND
-    _show(runs.retrain(lake, learner, learning.fit_patiently if patient else None))
+    _show(runs.retrain(lake, _LEARNERS[options.kind]))
 
 
 def _forecast(lake: Lake, options: argparse.Namespace) -> None:
@@ -179,6 +186,10 @@ def _share(lake: Lake, path: str) -> DataFrame:
     return _read(lake, path, logfiles.read_folder)
 
 
+def _landed(lake: Lake, folder: str | None) -> DataFrame:
+    return logfiles.categorized(_share(lake, folder)) if folder else bronze.landed_files(lake)
+
+
 def _earlier(lake: Lake, options: argparse.Namespace) -> bronze.Bookkeeping:
     listed, state = bronze.manifests(lake).limit(0), lake.read(bronze.STATE)
     if options.earlier_manifests:
@@ -200,10 +211,12 @@ def _show(rows: DataFrame) -> None:
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
+    """All rows: as Parquet, or else printed as JSON lines, one partition at a time."""
     if output:
         rows.write.parquet(output)
     else:
-        _show(rows)
+        for (line,) in rows.selectExpr("to_json(struct(*))").toLocalIterator():
+            print(line)
 
 
 def _report(report: silver.CleaningReport | gold.LoadReport) -> None:
@@ -229,7 +242,6 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     share = "a folder of .dat files, or a .parquet table of files"
-    dry_run = {"action": "store_true", "help": "only list what would be done"}
     output = "write the whole result as Parquet into this new folder"
 
     command = add("bootstrap", _bootstrap)
@@ -239,16 +251,20 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = add("ingest", _ingest)
     ingest.add_argument("--catch-up", action="store_true", help="go on until no watermark moves")
+    ingest.add_argument("--only-failed", action="store_true", help="just fetch files that failed")
     for command in (ingest, add("run", _run)):
         command.add_argument("share", help=share)
         command.add_argument("--earlier-manifests", help="from before this lake: JSON or .parquet")
         command.add_argument("--earlier-state", help="watermarks from before this lake, as Parquet")
 
-    add("clean", _clean).add_argument("--dry-run", **dry_run)
-
-    command = add("scan", _scan)
-    command.add_argument("folder", nargs="?", help=share)
-    command.add_argument("--dry-run", **dry_run)
+    scan = add("scan", _scan)
+    for command in (add("clean", _clean), scan):
+        command.add_argument("--dry-run", action="store_true", help="only list what would be done")
+        command.add_argument(
+            "--output", help="write a dry run's list as Parquet into this new folder"
+        )
+    for command in (scan, add("repair", _repair)):
+        command.add_argument("folder", nargs="?", help=share)
 
     command = add("clean-file", _clean_file)
     command.add_argument("category", choices=_CATEGORIES)
@@ -261,11 +277,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load).add_argument("--facts", nargs="+", choices=_FACTS, default=list(_FACTS))
     add("check", _check)
 
-    command = add("train", _train)
-    command.add_argument("kind", choices=_LEARNERS)
-    command.add_argument(
-        "--patient", action="store_true", help="boost until 50 more trees bring no gain, not 1"
-    )
+    add("train", _train).add_argument("kind", choices=_LEARNERS)
 
     command = add("forecast", _forecast)
     command.add_argument("kind", choices=_LEARNERS)

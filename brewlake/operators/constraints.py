@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,19 @@ from pyspark.sql import functions as F
 from brewlake.functions.values import category_column
 from brewlake.operators.facts import Fact
 from brewlake.operators.frames import union_all
-from brewlake.operators.views import Dimensions
 
 _COLUMN = ["category", "column_name"]
 
 
+class Dimensions(NamedTuple):
+    """The stored dimension tables."""
+
+    machines: DataFrame
+    dates: DataFrame
+    times: DataFrame
+    codes: DataFrame
+
+
 def orphans(rows: Mapping[Fact, DataFrame], machines: DataFrame, codes: DataFrame) -> DataFrame:
     """The machines and codes in facts that the dimensions cannot resolve."""
 

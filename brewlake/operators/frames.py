@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -55,6 +56,19 @@ def among(calendar_column: str, values: Iterable[int | date]) -> Column:
     return F.expr(f"{calendar_column} IN ({', '.join(literals)})" if literals else "false")
 
 
+def named_for(file_name: str, dates: Iterable[date]) -> Column:
+    """Whether a file's name starts with one of the dates, as ranges that let Parquet skip pages."""
+    return F.expr(_any_of(f"{file_name} BETWEEN '{a}' AND '{b}~'" for a, b in _stretches(dates)))
+
+
+def falls_on(time: str, dates: Iterable[date]) -> Column:
+    """Whether a time lies on one of the dates, as ranges that let Parquet skip pages."""
+    bounds = (
+        f"'{a} 00:00:00' AND TIMESTAMP_NTZ '{b} 23:59:59.999999'" for a, b in _stretches(dates)
+    )
+    return F.expr(_any_of(f"{time} BETWEEN TIMESTAMP_NTZ {each}" for each in bounds))
+
+
 def small_table(
     spark: SparkSession, rows: Sequence[tuple], columns: Mapping[str, str]
 ) -> DataFrame:
@@ -72,3 +86,17 @@ def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in columns]
     return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+
+
+def _stretches(dates: Iterable[date]) -> list[tuple[date, date]]:
+    """The first and last day of each run of consecutive dates."""
+    runs = groupby(enumerate(sorted(set(dates))), lambda each: each[1].toordinal() - each[0])
+    return [(run[0][1], run[-1][1]) for run in (list(days) for _, days in runs)]
+
+
+def _any_of(conditions: Iterable[str]) -> str:
+    """A balanced disjunction; a long chain would overflow the optimizer's stack."""
+    conditions = list(conditions)
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    return f"({_any_of(conditions[::2])}) OR ({_any_of(conditions[1::2])})"

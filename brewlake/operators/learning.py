@@ -15,7 +15,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.operators import features, forecasts
@@ -23,21 +23,36 @@ from brewlake.operators.forecasts import Forecast
 
 SEED = 42
 MOST_BOOSTED_TREES = 300
+FOREST_TREES = 200
 
-# How many more trees a trace grows after the best so far before it gives up.
+# How many more trees boosting grows after the best so far before it gives up.
 PATIENCE = 50
 
 # The one model of a forecast that is not divided into tiers.
 WHOLE_FLEET = "ALL"
 
-# Every task sends statistics for every open tree node, so tasks with few rows cost more than they
-# save. The upper bound keeps a task's binned rows in memory.
-_FEWEST_ROW_TREES_PER_TASK = 20_000
-_MOST_ROWS_PER_TASK = 500_000
-
 Fit = Callable[["TrainingSet"], Model]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How many partitions the train rows get. MLlib samples by partition, so it shapes a model.
+
+    It depends on the rows alone, never on the cluster, and is noted in the model's card. Every task
+    sends statistics for every open tree node, so a partition is only worth having with some rows
+    times trees; up to ``spread`` are made that way. Beyond that, ``most_rows`` keeps one in memory.
+    """
+
+    fewest_row_trees: int = 20_000
+    spread: int = 8
+    most_rows: int = 500_000
+
+    def partitions(self, rows: int, trees_at_once: int) -> int:
+        """The number of partitions for so many train rows."""
+        worthwhile = math.ceil(rows * trees_at_once / self.fewest_row_trees)
+        return max(min(worthwhile, self.spread), math.ceil(rows / self.most_rows))
+
+
 class Field(NamedTuple):
     """A column with its SQL type."""
 
@@ -62,6 +77,8 @@ class Learner:
     missing: int
     fit: Fit
     load: Callable[[str], Model]
+    trees_at_once: int = 1
+    layout: Layout = Layout()
 
     def with_tier(self, rows: DataFrame) -> DataFrame:
         """The rows with the ``tier`` whose model they belong to."""
@@ -94,17 +111,19 @@ class TrainingSet:
     test_rows: int
     baseline: float
 
-    def examples(self, trees_at_once: int = 1) -> DataFrame:
+    @property
+    def partitions(self) -> int:
+        """The number of partitions of the ``examples``."""
+        return self.learner.layout.partitions(self.train_rows, self.learner.trees_at_once)
+
+    def examples(self) -> DataFrame:
         """The rows as ``features``, ``label`` and ``is_test``.
 
         MLlib samples rows by their position. Laying them out by their keys makes that repeatable,
         from run to run and when a lost task is computed again.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worth_a_task = math.ceil(self.train_rows * trees_at_once / _FEWEST_ROW_TREES_PER_TASK)
-        tasks = max(min(worth_a_task, cores), math.ceil(self.train_rows / _MOST_ROWS_PER_TASK))
         key = [*self.learner.forecast.keys, self.learner.moment.name]
-        laid_out = self.rows.repartition(tasks, *key).sortWithinPartitions(*key)
+        laid_out = self.rows.repartition(self.partitions, *key).sortWithinPartitions(*key)
         return self.learner.vectorized(laid_out).selectExpr(
             "features", f"double({self.learner.target.name}) AS label", "split = 'test' AS is_test"
         )
@@ -139,32 +158,32 @@ def _booster(trees: int) -> GBTRegressor:
     )
 
 
-def fit_boosted_trees(training: TrainingSet) -> GBTRegressionModel:
-    """Boost until a tree no longer lowers the error on the test rows, which only decide that."""
-    booster = _booster(MOST_BOOSTED_TREES)
-    if training.test_rows:
-        booster.setParams(validationIndicatorCol="is_test", validationTol=0.0)
-    return booster.fit(training.examples())
-
+def fit_boosted_trees(training: TrainingSet, patience: int = PATIENCE) -> GBTRegressionModel:
+    """Boost as far as the ``boosting_trace`` goes, and keep the trees up to its lowest error.
 
-def fit_patiently(training: TrainingSet, patience: int = PATIENCE) -> GBTRegressionModel:
-    """Boost up to the best tree of the ``boosting_trace``. This takes several times as long."""
+    The test rows decide only that number. Without any, all trees are kept.
+    """
     if not training.test_rows:
-        return fit_boosted_trees(training)
-    errors = boosting_trace(training, patience)
-    return _booster(errors.index(min(errors)) + 1).fit(training.examples().where("NOT is_test"))
+        return _booster(MOST_BOOSTED_TREES).fit(training.examples())
+    model, errors = _grow(training, patience)
+    return _first_trees(model, errors.index(min(errors)) + 1)
 
 
 def fit_forest(training: TrainingSet) -> RandomForestRegressionModel:
     """A random forest on the train rows alone."""
     forest = RandomForestRegressor(
-        numTrees=200, maxDepth=12, minInstancesPerNode=5, seed=SEED, cacheNodeIds=True
+        numTrees=FOREST_TREES, maxDepth=12, minInstancesPerNode=5, seed=SEED, cacheNodeIds=True
     )
-    return forest.fit(training.examples(forest.getNumTrees()).where("NOT is_test"))
+    return forest.fit(training.examples().where("NOT is_test"))
 
 
 def boosting_trace(training: TrainingSet, patience: int = PATIENCE) -> list[float]:
-    """The test RMSE after each tree, until ``patience`` more trees have brought no gain.
+    """The test RMSE after each tree, until ``patience`` more trees have brought no gain."""
+    return _grow(training, patience)[1]
+
+
+def _grow(training: TrainingSet, patience: int) -> tuple[GBTRegressionModel, list[float]]:
+    """A model at least as long as its trace, and the trace.
 
     MLlib cannot add trees to a finished model. If the trace is still open, a longer model is
     grown, which starts with the same trees because it has the same seed and rows.
@@ -178,10 +197,21 @@ def boosting_trace(training: TrainingSet, patience: int = PATIENCE) -> list[floa
         errors = [math.sqrt(error) for error in squared]
         end = _out_of_patience(errors, patience)
         if end is not None or trees == MOST_BOOSTED_TREES:
-            return errors[:end]
+            return model, errors[:end]
         trees = min(2 * trees, MOST_BOOSTED_TREES)
 
 
+def _first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The model cut short. Only MLlib's Java class can be put together from trees."""
+    jvm, whole = SparkSession.active()._jvm, model._java_obj
+    first = getattr(jvm, "scala.Array").copyOf
+    parts = whole.uid(), first(whole.trees(), count), first(whole.treeWeights(), count)
+    cut = getattr(
+        jvm, "org.apache.spark.ml.regression.GBTRegressionModel"
+    )(*parts, model.numFeatures)
+    return GBTRegressionModel(whole.copyValues(cut, whole.extractParamMap()))
+
+
 def _out_of_patience(errors: Sequence[float], patience: int) -> int | None:
     """The first number of trees that lies ``patience`` past the best up to there."""
     best = 0
@@ -244,6 +274,7 @@ NEXT_CLEANING = Learner(
     missing=-1,
     fit=fit_forest,
     load=RandomForestRegressionModel.load,
+    trees_at_once=FOREST_TREES,
 )
 
 LEARNERS = (DEMAND, NEXT_CLEANING)

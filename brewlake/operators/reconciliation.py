@@ -1,14 +1,14 @@
-"""What becomes of cleaned rows: which are incomplete, and which give no fact of their own."""
+"""What becomes of cleaned rows: which are incomplete or mistimed, and which give no fact."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewlake.categories import Category
-from brewlake.functions import filenames
+from brewlake.categories import Category, Kind
+from brewlake.functions import clock, filenames
 from brewlake.functions.values import category_column
 from brewlake.operators import facts
 from brewlake.operators.facts import LOAD_ORDER, Fact
@@ -58,6 +58,44 @@ def files_with_nulls(silver: Mapping[Category, DataFrame]) -> DataFrame:
     return union_all(map(check, silver)).where("failing_rows > 0")
 
 
+def event_delays(silver: Mapping[Fact, DataFrame]) -> DataFrame:
+    """Per category, feed and machine: how its rows' times compare with those of their files.
+
+    A row is ``on_time`` if its file follows within a day. It is ``exchanged`` if that would hold
+    with day and month swapped. Any other is ``ahead`` of its file or ``late``. A cycle counts by
+    its end.
+    """
+
+    def delay_of(moment: Column) -> Column:
+        return clock.seconds_between(moment, "file_timestamp")
+
+    def timed(fact: Fact) -> DataFrame:
+        times = [silver_name(name) for name in fact.category.columns_of(Kind.TIME)]
+        moment = F.coalesce(*reversed(times))
+        delay, other_delay = delay_of(moment), delay_of(clock.exchange_day_and_month(moment))
+        timing = (
+            F.when(delay.between(0, clock.SECONDS_PER_DAY), "on_time")
+            .when(other_delay.between(0, clock.SECONDS_PER_DAY), "exchanged")
+            .when(delay < 0, "ahead")
+            .otherwise("late")
+        )
+        rows = silver[fact].where(F.col("machine_id").isNotNull() & moment.isNotNull())
+        machine = category_column(fact.category), "feed_id", "machine_id"
+        return rows.select(*machine, delay.alias("delay"), timing.alias("timing"))
+
+    timings = ("on_time", "exchanged", "ahead", "late")
+    return (
+        union_all(map(timed, silver))
+        .groupBy("category", "feed_id", "machine_id")
+        .agg(
+            F.count("*").alias("timed_rows"),
+            *(F.count_if(F.col("timing") == name).alias(name) for name in timings),
+            F.min("delay").alias("min_delay_sec"),
+            F.max("delay").alias("max_delay_sec"),
+        )
+    )
+
+
 def dropped_rows(silver: Mapping[Fact, DataFrame]) -> DataFrame:
     """Every silver row that gives no fact of its own, with the reason and the row that was kept."""
     rows = _hashed_lineage(silver)

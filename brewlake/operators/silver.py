@@ -6,6 +6,7 @@ Raw lines have ``feed_id``, ``source_file``, ``line_no`` and one string column p
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from brewlake.functions.values import category_column, indicator
 from brewlake.operators.frames import computed_once, require_columns, union_all
 from brewlake.operators.skew import lookup, running_total
 from brewlake.sources.scratch import materialize
-from brewlake.sources.sizes import leaves_cores_idle, over_all_cores
+from brewlake.sources.sizes import has_small_input, leaves_cores_idle, over_all_cores
 
 FILE = ("feed_id", "source_file")
 LINEAGE = (*FILE, "source_row_number")
@@ -24,6 +25,9 @@ LINEAGE = (*FILE, "source_row_number")
 # The most lines of one file that a single task deduplicates and numbers.
 LINES_PER_TASK = 50_000
 
+# The lines of one date that a single task cleans and writes as one Parquet file.
+LINES_PER_LOT = 1_000_000
+
 FLOW_RATES = (
     "flow_rate_left",
     "flow_rate_right",
@@ -73,32 +77,41 @@ def clean(
     category: Category,
     longest_file: int | None = None,
     lines_per_task: int = LINES_PER_TASK,
+    lines_per_date: Mapping[date, int] | None = None,
 ) -> DataFrame:
     """The silver rows: the distinct typed lines of each file, numbered by first appearance.
 
-    Log files are small, so one shuffle by file normally serves both steps. Unless the caller knows
-    the ``longest_file``, that is checked first, which Parquet statistics answer without reading
-    rows. If a file is too long, lines are spread by their values and numbered in blocks.
+    Log files are small, so one shuffle by file serves both steps. Given the ``lines_per_date``,
+    it also gathers each date into few tasks, ready to be written by date.
+
+    Unless the caller knows the ``longest_file``, that is checked first, which Parquet statistics
+    answer without reading rows. Only the lines of a file that is too long take the slower way of
+    being spread by their values and numbered in blocks.
     """
     _require_cells(lines, category)
     values = list(value_columns(category))
 
-    def distinct(typed: DataFrame) -> DataFrame:
+    def distinct(typed: DataFrame, *lot: str) -> DataFrame:
         firsts = (F.min(name).alias(name) for name in ("line_no", "file_timestamp"))
-        return typed.groupBy(*FILE, *values).agg(*firsts)
+        return typed.groupBy(*lot, *FILE, *values).agg(*firsts)
 
-    if longest_file is None:
-        all_small = lines.where(F.col("line_no") > lines_per_task).isEmpty()
-    else:
-        all_small = longest_file <= lines_per_task
+    def file_by_file(short: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy("lot", *FILE).orderBy("line_no"))
+        kept = distinct(_typed_in_lots(short, category, lines_per_date), "lot")
+        return kept.withColumn("position", position).drop("lot")
 
-    if all_small:
-        position = F.row_number().over(Window.partitionBy(*FILE).orderBy("line_no"))
-        kept = distinct(_typed_by_file(lines, category)).withColumn("position", position)
-    else:
+    def in_blocks(long: DataFrame) -> DataFrame:
         block = F.floor(F.col("line_no") / lines_per_task)
-        kept = materialize(distinct(typed_lines(lines, category)))
-        kept = running_total(kept, "position", F.lit(1), FILE, ["line_no"], block)
+        kept = materialize(distinct(typed_lines(long, category)))
+        return running_total(kept, "position", F.lit(1), FILE, ["line_no"], block)
+
+    beyond = lines.where(F.col("line_no") > lines_per_task)
+    if beyond.isEmpty() if longest_file is None else longest_file <= lines_per_task:
+        kept = file_by_file(lines)
+    else:
+        oversized = materialize(beyond.select(*FILE).distinct())
+        kept = file_by_file(filter_by_file(lines, oversized, "left_anti"))
+        kept = kept.unionByName(in_blocks(filter_by_file(lines, oversized, "left_semi")))
     return _derive(kept, category).selectExpr(
         *FILE,
         "int(position) AS source_row_number",
@@ -130,18 +143,31 @@ def _kept_cells(category: Category) -> list[str]:
     return [name for name, kind in category.columns.items() if kind is not Kind.COMPOSITE]
 
 
-def _typed_by_file(lines: DataFrame, category: Category) -> DataFrame:
-    """Typed lines, partitioned by file. Typing halves the shuffle, but needs enough read tasks."""
-    if leaves_cores_idle(lines):
-        return _typed(over_all_cores(lines, *FILE), category, _kept_cells(category))
-    return _typed(lines, category, _kept_cells(category)).repartition(*FILE)
-
+def _typed_in_lots(
+    lines: DataFrame, category: Category, lines_per_date: Mapping[date, int] | None
+) -> DataFrame:
+    """Typed lines, partitioned by a ``lot`` of whole files: one file, or a share of a date's.
 
-def _typed(lines: DataFrame, category: Category, columns: Sequence[str]) -> DataFrame:
+    Typing halves the shuffle, but needs enough read tasks.
+    """
+    lot, is_small = F.xxhash64(*FILE), leaves_cores_idle(lines)
+    if lines_per_date is not None:
+        large = {day: count for day, count in lines_per_date.items() if count > LINES_PER_LOT}
+        lots = "".join(f"'{day}', {count // LINES_PER_LOT + 1}, " for day, count in large.items())
+        share = f"pmod(hash(feed_id, source_file), nvl(map({lots}'', 1)[left(source_file, 10)], 1))"
+        lot, is_small = F.expr(f"xxhash64(left(source_file, 10), {share})"), has_small_input(lines)
+    lines = lines.withColumn("lot", lot)
+    if is_small:
+        return _typed(over_all_cores(lines, "lot"), category, _kept_cells(category), "lot")
+    return _typed(lines, category, _kept_cells(category), "lot").repartition("lot")
+
+
+def _typed(lines: DataFrame, category: Category, columns: Sequence[str], *kept: str) -> DataFrame:
     absent = {name: F.lit(None).cast("string") for name in columns if name not in lines.columns}
     typed = (lines.withColumns(absent) if absent else lines).select(
         *FILE,
         "line_no",
+        *kept,
         *(
             cells.read(name, category.columns[name], category.stray_quotes).alias(silver_name(name))
             for name in columns

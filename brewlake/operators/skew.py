@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlake.sources.scratch import materialize
-from brewlake.sources.sizes import fits_broadcast, input_bytes
+from brewlake.sources.sizes import estimated_bytes, input_bytes, seems_small
+
+# The most rows of a lookup table that are broadcast.
+BROADCAST_ROWS = 400_000
 
 _MOST_SALTS = 64
 
@@ -22,16 +25,21 @@ def lookup(
 ) -> DataFrame:
     """Join many rows, some of whose keys are hot, to a table with one row per key.
 
-    A table that is known to be small is broadcast. Otherwise the rows of each key are salted by a
-    hash of ``spread_by``, which a repeated task computes alike. The table is copied for every salt,
-    so there are only as many as keep the copies within a quarter of the rows' size.
+    A table is broadcast only after its rows have been counted. Spark's estimate comes from
+    compressed bytes and knows nothing of exploded lists, so it only tells whether counting is worth
+    it. Otherwise the rows of each key are salted by a hash of ``spread_by``, which a repeated task
+    computes alike. The table is copied for every salt, so there are only as many as keep the copies
+    within a quarter of the rows' size.
 
     The salt also puts a shuffle right below the join on both sides. Only then can adaptive
     execution split what is still skewed; it cannot next to a table that is grouped by the key.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
     salts = min(max(input_bytes(rows) // (4 * input_bytes(table) + 1), 1), _MOST_SALTS)
+    if seems_small(table):
+        if estimated_bytes(table) == 0 or table.count() <= BROADCAST_ROWS:
+            return rows.join(F.broadcast(table), list(on), how)
+        # Without this hint, Spark would broadcast the table on the same wrong estimate.
+        table, salts = table.hint("merge"), 1
     salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "salt"], how).drop("salt")

@@ -20,6 +20,7 @@ from brewlake.operators.manifests import entries
 from brewlake.operators.skew import lookup
 
 CHANNEL = ("feed_id", "category")
+VERSION = (*CHANNEL, "bronze_name", "size_bytes", "modified_at")
 SLOT_SECONDS = 300
 
 # A file younger than this may still be being written.
@@ -28,6 +29,9 @@ SETTLING_TIME = timedelta(minutes=1)
 # Where a channel starts that has neither a watermark nor a landed file.
 DEFAULT_START = datetime(2023, 2, 20)
 
+_IS_COPIED = "is_hit AND NOT is_displaced AND status IN ('new', 'changed')"
+_HAS_FAILED = f"is_hit AND status != 'unchanged' AND NOT ({_IS_COPIED})"
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -43,6 +47,9 @@ ONE_RUN = Limits(misses_before_hit=96, misses_after_hit=24, slots=5_000)
 # Every new run starts with the more patient limit, so repeated runs get as far as this one.
 REPEATED_RUNS = Limits(ONE_RUN.misses_before_hit, ONE_RUN.misses_before_hit, slots=None)
 
+# A run that only fetches what earlier runs could not read.
+NO_PROBING = Limits(ONE_RUN.misses_before_hit, ONE_RUN.misses_after_hit, slots=0)
+
 
 def slot_files(share: DataFrame) -> DataFrame:
     """The listing of the files that are named exactly as a site names its regular deliveries."""
@@ -87,7 +94,8 @@ def start_points(share: DataFrame, manifests: DataFrame, state: DataFrame) -> Da
 def due_files(share: DataFrame, starts: DataFrame, now: datetime, limits: Limits) -> DataFrame:
     """The files in the slots after each channel's start that are old enough to be taken.
 
-    ``is_hit`` tells whether the run gets that far.
+    ``is_hit`` tells whether the run gets that far. Should one name turn up in two folders of a
+    share, its latest file fills the slot, and any other ``is_displaced``.
     """
     offset = clock.seconds_between("start_time", "file_time")
     due = (
@@ -102,28 +110,38 @@ def due_files(share: DataFrame, starts: DataFrame, now: datetime, limits: Limits
     out_of_reach = F.col("slot") - previous - 1 >= patience
     if limits.slots is not None:
         out_of_reach |= F.col("slot") > limits.slots
-    # Should one name turn up in two folders of a share, only its latest file is kept.
-    return (
-        due.withColumn("previous_slot", F.lag("slot", 1, 0).over(in_order))
-        .where(F.col("slot") > previous)
-        .withColumn("is_hit", ~F.max(out_of_reach).over(in_order))
+    return due.withColumn("previous_slot", F.lag("slot", 1, 0).over(in_order)).withColumns(
+        {"is_hit": ~F.max(out_of_reach).over(in_order), "is_displaced": F.col("slot") == previous}
     )
 
 
-def compared_with_landed(files: DataFrame, manifests: DataFrame) -> DataFrame:
+def with_retries(due: DataFrame, share: DataFrame, failed: DataFrame) -> DataFrame:
+    """Add the ``failed`` paths that the share still lists, as hits without a slot."""
+    missed = failed.join(due.where("is_hit"), "source_path", "left_anti")
+    retried = slot_files(share).join(missed, "source_path", "left_semi")
+    retried = retried.withColumns({"is_hit": F.lit(True), "is_displaced": F.lit(False)})
+    return due.join(missed, "source_path", "left_anti").unionByName(retried, True)
+
+
+def landed_versions(manifests: DataFrame) -> DataFrame:
+    """The channel, ``bronze_name``, ``size_bytes`` and ``modified_at`` of each listed copy."""
+    landed = entries(manifests, "bronze_name", "size_bytes", "source_lastwrite_utc")
+    return landed.withColumnRenamed("source_lastwrite_utc", "modified_at").select(*VERSION)
+
+
+def compared_with_landed(files: DataFrame, landed: DataFrame) -> DataFrame:
     """Add each file's ``status``, and the ``bronze_name`` to store it under.
 
-    A file is ``new`` if its name has never landed, ``unchanged`` if it has with this size and write
-    time, and ``changed`` otherwise. The few files of a regular run are broadcast, so the entries of
-    all earlier runs are read but not shuffled.
+    A file is ``new`` if its name is not among the ``landed`` versions, ``unchanged`` if it is with
+    this size and write time, and ``changed`` otherwise. The few files of a regular run are
+    broadcast, so the landed versions are not shuffled.
     """
     name = [*CHANNEL, "file_name"]
-    landed = entries(manifests, "bronze_name", "size_bytes", "source_lastwrite_utc")
-    landed = landed.withColumnsRenamed({"bronze_name": "file_name", "size_bytes": "landed_bytes"})
+    landed = landed.select(*VERSION).toDF(*name, "landed_bytes", "source_lastwrite_utc")
     same_version = F.expr("landed_bytes = size_bytes AND source_lastwrite_utc = modified_at")
     versions = files.select(*name, "source_path", "size_bytes", "modified_at")
     statuses = (
-        lookup(landed, versions, name, ["manifest_name", "entry_no"], "inner")
+        lookup(landed, versions, name, ["source_lastwrite_utc"], "inner")
         .groupBy("source_path")
         .agg(F.when(F.bool_or(same_version), "unchanged").otherwise("changed").alias("status"))
     )
@@ -134,24 +152,42 @@ def compared_with_landed(files: DataFrame, manifests: DataFrame) -> DataFrame:
 
 
 def files_to_copy(due: DataFrame) -> DataFrame:
-    """The hits that have not landed in this version yet."""
-    return due.where("is_hit AND status != 'unchanged'")
+    """The hits that have not landed in this version yet, and have not failed."""
+    return due.where(_IS_COPIED)
+
+
+def with_failures(due: DataFrame, copies: DataFrame) -> DataFrame:
+    """Give the status ``unreadable`` to the files to copy that are not among the ``copies``."""
+    marked = due.join(copies.selectExpr("source_path", "true AS is_there"), "source_path", "left")
+    status = f"IF({_IS_COPIED} AND is_there IS NULL, 'unreadable', status)"
+    return marked.withColumn("status", F.expr(status)).drop("is_there")
+
+
+def failed_files(due: DataFrame) -> DataFrame:
+    """The hits that should have been copied but were not, with the ``reason``."""
+    reason = F.expr("IF(is_displaced, 'displaced', status)")
+    return due.where(_HAS_FAILED).withColumn("reason", reason)
 
 
 def run_summary(due: DataFrame, starts: DataFrame, now: datetime, limits: Limits) -> DataFrame:
     """The counters of every channel, why its run ended and where its watermark then stands.
 
+    A file that fails still fills its slot, but the watermark ends at the last one that did not.
     ``runs`` is the number of single runs that find the hits, and ``stranded`` counts the files
     that are left behind. Counting runs takes a channel's slot numbers in order; at 288 a day, even
     years of backlog are a small list.
     """
-    hit = F.col("is_hit")
+    hit = F.expr("is_hit AND NOT is_displaced AND slot IS NOT NULL")
+    is_copied, has_failed = F.expr(_IS_COPIED), F.expr(_HAS_FAILED)
     counters = {
         "hits": F.count_if(hit),
+        "copied": F.count_if(is_copied),
         "skipped": F.count_if(hit & (F.col("status") == "unchanged")),
-        "renamed": F.count_if(hit & (F.col("status") == "changed")),
-        "stranded": F.count_if(~hit),
+        "renamed": F.count_if(is_copied & (F.col("status") == "changed")),
+        "errors": F.count_if(has_failed),
+        "stranded": F.count_if(F.expr("NOT is_hit AND NOT is_displaced")),
         "last_hit": F.max(F.when(hit, F.col("slot"))),
+        "last_landed": F.max(F.when(hit & ~has_failed, F.col("slot"))),
         "runs": _single_runs(F.sort_array(F.collect_list(F.when(hit, F.col("slot"))))),
     }
     counted = due.groupBy(*CHANNEL).agg(*(value.alias(name) for name, value in counters.items()))
@@ -168,16 +204,17 @@ def run_summary(due: DataFrame, starts: DataFrame, now: datetime, limits: Limits
         .when(probed == available, "cutoff")
         .otherwise("cap")
     )
-    copied = F.col("hits") - F.col("skipped")
+    watermark = clock.add_seconds("start_time", F.col("last_landed") * SLOT_SECONDS)
     return channels.select(
         *CHANNEL,
         probed.alias("probed"),
-        copied.alias("copied"),
+        "copied",
         "skipped",
         "renamed",
         stop_reason.alias("stop_reason"),
-        clock.add_seconds("start_time", F.col("last_hit") * SLOT_SECONDS).alias("watermark_time"),
-        (F.col("copied_before") + copied).alias("copied_count"),
+        watermark.alias("watermark_time"),
+        (F.col("copied_before") + F.col("copied")).alias("copied_count"),
+        "errors",
         "runs",
         "hits",
         "stranded",
@@ -197,7 +234,7 @@ def new_manifests(due: DataFrame, starts: DataFrame, now: datetime) -> DataFrame
         "bronze_name",
         clock.literal(now).alias("copied_utc"),
     )
-    part = F.floor((F.col("slot") - 1) / ONE_RUN.slots).alias("part")
+    part = F.expr(f"coalesce(slot - 1, 0) DIV {ONE_RUN.slots} AS part")
     listed = files_to_copy(due).select("feed_id", part, entry.alias("entry"))
     every_feed = starts.select("feed_id", F.lit(0).alias("part"))
     suffix = F.when(F.col("part") > 0, F.format_string("_%05d", "part")).otherwise("")
@@ -265,7 +302,7 @@ def reconcile(
         .otherwise("ahead")
     )
     return (
-        compared_with_landed(slot_files(share), manifests)
+        compared_with_landed(slot_files(share), landed_versions(manifests))
         .join(starts, list(CHANNEL))
         .select(
             "feed_id",

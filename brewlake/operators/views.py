@@ -1,5 +1,6 @@
 """The reporting views: stored facts with their dimensions in readable form.
 
+They are SQL, so that a catalog can keep them for all sessions.
 Every view also shows the fact's own key, which is its row hash, and its load time.
 """
 
@@ -8,29 +9,26 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
-from brewlake.functions.values import hex_digits
-from brewlake.operators.dimensions import ALERT_ATTRIBUTES, codes_of
+from brewlake.operators.dimensions import ALERT_ATTRIBUTES
 from brewlake.operators.facts import ALERTS, CLEANING, PRODUCTION, RINSE, CodeColumn, Fact
 from brewlake.operators.silver import LINEAGE
-from brewlake.operators.skew import lookup
 
 BOOKKEEPING = ("fact_key", "gold_loaded_utc")
 
 _FIRST = (*LINEAGE, "machine_id", "machine_name")
 
 
-class Dimensions(NamedTuple):
-    """The stored dimension tables."""
+class Sources(NamedTuple):
+    """A query for the rows of a fact table, and one for each dimension."""
 
-    machines: DataFrame
-    dates: DataFrame
-    times: DataFrame
-    codes: DataFrame
+    facts: str
+    machines: str
+    dates: str
+    times: str
+    codes: str
 
 
-def production(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+def production(sources: Sources) -> str:
     """Drinks with their machine, product, hopper and stop reason."""
     amounts = ("coffee_amount", "water_amount", "milk_amount")
     described = {
@@ -38,7 +36,10 @@ def production(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
         "hopper_key": ("try_cast(code AS int) AS hopper_code", "label AS hopper_name"),
         "stop_key": ("label AS stop_reason",),
     }
-    return _joined(facts, PRODUCTION, dimensions, described).selectExpr(
+    return _select(
+        sources,
+        PRODUCTION,
+        described,
         *_FIRST,
         "location",
         "full_date",
@@ -60,11 +61,14 @@ def production(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def cleaning(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+def cleaning(sources: Sources) -> str:
     """Cleaning cycles with their machine and their powder, tablet and detergent statuses."""
     roles = {column: column.key.removesuffix("_key") for column in CLEANING.codes}
     described = {column.key: (f"label AS {role}_name",) for column, role in roles.items()}
-    return _joined(facts, CLEANING, dimensions, described).selectExpr(
+    return _select(
+        sources,
+        CLEANING,
+        described,
         *_FIRST,
         "full_date",
         "full_time",
@@ -77,13 +81,16 @@ def cleaning(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def rinse(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+def rinse(sources: Sources) -> str:
     """Rinses with their machine, rinse type and four flow statuses."""
     flows = (column for column in RINSE.codes if column.dimension == "flow")
     roles = {column: column.key.removesuffix("_key") for column in flows}
     described = {column.key: (f"label AS {role}_name",) for column, role in roles.items()}
     described["rinse_type_key"] = ("label AS rinse_name", "detail AS rinse_description")
-    return _joined(facts, RINSE, dimensions, described).selectExpr(
+    return _select(
+        sources,
+        RINSE,
+        described,
         *_FIRST,
         "full_date",
         "full_time",
@@ -98,10 +105,12 @@ def rinse(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def alerts(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+def alerts(sources: Sources) -> str:
     """Alerts with their machine, and with the dimension's description in place of their own."""
-    facts = facts.drop("typography", "type_number")
-    return _joined(facts, ALERTS, dimensions, {"alert_type_key": ALERT_ATTRIBUTES}).selectExpr(
+    return _select(
+        sources,
+        ALERTS,
+        {"alert_type_key": ALERT_ATTRIBUTES},
         *_FIRST,
         "full_date",
         "full_time",
@@ -112,7 +121,7 @@ def alerts(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-VIEWS: dict[Fact, Callable[[DataFrame, Dimensions], DataFrame]] = {
+VIEWS: dict[Fact, Callable[[Sources], str]] = {
     PRODUCTION: production,
     CLEANING: cleaning,
     RINSE: rinse,
@@ -120,21 +129,34 @@ VIEWS: dict[Fact, Callable[[DataFrame, Dimensions], DataFrame]] = {
 }
 
 
-def _joined(
-    facts: DataFrame, fact: Fact, dimensions: Dimensions, described: dict[str, tuple[str, ...]]
-) -> DataFrame:
-    """Look up every key of a fact. ``described`` lists the attributes to take for each code key."""
-    tables = [
-        dimensions.machines.select("machine_key", "machine_name", "location"),
-        dimensions.dates.select("date_key", "full_date"),
-        dimensions.times.select("time_key", "full_time"),
-    ]
-    for column in fact.codes:
-        key = f"code_key AS {column.key}"
-        tables.append(codes_of(dimensions.codes, column.dimension, key, *described[column.key]))
-    for table in tables:
-        facts = lookup(facts, table, on=table.columns[:1], spread_by=LINEAGE)
-    return facts.withColumn("fact_key", hex_digits("source_row_hash"))
+def _select(
+    sources: Sources, fact: Fact, described: dict[str, tuple[str, ...]], *shown: str
+) -> str:
+    """Look up every key of a fact. ``described`` lists the attributes to take for each code key.
+
+    Only dates and minutes are bounded, and marked for broadcast. Adaptive execution decides on the
+    other joins by their measured size, and splits a hot key, as both sides are plain scans.
+    """
+    taken = {attribute.split()[-1] for each in described.values() for attribute in each}
+    own = [name for name in fact.all_columns if name not in taken]
+    own += ["machine_key", *described, "lower(hex(source_row_hash)) AS fact_key", "gold_loaded_utc"]
+    codes = (
+        f"LEFT JOIN (SELECT code_key AS {column.key}, {', '.join(described[column.key])}"
+        f" FROM codes WHERE dimension = '{column.dimension}') USING ({column.key})"
+        for column in fact.codes
+    )
+    return "\n".join(
+        [
+            f"WITH {', '.join(f'{name} AS ({rows})' for name, rows in sources._asdict().items())}",
+            f"SELECT /*+ BROADCAST(days, minutes) */ {', '.join(shown)}",
+            f"FROM (SELECT {', '.join(own)} FROM facts)",
+            "LEFT JOIN (SELECT machine_key, machine_name, location FROM machines)",
+            "USING (machine_key)",
+            "LEFT JOIN (SELECT date_key, full_date FROM dates) AS days USING (date_key)",
+            "LEFT JOIN (SELECT time_key, full_time FROM times) AS minutes USING (time_key)",
+            *codes,
+        ]
+    )
 
 
 def _codes_and_names(roles: dict[CodeColumn, str]) -> list[str]:

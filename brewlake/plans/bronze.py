@@ -2,21 +2,25 @@
 
 The store keeps each file as one Parquet row, because a fleet delivers billions of tiny files.
 Copies, manifests and watermarks are one batch, so a stop can neither lose an entry nor copy twice.
+A file that cannot be read holds up no other. It is listed, and every later run tries it again.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewlake.errors import FilesFailedError
 from brewlake.functions import clock
 from brewlake.operators import slots
+from brewlake.operators.frames import among, distinct_values, named_for
 from brewlake.operators.manifests import MANIFEST
+from brewlake.operators.skew import lookup
 from brewlake.session import run_together
-from brewlake.sources.lake import Lake, Mode, Table
+from brewlake.sources.lake import Batch, Lake, Mode, Table
 from brewlake.sources.manifest_files import ENTRIES
 
 FILES = Table(
@@ -77,6 +81,7 @@ RUNS = Table(
         "stop_reason": "string",
         "watermark_time": "timestamp_ntz",
         "copied_count": "bigint",
+        "errors": "bigint",
         "runs": "bigint",
         "hits": "bigint",
         "stranded": "bigint",
@@ -84,6 +89,23 @@ RUNS = Table(
     },
 )
 
+# The files that are still to be fetched: ``unreadable`` ones, and those ``displaced`` by a file of
+# the same name in another folder, which the next run lands under a second name.
+FAILED_FILES = Table(
+    "bronze/failed_files",
+    {
+        "feed_id": "bigint",
+        "category": "string",
+        "source_path": "string",
+        "reason": "string",
+        "tried_utc": "timestamp_ntz",
+    },
+    Mode.REPLACE_TABLE,
+)
+
+# A run with more distinct file names than this tells the scan only their dates.
+_MOST_NAMES = 2_000
+
 
 class Bookkeeping(NamedTuple):
     """The manifests and saved state of ingestion that took place before this lake existed."""
@@ -105,56 +127,104 @@ def ingest(
     to files that the first attempt would not have reached. With ``catch_up``, the run gets as far
     as repeating it until no watermark moves would.
     """
-    limits = slots.REPEATED_RUNS if catch_up else slots.ONE_RUN
+    return _run(lake, share, now, earlier, slots.REPEATED_RUNS if catch_up else slots.ONE_RUN)
+
+
+def retry_failed(
+    lake: Lake, share: DataFrame, now: datetime, earlier: Bookkeeping | None = None
+) -> DataFrame:
+    """A run of ``ingest`` that fetches nothing but the ``FAILED_FILES``, and moves no watermark."""
+    return _run(lake, share, now, earlier, slots.NO_PROBING)
+
+
+def raise_on_errors(summary: DataFrame) -> None:
+    """Signal failure if a run could not copy some of its files."""
+    errors = summary.agg(F.sum("errors")).first()[0]
+    if errors:
+        raise FilesFailedError(f"{errors} file(s) could not be copied; see {FAILED_FILES.path}")
+
+
+def manifests(lake: Lake, listed: DataFrame | None = None) -> DataFrame:
+    """The lake's own manifests, or those ``listed``, with ``is_done`` as the lake knows it."""
+    if listed is None:
+        listed = lake.read(MANIFESTS).withColumn("is_done", F.lit(False))
+    return _with_done(listed, lake.read(DONE_MANIFESTS))
+
+
+def unread_manifests(batch: Batch) -> DataFrame:
+    """The ``manifests`` written since the last batch that asked for these."""
+    listed = batch.unread(MANIFESTS, "clean").withColumn("is_done", F.lit(False))
+    oldest = listed.select(F.min("manifest_name")).scalar()
+    done = batch.lake.read(DONE_MANIFESTS).where(F.col("manifest_name") >= oldest)
+    return _with_done(listed, done)
+
+
+def landed_files(lake: Lake) -> DataFrame:
+    """The bronze store as input for cleaning, which knows each file by its bronze name."""
+    return lake.read(FILES).withColumnRenamed("bronze_name", "source_file")
+
+
+def _run(
+    lake: Lake, share: DataFrame, now: datetime, earlier: Bookkeeping | None, limits: slots.Limits
+) -> DataFrame:
     with lake.batch("ingest") as batch:
         if lake.exists(RUNS) and not _summary(lake, now).isEmpty():
             return _summary(lake, now)
 
-        listed, state = manifests(lake), lake.read(STATE)
-        if earlier is not None:
-            listed = listed.unionByName(earlier.manifests)
-            state = state if lake.exists(STATE) else earlier.state
+        # The lake's own manifests are not needed: its state and its copies say the same.
+        listed = manifests(lake).limit(0) if earlier is None else earlier.manifests
+        state = lake.read(STATE) if earlier is None or lake.exists(STATE) else earlier.state
+        failed_before = lake.read(FAILED_FILES)
         starts = batch.stage(slots.start_points(share, listed, state))
         due = batch.stage(slots.due_files(share, starts, now, limits))
-        due = batch.stage(slots.compared_with_landed(due, listed))
+        if has_retries := lake.exists(FAILED_FILES) and not failed_before.isEmpty():
+            due = batch.stage(slots.with_retries(due, share, failed_before))
+
+        due = due.withColumn("file_date", clock.date_of("file_time"))
+        dates = distinct_values(due.where("is_hit"), "file_date")
+        landed = lake.read(FILES).where(among("file_date", dates)).select(*slots.VERSION)
+        landed = landed.unionByName(slots.landed_versions(listed))
+        due = batch.stage(slots.compared_with_landed(due, landed))
+
+        wanted = slots.files_to_copy(due)
+        batch.write(FILES, _copies(share, wanted, dates, now))
+        due = batch.stage(slots.with_failures(due, batch.written(FILES)))
 
         def save_progress() -> None:
             summary = slots.run_summary(due, starts, now, limits)
             batch.write(RUNS, summary.withColumn("run_utc", clock.literal(now)))
             batch.write(STATE, slots.next_state(state, batch.written(RUNS), now))
 
+        def save_failures() -> None:
+            failed = slots.failed_files(due).withColumn("tried_utc", clock.literal(now))
+            if has_retries or not failed.isEmpty():
+                untried = failed_before.join(due.where("is_hit"), "source_path", "left_anti")
+                batch.write(FAILED_FILES, untried.unionByName(failed.select(*untried.columns)))
+
         run_together(
             lake.spark,
-            lambda: batch.write(FILES, _copies(share, due, now)),
             lambda: batch.write(MANIFESTS, slots.new_manifests(due, starts, now)),
             save_progress,
+            save_failures,
         )
     return batch.written(RUNS)
 
 
-def manifests(lake: Lake, listed: DataFrame | None = None) -> DataFrame:
-    """The lake's own manifests, or those ``listed``, with ``is_done`` as the lake knows it."""
-    if listed is None:
-        listed = lake.read(MANIFESTS).withColumn("is_done", F.lit(False))
-    marked = listed.join(lake.read(DONE_MANIFESTS), list(MANIFEST), "left")
+def _with_done(listed: DataFrame, done: DataFrame) -> DataFrame:
+    marked = listed.join(done, list(MANIFEST), "left")
     return marked.withColumn("is_done", F.expr("is_done OR done_utc IS NOT NULL")).drop("done_utc")
 
 
-def landed_files(lake: Lake) -> DataFrame:
-    """The bronze store as input for cleaning, which knows each file by its bronze name."""
-    return lake.read(FILES).withColumnRenamed("bronze_name", "source_file")
-
-
 def _summary(lake: Lake, now: datetime) -> DataFrame:
     return lake.read(RUNS).where(F.col("run_utc") == clock.literal(now))
 
 
-def _copies(share: DataFrame, due: DataFrame, now: datetime) -> DataFrame:
-    contents = share.select("source_path", "content")
-    return contents.join(slots.files_to_copy(due), "source_path").withColumns(
-        {
-            "source_name": F.col("file_name"),
-            "copied_utc": clock.literal(now),
-            "file_date": clock.date_of("file_time"),
-        }
-    )
+def _copies(share: DataFrame, wanted: DataFrame, dates: list[date], now: datetime) -> DataFrame:
+    """The wanted files that can be read. Their few names, alike in all feeds, narrow the scan."""
+    names = [name for (name,) in wanted.select("file_name").distinct().take(_MOST_NAMES + 1)]
+    is_due = named_for("file_name", dates)
+    if 0 < len(names) <= _MOST_NAMES:
+        is_due = F.expr(f"file_name IN ({', '.join(map(repr, names))})")
+    contents = share.where(is_due).select("source_path", "content").dropna()
+    copies = lookup(contents, wanted, ["source_path"], ["source_path"], "inner")
+    return copies.withColumns({"source_name": F.col("file_name"), "copied_utc": clock.literal(now)})

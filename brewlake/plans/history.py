@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.categories import CLEANING, PRODUCT, Category
+from brewlake.errors import FilesFailedError
+from brewlake.functions import clock
 from brewlake.operators import learning
-from brewlake.operators.frames import among
-from brewlake.operators.silver import silver_name, typed_lines, value_columns
+from brewlake.operators.frames import among, falls_on
+from brewlake.operators.silver import FILE, filter_by_file, silver_name, typed_lines, value_columns
 from brewlake.plans import silver
 from brewlake.sources.lake import Batch, Lake, Table
 
@@ -44,7 +46,7 @@ def _history(name: str, category: Category, machine: str, time: str, *others: st
         f"history/{name}",
         {**columns, "merge_run": "int", "month_key": "int"},
         partition_by=("month_key",),
-        sort_by=tuple(columns),
+        sort_by=(silver_name(time),),
     )
     return History(category, cells, silver_name(time), table)
 
@@ -55,6 +57,21 @@ CLEANINGS = _history("cleanings", CLEANING, "machine_id", "timestamp_start")
 # The history that each forecast learns from.
 LEARNED_FROM = {learning.DEMAND: DRINKS, learning.NEXT_CLEANING: CLEANINGS}
 
+SKIPPED_FILES = {
+    kept: Table(
+        f"{kept.table.path}_skipped_files",
+        {
+            "category": "string",
+            "feed_id": "bigint",
+            "source_file": "string",
+            "file_rows": "bigint",
+            "rows_read": "bigint",
+            "merge_run": "int",
+        },
+    )
+    for kept in (DRINKS, CLEANINGS)
+}
+
 
 class MergeReport(NamedTuple):
     """The number of a merge, and how many distinct keys it read, already knew and appended."""
@@ -65,23 +82,64 @@ class MergeReport(NamedTuple):
     new_keys: int
 
 
-def merge(lake: Lake, history: History, silver_rows: DataFrame | None = None) -> MergeReport:
-    """Append the unseen keys of ``silver_rows``, by default of all readable files of the lake."""
-    if silver_rows is None:
-        silver_rows = lake.read(silver.ROWS[history.category], skip_unreadable=True)
-    with lake.batch(f"merge_{history.category.history_table}") as batch:
+class SilverMergeReport(NamedTuple):
+    """A merge's ``keys``, how many cleaned files it read and skipped, and the ``skipped`` ones."""
+
+    keys: MergeReport
+    files_read: int
+    files_skipped: int
+    skipped: DataFrame
+
+    def raise_on_errors(self) -> None:
+        """Signal failure if any file was skipped."""
+        if self.files_skipped:
+            raise FilesFailedError(f"{self.files_skipped} silver file(s) are damaged; repair them")
+
+
+def merge(lake: Lake, history: History, silver_rows: DataFrame) -> MergeReport:
+    """Append the unseen keys of ``silver_rows``."""
+    with lake.batch(_job(history)) as batch:
         report = append_keys(batch, history, history.keys(silver_rows))
     log.info("%s: %s", history.table.path, report)
     return report
 
 
+def merge_silver(lake: Lake, history: History) -> SilverMergeReport:
+    """Append the unseen keys of the lake's sound silver files, and list the damaged ones.
+
+    A file is damaged if it gives fewer rows than cleaning wrote for it. It is then skipped whole.
+    """
+    category, skipped_files = history.category, SKIPPED_FILES[history]
+    with lake.batch(_job(history)) as batch:
+        # The log is read first, so that a file cleaned meanwhile cannot seem to have lost rows.
+        cleaned = silver.cleaned_files(lake).where(F.col("category") == category.name)
+        stored = lake.read(silver.ROWS[category], skip_unreadable=True)
+        rows = batch.stage(stored.select(*FILE, *map(silver_name, history.cells)))
+        damaged = silver.files_short_of_rows(cleaned, rows)
+        batch.write(skipped_files, damaged.withColumn("merge_run", F.lit(batch.run)))
+        skipped = batch.written(skipped_files)
+        keys = append_keys(batch, history, history.keys(filter_by_file(rows, skipped, "left_anti")))
+    files_skipped = skipped.count()
+    report = SilverMergeReport(keys, cleaned.count() - files_skipped, files_skipped, skipped)
+    log.info("%s: %s from %d files", history.table.path, keys, report.files_read)
+    if files_skipped:
+        log.warning("skipped %d damaged file(s), which %s names", files_skipped, skipped_files.path)
+    return report
+
+
 def append_keys(batch: Batch, history: History, keys: DataFrame) -> MergeReport:
-    """Write the keys that the history lacks. Only the months that they fall in are compared."""
+    """Write the keys that the history lacks. Only the days that they fall on are compared."""
     month = F.year(history.time) * 100 + F.month(history.time)
     source = batch.stage(keys.distinct()).withColumn("month_key", month)
-    per_month = dict(source.groupBy("month_key").count().collect())
-    stored = batch.lake.read(history.table).where(among("month_key", per_month))
+    per_day = dict(source.groupBy(clock.date_of(history.time)).count().collect())
+    months = {day.year * 100 + day.month for day in per_day}
+    stored = batch.lake.read(history.table)
+    stored = stored.where(among("month_key", months) & falls_on(history.time, per_day))
     unseen = source.join(stored, keys.columns, "left_anti")
     batch.write(history.table, unseen.withColumn("merge_run", F.lit(batch.run)))
-    source_keys, new_keys = sum(per_month.values()), batch.written(history.table).count()
+    source_keys, new_keys = sum(per_day.values()), batch.written(history.table).count()
     return MergeReport(batch.run, source_keys, source_keys - new_keys, new_keys)
+
+
+def _job(history: History) -> str:
+    return f"merge_{history.category.history_table}"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping
 from datetime import datetime
+from functools import partial
 from threading import Lock
 from typing import NamedTuple
 
@@ -13,9 +15,13 @@ from brewlake.operators import constraints, dimensions, views
 from brewlake.operators.facts import FACTS, Fact
 from brewlake.operators.frames import union_all
 from brewlake.session import for_each, run_together
+from brewlake.sources.folders import Folder
 from brewlake.sources.lake import Batch, Lake, Mode, Table
 
-MACHINES = Table(
+# Every commit to a table of the star schema brings the reporting views up to date.
+_star_table = partial(Table, on_commit=lambda lake: refresh_views(lake))
+
+MACHINES = _star_table(
     "gold/dim_machine",
     {
         "machine_key": "bigint",
@@ -31,7 +37,7 @@ MACHINES = Table(
     },
 )
 
-DATES = Table(
+DATES = _star_table(
     "gold/dim_date",
     {
         "date_key": "int",
@@ -48,7 +54,7 @@ DATES = Table(
     },
 )
 
-TIMES = Table(
+TIMES = _star_table(
     "gold/dim_time",
     {
         "time_key": "int",
@@ -63,7 +69,7 @@ TIMES = Table(
     Mode.REPLACE_TABLE,
 )
 
-CODES = Table(
+CODES = _star_table(
     "gold/dim_codes",
     {"dimension": "string", "code": "string", "code_key": "bigint", **dimensions.CODE_ATTRIBUTES},
     Mode.REPLACE_TABLE,
@@ -71,7 +77,7 @@ CODES = Table(
 
 # Facts keep the machine id and codes beside their surrogate keys, so most reports need no join.
 FACT_TABLES = {
-    fact: Table(
+    fact: _star_table(
         f"gold/fact_{fact.name}",
         {
             **fact.all_columns,
@@ -87,7 +93,9 @@ FACT_TABLES = {
     for fact in FACTS
 }
 
+_DIMENSIONS = (MACHINES, DATES, TIMES, CODES)
 _TURNS: dict[str, Lock] = {}
+_CATALOG_TURN = Lock()
 
 
 class KeyTables(NamedTuple):
@@ -109,7 +117,7 @@ def set_up(
     With a catalog, returns the merged codes with the ``outcome`` of each.
     """
     with lake.batch("setup") as batch:
-        tables = (MACHINES, DATES, TIMES, CODES, *FACT_TABLES.values())
+        tables = (*_DIMENSIONS, *FACT_TABLES.values())
         missing = {table for table in tables if not lake.exists(table)}
         rows = {}
         if TIMES in missing:
@@ -133,10 +141,11 @@ def bootstrap(
     catalog: DataFrame,
     machines: DataFrame | None = None,
     codes: DataFrame | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """``set_up``, and define the reporting views. Doing it again changes no key or attribute."""
     merged = set_up(lake, catalog, machines, codes)
-    define_views(lake)
+    define_views(lake, database=database)
     return merged
 
 
@@ -145,21 +154,51 @@ def view_name(fact: Fact) -> str:
     return f"vw_fact_{fact.name}_enriched"
 
 
-def define_views(lake: Lake, kinds: Iterable[Fact] = FACTS) -> dict[Fact, DataFrame]:
-    """Offer the reporting views to the session, over the tables as they are now."""
-    # Facts are read first. Dimensions only grow, so the keys resolve even if a load commits now.
-    stored = {fact: lake.read(FACT_TABLES[fact]) for fact in kinds}
-    described = _dimensions(lake)
-    defined = for_each(lake.spark, stored, lambda fact: views.VIEWS[fact](stored[fact], described))
-    for fact, view in defined.items():
-        view.createOrReplaceTempView(view_name(fact))
-    return defined
+def view(lake: Lake, fact: Fact) -> DataFrame:
+    """The rows of a fact's reporting view as they are now."""
+    return lake.spark.sql(_view_sql(lake, fact))
+
+
+def define_views(lake: Lake, kinds: Iterable[Fact] = FACTS, database: str | None = None) -> None:
+    """Put the reporting views into a database of the catalog, by default the current one.
+
+    From then on they follow every commit to the lake. All sessions of the application see them, and
+    with a shared metastore all applications do. Views of the same name over another lake give way.
+    """
+    database = database or lake.spark.catalog.currentDatabase()
+    with _CATALOG_TURN:
+        for fact in kinds:
+            Folder(lake.spark, f"{lake.root}/_views/{fact.name}").mark(database)
+        names = {fact: f"`{database}`.{view_name(fact)}" for fact in kinds}
+        for_each(
+            lake.spark, names, lambda fact: _define(lake, fact, "CREATE OR REPLACE", names[fact])
+        )
+
+
+def refresh_views(lake: Lake) -> None:
+    """Bring the views that were defined over this lake up to its latest commit."""
+
+    def refresh(fact: Fact, name: str) -> None:
+        if not lake.spark.catalog.tableExists(name):
+            return
+        (text,) = lake.spark.sql(f"SHOW CREATE TABLE {name}").collect()[0]
+        if _digest(lake.root) in text and _stamp(lake, fact) not in text:
+            _define(lake, fact, "ALTER", name)
+
+    defined = [
+        (fact, f"`{database}`.{view_name(fact)}")
+        for fact in FACTS
+        for database in Folder(lake.spark, f"{lake.root}/_views/{fact.name}").names()
+    ]
+    if defined:
+        with _CATALOG_TURN:
+            for_each(lake.spark, defined, lambda each: refresh(*each))
 
 
 def check_constraints(lake: Lake) -> DataFrame:
     """For each key of each fact table, how many rows were ``checked`` and are ``violations``."""
     stored = {fact: lake.read(table) for fact, table in FACT_TABLES.items()}
-    return constraints.violations(stored, _dimensions(lake))
+    return constraints.violations(stored, constraints.Dimensions(*map(lake.read, _DIMENSIONS)))
 
 
 def add_machines(batch: Batch, rows: Mapping[Fact, DataFrame], now: datetime) -> None:
@@ -202,5 +241,21 @@ def commit_dimensions(lake: Lake, rows: Mapping[Fact, DataFrame], now: datetime)
         return add_dimensions(batch, rows, now)
 
 
-def _dimensions(lake: Lake) -> views.Dimensions:
-    return views.Dimensions(*(lake.read(table) for table in (MACHINES, DATES, TIMES, CODES)))
+def _view_sql(lake: Lake, fact: Fact) -> str:
+    """The view over the batches that count now, with a stamp that tells which those were."""
+    # Facts are read first. Dimensions only grow, so the keys resolve even if a load commits now.
+    stored = f"/* {_stamp(lake, fact)} */ {lake.as_sql(FACT_TABLES[fact])}"
+    return views.VIEWS[fact](views.Sources(stored, *map(lake.as_sql, _DIMENSIONS)))
+
+
+def _define(lake: Lake, fact: Fact, command: str, name: str) -> None:
+    lake.spark.sql(f"{command} VIEW {name} AS {_view_sql(lake, fact)}")
+
+
+def _stamp(lake: Lake, fact: Fact) -> str:
+    versions = [lake.version(table) for table in (FACT_TABLES[fact], *_DIMENSIONS)]
+    return f"lake {_digest(lake.root)} at {_digest(versions)}"
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]

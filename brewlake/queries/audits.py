@@ -63,3 +63,8 @@ def machine_version_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cleaning_time_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cleaning cycles of impossible length, repaired where day and month were exchanged."""
     return cycles.implausible_cycles(Inputs(spark, sf_dir).silver([CLEANING])[CLEANING])
+
+
+def event_time_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each machine's event times against those of its files: on time, misread, ahead or late."""
+    return reconciliation.event_delays(Inputs(spark, sf_dir).silver())

@@ -40,7 +40,8 @@ def silver_message_clean(
 
 def silver_full_scan(spark: SparkSession, sf_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Clean a whole folder of raw files, each by its own header, and give each file's outcome."""
-    return _full_scan(spark, sf_dir, lake_dir).files.selectExpr(
+    files = _full_scan(spark, sf_dir, lake_dir).files
+    return files.where("outcome != 'displaced'").selectExpr(
         "feed_id",
         "source_file AS file_name",
         "category",

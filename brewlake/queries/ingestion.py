@@ -57,8 +57,9 @@ def ingest_run_summary(
     share, (listed, state) = inputs["share_files"], inputs.bookkeeping()
     starts = materialize(slots.start_points(share, listed, state))
     due = materialize(slots.due_files(share, starts, now, slots.ONE_RUN))
-    summary = slots.run_summary(slots.compared_with_landed(due, listed), starts, now, slots.ONE_RUN)
-    return summary.drop("runs", "hits", "stranded")
+    due = slots.compared_with_landed(due, slots.landed_versions(listed))
+    summary = slots.run_summary(due, starts, now, slots.ONE_RUN)
+    return summary.drop("errors", "runs", "hits", "stranded")
 
 
 def slot_gap_runs(spark: SparkSession, sf_dir: str) -> DataFrame:

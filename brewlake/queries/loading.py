@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from brewlake.categories import Category
 from brewlake.functions.clock import utc_now
-from brewlake.functions.values import hex_digits
+from brewlake.functions.values import category_column, hex_digits
 from brewlake.operators import dimensions, reports, silver, views
 from brewlake.operators.facts import ALERTS, CLEANING, FACTS, PRODUCTION, RINSE, Fact
 from brewlake.operators.frames import union_all
 from brewlake.plans import gold, runs, warehouse
 from brewlake.queries.inputs import SNAPSHOT_TIME, Inputs, open_lake
-from brewlake.session import run_together
+from brewlake.session import for_each, run_together
+from brewlake.sources.folders import listed_files
 from brewlake.sources.lake import Lake
-from brewlake.sources.scratch import materialize
+from brewlake.sources.scratch import ScratchFolder, materialize
+
+# The hours of the day whose files ``gold_compaction`` loads together.
+LOAD_HOURS = ((0, 5), (6, 11), (12, 17), (18, 23))
 
 
 def share_to_gold_run(
@@ -37,6 +41,43 @@ def share_to_gold_run(
     return named.select("category", "machine_id", "date_key", "machine_name", "facts")
 
 
+def warehouse_go_live(
+    spark: SparkSession,
+    sf_dir: str,
+    lake_dir: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+    database: str | None = None,
+) -> DataFrame:
+    """Set up the warehouse, backfill all history, then make the first five-minute run.
+
+    Gives each machine's rows in the reporting views of ``database`` after each of the three stages,
+    as another session reads them by name.
+    """
+    inputs, lake, reader = Inputs(spark, sf_dir), open_lake(spark, lake_dir), spark.newSession()
+    database = database or spark.catalog.currentDatabase()
+    stored = inputs["code_catalog"], inputs["dim_machine"], inputs["dim_codes"]
+    share, earlier = inputs["share_files"], inputs.bookkeeping()
+    stages = {
+        "rows_at_start": lambda: warehouse.bootstrap(lake, *stored, database),
+        "rows_after_backfill": lambda: runs.backfill(lake, inputs.lines(), now),
+        "rows_after_run": lambda: runs.share_to_gold(lake, share, now, earlier),
+    }
+
+    def machines_in_view(fact: Fact) -> DataFrame:
+        rows = reader.table(f"`{database}`.{warehouse.view_name(fact)}")
+        machines = rows.groupBy(category_column(fact.category), "machine_id", "machine_name")
+        return machines.agg(F.count("*").alias("rows"), F.max("full_date").alias("last_date"))
+
+    seen = ScratchFolder(spark).path
+    for name, stage in stages.items():
+        stage()
+        counts = union_all(for_each(spark, FACTS, machines_in_view).values())
+        counts.write.parquet(f"{seen}/stage={name}")
+    totals = (F.expr(f"sum(IF(stage = '{name}', rows, 0)) AS {name}") for name in stages)
+    machines = spark.read.parquet(seen).groupBy("category", "machine_id", "machine_name")
+    return machines.agg(*totals, F.max("last_date").alias("last_date"))
+
+
 def gold_bootstrap(spark: SparkSession, sf_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Set up the warehouse, and merge the catalogs into its codes without overwriting any value."""
     inputs, lake = Inputs(spark, sf_dir), open_lake(spark, lake_dir)
@@ -86,6 +127,34 @@ def gold_incremental_append(
     return gold.load_lines(lake, lines, utc_now()).summary.drop("gold_loaded_utc")
 
 
+def gold_compaction(spark: SparkSession, sf_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Load the facts in four runs by the hour of their files, then merge the runs' small files.
+
+    Counts the compacted facts by day, beside the data files of their table before and after.
+    """
+    inputs = Inputs(spark, sf_dir)
+    lake, rows = inputs.warehouse(lake_dir), inputs.silver()
+    rows = for_each(spark, FACTS, lambda fact: materialize(rows[fact]))
+    for hours in LOAD_HOURS:
+        is_due = F.hour("file_timestamp").between(*hours)
+        gold.load(lake, {fact: rows[fact].where(is_due) for fact in FACTS}, utc_now())
+
+    def compacted(fact: Fact) -> DataFrame:
+        table = warehouse.FACT_TABLES[fact]
+        files_before = listed_files(lake.read(table)).count()
+        lake.compact(table)
+        stored = lake.read(table)
+        return stored.groupBy(category_column(fact.category), "date_key").agg(
+            F.count("*").alias("facts"),
+            F.count_distinct("machine_id").alias("machines"),
+            F.count_distinct(*silver.FILE).alias("source_files"),
+            F.lit(files_before).cast("bigint").alias("table_files_before"),
+            F.lit(listed_files(stored).count()).cast("bigint").alias("table_files_after"),
+        )
+
+    return union_all(for_each(spark, FACTS, compacted).values())
+
+
 def gold_constraint_check(
     spark: SparkSession, sf_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -187,7 +256,8 @@ def _stored_facts(spark: SparkSession, sf_dir: str, lake_dir: str | None, fact:
 
 def _view(spark: SparkSession, sf_dir: str, lake_dir: str | None, fact: Fact) -> DataFrame:
     lake = _loaded(spark, sf_dir, lake_dir, fact)
-    return warehouse.define_views(lake, [fact])[fact].drop(*views.BOOKKEEPING)
+    warehouse.define_views(lake, [fact])
+    return warehouse.view(lake, fact).drop(*views.BOOKKEEPING)
 
 
 def _upserted_codes(

@@ -33,11 +33,16 @@ def unstated_columns(name: str) -> list[str]:
 
 def statement(name: str) -> str:
     """The SQL of a query as one statement, with the files that it selects from as a WITH clause."""
-    parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in _with_sources(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return with_sources(f"SELECT * FROM {name}")
 
 
-def _with_sources(name: str) -> list[str]:
-    """A file's name after those of all files that it builds on."""
-    sources = (source for source in _RELATION.findall(_texts()[name]) if has_statement(source))
-    return list(dict.fromkeys([*(part for s in sources for part in _with_sources(s)), name]))
+def with_sources(select: str) -> str:
+    """A SELECT that names some of the files, with all that it needs as a WITH clause."""
+    parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in _sources(select))
+    return f"WITH {parts}\nSELECT * FROM ({select})"
+
+
+def _sources(select: str) -> list[str]:
+    """The files that a SELECT builds on, each after those that it builds on itself."""
+    named = filter(has_statement, _RELATION.findall(select))
+    return list(dict.fromkeys(part for name in named for part in (*_sources(_texts()[name]), name)))

@@ -9,6 +9,7 @@ from brewlake.categories import CATEGORIES, Category
 from brewlake.functions.values import without_noise
 from brewlake.operators import dimensions
 from brewlake.operators.facts import ALERTS, PRODUCTION
+from brewlake.operators.features import SERIES
 from brewlake.operators.frames import union_all
 from brewlake.operators.silver import LINEAGE, silver_name
 from brewlake.plans import silver, warehouse
@@ -77,7 +78,7 @@ def stream_product_daily_counts(
     lake = open_lake(spark, lake_dir)
     lines = Inputs(spark, sf_dir).stream("product_history")
     live_tables.daily_counts(lake, lines).awaitTermination()
-    return lake.read(live_tables.DAILY_COUNTS).drop("month_key")
+    return lake.read(live_tables.DAILY_COUNTS).select(*SERIES, "event_date", "products")
 
 
 def stream_last_cleaning(

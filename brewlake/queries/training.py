@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,14 @@ from brewlake.queries.inputs import BOOKKEEPING_START, Inputs, open_lake
 from brewlake.session import for_each, run_together
 from brewlake.sources.lake import Lake
 from brewlake.sources.scratch import materialize
-from brewlake.sources.tables import read_table
+from brewlake.sources.tables import readable_parts
+
+log = logging.getLogger(__name__)
 
 TOP_DEMAND_INPUTS = 8
 
+_ERROR_RANGES = ("min_mae", "max_mae", "min_rmse", "max_rmse")
+
 
 def product_history_merge(
     spark: SparkSession, sf_dir: str, lake_dir: str | None = None
@@ -37,13 +43,21 @@ def cleaning_history_merge(
 def history_merge_report(
     spark: SparkSession, sf_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Merge both histories, and tell how many keys each run read, already knew and appended."""
+    """Merge both histories, and tell how many keys each run read, already knew and appended.
+
+    Parquet parts of the input that cannot be read are skipped, counted and named.
+    """
     lake = open_lake(spark, lake_dir)
     histories = {"product": DRINKS, "cleaning": CLEANINGS}
-    reports = for_each(spark, histories, lambda name: _merge(lake, sf_dir, histories[name]))
-    counts = dict.fromkeys(("source_keys", "known_keys", "new_keys"), "bigint")
-    rows = [(name, *report) for name, runs in reports.items() for report in runs]
-    return small_table(spark, rows, {"history": "string", "merge_run": "int", **counts})
+    merges = for_each(spark, histories, lambda name: _merge(lake, sf_dir, histories[name]))
+    counts = dict.fromkeys(("source_keys", "known_keys", "new_keys", "parts_skipped"), "bigint")
+    columns = {"history": "string", "merge_run": "int", **counts, "skipped_parts": "array<string>"}
+    rows = [
+        (name, *report, len(skipped), skipped)
+        for name, (reports, skipped) in merges.items()
+        for report in reports
+    ]
+    return small_table(spark, rows, columns)
 
 
 def product_daily_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,6 +136,37 @@ def cleaning_model_metrics(
     return lake.read(models.TABLES[learning.NEXT_CLEANING].metrics).drop("tier")
 
 
+def product_pair_errors(spark: SparkSession, sf_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The demand models' errors for every tested machine and product, with each tier's range."""
+    lake = _with_models(spark, sf_dir, lake_dir, learning.DEMAND)
+    return models.errors_with_ranges(lake, learning.DEMAND).selectExpr(
+        *features.SERIES,
+        "tier",
+        "test_rows AS combo_test_weeks",
+        "baseline_mae",
+        "mae AS combo_mae",
+        "rmse AS combo_rmse",
+        *_ERROR_RANGES,
+    )
+
+
+def cleaning_machine_errors(
+    spark: SparkSession, sf_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """The cleaning model's errors for every tested machine, with their range over the fleet."""
+    lake = _with_models(spark, sf_dir, lake_dir, learning.NEXT_CLEANING)
+    return models.errors_with_ranges(lake, learning.NEXT_CLEANING).selectExpr(
+        "machine_id",
+        "test_rows AS machine_test_rows",
+        "baseline_mae",
+        "mae AS machine_mae",
+        "rmse AS machine_rmse",
+        *_ERROR_RANGES,
+        "min_test_rows",
+        "max_test_rows",
+    )
+
+
 def model_feature_importance(
     spark: SparkSession, sf_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -161,10 +206,17 @@ def _merged(spark: SparkSession, sf_dir: str, lake_dir: str | None, kept: Histor
     return lake.read(kept.table).drop("month_key")
 
 
-def _merge(lake: Lake, sf_dir: str, kept: History) -> list[history.MergeReport]:
-    """Merge all files into a history. A new history first gets the backlog in a run of its own."""
-    lines = read_table(lake.spark, sf_dir, kept.category.history_table, skip_unreadable=True)
+def _merge(lake: Lake, sf_dir: str, kept: History) -> tuple[list[history.MergeReport], list[str]]:
+    """Merge all readable files into a history, and name the damaged parts of the input.
+
+    A new history first gets the backlog in a run of its own.
+    """
+    cells = ", ".join(f"{cell} string" for cell in sorted({*kept.cells, *kept.category.required}))
+    schema = f"feed_id bigint, source_file string, line_no bigint, {cells}"
+    lines, sound, damaged = readable_parts(lake.spark, sf_dir, kept.category.history_table, schema)
+    if damaged:
+        log.warning("read %d part(s) and skipped %d: %s", len(sound), len(damaged), damaged)
     rows = kept.key_columns(lines)
     backlog = rows.where(F.col("file_timestamp") < clock.literal(BOOKKEEPING_START))
     runs = [rows] if lake.exists(kept.table) else [backlog, rows]
-    return [history.merge(lake, kept, source) for source in runs]
+    return [history.merge(lake, kept, source) for source in runs], damaged

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """``DataFrame.inputFiles``, without a call into the JVM for each file."""
-    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return strings.join("\n", scan._jdf.inputFiles()).splitlines()
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan. The list never enters Python."""
+    spark = scan.sparkSession
+    uris = _sequence(spark._jvm, scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
 
 class Folder:
@@ -27,18 +29,33 @@ class Folder:
         # The listing leaves the JVM as one string, instead of costing several calls per name.
         listing = self._files.listStatus(self._hadoop_path)
         paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
-        if len(paths) == 0:
-            return []
-        joined = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-        return sorted(f",{joined}".split(f",{paths[0].getParent().toString()}/")[1:])
+        joined = _sequence(self._jvm, paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def create(self) -> None:
         """Make the folder, with its parents."""
         self._files.mkdirs(self._hadoop_path)
 
     def mark(self, name: str) -> None:
-        """Put a new, empty file into it."""
-        self._files.create(self._hadoop_path.suffix(f"/{name}"), False).close()
+        """Make ``name`` one of its ``names``, whether or not it is already."""
+        self._files.mkdirs(self._hadoop_path.suffix(f"/{name}"))
+
+    def claim(self, claimant: str) -> None:
+        """Create the folder with ``claimant`` as its ``holder``, unless another was first.
+
+        It appears in one rename. Should it exist by then, the offer only lands inside it.
+        """
+        offer = self._hadoop_path.getParent().suffix(f"/_{claimant}")
+        self._files.mkdirs(offer.suffix(f"/{claimant}"))
+        self._files.rename(offer, self._hadoop_path)
+
+    def holder(self) -> str | None:
+        """Who was first to ``claim`` the folder, if anyone."""
+        return next((name for name in self.names() if not name.startswith("_")), None)
+
+    def delete_on_exit(self) -> None:
+        """Have a folder that this application has made removed when the application ends."""
+        self._files.deleteOnExit(self._hadoop_path)
 
     def put(self, name: str, content: bytes) -> None:
         """Write a new, small file into it."""
@@ -50,3 +67,7 @@ class Folder:
 
     def _class(self, name: str):
         return getattr(self._jvm, name)
+
+
+def _sequence(jvm, array):
+    return getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)

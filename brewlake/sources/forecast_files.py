@@ -38,6 +38,10 @@ def read_delivery(
 
 
 def write_delivery(rows: DataFrame, path: str, forecast: Forecast) -> None:
-    """Write a forecast into a new folder that ``read_delivery`` can read."""
-    writer = rows.select(*forecast.columns).write
+    """Write a forecast into a new folder that ``read_delivery`` can read.
+
+    Each file starts with a byte order mark, by which spreadsheets know that it is UTF-8.
+    """
+    first, *others = forecast.columns
+    writer = rows.select(F.col(first).alias(f"\ufeff{first}"), *others).write
     writer.options(header=True, escape='"', timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(path)

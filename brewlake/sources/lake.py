@@ -3,16 +3,20 @@
 A batch writes to ``<table>/batch=<id>`` in each table that it changes, and then leaves the marker
 ``_commits/<id>``. Readers ignore batches without a marker. So rows and the bookkeeping about them
 appear together, and a job that stops midway needs no repair. Nothing is overwritten or removed.
+
+Commits take turns: the n-th must first claim the folder ``_turns/<n>``, which only one job can.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +27,9 @@ from brewlake.sources.sizes import has_small_input, input_bytes, over_all_cores
 
 log = logging.getLogger(__name__)
 
+# The job whose batches replace the partitions that they write, whatever the table's mode.
+REPAIR = "repair"
+
 _COMPACTION = "compaction"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -39,7 +46,8 @@ class Mode(Enum):
 class Table:
     """A table's folder within the lake, its columns with their SQL types, and its layout.
 
-    The columns in ``partition_by`` come last. Within a partition, files are sorted by ``sort_by``.
+    The columns in ``partition_by`` come last. Files are sorted by ``sort_by``. ``on_commit`` is
+    called after each batch that has changed the table.
     """
 
     path: str
@@ -47,6 +55,7 @@ class Table:
     mode: Mode = Mode.APPEND
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    on_commit: Callable[[Lake], None] | None = None
 
 
 class Lake:
@@ -55,6 +64,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known_commits: frozenset[str] | None = None
+        self._catching_up = Lock()
         # By default Spark starts one task for every date folder that it lists.
         if spark.conf.get(_LISTING_TASKS, None) is None:
             spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
@@ -65,26 +76,40 @@ class Lake:
 
     def read(self, table: Table, skip_unreadable: bool = False) -> DataFrame:
         """The table as it is now; empty if it does not exist. Later batches do not show."""
+        return self._load(table, self.version(table), skip_unreadable)
+
+    def version(self, table: Table) -> list[str]:
+        """The batches that make up the table now, oldest first."""
         compacted, recent = self._current_batches(table)
-        return self._load(table, [*compacted, *recent], skip_unreadable)
+        return [*compacted, *recent]
+
+    def as_sql(self, table: Table) -> str:
+        """``read`` as a query that any session can run."""
+        batches = self.version(table)
+        if self._scan(table, batches) is None:
+            return _no_rows(table)
+        base = f"{self.root}/{table.path}"
+        folders = ",".join(path.removeprefix(f"{base}/") for path in self._folders(table, batches))
+        path, quoted = f"{base}/{{{folders}}}".replace("`", "``"), base.replace("'", "\\'")
+        return f"SELECT {', '.join(table.columns)} FROM parquet.`{path}` WITH (basePath '{quoted}')"
 
     @contextmanager
     def batch(self, job: str) -> Iterator[Batch]:
         """A batch that is committed if the block ends without an error.
 
         It fails instead if another batch has changed one of its tables since the block began. So
-        read what the writes depend on inside the block. The check is no lock: two commits in the
-        very same instant can miss each other, and a scheduler should not start a job twice.
+        read what the writes depend on inside the block.
         """
-        earlier = self._commits().names()
-        number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
+        earlier = self._commits()
         run = 1 + sum(f"-{job}-" in marker for marker in earlier)
-        batch = Batch(self, f"{number:010d}-{job}-{uuid.uuid4().hex[:8]}", run)
+        batch = Batch(self, f"{len(earlier) + 1:010d}-{job}-{uuid.uuid4().hex[:8]}", run)
         try:
             yield batch
-            self._commit(batch, set(earlier))
+            self._commit(batch, earlier)
         finally:
             batch.scratch.discard()
+        for notify in {table.on_commit for table in batch.tables if table.on_commit}:
+            notify(self)
 
     def compact(self, table: Table) -> None:
         """Rewrite the batches since the last compaction as one, which readers then take instead."""
@@ -95,35 +120,52 @@ class Lake:
 
     def replaced_folders(self, table: Table) -> list[str]:
         """The batch folders that no new reader opens, and that a retention job may remove."""
-        compacted, recent = self._current_batches(table)
-        current = {*compacted, *recent}
+        current = set(self.version(table))
         newest = max(current, default="")
-        older = (batch for batch in self._batches(table) if batch < newest)
+        older = (batch for batch in self._batches(table) if batch < newest and REPAIR not in batch)
         return [self._folder(table, batch) for batch in older if batch not in current]
 
     def folder(self, table: Table) -> str:
         """Where the latest batch of a table lies."""
         return self._folder(table, self._batches(table)[-1])
 
-    def _commit(self, batch: Batch, earlier: set[str]) -> None:
-        meanwhile = set(self._commits().names()) - earlier
-        for table in batch.tables if meanwhile else ():
-            if meanwhile.intersection(self._batches(table)):
-                raise ConcurrentWriteError(f"{table.path} was changed by another job")
+    def _commit(self, batch: Batch, earlier: frozenset[str]) -> None:
+        while batch.tables and batch.id not in (commits := self._commits()):
+            meanwhile = commits - earlier
+            for table in batch.tables if meanwhile else ():
+                if meanwhile.intersection(self._batches(table)):
+                    raise ConcurrentWriteError(f"{table.path} was changed by another job")
+            turn = self._turn(len(commits) + 1)
+            turn.claim(batch.id)
+            if turn.holder() is None:
+                raise OSError(f"cannot create {turn.path}")
         if batch.tables:
-            self._commits().mark(batch.id)
             log.info("committed %s to %s", batch.id, sorted(table.path for table in batch.tables))
 
-    def _commits(self) -> Folder:
-        return Folder(self.spark, f"{self.root}/_commits")
+    def _commits(self) -> frozenset[str]:
+        """The committed batches. Their markers are listed once; later calls ask for the next turn.
+
+        Whoever sees a claimed turn leaves its marker, in case its holder has stopped before that.
+        """
+        markers = Folder(self.spark, f"{self.root}/_commits")
+        with self._catching_up:
+            if self._known_commits is None:
+                self._known_commits = frozenset(markers.names())
+            while batch_id := self._turn(len(self._known_commits) + 1).holder():
+                markers.mark(batch_id)
+                self._known_commits |= {batch_id}
+            return self._known_commits
+
+    def _turn(self, number: int) -> Folder:
+        return Folder(self.spark, f"{self.root}/_turns/{number:010d}")
 
     def _folder(self, table: Table, batch_id: str) -> str:
         return f"{self.root}/{table.path}/batch={batch_id}"
 
     def _batches(self, table: Table) -> list[str]:
         written = Folder(self.spark, f"{self.root}/{table.path}").names()
-        committed = self._commits().names() if written else []
-        return sorted({name.removeprefix("batch=") for name in written}.intersection(committed))
+        committed = self._commits() if written else frozenset()
+        return sorted(committed.intersection(name.removeprefix("batch=") for name in written))
 
     def _current_batches(self, table: Table) -> tuple[list[str], list[str]]:
         """The batches that still count: the compactions, and the others since the last of them."""
@@ -135,26 +177,38 @@ class Lake:
         return compacted, [batch for batch in batches if batch > last_compaction]
 
     def _folders(self, table: Table, batches: list[str]) -> list[str]:
-        folders = [self._folder(table, batch) for batch in batches]
+        """The folders of the batches, less the partitions that a later batch has replaced."""
+        replacing = batches
         if table.mode is not Mode.REPLACE_PARTITIONS:
-            return folders
-        latest = {name: path for path in folders for name in Folder(self.spark, path).names()}
-        return [f"{path}/{name}" for name, path in latest.items() if "=" in name]
+            every = self._batches(table) if batches and table.partition_by else ()
+            replacing = [batch for batch in every if REPAIR in batch]
+
+        @cache
+        def partitions(batch: str) -> list[str]:
+            return [n for n in Folder(self.spark, self._folder(table, batch)).names() if "=" in n]
+
+        replaced_in = {name: batch for batch in replacing for name in partitions(batch)}
+        folders = []
+        for batch in batches:
+            folder, own = self._folder(table, batch), partitions(batch) if replacing else []
+            kept = [name for name in own if replaced_in.get(name, batch) <= batch]
+            folders += [folder] if kept == own else [f"{folder}/{name}" for name in kept]
+        return folders
 
     def _load(self, table: Table, batches: list[str], skip_unreadable: bool = False) -> DataFrame:
-        columns = table.columns.items()
-        if folders := self._folders(table, batches):
-            reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns))
-            stored = reader.options(
-                basePath=f"{self.root}/{table.path}",
-                ignoreCorruptFiles=skip_unreadable,
-                ignoreMissingFiles=skip_unreadable,
-            ).parquet(*folders)
-            if input_bytes(stored) > 0:
-                return stored.drop("batch")
-        # The optimizer knows that this is empty, and removes the joins with it.
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
-        return self.spark.sql(f"SELECT {nulls} WHERE false")
+        stored = self._scan(table, batches, skip_unreadable)
+        # The optimizer knows that the stand-in is empty, and removes the joins with it.
+        return self.spark.sql(_no_rows(table)) if stored is None else stored
+
+    def _scan(self, table: Table, batches: list[str], tolerant: bool = False) -> DataFrame | None:
+        """The rows of the batches, or None if they have no files."""
+        if not (folders := self._folders(table, batches)):
+            return None
+        schema = ", ".join(f"{name} {kind}" for name, kind in table.columns.items())
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.path}")
+        reader = reader.options(ignoreCorruptFiles=tolerant, ignoreMissingFiles=tolerant)
+        stored = reader.parquet(*folders)
+        return stored.drop("batch") if input_bytes(stored) > 0 else None
 
 
 class Batch:
@@ -181,20 +235,40 @@ class Batch:
         self.tables.add(table)
         return folder.path
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Write the table's columns of ``rows``. A batch writes each table at most once."""
+    def unread(self, table: Table, reader: str) -> DataFrame:
+        """The rows that the table has gained since the last committed call by ``reader``.
+
+        After a compaction, rows from just before that come once more.
+        """
+        lake, bookmark = self.lake, Table(f"_read/{reader}/{table.path}", {}, Mode.REPLACE_TABLE)
+        seen = Folder(lake.spark, lake.folder(bookmark)).names()[0] if lake.exists(bookmark) else ""
+        if newer := [batch for batch in lake.version(table) if batch > seen]:
+            Folder(lake.spark, self.create(bookmark)).mark(newer[-1])
+        return lake._load(table, newer)
+
+    def write(self, table: Table, rows: DataFrame, is_gathered: bool = False) -> None:
+        """Write the table's columns of ``rows``. A batch writes each table at most once.
+
+        Rows are shuffled by partition, unless the caller says that each ``is_gathered`` already.
+        """
         columns = table.columns.items()
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
-        if table.partition_by:
+        if table.partition_by and not is_gathered:
             # Rebalancing gathers each partition into few files and splits the oversized ones.
             if has_small_input(rows):
                 rows = over_all_cores(rows, *table.partition_by)
             else:
                 rows = rows.hint("rebalance", *table.partition_by)
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+        if order := (*table.partition_by, *table.sort_by):
+            rows = rows.sortWithinPartitions(*order)
         rows.write.partitionBy(*table.partition_by).parquet(self.lake._folder(table, self.id))
         self.tables.add(table)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this batch wrote to the table."""
         return self.lake._load(table, [self.id] if table in self.tables else [])
+
+
+def _no_rows(table: Table) -> str:
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+    return f"SELECT {nulls} WHERE false"

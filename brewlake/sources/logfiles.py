@@ -10,15 +10,14 @@ Semicolons separate cells. A cell in quotes may hold semicolons, and two quotes
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.categories import CATEGORIES, Category
 from brewlake.functions import cells, filenames
-from brewlake.operators.frames import computed_once, small_table
-from brewlake.sources.folders import input_files
+from brewlake.operators.frames import computed_once
+from brewlake.sources.folders import listed_files
 from brewlake.sources.scratch import materialize
 from brewlake.sources.sizes import leaves_cores_idle, over_all_cores
 from brewlake.sources.tables import ANY_FILE_AGE
@@ -42,10 +41,16 @@ def read_folder(
 
     The columns are those of a share: ``source_path``, ``feed_id``, ``file_name``,
     ``modified_at`` (UTC), ``size_bytes`` and ``content``.
+
+    Files are opened only for their ``content``, and not at all if a filter on ``file_name`` rules
+    them out. One that cannot be read then gives no row, so compare the contents with the listing.
     """
-    reader = spark.read.format("binaryFile")
+    reader = spark.read.format("binaryFile").options(
+        ignoreCorruptFiles=True, ignoreMissingFiles=True
+    )
     files = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(path)
-    return _as_share(files.unionByName(_empty_files(files)), feed_folder)
+    opened = _as_share(files, feed_folder, _unescaped("_metadata.file_name"))
+    return opened.unionByName(_as_share(_empty_files(files), feed_folder))
 
 
 def stream_folder(
@@ -209,24 +214,27 @@ def _empty_files(files: DataFrame) -> DataFrame:
     An empty file still fills its slot. Without it, ingestion would see a gap and stop early.
     """
 
-    def spelled_alike(path: str) -> Column:
+    def spelled_alike(path: Column) -> Column:
         return F.regexp_replace(path, r"\A(\w+):///", "$1:/").alias("path")
 
-    paths = [(unquote(uri),) for uri in input_files(files)]
-    listed = small_table(files.sparkSession, paths, {"path": "string"})
-    empty = listed.select(spelled_alike("path")).subtract(files.select(spelled_alike("path")))
+    listed = listed_files(files).select(spelled_alike(_unescaped("uri")))
+    empty = listed.subtract(files.select(spelled_alike(F.col("path"))))
     return materialize(empty).selectExpr(
         "path", "timestamp_seconds(0) AS modificationTime", "0L AS length", "X'' AS content"
     )
 
 
-def _as_share(files: DataFrame, feed_folder: str) -> DataFrame:
+def _unescaped(uri: str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _as_share(files: DataFrame, feed_folder: str, name: Column | None = None) -> DataFrame:
     feeds = F.regexp_extract_all("path", F.lit(feed_folder))
     written = F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz))")
     return files.select(
         F.col("path").alias("source_path"),
         F.coalesce(F.try_element_at(feeds, F.lit(-1)).cast("bigint"), F.lit(0)).alias("feed_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        (F.substring_index("path", "/", -1) if name is None else name).alias("file_name"),
         written.alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.col("content").cast("string").alias("content"),

@@ -20,6 +20,7 @@ def scratch_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="brewlake-")
+        Folder(spark, root).delete_on_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -31,7 +32,7 @@ class ScratchFolder(Folder):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{scratch_root(spark)}/brewlake-{uuid.uuid4().hex}")
         self.create()
-        self._files.deleteOnExit(self._hadoop_path)
+        self.delete_on_exit()
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into Parquet here, and read them from there."""

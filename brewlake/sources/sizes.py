@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 # Up to this much input, one task could handle all of it, so no key can be too hot.
 SMALL_INPUT_BYTES = 32 * 1024**2
@@ -22,8 +22,8 @@ def estimated_bytes(rows: DataFrame) -> int:
     return _bytes(rows._jdf.queryExecution().optimizedPlan())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def seems_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows`` on its estimate, which can be far too low."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit
 
@@ -38,7 +38,7 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
     return _TINY_INPUT_BYTES < input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
-def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+def over_all_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Small input in one partition per core, which Spark would leave to one or two tasks."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 

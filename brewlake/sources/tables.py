@@ -2,17 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 # A stream never ignores a file for being older than those it has already seen.
 ANY_FILE_AGE = "36500d"
 
 
-def read_table(
-    spark: SparkSession, folder: str, name: str, skip_unreadable: bool = False
-) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table."""
-    return spark.read.option("ignoreCorruptFiles", skip_unreadable).parquet(_path(folder, name))
+    return spark.read.parquet(_path(folder, name))
+
+
+def readable_parts(
+    spark: SparkSession, folder: str, name: str, schema: str
+) -> tuple[DataFrame, list[str], list[str]]:
+    """Columns of an input table from its sound Parquet parts, those parts, and the damaged ones.
+
+    Damage is found by reading, and narrowed down by halving. The rows are then read strictly, so
+    none can go missing without notice.
+    """
+    reader = spark.read.schema(schema)
+
+    def damaged_among(parts: Sequence[str]) -> list[str]:
+        try:
+            reader.parquet(*parts).write.format("noop").mode("append").save()
+            return []
+        except (Py4JJavaError, PySparkException) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+        half = len(parts) // 2
+        return damaged_among(parts[:half]) + damaged_among(parts[half:]) if half else list(parts)
+
+    parts = sorted(map(unquote, reader.parquet(_path(folder, name)).inputFiles()))
+    damaged = damaged_among(parts)
+    sound = sorted(set(parts).difference(damaged))
+    return reader.parquet(*sound), sound, damaged
 
 
 def stream_table(

@@ -16,16 +16,10 @@ from brewlake.streaming import runner
 
 DAILY_COUNTS = Table(
     "live/daily_counts",
-    {
-        "machine_id": "bigint",
-        "prod_type": "int",
-        "event_date": "date",
-        "products": "bigint",
-        "month_key": "int",
-    },
+    {"machine_id": "bigint", "prod_type": "int", "products": "bigint", "event_date": "date"},
     Mode.REPLACE_PARTITIONS,
-    partition_by=("month_key",),
-    sort_by=("event_date", "machine_id", "prod_type"),
+    partition_by=("event_date",),
+    sort_by=features.SERIES,
 )
 
 LAST_CLEANINGS = Table(
@@ -64,7 +58,7 @@ COUNTED_DRINKS = replace(
 def daily_counts(lake: Lake, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Count each drink of a stream of raw lines once, on its own date, however late it comes.
 
-    A micro-batch rewrites only the months that it has new drinks for.
+    A micro-batch compares only the days that it has drinks for, and rewrites those with new ones.
     """
 
     def count(lake: Lake, arrived: DataFrame) -> None:
@@ -73,9 +67,9 @@ def daily_counts(lake: Lake, lines: DataFrame, every: str | None = None) -> Stre
             if not history.append_keys(batch, COUNTED_DRINKS, drinks).new_keys:
                 return
             new = batch.written(COUNTED_DRINKS.table)
-            day = [*features.SERIES, "event_date", "month_key"]
+            day = [*features.SERIES, "event_date"]
             added = new.selectExpr("*", "date(event_time) AS event_date", "1L AS products")
-            touched = among("month_key", distinct_values(new, "month_key"))
+            touched = among("event_date", distinct_values(added, "event_date"))
             stored = lake.read(DAILY_COUNTS).where(touched)
             both = stored.unionByName(added.select(*stored.columns))
             batch.write(DAILY_COUNTS, both.groupBy(*day).agg(F.sum("products").alias("products")))

@@ -95,8 +95,8 @@ def stopped_after_writing(last: Table) -> Iterator[None]:
     """Expect the block to stop right after it has written a table, before it can commit."""
     write = Batch.write
 
-    def write_and_stop(batch: Batch, target: Table, rows: DataFrame) -> None:
-        write(batch, target, rows)
+    def write_and_stop(batch: Batch, target: Table, rows: DataFrame, **options: bool) -> None:
+        write(batch, target, rows, **options)
         if target is last:
             raise Stop("stopped on purpose")
 

@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewlake.categories import RINSE
+from brewlake.errors import FilesFailedError
 from brewlake.operators import slots
 from brewlake.operators.frames import union_all
 from brewlake.plans import bronze
+from brewlake.sources import logfiles
 from brewlake.sources.manifest_files import read_manifests
 from brewlake.sources.scratch import materialize
 from tests.support import NOW, file_name, rows_of, share, stopped_after_writing, table
@@ -56,7 +58,8 @@ def test_runs_end_where_probing_slot_by_slot_would(spark, lake, available):
     starts = slots.start_points(files, listed, lake.read(bronze.STATE))
 
     def summary(limits, *columns):
-        due = slots.compared_with_landed(slots.due_files(files, starts, now, limits), listed)
+        due = slots.due_files(files, starts, now, limits)
+        due = slots.compared_with_landed(due, slots.landed_versions(listed))
         channels = slots.run_summary(due, starts, now, limits)
         return rows_of(channels.where(F.col("category") == RINSE.name), "feed_id", *columns)
 
@@ -124,13 +127,57 @@ def test_catching_up_copies_the_backlog_and_keeps_the_state_of_silent_feeds(spar
     assert watermarks == {1: [slot_name(150)], 9: ["as it was"]}
 
 
-def test_a_name_in_two_folders_of_a_share_is_copied_once(spark, lake):
+def test_a_file_displaced_by_one_of_the_same_name_is_listed_and_lands_next(spark, lake):
     files = share(spark, files_at(1))
     older = files.withColumns(
         {"source_path": F.lit("/backup"), "modified_at": F.expr("modified_at - INTERVAL 1 DAY")}
     )
     bronze.ingest(lake, older.union(files), NOW)
     assert rows_of(lake.read(bronze.FILES), "modified_at") == [(NOW,)]
+    assert rows_of(
+        lake.read(bronze.FAILED_FILES), "source_path", "reason"
+    ) == [("/backup", "displaced")]
+
+    bronze.raise_on_errors(bronze.ingest(lake, older.union(files), NOW + SLOT))
+    landed = rows_of(
+        lake.read(bronze.FILES), "source_path = '/backup'", "bronze_name = source_name"
+    )
+    assert landed == [(False, True), (True, False)] and lake.read(bronze.FAILED_FILES).isEmpty()
+
+
+def test_an_unreadable_file_holds_up_no_other_and_is_fetched_later(spark, lake, tmp_path):
+    folder = tmp_path / "shares"
+    for feed in (1, 2):
+        (folder / f"feed-{feed}").mkdir(parents=True)
+        for name, content in files_at(1, 2, 3).items():
+            (folder / f"feed-{feed}" / name).write_bytes(content.encode())
+    # These checksums are made up for the test. Hadoop lists their files, but refuses to read them.
+    checksums = [folder / "feed-1" / f".{slot_name(slot)}.crc" for slot in (1, 3)]
+    for path in checksums:
+        path.write_bytes(b"crc\0" + (512).to_bytes(4) + b"junk")
+
+    def run(job, now):
+        summary = job(lake, logfiles.read_folder(spark, str(folder)), now)
+        shown = ("feed_id", "copied", "skipped", "errors", "minute(watermark_time)")
+        return summary, rows_of(summary.where(F.col("category") == RINSE.name), *shown)
+
+    summary, counters = run(bronze.ingest, NOW)
+    assert counters == [(1, 1, 0, 2, 10), (2, 3, 0, 0, 15)]
+    with pytest.raises(FilesFailedError, match="2 file"):
+        bronze.raise_on_errors(summary)
+    failed = [(f"file:{folder}/feed-1/{name}", "unreadable") for name in files_at(1, 3)]
+    assert rows_of(lake.read(bronze.FAILED_FILES), "source_path", "reason") == failed
+    assert rows_of(
+        bronze.manifests(lake).where("feed_id = 1"), "files.bronze_name"
+    ) == [([slot_name(2)],)]
+
+    for path in checksums:
+        path.unlink()
+    assert run(bronze.retry_failed, NOW + SLOT)[1] == [(1, 2, 0, 0, 10), (2, 0, 0, 0, 15)]
+    assert run(bronze.ingest, NOW + 2 * SLOT)[1] == [(1, 0, 1, 0, 15), (2, 0, 0, 0, 15)]
+    stored = rows_of(lake.read(bronze.FILES), "bronze_name", "content")
+    assert stored == sorted([*files_at(1, 2, 3).items()] * 2)
+    assert lake.read(bronze.FAILED_FILES).isEmpty()
 
 
 def test_ingestion_goes_on_from_manifests_in_json_files(spark, lake, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -61,10 +62,30 @@ def test_layer_by_layer_with_a_failing_file(lake, tmp_path, run):
     assert run("clean-file", MESSAGE.name, good) == 0
     assert run("clean") == run("scan") == 1
     assert run("stream", share) == 0
-    assert run("load", "--facts", "alerts") == 0
+    (part,) = Path(lake.root).glob("silver/rows/**/*.parquet")
+    # The damage is made up for the test.
+    part.write_bytes(b"not a Parquet file")
+    assert run("load") == 1
+    assert run("repair") == 0
+    assert run("load", "--facts", "alerts") == run("load") == 0
     assert rows_of(lake.read(gold.LOADED_FILES), "source_file", "inserted") == [(good.name, 1)]
 
 
+def test_dry_runs_list_every_file(spark, lake, tmp_path, run, capsys):
+    share = tmp_path / "share"
+    share.mkdir()
+    for hour in range(1, 24):
+        for minute in (0, 30):
+            (
+                share / file_name(MESSAGE, f"2023-02-20_{hour:02}_{minute:02}_00")
+            ).write_text("number")
+    assert run("ingest", share, now="2023-02-21T00:00:00") == 0
+    assert run("clean", "--dry-run", "--output", tmp_path / "plan") == 0
+    assert spark.read.parquet(str(tmp_path / "plan")).count() == 46
+    assert run("scan", share, "--dry-run") == 0
+    assert capsys.readouterr().out.count('"action":"clean"') == 46
+
+
 def test_named_query(spark, lake, tables, tmp_path, run):
     assert run("query", "bronze_ingest", tables, "--output", tmp_path / "copies") == 0
     listed = spark.read.parquet(str(tmp_path / "copies"))

@@ -75,7 +75,7 @@ def test_several_loads_give_the_facts_of_one(spark, lake, tables, without_broadc
     assert shown == [(digest.hex(),) for (digest,) in hashes]
     assert all(re.fullmatch("[0-9a-f]{64}", digits) for (digits,) in shown)
     assert_sound(lake)
-    assert warehouse.define_views(lake, [PRODUCTION])[PRODUCTION].count() == len(hashes)
+    assert warehouse.view(lake, PRODUCTION).count() == len(hashes)
 
 
 def test_the_hash_tells_shifted_values_apart_but_not_noise(spark):

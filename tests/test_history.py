@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+
 from brewlake.categories import PRODUCT
-from brewlake.plans import history, silver
+from brewlake.errors import FilesFailedError
+from brewlake.operators import learning
+from brewlake.plans import history, runs, silver
 from brewlake.plans.history import DRINKS
+from brewlake.queries import training
 from tests.support import NOW, file_name, raw_lines, rows_of, stopped_after_writing
 
 DRINK = {"machine_id": "7", "timestamp": "2022-05-01 09:00:00", "prod_type": "2"}
@@ -26,11 +32,50 @@ def test_only_unseen_keys_are_appended(spark, lake):
     assert rows_of(stored, "year(event_time)", "merge_run") == [(2020, 2), (2022, 1)]
 
 
-def test_unreadable_silver_files_are_skipped(spark, lake):
-    other = {**DRINK, "machine_id": "8", "source_file": file_name(PRODUCT, "2022-05-02_10_00_00")}
-    silver.clean_all(lake, {PRODUCT: raw_lines(spark, PRODUCT, [DRINK, other])}, NOW)
+def test_damaged_silver_files_are_named_and_come_back_after_a_repair(spark, lake):
+    other_day = {
+        **DRINK, "machine_id": "8", "source_file": file_name(PRODUCT, "2022-05-02_10_00_00")
+    }
+    lines = raw_lines(
+        spark, PRODUCT, [DRINK, other_day, {**DRINK, "machine_id": "9", "feed_id": 2}]
+    )
+    silver.clean_all(lake, {PRODUCT: lines.where("feed_id = 1")}, NOW)
     (part,) = Path(lake.root).glob("silver/**/file_date=2022-05-01/*.parquet")
+    silver.clean_all(lake, {PRODUCT: lines}, NOW)
+    sound = rows_of(lake.read(silver.ROWS[PRODUCT]))
     # The damage is made up for the test.
     part.write_bytes(b"not a Parquet file")
-    history.merge(lake, DRINKS)
-    assert rows_of(lake.read(DRINKS.table), "machine_id") == [(8,)]
+
+    report = history.merge_silver(lake, DRINKS)
+    assert rows_of(lake.read(DRINKS.table), "machine_id") == [(8,), (9,)]
+    assert (report.files_read, report.files_skipped) == (2, 1)
+    damaged = [(PRODUCT.name, 1, file_name(PRODUCT), 1, 0)]
+    assert rows_of(
+        report.skipped.drop("merge_run")
+    ) == rows_of(silver.damaged_files(lake)) == damaged
+    with pytest.raises(FilesFailedError, match="1 silver file"):
+        runs.retrain(lake, learning.DEMAND)
+
+    silver.repair(lake, {PRODUCT: lines}, report.skipped, NOW)
+    repaired = lake.read(silver.ROWS[PRODUCT])
+    assert rows_of(repaired) == sound
+    assert all(("-repair-" in path) == ("=2022-05-01" in path) for path in repaired.inputFiles())
+    report = history.merge_silver(lake, DRINKS)
+    assert (report.keys.new_keys, report.files_read, report.files_skipped) == (1, 3, 0)
+
+
+def test_the_merge_report_names_damaged_parts_of_its_input(spark, tables, tmp_path):
+    (tmp_path / "cleaning_history.parquet").symlink_to(f"{tables}/cleaning_history.parquet")
+    folder, lines = tmp_path / "product_history.parquet", pq.read_table(
+        f"{tables}/product_history.parquet"
+    )
+    folder.mkdir()
+    pq.write_table(lines[:100], folder / "b.parquet")
+    pq.write_table(lines[:0], folder / "c.parquet")
+    # The damage is made up for the test.
+    (folder / "a.parquet").write_bytes(b"not a Parquet file")
+    report = training.history_merge_report(spark, str(tmp_path)).where("merge_run = 2")
+    assert rows_of(report, "history", "source_keys > 0", "parts_skipped", "skipped_parts") == [
+        ("cleaning", True, 0, []),
+        ("product", True, 1, [(folder / "a.parquet").as_uri()]),
+    ]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
+from threading import Barrier
 from unittest import mock
 
 import pytest
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 
 from brewlake.errors import ConcurrentWriteError
 from brewlake.sources import scratch, sizes
-from brewlake.sources.lake import Mode, Table
-from tests.support import rows_of, stopped_after_writing, table
+from brewlake.sources.folders import Folder
+from brewlake.sources.lake import REPAIR, Lake, Mode, Table
+from tests.support import Stop, rows_of, stopped_after_writing, table
 
 LOG = Table("log", {"value": "int", "day": "int"}, partition_by=("day",))
 OTHER = replace(LOG, path="other")
@@ -87,6 +90,44 @@ def test_overlapping_jobs_collide_only_on_the_same_table(lake):
     assert rows_of(lake.read(LOG)) == [(1, 1), (4, 1)]
 
 
+def test_of_two_jobs_that_pass_the_check_together_only_one_commits(lake, monkeypatch):
+    claim, both_checked = Folder.claim, Barrier(2, timeout=60)
+    monkeypatch.setattr(Folder, "claim", lambda *args: (both_checked.wait(), claim(*args)))
+    with ThreadPoolExecutor(2) as pool:
+        jobs = [pool.submit(commit, Lake(lake.spark, lake.root), LOG, (n, 1)) for n in range(2)]
+    errors = [job.exception() for job in jobs]
+    assert {type(error) for error in errors} == {type(None), ConcurrentWriteError}
+    assert rows_of(lake.read(LOG)) == [(errors.index(None), 1)]
+
+
+def test_a_claimed_turn_counts_even_if_its_job_stops_before_the_marker(lake):
+    with mock.patch.object(Folder, "mark", side_effect=Stop), pytest.raises(Stop):
+        commit(lake, LOG, (1, 1))
+    commit(Lake(lake.spark, lake.root), LOG, (2, 1))
+    assert rows_of(lake.read(LOG)) == [(1, 1), (2, 1)]
+
+
+def test_the_commits_are_listed_once(lake):
+    with mock.patch.object(Folder, "names", autospec=True, side_effect=Folder.names) as names:
+        for value in range(3):
+            commit(lake, LOG, (value, 1))
+            lake.read(LOG)
+    assert sum(call.args[0].path.endswith("_commits") for call in names.call_args_list) == 1
+
+
+def test_a_repair_replaces_partitions_also_of_earlier_compactions(lake):
+    commit(lake, LOG, (1, 1))
+    commit(lake, LOG, (2, 2))
+    lake.compact(LOG)
+    with lake.batch(REPAIR) as batch:
+        batch.write(LOG, rows(lake, (3, 1)))
+    commit(lake, LOG, (4, 1))
+    for _ in range(2):
+        assert rows_of(lake.read(LOG)) == rows_of(lake.spark.sql(lake.as_sql(LOG)))
+        assert rows_of(lake.read(LOG)) == [(2, 2), (3, 1), (4, 1)]
+        lake.compact(LOG)
+
+
 def test_large_input_is_written_alike(lake, monkeypatch):
     monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
     values = [(value, value % 3) for value in range(30)]

@@ -106,3 +106,16 @@ def test_share_table_survives_a_round_trip_through_a_folder(spark, tables, tmp_p
         (tmp_path / f"feed-{feed}").mkdir(exist_ok=True)
         (tmp_path / f"feed-{feed}" / name).write_bytes(content.encode())
     assert rows_of(logfiles.read_folder(spark, str(tmp_path), pattern="*"), *columns) == files
+
+
+def test_a_filter_on_the_name_keeps_other_files_from_being_opened(spark, tmp_path):
+    for name in ("a b+c.dat", "d.dat", "e.dat"):
+        (tmp_path / name).write_text(name)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    due = logfiles.read_folder(session, str(tmp_path)).where(
+        "file_name = 'a b+c.dat'"
+    ).select("content")
+    assert [row.content for row in due.collect()] == ["a b+c.dat"]
+    scan = due._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from statistics import mean, median
+from unittest import mock
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from brewlake.errors import NoModelError, UnknownKeysError
@@ -84,6 +87,50 @@ def test_reports_use_the_saved_models(spark, fleet, trained):
     assert [changes(trained, its_tables.models) for its_tables in TABLES.values()] == [1, 1]
 
 
+def test_errors_are_reported_for_every_tested_pair_and_machine(spark, fleet, trained):
+    for learner, query, prefix in (
+        (DEMAND, training.product_pair_errors, "combo"),
+        (NEXT_CLEANING, training.cleaning_machine_errors, "machine"),
+    ):
+        error = F.abs(F.col(learner.target.name) - F.col("predicted"))
+        tested = trained.read(
+            TABLES[learner].test_predictions
+        ).groupBy(*learner.forecast.keys, "tier")
+        tested = tested.agg(F.collect_list(error).alias("errors"))
+        report = query(spark, fleet, trained.root).drop("tier")
+        rows = report.join(tested, list(learner.forecast.keys), "full").collect()
+        for row in rows:
+            exact = {"mae": mean(row.errors), "rmse": mean(e**2 for e in row.errors) ** 0.5}
+            for name, value in exact.items():
+                of_tier = [other[f"{prefix}_{name}"] for other in rows if other.tier == row.tier]
+                assert row[f"{prefix}_{name}"] == pytest.approx(value, abs=0.00501)
+                assert (row[f"min_{name}"], row[f"max_{name}"]) == (min(of_tier), max(of_tier))
+
+
+def test_the_saved_boosters_end_at_the_best_tree_of_the_fifty_tree_trace(spark, fleet, trained):
+    trace = training.product_early_stopping(spark, fleet)
+    best = dict(rows_of(trace.where("is_best"), "tier", "trees"))
+    assert dict(rows_of(trained.read(TABLES[DEMAND].cards), "tier", "trees")) == best
+    assert {t: model.getNumTrees for t, model in models.load(trained, DEMAND).items()} == best
+    last = {tier: min(trees + 50, 300) for tier, trees in best.items()}
+    assert dict(rows_of(trace.groupBy("tier").count())) == last and max(best.values()) > 1
+
+
+@pytest.mark.parametrize(("learner", "options"), [(DEMAND, {"patience": 3}), (NEXT_CLEANING, {})])
+def test_a_model_does_not_depend_on_the_number_of_cores(spark, tables, learner, options):
+    rows = learner.with_tier(Inputs(spark, tables).features(learner)).where("split IS NOT NULL")
+    learner = replace(learner, layout=learning.Layout(fewest_row_trees=100))
+    examples = learning.training_sets(learner, materialize(rows))[min(learner.tiers)]
+    assert examples.partitions > 2
+
+    def predictions(cores: int) -> list[float]:
+        with mock.patch.object(SparkContext, "defaultParallelism", cores):
+            model = learner.fit(examples, **options)
+        return [value for (value,) in rows_of(learner.predict(model, examples.rows), "predicted")]
+
+    assert predictions(2) == pytest.approx(predictions(64))
+
+
 def test_no_test_row_influences_the_forest(spark, tables):
     features = NEXT_CLEANING.with_tier(Inputs(spark, tables).features(NEXT_CLEANING))
     rows = materialize(features.where("split IS NOT NULL"))
@@ -108,11 +155,11 @@ def test_the_trace_ends_when_patience_runs_out(spark, tables):
         assert waited[-1] == 3 and max(waited[:-1]) < 3
 
 
-def test_patient_training_keeps_the_best_trees_of_the_trace(spark, tables):
+def test_training_keeps_the_best_trees_of_the_trace(spark, tables):
     rows = materialize(Inputs(spark, tables).features(DEMAND).where("split IS NOT NULL"))
     high = learning.training_sets(DEMAND, rows)["HIGH"]
     errors = learning.boosting_trace(high, patience=3)
-    tested = DEMAND.predict(learning.fit_patiently(high, 3), high.rows.where("split = 'test'"))
+    tested = DEMAND.predict(learning.fit_boosted_trees(high, 3), high.rows.where("split = 'test'"))
     (rmse,) = tested.selectExpr("sqrt(avg(pow(predicted - target_7d, 2)))").first()
     assert rmse == pytest.approx(min(errors))
 

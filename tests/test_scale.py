@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from datetime import date
 from itertools import accumulate
 
 import pytest
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 
 from brewlake import queries
 from brewlake.operators import dimensions, facts, silver, skew
-from brewlake.operators.facts import FACTS, PRODUCTION
+from brewlake.operators.facts import ALERTS, FACTS, PRODUCTION
+from brewlake.plans import gold
 from brewlake.queries import cleaning, ingestion, training
 from brewlake.queries.inputs import Inputs
 from brewlake.session import for_each
 from brewlake.sources import sizes
-from brewlake.sources.scratch import ScratchFolder
-from tests.support import NOW, rows_of, table
+from brewlake.sources.lake import Lake
+from brewlake.sources.scratch import ScratchFolder, materialize
+from tests.support import NOW, file_name, raw_lines, rows_of, table
 
 # HotSpot interprets methods above this size for good, which makes a stage about five times slower.
 JIT_LIMIT_BYTES = 8_000
@@ -88,6 +91,58 @@ def test_adaptive_execution_can_split_a_lookup_in_a_large_grouped_table(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_small_file_that_explodes_to_millions_of_rows_is_not_broadcast(spark):
+    names = "transform(sequence(1, 2000), n -> concat('slot ', n)) AS names"
+    state = materialize(spark.range(0, 1_000, numPartitions=1).selectExpr("id AS key", names))
+    listed = state.selectExpr("key", "explode(names) AS name")
+    rows = spark.range(10**9).selectExpr("id", "id % 1000 AS key", "'slot 1' AS name")
+    assert sizes.seems_small(listed)
+    assert "Broadcast" not in plan_of(
+        skew.lookup(rows, listed, ["key", "name"], ["id"], "left_semi")
+    )
+    few = listed.where("key < 10")
+    assert "Broadcast" in plan_of(skew.lookup(rows, few, ["key", "name"], ["id"], "left_semi"))
+
+
+def test_stored_hashes_are_not_shuffled_for_a_small_batch(spark, tables, tmp_path):
+    session = session_with(spark, adaptive_enabled=False)
+    lake, rows = Lake(session, str(tmp_path)), Inputs(session, tables).silver([ALERTS])
+    gold.load(lake, rows, NOW)
+    late = materialize(facts.accepted(facts.hashed_candidates(rows[ALERTS], ALERTS)).limit(1))
+    known = gold.known_hashes(lake, ALERTS, late)
+    outline = plan_of(known).partition("BroadcastExchange")[0]
+    assert "Scan parquet" in outline and "Exchange" not in outline
+    assert rows_of(known) == rows_of(late, "source_row_hash")
+
+
+def test_one_shuffle_cleans_and_gathers_each_date_and_splits_a_busy_one(large, monkeypatch):
+    monkeypatch.setattr(silver, "LINES_PER_LOT", 20)
+    sizes_by_date = {date(2022, 5, 1): 200, date(2022, 5, 2): 20}
+    lines = [
+        {"feed_id": feed, "source_file": file_name(ALERTS.category, f"{day}_10_00_00")}
+        for day, count in sizes_by_date.items()
+        for feed in range(count)
+    ]
+    lines = materialize(raw_lines(large, ALERTS.category, lines))
+    rows = silver.clean(lines, ALERTS.category, longest_file=1, lines_per_date=sizes_by_date)
+    tasks = rows.selectExpr("day(file_timestamp) AS day", "spark_partition_id() AS task").distinct()
+    (_, busy), (_, quiet) = rows_of(tasks.groupBy("day").count())
+    assert shuffles(rows) == 1 and busy > 3 and quiet == 1
+
+
+def test_an_oversized_file_slows_only_itself(spark, monkeypatch):
+    numbered, running_total = [], silver.running_total
+
+    def watched(rows, *others):
+        numbered.extend(rows_of(rows, "feed_id"))
+        return running_total(rows, *others)
+
+    monkeypatch.setattr(silver, "running_total", watched)
+    lines = [{"feed_id": 1 + (n > 1), "number": f"W-{n}"} for n in range(9)]
+    rows = silver.clean(raw_lines(spark, ALERTS.category, lines), ALERTS.category, lines_per_task=3)
+    assert rows.count() == 9 and numbered == [(2,)] * 7
+
+
 def test_running_total_across_blocks(spark):
     dice = random.Random(3)
     values = {0: [4], 1: [dice.randint(-5, 5) for _ in range(200)]}

@@ -158,3 +158,16 @@ def test_one_file_is_cleaned_as_the_given_category(lake, tmp_path):
     silver.clean_one_file(lake, str(path), MESSAGE, NOW).raise_on_errors()
     stored = lake.read(silver.ROWS[MESSAGE])
     assert rows_of(stored, "source_file", "number") == [(path.name, "W-059")]
+
+
+def test_a_file_displaced_by_one_of_the_same_name_is_logged_with_its_path(spark, lake, tmp_path):
+    for site in ("north", "south"):
+        (tmp_path / site).mkdir()
+        (tmp_path / site / GOOD).write_text(FILES[GOOD])
+    report = silver.clean_all(
+        lake, logfiles.categorized(logfiles.read_folder(spark, str(tmp_path))), NOW
+    )
+    outcomes, paths = zip(*rows_of(lake.read(silver.FILE_LOG), "outcome", "source_path"))
+    assert outcomes == ("cleaned", "displaced") and len(set(paths)) == 2
+    with pytest.raises(FilesFailedError, match="1 file"):
+        report.raise_on_errors()

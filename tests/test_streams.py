@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from brewlake.categories import MESSAGE
+from brewlake.categories import MESSAGE, PRODUCT
 from brewlake.operators.facts import FACTS, PRODUCTION
 from brewlake.plans import silver, warehouse
 from brewlake.queries import sql, streams
@@ -19,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     changes,
     file_name,
+    raw_lines,
     rows_of,
     run_sql,
     stopped_after_writing,
@@ -80,6 +81,23 @@ def test_stop_restart_and_replay(spark, tables, lake, tmp_path, query, source, w
     assert set(early_keys) <= set(keys) and len({key for key, *_ in keys}) == len(keys)
 
 
+def test_one_late_line_rewrites_one_day(spark, lake, tmp_path):
+    def deliver(*times: str) -> list[tuple]:
+        lines = [
+            {"machine_id": "7", "prod_type": "1", "timestamp": f"2022-05-{t}:00:00"} for t in times
+        ]
+        raw_lines(spark, PRODUCT, lines).write.parquet(
+            f"{tmp_path}/product_history.parquet", "append"
+        )
+        counts = streams.stream_product_daily_counts(spark, str(tmp_path), lake.root)
+        return rows_of(counts, "day(event_date)", "products")
+
+    assert deliver("01 09", "02 09", "03 09") == [(1, 1), (2, 1), (3, 1)]
+    assert deliver("02 10", "03 09") == [(1, 1), (2, 2), (3, 1)]
+    rewritten = Path(lake.folder(live_tables.DAILY_COUNTS)).glob("*=*")
+    assert [path.name for path in rewritten] == ["event_date=2022-05-02"]
+
+
 def test_all_fact_streams_share_one_warehouse(spark, tables, lake):
     inputs = Inputs(spark, tables)
     arriving = {fact: inputs.stream(fact.category.history_table) for fact in FACTS}
