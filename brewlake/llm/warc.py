@@ -19,7 +19,7 @@ from brewlake.llm.tasks import Columns, map_batches
 TRACKING_PARAMETER = r"(?i)^(?:utm_[a-z]+|fbclid|gclid|msclkid)(?:=|$)"
 
 _URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
-_DEFAULT_PORTS = {"http": 80, "https": 443}
+_DEFAULT_PORT = r"^(?:(http://.*):(?:80)?|(https://.*):(?:443)?)$"
 _UNRESERVED_ESCAPE = r"(?i)^(?:2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]+)")
 _RECORDS_PER_BATCH = 64
@@ -33,8 +33,8 @@ def split_files(files: DataFrame) -> DataFrame:
 
     def split(batch: pa.RecordBatch) -> Iterator[Columns]:
         for path, content in zip(batch["path"], batch["content"]):
-            for records in batched(_records(path.as_py(), content.as_py() or b""), _RECORDS_PER_BATCH):
-                yield [records]
+            records = _records(path.as_py(), content.as_py() or b"")
+            yield from ([some] for some in batched(records, _RECORDS_PER_BATCH))
 
     return map_batches(files.select("path", "content"), split, "record binary")
 
@@ -43,36 +43,32 @@ def parse_records(raw: DataFrame) -> DataFrame:
     """The fields of each binary ``record``, and of the HTTP response in it if there is one.
 
     Gives ``record_id``, ``kind``, ``url``, ``date``, ``profile``, ``is_truncated``, ``status``,
-    ``headers`` as a list of lower-case ``name`` and ``value``, and the ``payload`` as bytes. Whatever
-    is missing or unreadable is null or empty, and no row is dropped.
+    ``headers`` as a list of lower-case ``name`` and ``value``, and the ``payload`` as bytes. What
+    is missing or unreadable is null or empty, and no row is dropped. Only the heads are decoded.
     """
-    # In Latin-1 a character is a byte, so positions in the text are positions in the record.
-    text = F.decode(F.col("record").cast("binary"), "ISO-8859-1")
-    parts = raw.select(F.split(text, "\r\n\r\n", 2).alias("parts"))
-    parts = parts.select(_fields(F.get("parts", 0)).alias("fields"), F.get("parts", 1).alias("block"))
 
     def field(name: str) -> Column:
-        return header(F.col("fields"), name)
-
-    length, block = field("content-length").try_cast("int"), F.col("block")
-    message = F.split(F.left(block, F.coalesce(length, F.octet_length(block))), r"\n\r?\n", 2)
-    records = parts.select(
-        field("warc-record-id").alias("record_id"),
-        F.lower(field("warc-type")).alias("kind"),
-        F.btrim(field("warc-target-uri"), F.lit("<>")).alias("url"),
-        field("warc-date").try_cast("timestamp").alias("date"),
-        field("warc-profile").alias("profile"),
-        F.coalesce(field("warc-truncated").isNotNull() | (F.length(block) < length), F.lit(False)).alias(
-            "is_truncated"
-        ),
-        F.when(block.startswith("HTTP/"), message).alias("message"),
-    )
-    head = F.get("message", 0)
-    return records.select(
-        *records.columns[:-1],
-        F.regexp_extract(head, r"^HTTP/\S+ ([0-9]{3})", 1).try_cast("int").alias("status"),
-        _fields(head).alias("headers"),
-        F.encode(F.get("message", 1), "ISO-8859-1").alias("payload"),
+        value = F.regexp_extract("head", rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1)
+        return F.nullif(F.rtrim(value), F.lit(""))
+
+    record, block, length = F.col("record").cast("binary"), F.col("block"), F.col("length")
+    rows = raw.select(record.alias("record"), _head(record).alias("head"))
+    rows = rows.select("*", field("Content-Length").try_cast("int").alias("length"))
+    rest = _below_head(record, F.col("head"))
+    rows = rows.withColumn("block", F.substr(rest, F.lit(1), F.nvl(length, F.length(record))))
+    is_http = F.substring(block, 1, 5) == F.lit(b"HTTP/")
+    rows = rows.withColumn("http_head", F.when(is_http, _head(block)))
+    is_cut_short = field("WARC-Truncated").isNotNull() | (F.length(block) < length)
+    return rows.select(
+        field("WARC-Record-ID").alias("record_id"),
+        F.lower(field("WARC-Type")).alias("kind"),
+        F.btrim(field("WARC-Target-URI"), F.lit("<>")).alias("url"),
+        field("WARC-Date").try_cast("timestamp").alias("date"),
+        field("WARC-Profile").alias("profile"),
+        F.coalesce(is_cut_short, F.lit(False)).alias("is_truncated"),
+        F.regexp_extract("http_head", r"^HTTP/\S+ ([0-9]{3})", 1).try_cast("int").alias("status"),
+        _headers(F.col("http_head")).alias("headers"),
+        _below_head(block, F.col("http_head")).alias("payload"),
     )
 
 
@@ -92,10 +88,9 @@ def canonical_url(url: Column) -> Column:
     def rebuilt(text: Column) -> Column:
         scheme, user, host, path, query = (F.regexp_extract(text, _URL, n) for n in range(1, 6))
         origin = F.concat(F.lower(scheme), F.lit("://"), user, F.lower(host))
-        for name, port in _DEFAULT_PORTS.items():
-            origin = F.regexp_replace(origin, f"^({name}://.*):(?:{port})?$", "$1")
-        parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING_PARAMETER))
-        query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
+        origin = F.regexp_replace(origin, _DEFAULT_PORT, "$1$2")
+        parameters = F.filter(F.split(query, "&"), lambda each: ~each.rlike(TRACKING_PARAMETER))
+        query = F.nullif(F.array_join(F.sort_array(F.array_remove(parameters, "")), "&"), F.lit(""))
         whole = F.concat_ws("?", F.concat(origin, _without_dot_segments(path)), query)
         return F.when(scheme != "", whole).otherwise(text)
 
@@ -112,7 +107,8 @@ def _with_plain_escapes(url: Column) -> Column:
             .otherwise(F.concat(F.lit("%"), part))
         )
 
-    return F.array_join(F.transform(F.split(url, "%"), plain), "")
+    rewritten = F.array_join(F.transform(F.split(url, "%"), plain), "")
+    return F.when(url.contains("%"), rewritten).otherwise(url)
 
 
 def _without_dot_segments(path: Column) -> Column:
@@ -123,10 +119,22 @@ def _without_dot_segments(path: Column) -> Column:
 
     segments = F.split(F.substr(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), F.lit(2)), "/")
     kept = F.aggregate(segments, F.array().cast("array<string>"), follow)
-    return F.concat(F.lit("/"), F.array_join(kept, "/"))
+    resolved = F.concat(F.lit("/"), F.array_join(kept, "/"))
+    return F.when(path.contains("/.") | (path == ""), resolved).otherwise(path)
+
+
+def _head(message: Column) -> Column:
+    """The bytes before the first empty line, as text."""
+    return F.substring_index(F.substring_index(message.cast("string"), "\n\r\n", 1), "\n\n", 1)
+
+
+def _below_head(message: Column, head: Column) -> Column:
+    end = F.octet_length(head)
+    is_bare = F.substr(message, end + 2, F.lit(1)) == F.lit(b"\n")
+    return F.substr(message, end + F.when(is_bare, 3).otherwise(4))
 
 
-def _fields(head: Column) -> Column:
+def _headers(head: Column) -> Column:
     """The named fields below a head's first line. A line that starts with a blank continues one."""
 
     def named(line: Column) -> Column:
