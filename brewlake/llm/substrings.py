@@ -13,18 +13,19 @@ quadratic, so the passages that can repeat at all are first sent to the shard th
 Each shard's reference passages become a suffix automaton. Passages are streamed through it for
 their matching statistics, and every maximal match of the least length is removed. Hashes only
 route; the automata compare the words themselves.
+
+The automata that the most text streams through are broadcast, up to a fixed size. Any other shard
+is of use to a few tasks only, and is sent just to those.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,11 +34,14 @@ from brewlake.llm.automaton import SuffixAutomaton
 from brewlake.llm.documents import take_words, texts_by_id
 from brewlake.llm.joins import broadcast_if_few, join_groups
 from brewlake.llm.tasks import Columns, map_groups, map_texts, text_bytes
+from brewlake.operators.frames import small_table
 from brewlake.sources.scratch import materialize
 
 # A very long document is one owner for each stretch of so many words.
 _OWNER_WORDS = 32_768
 
+_MOST_BROADCAST_OWNERS = 10_000
+
 _MATCHES = "doc_id long, start int, end int"
 
 
@@ -45,7 +49,7 @@ def remove_repeats(
     docs: DataFrame,
     min_words: int = 50,
     shard_bytes: int = 512 * 1024,
-    broadcast_bytes: int = 4 * 1024**2,
+    broadcast_bytes: int = 1024**2,
 ) -> DataFrame:
     """Per document: ``doc_id``, the ``removed`` spans, ``n_removed`` and the ``text`` left.
 
@@ -53,22 +57,15 @@ def remove_repeats(
     in the input. So the first copy stays, as do repeats within one document. Spans are disjoint,
     count words from 0 and exclude their ``end``; the words left keep the white space before them.
 
-    Automata are broadcast if their text is within ``broadcast_bytes``. Beyond that, each shard is
-    sent only to the tasks that stream through it. A null text counts as empty. Rows with the same
-    id are one document, and rows without an id are left out.
+    A shard has about ``shard_bytes`` of text, and at most ``broadcast_bytes`` are broadcast. An
+    automaton needs some fifty times its text. A null text counts as empty. Rows with the same id
+    are one document, and rows without an id are left out.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts = texts_by_id(docs)
     passages = _routed_passages(texts, min_words, shard_bytes)
-    reference_bytes = passages.where("is_reference").agg(F.sum("bytes")).first()[0] or 0
-    shards = reference_bytes // shard_bytes + 1
-    passages = passages.withColumn("shard", F.pmod("owner", F.lit(shards))).drop("owner")
-    if reference_bytes <= broadcast_bytes:
-        matches = _match_with_broadcast(passages, min_words)
-    else:
-        matches = _match_shard_by_shard(passages, min_words, slice_bytes=8 * shard_bytes)
-
+    matches = _match(passages, min_words, shard_bytes, broadcast_bytes)
     removed = _merged(matches, ["doc_id"]).groupBy("doc_id")
     removed = removed.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     removed = broadcast_if_few(materialize(removed), F.size("removed"))
@@ -133,26 +130,54 @@ def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFr
     return materialize(passages.withColumn("bytes", F.octet_length("text")))
 
 
+def _match(passages: DataFrame, min_words: int, shard_bytes: int, most_bytes: int) -> DataFrame:
+    """Broadcast the owners with the most to stream for their size; deal the others to shards."""
+    owners = passages.groupBy("owner").agg(
+        F.expr("sum(bytes) FILTER (WHERE is_reference) AS held"),
+        F.expr("sum(bytes) FILTER (WHERE is_streamed) AS streamed"),
+    )
+    owners = materialize(owners)
+    busiest = owners.orderBy(F.expr("held / streamed"), "owner").take(_MOST_BROADCAST_OWNERS)
+    chosen = [
+        (row.owner, filled // shard_bytes)
+        for row, filled in zip(busiest, accumulate(row.held for row in busiest))
+        if filled <= most_bytes
+    ]
+    shared = F.broadcast(
+        small_table(owners.sparkSession, chosen, {"owner": "long", "shard": "long"})
+    )
+    matches = _match_with_broadcast(passages.join(shared, "owner"), min_words)
+
+    count, held = owners.agg(F.count("*"), F.sum("held")).first()
+    if count == len(chosen):
+        return matches
+    shard = F.pmod("owner", F.lit(held // shard_bytes + 1))
+    others = passages.join(shared, "owner", "left_anti").withColumn("shard", shard)
+    return matches.union(_match_shard_by_shard(others, min_words, slice_bytes=8 * shard_bytes))
+
+
 def _match_with_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
+    """Build each shard's automaton in a task, and stream the passages where they lie."""
+
     def built(shard: pa.Table) -> Columns:
         return shard["shard"][:1], [pickle.dumps(_automaton(shard))]
 
-    references = passages.where("is_reference")
-    automata = dict(
-        map_groups(references, ["shard"], built, "shard long, automaton binary").collect()
+    def streamed(chunk: pa.RecordBatch) -> Columns:
+        return _matches(automata.value, chunk.to_pylist(), min_words)
+
+    shards = map_groups(passages.where("is_reference"), ["shard"], built, "shard long, data binary")
+    automata = passages.sparkSession.sparkContext.broadcast(
+        {shard: pickle.loads(data) for shard, data in shards.collect()}
     )
-    automata = passages.sparkSession.sparkContext.broadcast(automata)
-    streamed = passages.where("is_streamed").sortWithinPartitions("shard")
-    return map_texts(streamed, partial(_stream, automata=automata, min_words=min_words), _MATCHES)
+    return map_texts(passages.where("is_streamed"), streamed, _MATCHES)
 
 
 def _match_shard_by_shard(passages: DataFrame, min_words: int, slice_bytes: int) -> DataFrame:
     """Cut what a shard has to stream into slices, and give each slice a copy of its references."""
 
     def matched(group: pa.Table) -> Columns:
-        automaton = _automaton(group.filter(group["is_reference"]))
-        streamed = group.filter(group["is_streamed"]).to_pylist()
-        return _as_columns(_matches(automaton, streamed, min_words))
+        automata = {group["shard"][0].as_py(): _automaton(group.filter(group["is_reference"]))}
+        return _matches(automata, group.filter(group["is_streamed"]).to_pylist(), min_words)
 
     sizes = passages.where("is_streamed").groupBy("shard").agg(F.sum("bytes").alias("size"))
     large = materialize(sizes.where(F.col("size") >= slice_bytes))
@@ -227,24 +252,12 @@ def _automaton(references: pa.Table) -> SuffixAutomaton:
     return automaton
 
 
-def _stream(chunk: pa.RecordBatch, automata: Broadcast, min_words: int) -> Columns:
-    return _as_columns(
-        match
-        for shard, passages in groupby(chunk.to_pylist(), lambda passage: passage["shard"])
-        for match in _matches(pickle.loads(automata.value[shard]), passages, min_words)
-    )
-
-
-def _matches(
-    automaton: SuffixAutomaton, passages: Iterable[dict], min_words: int
-) -> Iterator[tuple[int, int, int]]:
+def _matches(automata: dict[int, SuffixAutomaton], passages: list[dict], min_words: int) -> Columns:
     """The maximal matches with earlier documents, as spans of each passage's own document."""
+    matches = []
     for passage in passages:
-        doc_id, origin = passage["doc_id"], passage["start"]
+        automaton, doc_id, origin = automata[passage["shard"]], passage["doc_id"], passage["start"]
         lengths = np.array([*automaton.match_lengths(passage["text"].split(), doc_id), 0])
         for last in np.flatnonzero((lengths[:-1] >= min_words) & (lengths[1:] <= lengths[:-1])):
-            yield doc_id, origin + last + 1 - lengths[last], origin + last + 1
-
-
-def _as_columns(matches: Iterable[tuple[int, int, int]]) -> Columns:
-    return list(np.array(list(matches), np.int64).reshape(-1, 3).T)
+            matches.append((doc_id, origin + last + 1 - lengths[last], origin + last + 1))
+    return list(np.array(matches, np.int64).reshape(-1, 3).T)

@@ -33,7 +33,9 @@ def assert_like_brute_force(spark, texts, width, **sizes):
 
 
 @pytest.mark.parametrize(
-    "sizes", [{}, {"shard_bytes": 600, "broadcast_bytes": 0}], ids=["one", "many"]
+    "sizes",
+    [{}, {"shard_bytes": 600, "broadcast_bytes": 0}, {"shard_bytes": 600, "broadcast_bytes": 900}],
+    ids=["one shard", "many shards", "some shards broadcast"],
 )
 def test_copies_edits_and_a_hot_passage(spark, either_plan, sizes):
     dice = random.Random(1)
