@@ -190,7 +190,7 @@ def _grow(training: TrainingSet, patience: int) -> tuple[GBTRegressionModel, lis
     """
     examples = training.examples()
     # More rows keep improving for more trees. A poor guess costs time, but changes no result.
-    trees = min(patience + 1 + math.isqrt(training.train_rows // 6), MOST_BOOSTED_TREES)
+    trees = min(patience + max(math.isqrt(training.train_rows // 6), 25), MOST_BOOSTED_TREES)
     while True:
         model = _booster(trees).fit(examples.where("NOT is_test"))
         squared = model.evaluateEachIteration(examples.where("is_test"), "squared")
