@@ -34,13 +34,15 @@ from brewlake.llm.automaton import SuffixAutomaton
 from brewlake.llm.documents import take_words, texts_by_id
 from brewlake.llm.joins import broadcast_if_few, join_groups
 from brewlake.llm.tasks import Columns, map_groups, map_texts, text_bytes
-from brewlake.operators.frames import small_table
+from brewlake.operators.frames import among, small_table
 from brewlake.sources.scratch import materialize
 
 # A very long document is one owner for each stretch of so many words.
 _OWNER_WORDS = 32_768
 
 _MOST_BROADCAST_OWNERS = 10_000
+_MOST_HOT_ANCHORS = 10_000
+_SAMPLED_ONE_IN = 256
 
 _MATCHES = "doc_id long, start int, end int"
 
@@ -108,17 +110,8 @@ def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFr
         partial(_anchors, window=window, anchor_words=anchor_words),
         "anchor long, doc_id long, origin int, start int, end int",
     )
-    anchors = materialize(anchors)
-    shared = anchors.groupBy("anchor").agg(
-        F.expr("min(doc_id) owner_id"),
-        F.expr("max(doc_id) last_id"),
-        F.expr(f"min_by(start div {_OWNER_WORDS}, doc_id) stretch"),
-        F.expr("count(*) size"),
-    )
-    shared = materialize(shared.where("owner_id < last_id").drop("last_id"))
-
     keys = ["doc_id", "origin"]
-    windows = join_groups(anchors, shared, "anchor").repartition(*keys)
+    windows = _with_owners(materialize(anchors)).repartition(*keys)
     cut = F.struct(F.xxhash64("owner_id", "stretch").alias("owner"), "owner_id", "start", "end")
     cuts = _merged(windows, [*keys, "owner_id", "stretch"]).groupBy(*keys)
     cuts = materialize(cuts.agg(F.collect_list(cut).alias("cuts")))
@@ -130,6 +123,31 @@ def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFr
     return materialize(passages.withColumn("bytes", F.octet_length("text")))
 
 
+def _with_owners(anchors: DataFrame) -> DataFrame:
+    """The rows whose anchor is in several documents, with its ``owner_id`` and ``stretch``.
+
+    One shuffle brings each anchor's rows together. An anchor that a sample shows to be hot is
+    aggregated apart instead, and its rows stay spread out. The sample only chooses the way.
+    """
+    totals = {
+        "owner_id": F.min("doc_id"),
+        "last_id": F.max("doc_id"),
+        "stretch": F.min(F.expr(f"start div {_OWNER_WORDS}")),
+    }
+    lot = F.xxhash64("doc_id", "start")
+    sample = anchors.where(lot % _SAMPLED_ONE_IN == 0).groupBy("anchor").count().where("count > 2")
+    hottest = sample.orderBy(F.desc("count"), "anchor").take(_MOST_HOT_ANCHORS)
+    hot = anchors.where(among("anchor", (row.anchor for row in hottest))).groupBy("anchor")
+    named = (total.alias(name) for name, total in totals.items())
+    hot = hot.agg(F.struct(*named).alias("hot"))
+
+    together = Window.partitionBy("anchor", F.when(F.col("hot").isNotNull(), lot))
+    owned = anchors.join(F.broadcast(hot), "anchor", "left").withColumns(
+        {name: F.coalesce(f"hot.{name}", total.over(together)) for name, total in totals.items()}
+    )
+    return owned.where("owner_id < last_id")
+
+
 def _match(passages: DataFrame, min_words: int, shard_bytes: int, most_bytes: int) -> DataFrame:
     """Broadcast the owners with the most to stream for their size; deal the others to shards."""
     owners = passages.groupBy("owner").agg(

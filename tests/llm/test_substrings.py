@@ -37,7 +37,8 @@ def assert_like_brute_force(spark, texts, width, **sizes):
     [{}, {"shard_bytes": 600, "broadcast_bytes": 0}, {"shard_bytes": 600, "broadcast_bytes": 900}],
     ids=["one shard", "many shards", "some shards broadcast"],
 )
-def test_copies_edits_and_a_hot_passage(spark, either_plan, sizes):
+def test_copies_edits_and_a_hot_passage(spark, either_plan, monkeypatch, sizes):
+    monkeypatch.setattr(substrings, "_SAMPLED_ONE_IN", 8)
     dice = random.Random(1)
     licence, article = prose(dice, 30), prose(dice, 300)
     texts = [
