@@ -36,7 +36,7 @@ def lookup(
     """
     salts = min(max(input_bytes(rows) // (4 * input_bytes(table) + 1), 1), _MOST_SALTS)
     if seems_small(table):
-        if estimated_bytes(table) == 0 or table.count() <= BROADCAST_ROWS:
+        if estimated_bytes(table) == 0 or table.offset(BROADCAST_ROWS).isEmpty():
             return rows.join(F.broadcast(table), list(on), how)
         # Without this hint, Spark would broadcast the table on the same wrong estimate.
         table, salts = table.hint("merge"), 1

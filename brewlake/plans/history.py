@@ -14,7 +14,13 @@ from brewlake.errors import FilesFailedError
 from brewlake.functions import clock
 from brewlake.operators import learning
 from brewlake.operators.frames import among, falls_on
-from brewlake.operators.silver import FILE, filter_by_file, silver_name, typed_lines, value_columns
+from brewlake.operators.silver import (
+    LINEAGE,
+    filter_by_file,
+    silver_name,
+    typed_lines,
+    value_columns,
+)
 from brewlake.plans import silver
 from brewlake.sources.lake import Batch, Lake, Table
 
@@ -114,7 +120,7 @@ def merge_silver(lake: Lake, history: History) -> SilverMergeReport:
         # The log is read first, so that a file cleaned meanwhile cannot seem to have lost rows.
         cleaned = silver.cleaned_files(lake).where(F.col("category") == category.name)
         stored = lake.read(silver.ROWS[category], skip_unreadable=True)
-        rows = batch.stage(stored.select(*FILE, *map(silver_name, history.cells)))
+        rows = batch.stage(stored.select(*LINEAGE, *map(silver_name, history.cells)))
         damaged = silver.files_short_of_rows(cleaned, rows)
         batch.write(skipped_files, damaged.withColumn("merge_run", F.lit(batch.run)))
         skipped = batch.written(skipped_files)

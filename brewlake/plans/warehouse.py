@@ -182,7 +182,7 @@ def refresh_views(lake: Lake) -> None:
         if not lake.spark.catalog.tableExists(name):
             return
         (text,) = lake.spark.sql(f"SHOW CREATE TABLE {name}").collect()[0]
-        if _digest(lake.root) in text and _stamp(lake, fact) not in text:
+        if _identity(lake) in text and _stamp(lake, fact) not in text:
             _define(lake, fact, "ALTER", name)
 
     defined = [
@@ -204,18 +204,20 @@ def check_constraints(lake: Lake) -> DataFrame:
 def add_machines(batch: Batch, rows: Mapping[Fact, DataFrame], now: datetime) -> None:
     """Give every machine of the rows a current version. No stored version is changed or closed."""
     reporting = union_all(its_rows.select("machine_id") for its_rows in rows.values())
-    batch.write(MACHINES, dimensions.missing_machines(batch.lake.read(MACHINES), reporting, now))
+    missing = dimensions.missing_machines(batch.lake.read(MACHINES), reporting, now)
+    _write_changes(batch, MACHINES, missing)
 
 
 def add_dates(batch: Batch, rows: Mapping[Fact, DataFrame]) -> None:
     """Add the dates of the rows that the date dimension lacks."""
     used = union_all(its_rows.select("date_key") for its_rows in rows.values())
-    batch.write(DATES, dimensions.missing_dates(batch.lake.read(DATES), used))
+    _write_changes(batch, DATES, dimensions.missing_dates(batch.lake.read(DATES), used))
 
 
 def add_codes(batch: Batch, used: DataFrame) -> None:
     """Add the unknown ones among the ``used`` codes, and give all the defaults that they lack."""
-    batch.write(CODES, dimensions.merge_codes(batch.lake.read(CODES), used))
+    merged = dimensions.merge_codes(batch.lake.read(CODES), used)
+    _write_changes(batch, CODES, merged, is_change="outcome != 'kept'")
 
 
 def add_dimensions(batch: Batch, rows: Mapping[Fact, DataFrame], now: datetime) -> KeyTables:
@@ -229,7 +231,8 @@ def add_dimensions(batch: Batch, rows: Mapping[Fact, DataFrame], now: datetime)
         lambda: add_codes(batch, dimensions.used_codes(rows)),
     )
     machines = batch.lake.read(MACHINES).unionByName(batch.written(MACHINES))
-    return KeyTables(machines, batch.written(CODES))
+    codes = batch.written(CODES) if CODES in batch.tables else batch.lake.read(CODES)
+    return KeyTables(machines, codes)
 
 
 def commit_dimensions(lake: Lake, rows: Mapping[Fact, DataFrame], now: datetime) -> KeyTables:
@@ -241,6 +244,13 @@ def commit_dimensions(lake: Lake, rows: Mapping[Fact, DataFrame], now: datetime)
         return add_dimensions(batch, rows, now)
 
 
+def _write_changes(batch: Batch, table: Table, rows: DataFrame, is_change: str = "true") -> None:
+    """Most runs bring no new machine, date or code, and then leave no batch for readers to open."""
+    rows = batch.stage(rows)
+    if not rows.where(is_change).isEmpty():
+        batch.write(table, rows)
+
+
 def _view_sql(lake: Lake, fact: Fact) -> str:
     """The view over the batches that count now, with a stamp that tells which those were."""
     # Facts are read first. Dimensions only grow, so the keys resolve even if a load commits now.
@@ -254,7 +264,11 @@ def _define(lake: Lake, fact: Fact, command: str, name: str) -> None:
 
 def _stamp(lake: Lake, fact: Fact) -> str:
     versions = [lake.version(table) for table in (FACT_TABLES[fact], *_DIMENSIONS)]
-    return f"lake {_digest(lake.root)} at {_digest(versions)}"
+    return f"{_identity(lake)} at {_digest(versions)}"
+
+
+def _identity(lake: Lake) -> str:
+    return f"lake {_digest(Folder(lake.spark, lake.root).qualified)}"
 
 
 def _digest(value: object) -> str:

@@ -22,6 +22,11 @@ class Folder:
         self._hadoop_path = self._class("org.apache.hadoop.fs.Path")(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """Its path with scheme and root, which is the same however it was spelled."""
+        return self._files.makeQualified(self._hadoop_path).toString()
+
     def names(self) -> list[str]:
         """The names of its files and subfolders, sorted; none if it does not exist."""
         if not self._files.exists(self._hadoop_path):

@@ -88,9 +88,10 @@ class Lake:
         batches = self.version(table)
         if self._scan(table, batches) is None:
             return _no_rows(table)
-        base = f"{self.root}/{table.path}"
-        folders = ",".join(path.removeprefix(f"{base}/") for path in self._folders(table, batches))
-        path, quoted = f"{base}/{{{folders}}}".replace("`", "``"), base.replace("'", "\\'")
+        base = Folder(self.spark, f"{self.root}/{table.path}")
+        folders = (path.removeprefix(f"{base.path}/") for path in self._folders(table, batches))
+        path = f"{base.qualified}/{{{','.join(folders)}}}".replace("`", "``")
+        quoted = base.qualified.replace("'", "\\'")
         return f"SELECT {', '.join(table.columns)} FROM parquet.`{path}` WITH (basePath '{quoted}')"
 
     @contextmanager
@@ -152,6 +153,8 @@ class Lake:
             if self._known_commits is None:
                 self._known_commits = frozenset(markers.names())
             while batch_id := self._turn(len(self._known_commits) + 1).holder():
+                if batch_id in self._known_commits:
+                    raise OSError(f"the listing of {markers.path} lacks a marker")
                 markers.mark(batch_id)
                 self._known_commits |= {batch_id}
             return self._known_commits

@@ -182,6 +182,7 @@ def test_a_new_machine_is_current_from_the_load_on(spark, lake):
     shown = ("machine_name", "location", "valid_from", "valid_to", "is_current")
     assert rows_of(lake.read(MACHINES), *shown) == [("Machine 7", "Not specified", NOW, None, True)]
     assert rows_of(lake.read(warehouse.DATES), "date_key", "day_name") == [(20220501, "Sunday")]
+    assert [changes(lake, table) for table in (MACHINES, warehouse.DATES, CODES)] == [1, 1, 2]
 
 
 def test_bootstrap_leaves_existing_tables_alone_and_names_the_views(spark, lake, tables):

@@ -32,7 +32,9 @@ def test_only_unseen_keys_are_appended(spark, lake):
     assert rows_of(stored, "year(event_time)", "merge_run") == [(2020, 2), (2022, 1)]
 
 
-def test_damaged_silver_files_are_named_and_come_back_after_a_repair(spark, lake):
+def test_damaged_silver_files_are_named_and_come_back_after_a_repair(
+    spark, lake, without_broadcasts
+):
     other_day = {
         **DRINK, "machine_id": "8", "source_file": file_name(PRODUCT, "2022-05-02_10_00_00")
     }

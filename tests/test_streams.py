@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from brewlake.categories import MESSAGE, PRODUCT
-from brewlake.operators.facts import FACTS, PRODUCTION
+from brewlake.operators.facts import ALERTS, FACTS, PRODUCTION
 from brewlake.plans import silver, warehouse
 from brewlake.queries import sql, streams
 from brewlake.queries.inputs import Inputs
@@ -29,7 +29,7 @@ from tests.support import (
 STREAMS = [
     (streams.stream_files_to_silver, "share_files", silver.FILE_LOG),
     (streams.stream_production_load, "product_history", warehouse.FACT_TABLES[PRODUCTION]),
-    (streams.stream_alert_load, "message_history", warehouse.CODES),
+    (streams.stream_alert_load, "message_history", warehouse.FACT_TABLES[ALERTS]),
     (streams.stream_product_daily_counts, "product_history", live_tables.COUNTED_DRINKS.table),
     (streams.stream_last_cleaning, "cleaning_history", live_tables.LAST_CLEANINGS),
     (streams.stream_ingest_progress, "ingest_manifests", live_tables.INGEST_PROGRESS),
