@@ -11,7 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -156,7 +156,8 @@ def _count_phrases(table: np.ndarray, steps: np.ndarray, fresh_below: int) -> np
     """The phrases that begin in each lane, exactly as if the lanes were parsed one after another.
 
     A lane starts in the state in which the lane before it ends. That state is guessed from a short
-    run-up, since greedy parses soon fall into step. Lanes that guessed wrong are parsed again.
+    run-up, since greedy parses soon fall into step. From a lane that guessed wrong, parsing goes on
+    symbol by symbol until it is in step again, which in a periodic text may be never.
     """
 
     def parse(states: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,9 +170,14 @@ def _count_phrases(table: np.ndarray, steps: np.ndarray, fresh_below: int) -> np
     starts = np.zeros(steps.shape[1], np.int32)
     starts[1:], _ = parse(starts[1:], steps[-_RUN_UP:, :-1])
     ends, begun = parse(starts, steps)
-    while len(wrong := np.flatnonzero(starts[1:] != ends[:-1]) + 1):
-        starts[wrong] = ends[wrong - 1]
-        ends[wrong], begun[wrong] = parse(starts[wrong], steps[:, wrong])
+    next_state = memoryview(table)
+    for lane in np.flatnonzero(starts[1:] != ends[:-1]) + 1:
+        while lane < len(starts) and starts[lane] != ends[lane - 1]:
+            symbols, start = steps[:, lane].tolist(), int(ends[lane - 1])
+            _, *states = accumulate(symbols, lambda at, step: next_state[at + step], initial=start)
+            starts[lane], ends[lane] = start, states[-1]
+            begun[lane] = sum(state < fresh_below for state in states)
+            lane += 1
     return begun.astype(np.int64)
 
 

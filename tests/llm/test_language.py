@@ -44,6 +44,12 @@ def test_phrases_equal_those_of_a_plain_parse_across_all_lanes(spark):
         assert counts.tolist() == [plain_phrases(own.tobytes(), known.tobytes()) for own in spelled]
 
 
+def test_a_long_text_that_never_falls_into_step_takes_linear_time(spark):
+    model = fitted(spark, [("periodic", "ab" * 37)])
+    (counts,) = language.phrase_counts(model, model.spell(["ab" * 37 * 40_000]), {})
+    assert counts.tolist() == [40_000]
+
+
 def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
     model = fitted(spark, [*LABELLED.items(), (None, "unlabelled"), ("xx", "123"), ("en", None)])
     texts = ["THE DOGS, over there!", "während der Hund", "другие спят", LABELLED["zh"][130:150]]
