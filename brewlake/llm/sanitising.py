@@ -124,19 +124,27 @@ def _risky_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
 def _term_spans(
     texts: DataFrame, mentions: DataFrame, risky: DataFrame, policy: Policy
 ) -> DataFrame:
-    """The uses of risky terms in the documents where their entity is protected."""
+    """The uses of risky terms in the documents where their entity is protected.
+
+    A term is judged once per document, however often it is used there and beside however many
+    entities. Otherwise a directory of addresses would pair each of its words with each address.
+    """
     uses = map_texts(
         texts,
         partial(_term_uses, wanted=KeyFilter(risky, "term")),
         "doc_id long, term long, start int, end int, form string",
     )
+    uses = materialize(uses)
     held = mentions.selectExpr("doc_id", "entity", "true AS is_held").distinct()
     revealing = (
-        uses.join(broadcast_if_few(risky), "term")
+        uses.select("doc_id", "term")
+        .distinct()
+        .join(broadcast_if_few(risky), "term")
         .join(held, ["doc_id", "entity"], "left")
         .where(F.col("is_held") | (F.col("kind") == PROTECTED))
-        .groupBy("doc_id", "term", "start", "end", "form")
+        .groupBy("doc_id", "term")
         .agg(F.max("disclosure").alias("disclosure"))
+        .join(uses, ["doc_id", "term"])
     )
     general = F.coalesce(_safe_generalisation(risky, policy.broader), "form")
     replacement = F.when(F.col("disclosure") >= policy.remove_at, "").otherwise(general)

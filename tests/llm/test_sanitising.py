@@ -93,6 +93,12 @@ def test_copies_are_not_evidence_from_different_texts(spark):
     ) == {("Quill [EMAIL]",), ("other",)}
 
 
+def test_a_long_directory_of_addresses_takes_linear_time(spark):
+    directory = " ".join(f"mail u{n}@example.org" for n in range(30_000))
+    clean = sanitise(corpus(spark, [directory, "other"]))
+    assert rows_of(clean) == [(0, " ".join([" [EMAIL]"] * 30_000)), (1, "other")]
+
+
 def test_overlaps_odd_rows_and_empty_tables(spark):
     rows = [*enumerate(ODD_TEXTS), *[(9, "a@10.0.0.1 !")] * 2, (None, "b@example.org")]
     expected = [*((n, text or "") for n, text in enumerate(ODD_TEXTS)), (9, "[EMAIL] !")]
