@@ -184,7 +184,7 @@ class Lake:
         replacing = batches
         if table.mode is not Mode.REPLACE_PARTITIONS:
             every = self._batches(table) if batches and table.partition_by else ()
-            replacing = [batch for batch in every if REPAIR in batch]
+            replacing = [batch for batch in every if REPAIR in batch and batch <= batches[-1]]
 
         @cache
         def partitions(batch: str) -> list[str]:
