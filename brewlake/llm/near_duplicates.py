@@ -253,12 +253,17 @@ def _sketches(chunk: pa.RecordBatch, width: int) -> Columns:
 
 
 def _tile_links(tile: pa.Table, search: Search) -> Columns:
-    """Link each label in a tile to the smallest one that it proves to be connected with."""
+    """Link each label in a tile to the smallest one that it proves to be connected with.
+
+    Two documents cannot have more in common than the shingles that either shares with any other.
+    """
     tile = tile.sort_by("doc_id")
     sets = shingle_sets(text_bytes(tile), search.shingle_words)
     sizes, elements = np.array([len(own) for own in sets]), np.concatenate(sets)
     registers = setsketch.sketch(elements, sizes)
-    numbers, starts = np.unique(elements, return_inverse=True)[1], np.cumsum(sizes) - sizes
+    _, numbers, holders = np.unique(elements, return_inverse=True, return_counts=True)
+    starts = np.cumsum(sizes) - sizes
+    shareable = np.add.reduceat(holders[numbers] > 1, starts)
     last_holder = np.full(len(numbers), -1, np.int32)
 
     given, blocks = tile["label"].to_numpy(), tile["block"].to_numpy()
@@ -266,7 +271,8 @@ def _tile_links(tile: pa.Table, search: Search) -> Columns:
     likely, (part, whole) = setsketch.least_estimate(search.threshold, search.miss), search.ratio
     for one, size in enumerate(sizes):
         is_open = (labels != labels[one]) & ((blocks != blocks[one]) | is_one_block)
-        is_open &= np.minimum(sizes, size) * whole >= np.maximum(sizes, size) * part
+        at_most = np.minimum(shareable, shareable[one])
+        is_open &= at_most * whole >= (size + sizes - at_most) * part
         others = one + np.flatnonzero(is_open[one:])
         if len(others):
             estimates = setsketch.similarity(registers[one], size, registers[others], sizes[others])
