@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from brewlake.llm import queries, sql
-from brewlake.sources.scratch import materialize
+from brewlake.sources.scratch import ScratchFolder, materialize
 from brewlake.sources.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, words_of
 from tests.llm.test_sanitising import plainly_found
@@ -60,9 +61,8 @@ def test_the_rules_keep_good_documents_and_reject_junk(spark, tables):
     judged = queries.quality_rules(spark, tables).join(
         read_table(spark, tables, "labels"), "doc_id"
     )
-    assert set(
-        rows_of(judged.where("NOT base_failed"), "quality", "kept")
-    ) == {(0, False), (1, True)}
+    actual = set(rows_of(judged.where("NOT base_failed"), "quality", "kept"))
+    assert actual == {(0, False), (1, True)}
 
 
 def test_every_source_of_the_mix_meets_its_target(spark, with_odd_rows):
@@ -75,6 +75,36 @@ def test_every_source_of_the_mix_meets_its_target(spark, with_odd_rows):
     assert taken == pytest.approx(targets, abs=0.5)
 
 
+@pytest.mark.parametrize(
+    ("query", "is_native"),
+    [
+        (queries.exact_duplicate_groups, True),
+        (queries.source_mix, True),
+        (queries.near_duplicate_groups, False),
+        (queries.packed_sequences, False),
+    ],
+)
+def test_no_step_pairs_all_rows_and_results_survive_lost_shuffle_output(
+    spark, tables, monkeypatch, query, is_native
+):
+    steps, keep = [], ScratchFolder.keep
+
+    def recorded(folder, rows):
+        steps.append(rows)
+        return keep(folder, rows)
+
+    monkeypatch.setattr(ScratchFolder, "keep", recorded)
+    result = query(spark, tables)
+    plans = "".join(step._jdf.queryExecution().sparkPlan().toString() for step in (*steps, result))
+    assert not re.search("Cartesian|NestedLoop", plans)
+    assert bool(re.search("Python|Pandas|Arrow|RDD", plans)) != is_native
+
+    before = sorted(result.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     found = queries.languages(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")

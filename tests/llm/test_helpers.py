@@ -26,9 +26,8 @@ thorough = settings(deadline=None, database=None, derandomize=True, max_examples
 def test_words_are_split_and_hashed_like_their_bytes(texts):
     tokens = arrays.words(texts)
     found = [tokens.units[start:end].tobytes() for start, end in zip(tokens.starts, tokens.ends)]
-    assert [
-        found[first:end] for first, end in pairwise(tokens.bounds)
-    ] == [t.split() for t in texts]
+    actual = [found[first:end] for first, end in pairwise(tokens.bounds)]
+    assert actual == [t.split() for t in texts]
     assert len(set(zip(found, tokens.hashes))) == len(set(found)) == len(set(tokens.hashes))
 
 

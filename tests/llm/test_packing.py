@@ -90,14 +90,12 @@ def test_documents_come_back_whole_from_full_sequences(spark):
     placed = rows_of(packed, "sequence_id", "offset", "length", "ids")
     for sequence_id, own in groupby(placed, lambda row: row[0]):
         _, offsets, lengths, parts = zip(*own)
-        assert [*offsets, sum(lengths)] == list(
-            accumulate(lengths, initial=0)
-        ) and sum(lengths) <= 64
+        assert [*offsets, sum(lengths)] == list(accumulate(lengths, initial=0))
+        assert sum(lengths) <= 64
         assert sequences[sequence_id] == b"".join(parts)
     assert len(sequences) <= 1.02 * sum(map(len, sequences.values())) / 4 / 64 + 4
 
 
 def test_an_empty_table_gives_no_sequences(spark):
-    assert rows_of(
-        packing.sequences(packing.pack(packing.cut_into_pieces(corpus(spark, []))))
-    ) == []
+    actual = rows_of(packing.sequences(packing.pack(packing.cut_into_pieces(corpus(spark, [])))))
+    assert actual == []

@@ -16,7 +16,7 @@ PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modi
 
 
 def record(name, kind, second, head, body=b"", url=URL, *more) -> bytes:
-    block = head and "\r\n".join([*head, "", ""]).encode() + body or b""
+    block = "\r\n".join([*head, "", ""]).encode() + body if head else b""
     date = f"2024-03-10T09:{second // 60:02}:{second % 60:02}Z" if second is not None else "never"
     fields = [f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"warc-date:{date}", *more]
     fields += [f"WARC-Target-URI: <{url}>"] * bool(url) + [f"Content-Length: {len(block)}"]
@@ -105,12 +105,10 @@ def test_only_full_responses_count_and_only_permitted_headers_are_merged(spark):
     failures = [response("error", 2, status=503), response("part", 3, status=206)]
     failures += [response("marked", 4, more=["WARC-Truncated: time"]), response("cut", 5)[:-2]]
     found = resolved(spark, [full, full, *failures, again, again])
-    names, values = [
-        "content-length", "server", "vary", "date"
-    ], ["9", "old, folded", "c", "09:00:09"]
-    assert rows_of(
-        found, "original_id", "headers.name", "headers.value"
-    ) == [("full", names, values)] * 2
+    names = ["content-length", "server", "vary", "date"]
+    values = ["9", "old, folded", "c", "09:00:09"]
+    actual = rows_of(found, "original_id", "headers.name", "headers.value")
+    assert actual == [("full", names, values)] * 2
 
 
 def test_a_hot_url_resolves_across_many_ranges_as_by_brute_force(spark):

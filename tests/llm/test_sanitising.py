@@ -88,9 +88,8 @@ def test_hints_at_a_protected_word_are_generalised_until_they_are_safe(spark):
 
 def test_copies_are_not_evidence_from_different_texts(spark):
     docs = corpus(spark, ["Quill q@example.org"] * 3 + ["other"] * 5)
-    assert set(
-        rows_of(sanitise(docs, Policy(min_texts=2)), "text")
-    ) == {("Quill [EMAIL]",), ("other",)}
+    actual = set(rows_of(sanitise(docs, Policy(min_texts=2)), "text"))
+    assert actual == {("Quill [EMAIL]",), ("other",)}
 
 
 def test_a_long_directory_of_addresses_takes_linear_time(spark):

@@ -27,9 +27,8 @@ def assert_like_brute_force(spark, texts, width, **sizes):
         remove_repeats(corpus(spark, texts), width, **sizes), "doc_id", "text", "n_removed"
     )
     assert [words_of(text) for _, text, _ in found] == plainly_kept(texts, width)
-    assert [
-        len(words_of(text)) + gone for _, text, gone in found
-    ] == [len(words_of(t)) for t in texts]
+    actual = [len(words_of(text)) + gone for _, text, gone in found]
+    assert actual == [len(words_of(t)) for t in texts]
 
 
 @pytest.mark.parametrize(

@@ -90,6 +90,5 @@ def test_odd_rows_get_the_lowest_score(spark, model):
 def test_without_toxic_examples_every_text_gets_the_smoothed_base_rate(spark, labels, expected):
     docs = corpus(spark, [f"text {n}" for n in range(20)])
     model = toxicity.fit(docs, labelled(spark, labels), toxicity.Training(max_examples=8))
-    assert rows_of(
-        toxicity.score(docs, model), "score"
-    ) == [(pytest.approx(expected, abs=0.01),)] * 20
+    actual = rows_of(toxicity.score(docs, model), "score")
+    assert actual == [(pytest.approx(expected, abs=0.01),)] * 20
