@@ -134,9 +134,8 @@ def test_a_file_displaced_by_one_of_the_same_name_is_listed_and_lands_next(spark
     )
     bronze.ingest(lake, older.union(files), NOW)
     assert rows_of(lake.read(bronze.FILES), "modified_at") == [(NOW,)]
-    assert rows_of(
-        lake.read(bronze.FAILED_FILES), "source_path", "reason"
-    ) == [("/backup", "displaced")]
+    actual = rows_of(lake.read(bronze.FAILED_FILES), "source_path", "reason")
+    assert actual == [("/backup", "displaced")]
 
     bronze.raise_on_errors(bronze.ingest(lake, older.union(files), NOW + SLOT))
     landed = rows_of(
@@ -167,9 +166,8 @@ def test_an_unreadable_file_holds_up_no_other_and_is_fetched_later(spark, lake,
         bronze.raise_on_errors(summary)
     failed = [(f"file:{folder}/feed-1/{name}", "unreadable") for name in files_at(1, 3)]
     assert rows_of(lake.read(bronze.FAILED_FILES), "source_path", "reason") == failed
-    assert rows_of(
-        bronze.manifests(lake).where("feed_id = 1"), "files.bronze_name"
-    ) == [([slot_name(2)],)]
+    actual = rows_of(bronze.manifests(lake).where("feed_id = 1"), "files.bronze_name")
+    assert actual == [([slot_name(2)],)]
 
     for path in checksums:
         path.unlink()

@@ -76,9 +76,8 @@ def test_dry_runs_list_every_file(spark, lake, tmp_path, run, capsys):
     share.mkdir()
     for hour in range(1, 24):
         for minute in (0, 30):
-            (
-                share / file_name(MESSAGE, f"2023-02-20_{hour:02}_{minute:02}_00")
-            ).write_text("number")
+            name = file_name(MESSAGE, f"2023-02-20_{hour:02}_{minute:02}_00")
+            (share / name).write_text("number")
     assert run("ingest", share, now="2023-02-21T00:00:00") == 0
     assert run("clean", "--dry-run", "--output", tmp_path / "plan") == 0
     assert spark.read.parquet(str(tmp_path / "plan")).count() == 46

@@ -52,9 +52,8 @@ def test_damaged_silver_files_are_named_and_come_back_after_a_repair(
     assert rows_of(lake.read(DRINKS.table), "machine_id") == [(8,), (9,)]
     assert (report.files_read, report.files_skipped) == (2, 1)
     damaged = [(PRODUCT.name, 1, file_name(PRODUCT), 1, 0)]
-    assert rows_of(
-        report.skipped.drop("merge_run")
-    ) == rows_of(silver.damaged_files(lake)) == damaged
+    actual = rows_of(report.skipped.drop("merge_run"))
+    assert actual == rows_of(silver.damaged_files(lake)) == damaged
     with pytest.raises(FilesFailedError, match="1 silver file"):
         runs.retrain(lake, learning.DEMAND)
 
@@ -68,9 +67,8 @@ def test_damaged_silver_files_are_named_and_come_back_after_a_repair(
 
 def test_the_merge_report_names_damaged_parts_of_its_input(spark, tables, tmp_path):
     (tmp_path / "cleaning_history.parquet").symlink_to(f"{tables}/cleaning_history.parquet")
-    folder, lines = tmp_path / "product_history.parquet", pq.read_table(
-        f"{tables}/product_history.parquet"
-    )
+    lines = pq.read_table(f"{tables}/product_history.parquet")
+    folder = tmp_path / "product_history.parquet"
     folder.mkdir()
     pq.write_table(lines[:100], folder / "b.parquet")
     pq.write_table(lines[:0], folder / "c.parquet")

@@ -113,9 +113,8 @@ def test_a_filter_on_the_name_keeps_other_files_from_being_opened(spark, tmp_pat
         (tmp_path / name).write_text(name)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
-    due = logfiles.read_folder(session, str(tmp_path)).where(
-        "file_name = 'a b+c.dat'"
-    ).select("content")
+    files = logfiles.read_folder(session, str(tmp_path))
+    due = files.where("file_name = 'a b+c.dat'").select("content")
     assert [row.content for row in due.collect()] == ["a b+c.dat"]
     scan = due._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numFiles").value() == 1

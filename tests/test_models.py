@@ -93,9 +93,8 @@ def test_errors_are_reported_for_every_tested_pair_and_machine(spark, fleet, tra
         (NEXT_CLEANING, training.cleaning_machine_errors, "machine"),
     ):
         error = F.abs(F.col(learner.target.name) - F.col("predicted"))
-        tested = trained.read(
-            TABLES[learner].test_predictions
-        ).groupBy(*learner.forecast.keys, "tier")
+        tested = trained.read(TABLES[learner].test_predictions)
+        tested = tested.groupBy(*learner.forecast.keys, "tier")
         tested = tested.agg(F.collect_list(error).alias("errors"))
         report = query(spark, fleet, trained.root).drop("tier")
         rows = report.join(tested, list(learner.forecast.keys), "full").collect()

@@ -196,9 +196,8 @@ def test_a_demand_target_needs_seven_later_active_days(result):
 def test_cleaning_gaps_count_from_360_seconds_to_1440_hours(result):
     starts = [at(seconds=s) for s in accumulate((0, 359, 360, 5_184_001, 5_184_000, 7_200))]
     shown = ("timestamp_start", "hours_until_next", "rolling_avg_3", "cleaning_count")
-    assert result(
-        training.cleaning_features, *shown, cleaning_history=list(map(cycle, starts))
-    ) == [
+    actual = result(training.cleaning_features, *shown, cleaning_history=list(map(cycle, starts)))
+    assert actual == [
         (starts[1], 0.1, None, 0),
         (starts[3], 1_440.0, 0.1, 1),
         (starts[4], 2.0, 720.05, 2),
