@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,6 +15,9 @@ from brewlake.llm import arrays
 _CACHE_SLOTS = 2**22
 _CACHE_IDS = 2**23
 
+# The tokenizer's results are large objects, and a process keeps the memory that they once took.
+_TEXTS_PER_CALL = 1024
+
 
 class Encoder:
     """Encodes texts without special tokens, truncation or padding."""
@@ -26,9 +29,12 @@ class Encoder:
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
-        strings = [text.decode(errors="replace") for text in texts]
-        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encoded]
+        strings = (text.decode(errors="replace") for text in texts)
+        ids = [
+            encoding.ids
+            for some in batched(strings, _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
         return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64)
 
 
