@@ -44,6 +44,8 @@ def map_batches(
         for batch in batches:
             for columns in work(batch):
                 yield from _table(columns, arrow_schema).to_batches()
+        # The worker outlives the task, and would otherwise sit idle on Arrow's freed memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(over_batches, schema)
 
