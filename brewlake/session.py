@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -37,12 +38,13 @@ def start_session(
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run steps that do not depend on each other, so that their Spark jobs share the cluster.
 
-    All steps have ended when this returns or raises.
+    They run in the caller's context, and all have ended when this returns or raises.
     """
     if len(steps) <= 1:
         return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from brewlake.sources.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared scratch folder. Only a local session may fall back on a temporary one."""
@@ -50,6 +55,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several uses.
 
     Unlike a cache, the Parquet copy survives lost executors. It also lets later steps read single
-    columns, and tells the optimizer its true size.
+    columns, and tells the optimizer its true size. It ends with the ``scratch_scope`` around the
+    call, or else with the application.
+    """
+    return (_scope.get() or ScratchFolder(rows.sparkSession)).keep(rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block has materialized when it ends, so that a long session stays small.
+
+    Whatever is needed afterwards must have been written elsewhere by then.
     """
-    return ScratchFolder(rows.sparkSession).keep(rows)
+    folder = ScratchFolder(spark)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.discard()

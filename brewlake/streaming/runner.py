@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brewlake.errors import ConcurrentWriteError
 from brewlake.sources.lake import Lake
+from brewlake.sources.scratch import scratch_scope
 
 # A stream can collide with another application, such as a compaction. It then tries again.
 _ATTEMPTS = 3
@@ -29,13 +30,14 @@ def start(
     """Call ``apply`` for each micro-batch, keeping the stream's progress in the lake.
 
     With ``every``, such as ``"5 minutes"``, the stream runs until it is stopped. Without, it works
-    off what has arrived and ends.
+    off what has arrived and ends. Intermediate results end with their micro-batch.
     """
 
     def handle(rows: DataFrame, _number: int) -> None:
         for attempt in range(1, _ATTEMPTS + 1):
             try:
-                apply(Lake(rows.sparkSession, lake.root), rows)
+                with scratch_scope(rows.sparkSession):
+                    apply(Lake(rows.sparkSession, lake.root), rows)
                 return
             except ConcurrentWriteError:
                 if attempt == _ATTEMPTS:

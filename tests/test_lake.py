@@ -12,9 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewlake.errors import ConcurrentWriteError
+from brewlake.session import for_each
 from brewlake.sources import scratch, sizes
 from brewlake.sources.folders import Folder
 from brewlake.sources.lake import REPAIR, Lake, Mode, Table
+from brewlake.sources.tables import stream_table
+from brewlake.streaming import runner
 from tests.support import Stop, rows_of, stopped_after_writing, table
 
 LOG = Table("log", {"value": "int", "day": "int"}, partition_by=("day",))
@@ -146,6 +149,30 @@ def test_staged_rows_lie_in_the_scratch_folder_and_end_with_the_batch(lake):
     assert folder.parent.exists()
 
 
+def stored_copy(rows) -> Path:
+    return Path(scratch.materialize(rows).inputFiles()[0].removeprefix("file:"))
+
+
+def test_a_scope_removes_its_own_copies_also_from_threads_and_after_an_error(spark):
+    rows = spark.range(3).coalesce(1)
+    before = stored_copy(rows)
+    with scratch.scratch_scope(spark):
+        outer = stored_copy(rows)
+        with pytest.raises(Stop), scratch.scratch_scope(spark):
+            inner = for_each(spark, "ab", lambda _: stored_copy(rows)).values()
+            assert all(path.exists() for path in inner)
+            raise Stop
+        assert outer.exists() and not any(path.exists() for path in inner)
+    assert before.exists() and stored_copy(rows).exists() and not outer.exists()
+
+
+def test_a_stream_leaves_no_copies_behind(lake, tables):
+    copies, stream = [], stream_table(lake.spark, tables, "ingest_state")
+    query = runner.start(lake, "copies", stream, lambda _, rows: copies.append(stored_copy(rows)))
+    query.awaitTermination()
+    assert copies and not any(path.exists() for path in copies)
+
+
 def test_a_cluster_must_name_a_shared_scratch_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
