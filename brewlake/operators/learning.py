@@ -206,9 +206,8 @@ def _first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
     jvm, whole = SparkSession.active()._jvm, model._java_obj
     first = getattr(jvm, "scala.Array").copyOf
     parts = whole.uid(), first(whole.trees(), count), first(whole.treeWeights(), count)
-    cut = getattr(
-        jvm, "org.apache.spark.ml.regression.GBTRegressionModel"
-    )(*parts, model.numFeatures)
+    java_model = getattr(jvm, "org.apache.spark.ml.regression.GBTRegressionModel")
+    cut = java_model(*parts, model.numFeatures)
     return GBTRegressionModel(whole.copyValues(cut, whole.extractParamMap()))
 
 
