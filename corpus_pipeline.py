@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brewlake.llm import exact_duplicates, mixing, near_duplicates, quality, queries
 from brewlake.llm.documents import without_documents
-from brewlake.sources.scratch import ScratchFolder
+from brewlake.sources.scratch import ScratchFolder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,12 +58,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``.
 
     Each result is written as Parquet to the shared folder and read from there by the next stage,
-    after which it is removed.
+    after which it is removed. A stage's intermediate results end with the stage.
     """
     docs, spent = queries.read_documents(spark, sf_dir), None
     for _, stage in STAGES:
         folder = ScratchFolder(spark)
-        docs = folder.keep(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = folder.keep(stage(spark, docs, sf_dir))
         if spent:
             spent.discard()
         spent = folder
