@@ -1,6 +1,6 @@
 """Packing documents into training sequences by best-two-fit (Friesen and Langston, 1991).
 
-Only documents longer than a sequence are cut. Pieces are dealt at random into shards of bounded
+Only documents longer than a sequence are cut. Pieces are dealt by a hash into shards of bounded
 size, which therefore all hold the same mixture of lengths, and each shard is packed in one task.
 That costs at most one unfilled sequence per shard of some thousands.
 """
@@ -19,12 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.llm import arrays
+from brewlake.llm.joins import join_groups
 from brewlake.llm.tasks import Columns, map_groups, map_texts, text_bytes
 from brewlake.llm.tokenising import encoder_for
 from brewlake.sources.scratch import materialize
 
 CAPACITY = 4096
 
+# Up to so many copies of a piece go to the same shard.
+_MOST_COPIES = 16
+
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY, end_id: int = 1
@@ -48,15 +52,12 @@ def cut_into_pieces(
 def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = 16_384) -> DataFrame:
     """The pieces with all their columns, their ``sequence_id`` and their ``offset`` there.
 
-    Pieces of equal length are placed by ``doc_id`` and ``piece``.
+    Pieces of equal length are placed by ``doc_id`` and ``piece``. The sequences do not depend on
+    how the input is partitioned, unless a piece has so many copies that they must be spread out.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    lot = F.xxhash64(F.monotonically_increasing_id())
-    # The lots are stored, so that a repeated task deals its pieces to the same shards.
-    stored = materialize(pieces.select(F.struct("*").alias("row"), lot.alias("lot")))
-    shards = stored.count() // shard_pieces + 1
     return map_groups(
-        stored.select("row", F.pmod("lot", F.lit(shards)).alias("shard")),
+        _dealt_into_shards(pieces, shard_pieces),
         ["shard"],
         partial(_pack_shard, capacity=capacity),
         f"{pieces.schema.toNullable().toDDL()}, sequence_id long, offset long",
@@ -156,6 +157,24 @@ def _pieces(chunk: pa.RecordBatch, definition: Broadcast, capacity: int, end_id:
     return chunk["doc_id"].take(rows), numbers, numbers * capacity, lengths, parts
 
 
+def _dealt_into_shards(pieces: DataFrame, shard_pieces: int) -> DataFrame:
+    """Each piece as a ``row``, and its ``shard``: by its key, or by its place if that is hot."""
+    # The places are stored, so that a repeated task deals its pieces to the same shards.
+    stored = materialize(
+        pieces.select(
+            F.struct("*").alias("row"),
+            F.xxhash64("doc_id", "piece", "length").alias("key"),
+            F.xxhash64(F.monotonically_increasing_id()).alias("place"),
+        )
+    )
+    copies = stored.groupBy("key").agg(F.count("*").alias("size"))
+    hot = materialize(copies.where(F.col("size") > _MOST_COPIES))
+    shards = stored.count() // shard_pieces + 1
+    return join_groups(stored, hot, "key", "left").selectExpr(
+        "row", f"pmod(if(size IS NULL, key, place), {shards}) AS shard"
+    )
+
+
 def _pack_shard(shard: pa.Table, capacity: int) -> Columns:
     pieces = pa.Table.from_struct_array(shard["row"])
     pieces = pieces.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])

@@ -96,6 +96,23 @@ def test_documents_come_back_whole_from_full_sequences(spark):
     assert len(sequences) <= 1.02 * sum(map(len, sequences.values())) / 4 / 64 + 4
 
 
+def test_sequences_do_not_depend_on_partitions(spark, either_plan):
+    pieces = spark.range(900).selectExpr("id % 600 doc_id", "0 piece", "id % 60 + 1 length")
+
+    def packed(partitions: int) -> list[tuple]:
+        return rows_of(packing.pack(pieces.repartition(partitions), capacity=64, shard_pieces=100))
+
+    assert packed(2) == packed(7)
+
+
+def test_the_copies_of_a_hot_piece_are_spread_over_the_shards(spark, either_plan):
+    doc_id = "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN -1 WHEN 2 THEN id ELSE -2 END"
+    pieces = spark.range(3_000).selectExpr(f"{doc_id} AS doc_id", "0 AS piece", "8L AS length")
+    packed = packing.pack(pieces, capacity=64, shard_pieces=200)
+    sizes = Counter(sequence_id >> 32 for (sequence_id,) in rows_of(packed, "sequence_id"))
+    assert sizes.total() == 3_000 and max(sizes.values()) < 260
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     actual = rows_of(packing.sequences(packing.pack(packing.cut_into_pieces(corpus(spark, [])))))
     assert actual == []
