@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import batched, chain
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from brewlake.llm import arrays
 
-_CACHE_SLOTS = 2**22
+_CACHE_SLOTS = 2**21
 _CACHE_IDS = 2**23
 
 # The tokenizer's results are large objects, and a process keeps the memory that they once took.
@@ -23,6 +24,8 @@ class Encoder:
     """Encodes texts without special tokens, truncation or padding."""
 
     def __init__(self, definition: str):
+        # A task has one core. More threads would take those of others, and each keep its memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -42,18 +45,20 @@ class WordEncoder(Encoder):
     """Gives the same ids several times faster, for a tokenizer that drops white space.
 
     Such a tokenizer encodes a word alike wherever it stands. So only new words are handed to it,
-    and the ids of recent ones are copied from a cache of about 100 MB.
+    and the ids of recent ones are copied from a cache of about 50 MB.
     """
 
     def __init__(self, definition: str):
         super().__init__(definition)
         self._slots = np.zeros(_CACHE_SLOTS, [("word", "u8"), ("start", "i4"), ("count", "i4")])
-        self._ids = np.empty(_CACHE_IDS, "<u4")
+        greatest_id = max(self._tokenizer.get_vocab().values())
+        self._ids = np.empty(_CACHE_IDS, np.min_scalar_type(greatest_id))
         self._used = 0
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if self._used >= _CACHE_IDS:
-            self._slots["word"], self._ids, self._used = 0, np.empty(_CACHE_IDS, "<u4"), 0
+            self._slots["word"] = self._used = 0
+            self._ids = np.empty(_CACHE_IDS, self._ids.dtype)
         words = arrays.words(texts)
         entries = self._slots.take(words.hashes.view(np.int64) & (_CACHE_SLOTS - 1))
         missing = np.flatnonzero(entries["word"] != words.hashes)
@@ -62,14 +67,15 @@ class WordEncoder(Encoder):
 
         counts = entries["count"].astype(np.int64)
         before = np.concatenate([[0], np.cumsum(counts)])
-        return self._ids[arrays.ranges(entries["start"], counts)], np.diff(before[words.bounds])
+        ids = self._ids[arrays.ranges(entries["start"], counts)]
+        return ids.astype("<u4"), np.diff(before[words.bounds])
 
     def _learn(self, words: arrays.Tokens, new: np.ndarray) -> np.ndarray:
         data = words.units.tobytes()
         spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
         ids, counts = super().encode([data[start:end] for start, end in spans])
         if self._used + len(ids) > len(self._ids):
-            self._ids = np.resize(self._ids, self._used + len(ids))
+            self._ids = np.pad(self._ids[: self._used], (0, len(ids)))
         self._ids[self._used : self._used + len(ids)] = ids
 
         entries = np.empty(len(new), self._slots.dtype)
