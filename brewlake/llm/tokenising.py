@@ -17,7 +17,11 @@ _CACHE_SLOTS = 2**21
 _CACHE_IDS = 2**23
 
 # The tokenizer's results are large objects, and a process keeps the memory that they once took.
-_TEXTS_PER_CALL = 1024
+_TEXTS_PER_CALL = 64
+
+# New words reach the tokenizer so many to a text, each followed by a rare word that marks its end.
+_WORDS_PER_TEXT = 32
+_MARK = b" \x01 "
 
 
 class Encoder:
@@ -54,6 +58,7 @@ class WordEncoder(Encoder):
         greatest_id = max(self._tokenizer.get_vocab().values())
         self._ids = np.empty(_CACHE_IDS, np.min_scalar_type(greatest_id))
         self._used = 0
+        self._mark_ids, _ = super().encode([_MARK])
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if self._used >= _CACHE_IDS:
@@ -73,7 +78,7 @@ class WordEncoder(Encoder):
     def _learn(self, words: arrays.Tokens, new: np.ndarray) -> np.ndarray:
         data = words.units.tobytes()
         spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
-        ids, counts = super().encode([data[start:end] for start, end in spans])
+        ids, counts = self._encode_words([data[start:end] for start, end in spans])
         if self._used + len(ids) > len(self._ids):
             self._ids = np.pad(self._ids[: self._used], (0, len(ids)))
         self._ids[self._used : self._used + len(ids)] = ids
@@ -85,6 +90,15 @@ class WordEncoder(Encoder):
         self._used += len(ids)
         return entries
 
+    def _encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokenizer's ids for the words. They go one by one only if the marks are ambiguous."""
+        texts = [_MARK.join([*some, b""]) for some in batched(words, _WORDS_PER_TEXT)]
+        ids, _ = super().encode(texts)
+        marks = np.flatnonzero(np.isin(ids, self._mark_ids))
+        if len(marks) != len(words):
+            return super().encode(words)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:

@@ -71,6 +71,15 @@ def test_ids_are_the_tokenizers_own_however_small_the_cache(monkeypatch, name):
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+@pytest.mark.parametrize("text", ["a \x01 b", "a\x01b c\x01", "\x01", "\xa0 a \u2003", ""])
+def test_words_that_hold_the_mark_or_give_no_ids(text):
+    encoder = tokenising.WordEncoder(tokenizer_file().read_text(encoding="utf-8"))
+    tokenizer, texts = Tokenizer.from_file(str(tokenizer_file())), [text, "b a", text]
+    ids, counts = encoder.encode([each.encode() for each in texts])
+    expected = [tokenizer.encode(each, add_special_tokens=False).ids for each in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_documents_come_back_whole_from_full_sequences(spark):
     dice, tokenizer = random.Random(2), Tokenizer.from_file(str(tokenizer_file()))
     texts = [" ".join(prose(dice, dice.randrange(16))) for _ in range(300)]
