@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from brewlake.functions.clock import utc_now
-from brewlake.operators.facts import Fact, accepted, hashed_candidates
+from brewlake.operators.facts import Fact, accepted, candidates
 from brewlake.operators.silver import readings
 from brewlake.plans import gold, silver, warehouse
 from brewlake.sources import logfiles
@@ -38,7 +38,7 @@ def lines_to_facts(
     def load(lake: Lake, arrived: DataFrame) -> None:
         now = utc_now()
         with lake.batch("stream") as batch:
-            rows = accepted(batch.stage(hashed_candidates(readings(arrived, fact.category), fact)))
+            rows = accepted(batch.stage(candidates(readings(arrived, fact.category), fact)))
             keys = warehouse.commit_dimensions(lake, {fact: rows}, now)
             gold.append_facts(batch, fact, rows, keys, now)
 
