@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from brewlake.functions.values import category_column
 from brewlake.operators.facts import Fact
 from brewlake.operators.frames import union_all
+from brewlake.operators.skew import with_may_match
 
 _COLUMN = ["category", "column_name"]
 
@@ -85,9 +86,18 @@ def violations(stored: Mapping[Fact, DataFrame], dimensions: Dimensions) -> Data
         return stored[fact].select(category_column(fact.category), stacked)
 
     def hash_uses(fact: Fact) -> DataFrame:
-        copies = stored[fact].groupBy(category_column(fact.category), "source_row_hash").count()
+        # Hashes do not compress, so only those whose short fingerprint repeats are shuffled whole.
+        whole = F.col("source_row_hash")
+        hashes = stored[fact].select(whole, F.xxhash64(whole).alias("fingerprint"))
+        repeated = hashes.groupBy("fingerprint").count().where("count > 1")
+        marked = with_may_match(hashes, repeated, ["fingerprint"])
+        suspect = F.when(F.col("may_match"), whole)
+        copies = marked.groupBy(category_column(fact.category), "may_match", suspect).count()
         return copies.selectExpr(
-            "category", "'source_row_hash' AS column_name", "count", "count - 1 AS violations"
+            "category",
+            "'source_row_hash' AS column_name",
+            "count",
+            "IF(may_match, count - 1, 0) AS violations",
         )
 
     foreign_keys = (
