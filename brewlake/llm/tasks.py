@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from importlib import resources
-from importlib.resources.abc import Traversable
 from itertools import pairwise
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from brewlake.sources.scratch import ScratchFolder
+from brewlake.sources.shipping import ship_library
 
 # One list or array for each column of a result.
 Columns = Sequence[Iterable]
@@ -25,9 +20,6 @@ Columns = Sequence[Iterable]
 # Array code needs some tens of bytes for each byte of text that it holds at once.
 _CHUNK_BYTES = 1024**2
 
-_shipped_to: set[str] = set()
-_shipping = Lock()
-
 
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to chunks of whole rows with about a megabyte of ``text`` each."""
@@ -85,25 +77,5 @@ def _table(columns: Columns, schema: pa.Schema) -> pa.Table:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    """Hand the library to the executors, which need not have it installed."""
-    context = spark.sparkContext
-    with _shipping:
-        if context.applicationId not in _shipped_to:
-            archive = io.BytesIO()
-            with zipfile.ZipFile(archive, "w") as files:
-                for name, source in _modules(resources.files("brewlake"), "brewlake"):
-                    files.writestr(name, source)
-            folder = ScratchFolder(spark)
-            name = f"{folder.path.rpartition('/')[2]}.zip"
-            folder.put(name, archive.getvalue())
-            context.addPyFile(f"{folder.path}/{name}")
-            _shipped_to.add(context.applicationId)
+    ship_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
-
-
-def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _modules(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith((".py", ".sql")):
-            yield f"{path}/{entry.name}", entry.read_bytes()
