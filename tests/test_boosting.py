@@ -77,3 +77,24 @@ def test_without_test_rows_all_trees_are_kept(training, monkeypatch):
     monkeypatch.setattr(learning, "MOST_BOOSTED_TREES", 2)
     untested = replace(training, rows=training.rows.where("split = 'train'"), test_rows=0)
     assert learning.fit_boosted_trees(untested).getNumTrees == 2
+
+
+def test_inputs_that_share_a_code_give_the_same_trees(training, monkeypatch):
+    def grown(as_array: bool) -> list[tuple[boosting.Tree, float]]:
+        examples = training.examples(as_array)
+        return list(boosting.boost(examples, training.train_rows, learning._booster(2)))
+
+    def lines() -> int:
+        return len({digit.line for digit in boosting._digits([20] * len(DEMAND.inputs))})
+
+    shared = grown(as_array=True)
+    assert lines() == 10
+    monkeypatch.setattr(boosting, "_MOST_CODES", 20)
+    assert lines() == 19 and grown(as_array=False) == shared
+
+
+def test_test_rows_are_read_once_for_all_trees_that_patience_demands(training):
+    rules = learning._booster(6).setMaxDepth(1)
+    with mock.patch.object(boosting, "_nodes", side_effect=boosting._nodes) as grown:
+        growing = boosting.boost(training.examples(), training.train_rows, rules, patience=3)
+        assert [grown.call_count for _ in growing] == [4, 4, 4, 4, 6, 6]
