@@ -87,3 +87,22 @@ def test_trees_draw_rows_with_replacement_and_independently():
     assert draws.mean(axis=1) == pytest.approx(1, abs=0.02)
     assert (draws == 0).mean(axis=1) == pytest.approx(1 / np.e, abs=0.01)
     assert np.cov(draws) == pytest.approx(np.eye(20), abs=0.03)
+
+
+def test_more_rows_make_more_tasks_and_not_larger_ones(training, monkeypatch, always_binned):
+    monkeypatch.setattr(learning, "FOREST_TREES", 1)
+    monkeypatch.setattr(forest, "_TASK_ROWS", 500)
+    learner = replace(NEXT_CLEANING, layout=learning.Layout(spread=1, most_rows=250))
+    per_task = []
+
+    def count_rows(blocks, *_) -> None:
+        per_task.append(blocks.map(lambda block: len(block.lot)).glom().map(sum).collect())
+        raise InterruptedError
+
+    monkeypatch.setattr(forest, "_grove", count_rows)
+    for count in (1000, 2000):
+        rows = training.rows.where("split = 'train'").orderBy("timestamp_start").limit(count)
+        with pytest.raises(InterruptedError):
+            learning.fit_forest(replace(training, learner=learner, rows=rows, train_rows=count))
+    assert [(len(its), sum(its)) for its in per_task] == [(2, 1000), (4, 2000)]
+    assert max(map(max, per_task)) < 600
