@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from unittest import mock
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from brewlake.operators import boosting, learning
 from brewlake.operators.learning import DEMAND
 from brewlake.sources.scratch import materialize
+from brewlake.sources.shipping import ship_library
 from tests.support import rows_of
 
 
@@ -98,3 +100,31 @@ def test_test_rows_are_read_once_for_all_trees_that_patience_demands(training):
     with mock.patch.object(boosting, "_nodes", side_effect=boosting._nodes) as grown:
         growing = boosting.boost(training.examples(), training.train_rows, rules, patience=3)
         assert [grown.call_count for _ in growing] == [4, 4, 4, 4, 6, 6]
+
+
+def test_a_root_takes_a_pass_of_its_own_only_if_its_sums_are_lost(training):
+    def grown() -> tuple[list[tuple[boosting.Tree, float]], int]:
+        rules = learning._booster(2).setMaxDepth(2)
+        with mock.patch.object(boosting, "_summed", side_effect=boosting._summed) as summed:
+            trees = list(boosting.boost(training.examples(), training.train_rows, rules))
+        return trees, summed.call_count
+
+    def after_a_lost_attempt(train, digits, draw, roots) -> np.ndarray:
+        train.count()
+        roots.value = {}
+        return root(train, digits, draw, roots)
+
+    root, (trees, passes) = boosting._root, grown()
+    assert passes == 2
+    with mock.patch.object(boosting, "_root", after_a_lost_attempt):
+        assert grown() == (trees, 4)
+
+
+def test_tasks_get_equal_shares_of_the_rows(spark):
+    ship_library(spark)
+    lots = [*np.arange(120, dtype=np.uint32).reshape(3, 40), np.zeros(0, np.uint32)]
+    blocks = [boosting._Rows(np.stack([lot, lot]).astype(np.uint16), lot / 2, lot) for lot in lots]
+    dealt = boosting._dealt(spark.sparkContext.parallelize(blocks, 3), 2, 10).glom().collect()
+    assert [[len(piece.lot) for piece in pieces] for pieces in dealt] == [[10] * 6] * 2
+    rows = (zip(its.lot, its.residual, *its.codes) for pieces in dealt for its in pieces)
+    assert sorted(row for some in rows for row in some) == [(n, n / 2, n, n) for n in range(120)]
